@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import math
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
+from types import ModuleType
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from ticketlake.session import concurrently
 from ticketlake.sources.tables import INPUT_SCHEMAS, table_path
 
 JSON_COLUMNS = ("data",)
 
 
+def queries_with_sql(*modules: ModuleType) -> list:
+    """A test case for each function that has a ``<NAME>_SQL`` constant beside it."""
+    return [
+        pytest.param(function, statement, id=name)
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and (statement := getattr(module, f"{name.upper()}_SQL", None))
+    ]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement over the folder's tables."""
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _plain(column: str, value: Any) -> Any:
@@ -60,3 +75,18 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str, *, ordered: bool = False) -> None:
     assert_same_table(actual.toArrow(), run_sql(statement, data_dir), ordered=ordered)
+
+
+def assert_query_matches_sql(
+    spark: SparkSession, query: Callable, statement: str, data_dirs: Iterable[str], *, ordered: bool = False
+) -> None:
+    """Compare on several folders at once, since small Spark jobs spend most of their time waiting."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(spark, data_dir), statement, data_dir, ordered=ordered)
+        except Exception as failure:
+            failure.add_note(f"with the tables in {data_dir}")
+            raise
+
+    concurrently(spark, compare, data_dirs)

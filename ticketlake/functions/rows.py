@@ -18,9 +18,9 @@ def first_broken(rules: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(~holds(rule), name) for name, rule in rules.items()))
 
 
-def all_broken(rules: Mapping[str, Column]) -> Column:
-    """The names of all rules that do not hold."""
-    return F.array_compact(F.array(*(F.when(~holds(rule), name) for name, rule in rules.items())))
+def each_broken(rules: Mapping[str, Column]) -> Column:
+    """An array with the name of each rule that does not hold, and null for each that does."""
+    return F.array(*(F.when(~holds(rule), name) for name, rule in rules.items()))
 
 
 def record(**fields: Column) -> Column:

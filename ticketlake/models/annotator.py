@@ -21,7 +21,7 @@ _NAME = r"\p{Lu}\p{M}*\p{Ll}[\p{L}\p{M}]*+"
 # The first group of each pattern is the entity.
 ENTITY_PATTERNS = {
     "place": rf"\b(?:en|desde|barrio|vereda|municipio de|sede de) ({_NAME}(?:(?: de| del)? {_NAME}){{0,3}})",
-    "person": rf"\b(?:[Ss]eñora?|[Ss]ra?\.|[Dd]octora?|[Dd]ra?\.|[Mm]e llamo|[Mm]i nombre es) ({_NAME}(?: {_NAME}){{0,3}})",
+    "person": rf"\b(?i:señora?|sra?\.|doctora?|dra?\.|me llamo|mi nombre es) ({_NAME}(?: {_NAME}){{0,3}})",
     "case_number": r"\b([A-Z]{2,6}-\d{4,}+)",
     "email": r"(?<![\w.+-])([\w.+-]++@[\w-]++(?:\.[\w-]++){1,8})",
     "phone": r"(?<![\w-])((?:\+57 ?)?(?:3\d\d|60\d)[ -]?\d{3}[ -]?\d{4})\b",

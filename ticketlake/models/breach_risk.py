@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.text import label
 from ticketlake.functions.times import utc_day
-from ticketlake.models.classifiers import is_held_out
+from ticketlake.models.fitting import fit, is_held_out
 from ticketlake.operators.kpis import breached, with_labels
-from ticketlake.session import cached
+from ticketlake.session import materialize
 
 MODEL_VERSION = "breach_lr_v1"
 TARGET = "breach"
@@ -37,16 +37,16 @@ def _examples(tickets: DataFrame) -> DataFrame:
 def train(tickets: DataFrame) -> PipelineModel:
     """Learn from the tickets with a known outcome that are not held out."""
     known = _examples(tickets).where(~F.col("held_out") & F.col("breached").isNotNull())
-    with cached(known.select(*FEATURES, F.col("breached").cast("double").alias("label")).groupBy(*FEATURES, "label").count()) as cells:
-        # Equal tickets become one weighted row, so the iterations do not grow with the table.
-        examples = cells.agg(F.sum("count")).first()[0]
-        if not examples:
-            raise ValueError("no ticket outside the held-out ones has both a due and a closing time")
-        hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-        regression = LogisticRegression(
-            family="binomial", weightCol="count", regParam=_PRIOR_STRENGTH / examples, standardization=False, tol=1e-5
-        )
-        return Pipeline(stages=[hasher, regression]).fit(cells)
+    # Equal tickets become one weighted row, so the iterations do not grow with the table.
+    cells = materialize(known.groupBy(*FEATURES, F.col("breached").cast("double").alias("label")).count())
+    examples = cells.agg(F.sum("count")).first()[0]
+    if not examples:
+        raise ValueError("no ticket outside the held-out ones has both a due and a closing time")
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    regression = LogisticRegression(
+        family="binomial", weightCol="count", regParam=_PRIOR_STRENGTH / examples, standardization=False, tol=1e-5
+    )
+    return fit([hasher, regression], cells)
 
 
 def score(model: PipelineModel, tickets: DataFrame) -> DataFrame:
@@ -57,11 +57,12 @@ def score(model: PipelineModel, tickets: DataFrame) -> DataFrame:
 
 def held_out_scores(scored: DataFrame) -> DataFrame:
     """How well the risks rank and match the held-out outcomes, one ``metric`` per row."""
-    outcome = F.col("breached").cast("double").alias("outcome")
-    with cached(scored.where(F.col("held_out") & F.col("breached").isNotNull()).groupBy("risk", outcome).count()) as cells:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="outcome", weightCol="count")
-        area = evaluator.evaluate(cells) if cells.select("outcome").distinct().count() == 2 else None
-    means = {"breach_rate": F.col("outcome"), "mean_risk": F.col("risk"), "brier": (F.col("risk") - F.col("outcome")) ** 2}
+    known = scored.where(F.col("held_out") & F.col("breached").isNotNull())
+    cells = materialize(known.groupBy("risk", F.col("breached").cast("double").alias("outcome")).count())
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="outcome", weightCol="count")
+    area = evaluator.evaluate(cells) if cells.select("outcome").distinct().count() == 2 else None
+    risk, outcome = F.col("risk"), F.col("outcome")
+    means = {"breach_rate": outcome, "mean_risk": risk, "brier": (risk - outcome) ** 2}
     return cells.agg(
         F.lit(MODEL_VERSION).alias("model_version"),
         F.lit(TARGET).alias("target"),

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.rows import holds
 from ticketlake.functions.text import words
+from ticketlake.models.fitting import fit, is_held_out
 from ticketlake.session import cached
 
 TFIDF_VERSION = "tfidf_lr_v1"
@@ -23,11 +24,6 @@ HASHED_WORDS = 1 << 15
 EMBEDDING_SIZE = 16
 
 
-def is_held_out() -> Column:
-    """A fixed quarter of the tickets, by the first digit of their UUID, that no model learns from."""
-    return F.col("ticket_id").rlike("^[0-3]")
-
-
 def with_words(rows: DataFrame, *text_columns: str) -> DataFrame:
     """Add the ``words`` that a TF-IDF classifier reads."""
     return rows.withColumn("words", words(*text_columns))
@@ -60,14 +56,16 @@ class Classifier:
         return self.model.transform(rows).withColumns(added).select(*dict.fromkeys([*rows.columns, *added]))
 
 
-def _fit(rows: DataFrame, column: str, target: str, stages: Sequence[Estimator | Transformer], penalty: float) -> PipelineModel:
+def _fit(
+    rows: DataFrame, column: str, target: str, stages: Sequence[Estimator | Transformer], penalty: float
+) -> PipelineModel:
     examples = rows.where(~is_held_out()).select(column, F.col(f"true_{target}").alias("truth")).dropna()
     indexer = StringIndexer(inputCol="truth", outputCol="label", stringOrderType="alphabetAsc")
     regression = LogisticRegression(family="multinomial", regParam=penalty, maxIter=50, tol=1e-4)
     with cached(examples):
         if not examples.count():
             raise ValueError(f"no row outside the held-out tickets has a true_{target} to learn from")
-        return Pipeline(stages=[*stages, indexer, regression]).fit(examples)
+        return fit([*stages, indexer, regression], examples)
 
 
 def train_on_words(rows: DataFrame, target: str, hashed_words: int = HASHED_WORDS) -> Classifier:

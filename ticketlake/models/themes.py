@@ -18,9 +18,14 @@ from pyspark.sql import functions as F
 from ticketlake.functions.text import words
 from ticketlake.models.spanish import STOP_WORDS
 from ticketlake.session import materialize
+from ticketlake.sources.tables import constant_table
 
 MODEL_VERSION = "themes_kmeans_v1"
 NO_THEME = 0
+LEADING_WORDS = 5
+CLUSTERS_PER_THEME = 4
+# The cosine from which two clusters count as one theme.
+SAME_THEME_SIMILARITY = 0.2
 
 # The weight of a word that never recurs, so that it still counts a little.
 _MIN_RECURRENCE = 0.01
@@ -52,38 +57,59 @@ def _word_weights(counts: DataFrame, vocabulary_size: int) -> dict[str, float]:
     return dict(zip(vocabulary.tolist(), weights.tolist(), strict=True))
 
 
-def discover(
-    messages: DataFrame, themes: int = 20, vocabulary_size: int = 20_000, leading_words: int = 5, seed: int = 1
-) -> DataFrame:
+def _merge_similar(centres: np.ndarray, sizes: np.ndarray, max_themes: int) -> list[list[int]]:
+    """Group clusters, most alike first, until few enough remain and no two are about the same thing."""
+    groups = [[cluster] for cluster in np.flatnonzero(sizes)]
+    while len(groups) > 1:
+        means = np.array([sizes[group] @ centres[group] for group in groups])
+        means /= np.linalg.norm(means, axis=1, keepdims=True)
+        similarity = means @ means.T - 2 * np.tri(len(groups))
+        first, second = np.unravel_index(similarity.argmax(), similarity.shape)
+        if len(groups) <= max_themes and similarity[first, second] < SAME_THEME_SIMILARITY:
+            break
+        groups[first] += groups.pop(second)
+    return sorted(groups, key=lambda group: -sizes[group].sum())
+
+
+def _vectors(tickets: DataFrame, weights: dict[str, float]) -> DataFrame:
+    scale = Vectors.dense(list(weights.values()))
+    stages = [
+        CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present"),
+        ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    return PipelineModel(stages).transform(tickets).select("ticket_id", "features")
+
+
+def _themed(tickets: DataFrame, weights: dict[str, float], max_themes: int, seed: int) -> DataFrame:
+    vectors = _vectors(tickets, weights)
+    # With just as many clusters as themes, k-means tends to lump small subjects together.
+    model = KMeans(k=CLUSTERS_PER_THEME * max_themes, distanceMeasure="cosine", maxIter=8, seed=seed).fit(vectors)
+    centres, sizes = np.array(model.clusterCenters()), np.array(model.summary.clusterSizes)
+    vocabulary, descriptions = np.array(list(weights)), []
+    for theme_id, group in enumerate(_merge_similar(centres, sizes, max_themes), start=1):
+        strength = sizes[group] @ centres[group]
+        leading = np.argsort(-strength, kind="stable")[: min(LEADING_WORDS, np.count_nonzero(strength))]
+        descriptions += [(int(cluster), theme_id, vocabulary[leading].tolist()) for cluster in group]
+    themes = constant_table(tickets.sparkSession, "prediction int, theme_id int, top_words array<string>", descriptions)
+    return model.transform(vectors).join(F.broadcast(themes), "prediction").select("ticket_id", "theme_id", "top_words")
+
+
+def discover(messages: DataFrame, max_themes: int = 20, vocabulary_size: int = 20_000, seed: int = 1) -> DataFrame:
     """One row per ticket with a citizen message: its ``theme_id`` and the theme's ``top_words``.
 
-    A ticket that shares no content word with another gets ``NO_THEME``. A ticket is held as its
-    distinct vocabulary words, so its size is bounded however many messages it has.
+    Themes are numbered from the largest. A ticket that shares no content word with another gets
+    ``NO_THEME``. A ticket is held as its distinct vocabulary words, so its size is bounded however
+    many messages it has.
     """
     counts = materialize(_word_counts(messages))
     weights = _word_weights(counts, vocabulary_size)
-    known = F.collect_list(F.when(F.col("word").isin(list(weights)), F.col("word")))
-    tickets = materialize(counts.groupBy("ticket_id").agg(known.alias("words")))
-    version = F.lit(MODEL_VERSION).alias("model_version")
-    wordless = tickets.where(F.size("words") == 0)
-    unthemed = wordless.select("ticket_id", F.lit(NO_THEME).alias("theme_id"), F.col("words").alias("top_words"), version)
-    if not weights:
-        return unthemed
-
-    encoder = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present"),
-            ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    )
-    vectors = encoder.transform(tickets.where(F.size("words") > 0))
-    model = KMeans(k=themes, distanceMeasure="cosine", maxIter=20, tol=1e-3, seed=seed).fit(vectors)
-    vocabulary = np.array(list(weights))
-    descriptions = [
-        vocabulary[np.argsort(-centre, kind="stable")[: min(leading_words, np.count_nonzero(centre))]].tolist()
-        for centre in model.clusterCenters()
-    ]
-    cluster = F.col("prediction")
-    themed = model.transform(vectors).select("ticket_id", cluster + 1, F.lit(descriptions)[cluster], version)
-    return unthemed.union(themed)
+    vocabulary = constant_table(messages.sparkSession, "word string, known string", zip(weights, weights, strict=True))
+    looked_up = counts.join(F.broadcast(vocabulary), "word", "left")
+    tickets = materialize(looked_up.groupBy("ticket_id").agg(F.collect_list("known").alias("words")))
+    has_words = F.size("words") > 0
+    no_theme = (F.lit(NO_THEME).alias("theme_id"), F.col("words").alias("top_words"))
+    assigned = tickets.where(~has_words).select("ticket_id", *no_theme)
+    if weights:
+        assigned = _themed(tickets.where(has_words), weights, max_themes, seed).unionByName(assigned)
+    return assigned.withColumn("model_version", F.lit(MODEL_VERSION))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache, reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.domain import EVENT_TYPES, UNKNOWN
 from ticketlake.functions.json_value import JsonValue
-from ticketlake.functions.rows import first_broken, holds, record
+from ticketlake.functions.rows import first_broken, record
 from ticketlake.functions.text import is_blank, non_empty
 from ticketlake.functions.times import parse_instant
 
@@ -17,28 +20,28 @@ NOT_JSON_OBJECT = "not_json_object"
 ENVELOPE = ("line_no", "event_id", "ticket_id", "event_type", "ts", "source_channel")
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, JsonValue]:
-    """Parse every line. Returns the lines with ``unreadable`` added, and access to their JSON.
+def parsed_event() -> JsonValue:
+    """The JSON of a line that has been through ``parse_lines``."""
+    return JsonValue(F.col("parsed"))[0]
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse every line, and add ``unreadable``.
 
-    ``unreadable`` is ``BLANK``, ``NOT_JSON_OBJECT``, or null for one object that repeats no key.
+    That is ``BLANK``, ``NOT_JSON_OBJECT``, or null for exactly one object that repeats no key.
     """
     # Spark's parser ignores whatever follows the first value. So the line is parsed as the head
     # of a two-element array, whose second element is in place only if nothing trails the first.
     seal = F.xxhash64("line").cast("string")
     parsed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(","), seal, F.lit("]")))
-    pair = JsonValue(F.col("parsed"))
-    is_one_object = holds((pair[1].text() == seal) & pair[0].is_object())
+    is_one_object = (JsonValue(F.col("parsed"))[1].text() == seal) & parsed_event().is_object()
     unreadable = F.when(is_one_object, None).when(is_blank("line"), BLANK).otherwise(NOT_JSON_OBJECT)
-    return lines.withColumn("parsed", parsed).withColumn("unreadable", unreadable), pair[0]
+    return lines.withColumn("parsed", parsed).withColumn("unreadable", unreadable)
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its envelope, its payload and ``reason``, which is null if it is accepted.
-
-    The payload comes twice: ``data`` is JSON text for storage, and ``payload`` is the parsed form
-    for going straight on to Silver. Spark computes only the one that is used.
-    """
-    parsed, event = parse_lines(lines)
+@cache
+def _envelope_fields() -> Column:
+    event = parsed_event()
     fields = record(
         fault=F.col("unreadable"),
         event_id=event["event_id"].string(),
@@ -47,6 +50,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
         ts_text=event["ts"].string(),
         data_ok=event["data"].is_object() | event["data"].is_absent(),
     )
+    # Filters cannot pass a generator. Without this one, each test would parse the line anew.
+    return F.inline(F.array(fields))
+
+
+@cache
+def _checked_columns() -> list[Column | str]:
+    data = parsed_event()["data"]
     rules = {
         "event_id": F.col("event_id") != "",
         "ticket_id": F.col("ticket_id") != "",
@@ -54,18 +64,25 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "ts": F.col("ts_text") != "",
         "data": F.col("data_ok"),
     }
-    # Filters cannot pass a generator. Without this one, each test would parse the line anew.
-    return parsed.select("*", F.inline(F.array(fields))).select(
-        *lines.columns,
+    return [
         "event_id",
         "ticket_id",
         "event_type",
         parse_instant("ts_text").alias("ts"),
-        non_empty(event["data"]["source_channel"].string(), UNKNOWN).alias("source_channel"),
+        non_empty(data["source_channel"].string(), UNKNOWN).alias("source_channel"),
         F.coalesce(F.get_json_object("line", "$.data"), F.lit("{}")).alias("data"),
-        event["data"].variant().alias("payload"),
+        data.variant().alias("payload"),
         F.coalesce("fault", first_broken(rules)).alias("reason"),
-    )
+    ]
+
+
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its envelope, its payload and ``reason``, which is null if it is accepted.
+
+    The payload comes twice: ``data`` is JSON text for storage, and ``payload`` is the parsed form
+    for going straight on to Silver. Spark computes only the one that is used.
+    """
+    return parse_lines(lines).select("*", _envelope_fields()).select(*lines.columns, *_checked_columns())
 
 
 def for_storage(checked: DataFrame) -> DataFrame:
@@ -90,7 +107,8 @@ def events(lines: DataFrame, *event_types: str) -> DataFrame:
         return accepted(check_lines(lines))
     # A line can only name a type in plain letters or with \u004x and \u005x escapes, and looking
     # for those costs far less than parsing.
-    candidates = lines.where(F.col("line").rlike("|".join([*event_types, r"\\u00[45]"])))
+    signs = (F.col("line").contains(sign) for sign in (*event_types, r"\u004", r"\u005"))
+    candidates = lines.where(reduce(or_, signs))
     return accepted(check_lines(candidates)).where(F.col("event_type").isin(*event_types))
 
 

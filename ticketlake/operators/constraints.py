@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.rows import first_broken, record
 from ticketlake.functions.text import is_uuid
 from ticketlake.operators.merge import union_all
+from ticketlake.operators.skew import salted_join
 
 
 @dataclass(frozen=True)
@@ -59,15 +62,19 @@ CONSTRAINTS = {
 }
 
 
+def _known(tickets: DataFrame) -> DataFrame:
+    return tickets.select("ticket_id", F.lit(True).alias("known"))
+
+
 def with_refusal(rows: DataFrame, required: Sequence[str], tickets: DataFrame | None = None) -> DataFrame:
     """Add ``refusal``, the reason why a row cannot be loaded, or null if it can.
 
-    With ``tickets``, a row must belong to one of them. Nothing relies on the partitioning of that
-    join, so Spark is free to split the rows of a very busy ticket among tasks.
+    With ``tickets``, a row must also belong to one of them.
     """
     rules = {f"missing_{name}": F.col(name).isNotNull() for name in required}
     if tickets is not None:
-        rows = rows.join(tickets.select("ticket_id", F.lit(True).alias("known")), "ticket_id", "left")
+        identity = [name for name in ("arrival", "message_id") if name in rows.columns]
+        rows = salted_join(rows, _known(tickets), ["ticket_id"], identity, "left")
         rules["unknown_ticket"] = F.col("known")
     return rows.withColumn("refusal", first_broken(rules)).drop("known")
 
@@ -79,7 +86,8 @@ def _bad_values(rows: DataFrame, rules: Constraints) -> DataFrame:
         *((name, "not_uuid", ~is_uuid(name)) for name in rules.uuids),
     ]
     found = (F.when(broken, record(column_name=F.lit(name), rule=F.lit(rule))) for name, rule, broken in tests)
-    return rows.select(F.col(rules.row_id).alias("row_id"), F.inline(F.array_compact(F.array(*found))))
+    offenders = rows.where(reduce(or_, (broken for _, _, broken in tests)))
+    return offenders.select(F.col(rules.row_id).alias("row_id"), F.inline(F.array_compact(F.array(*found))))
 
 
 def _repeated_keys(rows: DataFrame, rules: Constraints) -> DataFrame:
@@ -89,8 +97,8 @@ def _repeated_keys(rows: DataFrame, rules: Constraints) -> DataFrame:
         .agg(pick("arrival").alias("winner"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    losers = rows.join(repeated, list(rules.key)).where(F.col("arrival") != F.col("winner"))
-    return losers.select(
+    copies = salted_join(rows, repeated, rules.key, ["arrival"], "inner")
+    return copies.where(F.col("arrival") != F.col("winner")).select(
         F.col(rules.row_id).alias("row_id"), F.lit("key").alias("column_name"), F.lit("repeated_key").alias("rule")
     )
 
@@ -121,5 +129,5 @@ def orphans(tickets: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
         F.count("*").alias("row_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     # Spark would move an anti join below the aggregation; it leaves an outer join where it is.
-    known = tickets.select("ticket_id", F.lit(True).alias("known"))
-    return summaries.join(known, "ticket_id", "left").where(F.col("known").isNull()).select(*summaries.columns)
+    checked = summaries.join(_known(tickets), "ticket_id", "left")
+    return checked.where(F.col("known").isNull()).select(*summaries.columns)

@@ -70,19 +70,35 @@ def classify(bronze_emails: DataFrame, rules: keywords.Rules = keywords.DEFAULT_
 def daily_kpis(silver_emails: DataFrame, messages: DataFrame, tickets: DataFrame) -> DataFrame:
     """Volume by type, priority and SLA breaches per day and tenant.
 
-    An email reaches its ticket through the message that it opened.
+    An email reaches its ticket through the message that it opened. Emails are summed before each
+    of the two joins, so a busy or missing id enters it as one row per day and tenant.
     """
+    measures = {
+        "total_emails": F.lit(1),
+        **{name: (F.col("pqrs_type") == code).cast("int") for code, name in REQUEST_TYPES.items()},
+        "priority_sum": F.col("priority_score"),
+        "urgent": (F.col("priority") == "alta").cast("int"),
+    }
+    keys, sums = ("day", "tenant_id"), [F.sum(name).alias(name) for name in measures]
+    emails, late = F.col("total_emails"), F.col("late")
     return (
         silver_emails.where(F.col("day").isNotNull())
+        .withColumns({"tenant_id": _tenant(), **measures})
+        .groupBy(*keys, "message_id")
+        .agg(*sums)
         .join(messages.select("message_id", "ticket_id"), "message_id", "left")
-        .join(tickets.select("ticket_id", breached().alias("breached")), "ticket_id", "left")
-        .groupBy("day", _tenant())
-        .agg(
-            F.count("*").alias("total_emails"),
-            *(F.count_if(F.col("pqrs_type") == code).alias(name) for code, name in REQUEST_TYPES.items()),
-            F.avg("priority_score").alias("avg_priority"),
-            F.avg((F.col("priority") == "alta").cast("int")).alias("high_priority_ratio"),
-            F.avg(F.col("breached").cast("int")).alias("sla_breach_ratio"),
+        .groupBy(*keys, "ticket_id")
+        .agg(*sums)
+        .join(tickets.select("ticket_id", breached().cast("int").alias("late")), "ticket_id", "left")
+        .groupBy(*keys)
+        .agg(*sums, (F.sum(emails * late) / F.sum(F.when(late.isNotNull(), emails))).alias("sla_breach_ratio"))
+        .select(
+            *keys,
+            emails,
+            *REQUEST_TYPES.values(),
+            (F.col("priority_sum") / emails).alias("avg_priority"),
+            (F.col("urgent") / emails).alias("high_priority_ratio"),
+            "sla_breach_ratio",
         )
     )
 

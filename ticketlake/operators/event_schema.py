@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from ticketlake import domain
 from ticketlake.functions.json_value import JsonValue
-from ticketlake.functions.rows import all_broken, holds
+from ticketlake.functions.rows import each_broken, holds
 from ticketlake.functions.text import is_uuid
 from ticketlake.functions.times import parse_instant
-from ticketlake.operators.bronze import BLANK, parse_lines
+from ticketlake.operators.bronze import BLANK, parse_lines, parsed_event
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def violations(lines: DataFrame) -> DataFrame:
 
     A payload must fit exactly one shape, whatever the event's type.
     """
-    parsed, event = parse_lines(lines)
+    event = parsed_event()
     shapes_fitted = sum(_fits_shape(event["data"], shape).cast("int") for shape in PAYLOAD_SHAPES.values())
     rules = {
         "event_id": is_uuid(event["event_id"].text()),
@@ -83,5 +83,6 @@ def violations(lines: DataFrame) -> DataFrame:
         "ts": parse_instant(event["ts"].text(), offset_required=True).isNotNull(),
         "data": shapes_fitted == 1,
     }
-    broken = F.when(F.col("unreadable").isNull(), all_broken(rules)).otherwise(F.array("unreadable"))
-    return parsed.select("line_no", F.explode(broken).alias("rule")).where(F.col("rule") != BLANK)
+    broken = F.when(F.col("unreadable").isNull(), each_broken(rules)).otherwise(F.array("unreadable"))
+    findings = parse_lines(lines).select("line_no", F.explode(broken).alias("rule"))
+    return findings.where(F.col("rule").isNotNull() & (F.col("rule") != BLANK))

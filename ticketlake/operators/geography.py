@@ -1,8 +1,4 @@
-"""The geography dimension, the expected share of each city, and ticket enrichment.
-
-Joins to the gazetteer carry no broadcast hint. Spark broadcasts it while its measured size allows
-and otherwise shuffles, splitting the partition of a very busy city.
-"""
+"""The geography dimension, the expected share of each city, and ticket enrichment."""
 
 from __future__ import annotations
 
@@ -21,6 +17,7 @@ from ticketlake.functions.text import (
     zero_padded,
 )
 from ticketlake.operators.merge import last_per_key
+from ticketlake.operators.skew import broadcast_if_small
 
 # Colombia's natural regions, with the codes of their departments.
 REGIONS = {
@@ -77,7 +74,7 @@ def enrich(tickets: DataFrame, geo_dimension: DataFrame) -> DataFrame:
         "dane_city_code": F.col("dane_city_code"),
     }
     return (
-        tickets.join(known, strip("dane_city_code") == F.col("known_code"), "left")
+        tickets.join(broadcast_if_small(known), strip("dane_city_code") == F.col("known_code"), "left")
         .withColumns({name: fit_width(values[name], width) for name, width in PLACE_WIDTHS.items()})
         .withColumn("matched", F.col("known").isNotNull())
         .drop("known_code", "known")

@@ -10,31 +10,36 @@ results are the same wherever the cuts fall.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticketlake.functions.numbers import or_zero
-from ticketlake.session import shuffle_partitions
-
-CUTS_PER_TASK = 15
-# Keeps the broadcast of the cuts to some ten megabytes on any input.
-MAX_CUTS = 65_000
+from ticketlake.functions.rows import record
+from ticketlake.operators.skew import probe, probe_size
 
 
 class History:
-    """The first delivery of each status event, as rows of ``ticket_id``, ``event`` and ``next``.
+    """The first delivery of each status event, as ``rows`` of ``ticket_id``, ``event`` and ``next``.
 
     ``event`` and ``next`` are structs of ``fields``, and ``next`` is null for a ticket's last
     event. The leading fields give the order and must end in ``arrival``, which makes it total.
-    Events are left out unless ``keep``, a condition on ``event``, holds.
+    Events are left out unless ``keep``, a condition on ``event``, holds. ``distinct`` promises
+    that no event id repeats, which saves a shuffle.
     """
 
     def __init__(
-        self, status_events: DataFrame, fields: Sequence[str], keep: Column, cuts: int | None = None
+        self,
+        status_events: DataFrame,
+        fields: Sequence[str],
+        keep: Column | None = None,
+        *,
+        distinct: bool = False,
+        cuts: int | None = None,
     ) -> None:
-        self._fields, self._keep = fields, keep
-        wanted = min(cuts or CUTS_PER_TASK * shuffle_partitions(status_events.sparkSession), MAX_CUTS)
+        self._fields, self._keep, self._distinct = fields, keep, distinct
+        wanted = cuts or probe_size(status_events.sparkSession)
         self._max_cuts = 2 * wanted
         self._cuts = self._choose_cuts(status_events, wanted)
         pieces = self._assign_pieces(self._events(status_events))
@@ -42,17 +47,12 @@ class History:
 
     @classmethod
     def by_time(
-        cls, status_events: DataFrame, until: Column | None = None, extra: Sequence[str] = (), cuts: int | None = None
+        cls, status_events: DataFrame, until: Column | None = None, extra: Sequence[str] = (), **options: Any
     ) -> History:
         """Events that have a time, up to ``until``, ordered by time and then arrival."""
         time = F.col("event.ts")
         keep = time.isNotNull() if until is None else time <= until
-        return cls(status_events, ("ts", "arrival", "status_to", *extra), keep, cuts)
-
-    @classmethod
-    def by_arrival(cls, status_events: DataFrame, extra: Sequence[str], cuts: int | None = None) -> History:
-        """All events in the order in which they came in."""
-        return cls(status_events, ("arrival", *extra), F.lit(True), cuts)
+        return cls(status_events, ("ts", "arrival", "status_to", *extra), keep, **options)
 
     def of_tickets(self, tickets: DataFrame) -> DataFrame:
         """The rows of the given tickets, with their columns.
@@ -64,13 +64,15 @@ class History:
         return self.rows.join(repeated.drop("cuts"), ["ticket_id", "piece"])
 
     def _events(self, status_events: DataFrame) -> DataFrame:
-        first = F.min_by(F.struct("ticket_id", F.struct(*self._fields).alias("event")), "arrival")
-        return status_events.groupBy("event_id").agg(first.alias("first")).select("first.*").where(self._keep)
+        events = status_events.select("event_id", "arrival", "ticket_id", F.struct(*self._fields).alias("event"))
+        if not self._distinct:
+            first = F.min_by(F.struct("ticket_id", "event"), "arrival")
+            events = events.groupBy("event_id").agg(first.alias("first")).select("first.*")
+        return events if self._keep is None else events.where(self._keep)
 
     def _choose_cuts(self, status_events: DataFrame, wanted: int) -> DataFrame:
-        # All copies of an event draw the same number, so every cut is a first delivery too.
-        draw = F.xxhash64("event_id") / 2.0**64 + 0.5
-        chosen = status_events.where(draw * status_events.agg(F.count("*")).scalar() < wanted)
+        # An event's copies are chosen together, so every cut is a first delivery too.
+        chosen = probe(status_events, ["event_id"], wanted)
         bounded = self._events(chosen).orderBy(F.xxhash64("event.arrival")).limit(self._max_cuts)
         return F.broadcast(bounded.groupBy("ticket_id").agg(F.sort_array(F.collect_list("event")).alias("cuts")))
 
@@ -80,7 +82,10 @@ class History:
         for bit in reversed(range(self._max_cuts.bit_length())):
             step = 1 << bit
             rows = rows.withColumn("piece", F.expr(f"piece + if(get(cuts, piece + {step - 1}) <= event, {step}, 0)"))
-        return rows.select("ticket_id", "piece", "event", F.get("cuts", F.col("piece")).alias("next_cut"))
+        # Each step uses the one before twice. The generator keeps the optimizer from tracing a
+        # join key back through them, which would double the expression at every step.
+        found = record(piece=F.col("piece"), next_cut=F.get("cuts", F.col("piece")))
+        return rows.select("ticket_id", "event", F.inline(F.array(found)))
 
 
 def _in_piece() -> WindowSpec:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,22 +26,24 @@ LABELS = ("region", *PLACE, "pqrs_type", "channel")
 MEASURES = ("opened", "backlog_change", "closed", "on_time", "late", "late_micros")
 
 
+# The fixed expressions of this module are built once. Every Column operation is a call into the
+# JVM, and a stream would otherwise make thousands of them again for each batch.
+@cache
+def _labels(has_region_name: bool) -> dict[str, Column]:
+    region = label("region")
+    return {
+        "region": region,
+        "region_name": label(F.coalesce(non_empty("region_name"), "region")) if has_region_name else region,
+        "department_name": label(F.coalesce(non_empty("department_name"), "region")),
+        "dane_city_code": city_code("dane_city_code"),
+        "pqrs_type": label("pqrs_type", DEFAULT_TYPE),
+        "channel": label("source_channel"),
+    }
+
+
 def with_labels(tickets: DataFrame) -> DataFrame:
     """Set the cleaned ``LABELS`` that reports group by. Missing place names fall back to ``region``."""
-
-    def place(name: str) -> Column:
-        return label(F.coalesce(non_empty(name), "region") if name in tickets.columns else "region")
-
-    return tickets.withColumns(
-        {
-            "region": label("region"),
-            "region_name": place("region_name"),
-            "department_name": place("department_name"),
-            "dane_city_code": city_code("dane_city_code"),
-            "pqrs_type": label("pqrs_type", DEFAULT_TYPE),
-            "channel": label("source_channel"),
-        }
-    )
+    return tickets.withColumns(_labels("region_name" in tickets.columns))
 
 
 def breached() -> Column:
@@ -48,15 +51,15 @@ def breached() -> Column:
     return F.col("closed_at") > F.col("sla_due_at")
 
 
-def _movements(tickets: DataFrame, is_creation: Column) -> DataFrame:
+@cache
+def _movement_columns() -> list[Column | str]:
     creation, closure = F.col("is_creation"), ~F.col("is_creation")
     created_on, closed_on = utc_day("created_at"), utc_day("closed_at")
     ever_open = created_on.isNotNull() & (closed_on.isNull() | (closed_on > created_on))
     late = closure & holds(breached())
     # Ten million late tickets would overflow a 64-bit sum of microseconds.
     lateness = F.when(late, micros_between("sla_due_at", "closed_at")).otherwise(0).cast("decimal(18,0)")
-    rows = with_labels(tickets).withColumn("is_creation", is_creation)
-    return rows.select(
+    return [
         F.when(creation, created_on).otherwise(closed_on).alias("day"),
         *LABELS,
         creation.cast("long").alias("opened"),
@@ -65,7 +68,12 @@ def _movements(tickets: DataFrame, is_creation: Column) -> DataFrame:
         (closure & holds(~breached())).cast("long").alias("on_time"),
         late.cast("long").alias("late"),
         lateness.alias("late_micros"),
-    ).where(F.col("day").isNotNull())
+    ]
+
+
+def _movements(tickets: DataFrame, is_creation: Column) -> DataFrame:
+    rows = with_labels(tickets).withColumn("is_creation", is_creation)
+    return rows.select(*_movement_columns()).where(F.col("day").isNotNull())
 
 
 def movements(tickets: DataFrame) -> DataFrame:
@@ -83,9 +91,14 @@ def closures(tickets: DataFrame) -> DataFrame:
     return _movements(tickets, F.lit(False))
 
 
+@cache
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in MEASURES]
+
+
 def daily_totals(moves: DataFrame, keys: Sequence[str] = LABELS) -> DataFrame:
     """Sum movements per day and keys. The result can stand in for the movements themselves."""
-    return moves.groupBy("day", *keys).agg(*(F.sum(name).alias(name) for name in MEASURES))
+    return moves.groupBy("day", *keys).agg(*_sums())
 
 
 def retracted(moves: DataFrame) -> DataFrame:
@@ -119,6 +132,7 @@ def backlog(moves: DataFrame, keys: Sequence[str], *, every_day: bool = False) -
     return balances.where(F.array_contains(calendar, F.col("day")))
 
 
+@cache
 def _sla_metrics() -> list[Column]:
     closed, late = F.col("closed"), F.col("late")
     mean_delay = or_zero(rounded_ratio(F.col("late_micros"), late.cast("decimal(19,0)") * DAY))
@@ -227,3 +241,8 @@ GOLD = (
     VOLUME_DEPT_DAILY,
     VOLUME_NATIONAL_DAILY,
 )
+
+
+def labels_of(tables: Sequence[Kpi]) -> list[str]:
+    """The labels that totals must keep to serve all of the tables."""
+    return [name for name in LABELS if any(name in kpi.keys for kpi in tables)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake import domain
-from ticketlake.functions.numbers import or_zero, percent
+from ticketlake.functions.numbers import percent
 from ticketlake.functions.rows import holds, record
 from ticketlake.functions.text import non_empty
 from ticketlake.functions.times import utc_day
@@ -53,7 +53,7 @@ def audit(tickets: DataFrame, status_events: DataFrame) -> DataFrame:
         "time_reversals": following.ts < event.ts,
         "unknown_actors": ~holds(event.actor_role.isin(*domain.ACTOR_ROLES)),
     }
-    history = History.by_arrival(status_events, ("ts", "status_from", "status_to", "actor_role"))
+    history = History(status_events, ("arrival", "ts", "status_from", "status_to", "actor_role"))
     findings = history.rows.groupBy("ticket_id").agg(
         F.count("*").alias("events"),
         *(flag.alias(name) for name, flag in flags.items()),
@@ -118,14 +118,14 @@ def with_closures_from_history(tickets: DataFrame, status_events: DataFrame) ->
     A ticket whose latest status is not terminal is open. Otherwise it closed with its last change
     to CLOSED, and keeps its own time if that event was lost or it has no dated history.
     """
-    events = _distinct_events(status_events.withColumn("order", F.struct("ts", "arrival")), "ticket_id", "order", "status_to")
+    events = first_per_key(status_events.select("event_id", "arrival", "ticket_id", "ts", "status_to"), ["event_id"])
     ended = holds(F.col("status_to").isin(*domain.TERMINAL_STATES))
     outcomes = (
-        events.where(F.col("order.ts").isNotNull())
+        events.where(F.col("ts").isNotNull())
         .groupBy("ticket_id")
         .agg(
-            F.max_by(~ended, "order").alias("still_open"),
-            F.max(F.when(F.col("status_to") == "CLOSED", F.col("order.ts"))).alias("last_closure"),
+            F.max_by(~ended, F.struct("ts", "arrival")).alias("still_open"),
+            F.max(F.when(F.col("status_to") == "CLOSED", F.col("ts"))).alias("last_closure"),
         )
     )
     closed_at = F.when(~holds(F.col("still_open")), F.coalesce("last_closure", "closed_at"))

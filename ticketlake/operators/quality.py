@@ -15,6 +15,7 @@ from ticketlake.functions.rows import holds, record, stacked
 from ticketlake.functions.text import city_code, label
 from ticketlake.functions.times import utc_day
 from ticketlake.operators.merge import union_all
+from ticketlake.operators.skew import broadcast_if_small
 
 MIN_GEO_COVERAGE_PCT = 95
 
@@ -43,7 +44,8 @@ class Check:
         observed = self.observed.cast("double")
         met = observed >= self.threshold if self.at_least else observed <= self.threshold
         result = F.when(met, "PASS").when(~met, "FAIL" if self.critical else "WARN").otherwise("SKIPPED")
-        return record(check_name=F.lit(self.name), observed=observed, threshold=F.lit(float(self.threshold)), result=result)
+        threshold = F.lit(float(self.threshold))
+        return record(check_name=F.lit(self.name), observed=observed, threshold=threshold, result=result)
 
 
 def run_checks(dataset: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -58,7 +60,7 @@ def silver_checks(
     """The checks that every run's Silver has to pass."""
     # A gazetteer may list a code twice, and a blank code is no city.
     known_cities = geo_dimension.select(F.col("dane_city_code").alias("known_city")).distinct()
-    known_cities = known_cities.where(F.col("known_city") != NO_CITY)
+    known_cities = broadcast_if_small(known_cities.where(F.col("known_city") != NO_CITY))
     with_events = status_events.select("ticket_id").distinct().withColumn("has_events", F.lit(True))
     described = tickets.join(known_cities, city_code("dane_city_code") == F.col("known_city"), "left").join(
         with_events, "ticket_id", "left"
@@ -115,9 +117,10 @@ def reconcile(tickets: DataFrame, volume_daily: DataFrame, sla_daily: DataFrame)
         label("pqrs_type", DEFAULT_TYPE).alias("pqrs_type"),
         F.lit(1).alias("silver_count"),
     )
+    sources = (("volume", volume_daily, "tickets_count"), ("overdue", sla_daily, "overdue_count"))
     stored = [
         table.select(F.lit(measure).alias("measure"), "day", "pqrs_type", F.col(count).alias("gold_count"))
-        for measure, table, count in (("volume", volume_daily, "tickets_count"), ("overdue", sla_daily, "overdue_count"))
+        for measure, table, count in sources
     ]
     gold, silver = F.col("gold_count"), F.col("silver_count")
     return (
@@ -173,11 +176,11 @@ def checksum(rows: DataFrame) -> Column:
 
 def run_contents(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """The row count, ticket count and checksum of each dataset and run. KPI tables name no tickets."""
-    return union_all(
-        rows.groupBy(F.lit(name).alias("dataset"), "run_id").agg(
-            F.count("*").alias("row_count"),
-            (F.count_distinct("ticket_id") if "ticket_id" in rows.columns else F.lit(None)).cast("long").alias("ticket_count"),
-            checksum(rows).alias("checksum"),
+
+    def contents(name: str, rows: DataFrame) -> DataFrame:
+        tickets = F.count_distinct("ticket_id") if "ticket_id" in rows.columns else F.lit(None).cast("long")
+        return rows.groupBy(F.lit(name).alias("dataset"), "run_id").agg(
+            F.count("*").alias("row_count"), tickets.alias("ticket_count"), checksum(rows).alias("checksum")
         )
-        for name, rows in datasets.items()
-    )
+
+    return union_all(contents(name, rows) for name, rows in datasets.items())

@@ -13,6 +13,7 @@ from ticketlake.functions.text import label
 from ticketlake.functions.times import HOUR, calendar_days, instant, micros_between, periods, utc_day
 from ticketlake.operators.kpis import with_labels
 from ticketlake.operators.merge import union_all
+from ticketlake.operators.skew import salted_join
 
 QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 # An estimate is within 1 / accuracy of the wanted rank.
@@ -30,14 +31,11 @@ def response_times(tickets: DataFrame, messages: DataFrame) -> DataFrame:
     """The mean hours to the first agent reply and to closure, by type and channel."""
     keys = ["pqrs_type", "channel"]
     dated = with_labels(tickets).where(F.col("created_at").isNotNull())
-    replies = messages.where(F.col("role") == "AGENT").select("ticket_id", "ts")
-    # Grouping by a struct instead of the join key frees the join from keeping its partitioning,
-    # which lets Spark split the replies of a very busy ticket among tasks.
+    replies = messages.where(F.col("role") == "AGENT").select("message_id", "ticket_id", "ts")
     waits = (
-        replies.join(dated, "ticket_id")
-        .groupBy(F.struct("ticket_id", *keys).alias("ticket"))
+        salted_join(replies, dated, ["ticket_id"], ["message_id"], "inner")
+        .groupBy("ticket_id", *keys)
         .agg(F.min(_hours_since_creation("ts")).alias("wait"))
-        .select("ticket.*", "wait")
     )
     resolutions = dated.select(*keys, "created_at", _hours_since_creation("closed_at").alias("resolution"))
     return (

@@ -7,6 +7,7 @@ Every function takes events with a parsed ``payload``, as ``bronze.events`` and
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from ticketlake.functions.text import derived_uuid, non_empty
 from ticketlake.functions.times import parse_instant
 from ticketlake.operators.merge import first_per_key
 
+# The event types that a ticket's record is built from.
+TICKET_EVENTS = (domain.TICKET_CREATED, domain.STATUS_CHANGED)
+
 
 def _payload() -> JsonValue:
     return JsonValue(F.col("payload"))
@@ -40,11 +44,8 @@ def _text_length(data: JsonValue) -> Column:
     return _or_if_absent(data["text_len"], JsonValue.integer, F.length(_text(data)))
 
 
-def ticket_facts(events: DataFrame, *, by_event_time: bool = False) -> DataFrame:
-    """Each ticket's last ``creation`` and last ``status`` among the events; either may be null.
-
-    "Last" means by line number, or with ``by_event_time`` by time and then line number.
-    """
+@cache
+def _fact_columns(by_event_time: bool) -> list[Column]:
     data = _payload()
     position = F.struct("ts", "line_no") if by_event_time else F.col("line_no")
     creation = record(
@@ -60,12 +61,19 @@ def ticket_facts(events: DataFrame, *, by_event_time: bool = False) -> DataFrame
         **{name: parse_instant(data[name].text()) for name in ("radicated_at", "sla_due_at", "closed_at")},
     )
     status = record(position=position, status_to=data["status_to"].text())
-    facts = events.where(_is(domain.TICKET_CREATED) | _is(domain.STATUS_CHANGED)).select(
-        "ticket_id",
+    return [
         F.when(_is(domain.TICKET_CREATED), creation).alias("creation"),
         F.when(_is(domain.STATUS_CHANGED), status).alias("status"),
-    )
-    return combine_facts(facts)
+    ]
+
+
+def ticket_facts(events: DataFrame, *, by_event_time: bool = False) -> DataFrame:
+    """Each ticket's last ``creation`` and last ``status`` among the events; either may be null.
+
+    "Last" means by line number, or with ``by_event_time`` by time and then line number.
+    """
+    relevant = events.where(F.col("event_type").isin(*TICKET_EVENTS))
+    return combine_facts(relevant.select("ticket_id", *_fact_columns(by_event_time)))
 
 
 def combine_facts(facts: DataFrame) -> DataFrame:

@@ -140,11 +140,11 @@ def standings_per_day(event_standings: DataFrame) -> DataFrame:
 
 
 def day_summaries(status_events: DataFrame, until: datetime | None = None) -> DataFrame:
-    """Condense each ticket's events of one day, so that a late event only reopens that day."""
+    """Condense each ticket's distinct events of a day, so that a late event only reopens that day."""
     day = utc_day("event.ts")
     later_that_day = F.when(utc_day("next.ts") == day, F.col("next.ts"))
     return (
-        History.by_time(status_events, instant(until) if until else None)
+        History.by_time(status_events, instant(until) if until else None, distinct=True)
         .rows.groupBy("ticket_id", day.alias("day"))
         .agg(
             F.count("*").alias("events"),

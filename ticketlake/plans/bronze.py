@@ -27,6 +27,8 @@ def write_bronze(lines: DataFrame, bronze_dir: str, reject_dir: str, run_id: str
     return {"lines": events + rejected, "events": events, "rejected": rejected}
 
 
-def raw_to_bronze(spark: SparkSession, input_path: str, bronze_dir: str, reject_dir: str, run_id: str) -> dict[str, int]:
+def raw_to_bronze(
+    spark: SparkSession, input_path: str, bronze_dir: str, reject_dir: str, run_id: str
+) -> dict[str, int]:
     """Apply ``write_bronze`` to a delivery. A broken line never stops the run."""
     return write_bronze(spread_if_small(read_lines(spark, input_path)), bronze_dir, reject_dir, run_id)

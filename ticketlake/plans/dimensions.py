@@ -72,9 +72,10 @@ def seed_catalogues(store: Store) -> None:
 def reset_to_baseline(store: Store, terms: Mapping[str, int] = domain.SLA_DAYS) -> None:
     """Restore the catch-all channel and the legal terms, as often as needed. Other types keep theirs."""
     catch_all = constant_table(store.spark, CHANNELS.schema, [("other_digital", CHANNEL_NAMES["other_digital"])])
+    sla_days = lookup("pqrs_type", terms, F.col("sla_days"))
     with store.transaction() as changes:
         changes.replace(CHANNELS, merge.upsert(changes.read(CHANNELS), catch_all, CHANNELS.key))
-        changes.replace(TYPES, changes.read(TYPES).withColumn("sla_days", lookup("pqrs_type", terms, F.col("sla_days"))))
+        changes.replace(TYPES, changes.read(TYPES).withColumn("sla_days", sla_days))
 
 
 def with_catalogue_attributes(tickets: DataFrame, store: Store) -> DataFrame:
@@ -97,6 +98,13 @@ def read_geo_dimension(spark: SparkSession, gazetteer_path: str) -> DataFrame:
     return geography.dimension(read_sheet(spark, gazetteer_path, schemas.MUNICIPALITIES))
 
 
+def or_empty_geography(spark: SparkSession, geo_dimension: DataFrame | None) -> DataFrame:
+    """The dimension, or for a job that was given no gazetteer, one in which nothing is found."""
+    if geo_dimension is None:
+        return geography.dimension(constant_table(spark, schemas.MUNICIPALITIES))
+    return geo_dimension
+
+
 def export_geo_dimension(spark: SparkSession, gazetteer_path: str, output_path: str) -> DataFrame:
     """Write the geography dimension as CSV into a new folder, and return it."""
     dimension = read_geo_dimension(spark, gazetteer_path)

@@ -52,7 +52,8 @@ def _source_folder() -> Column:
 
 def write_bronze(raw_emails: DataFrame, bronze_dir: str, run_id: str) -> DataFrame:
     """Store and return the flattened emails."""
-    return BRONZE_EMAIL.save(emails.flatten(raw_emails).withColumn("source_folder", _source_folder()), bronze_dir, run_id)
+    flat = emails.flatten(raw_emails).withColumn("source_folder", _source_folder())
+    return BRONZE_EMAIL.save(flat, bronze_dir, run_id)
 
 
 def check_bronze(bronze_emails: DataFrame, reports_dir: str, run_id: str) -> DataFrame:
@@ -72,7 +73,9 @@ def write_silver(bronze_emails: DataFrame, silver_dir: str, run_id: str) -> Data
     return SILVER_EMAIL.save(emails.classify(bronze_emails).withColumns(stamps), silver_dir, run_id)
 
 
-def write_gold(silver_emails: DataFrame, messages: DataFrame, tickets: DataFrame, gold_dir: str, run_id: str) -> DataFrame:
+def write_gold(
+    silver_emails: DataFrame, messages: DataFrame, tickets: DataFrame, gold_dir: str, run_id: str
+) -> DataFrame:
     """Store and return the daily KPIs per tenant, which hold no text of any email."""
     return EMAIL_KPIS.save(emails.daily_kpis(silver_emails, messages, tickets), gold_dir, run_id)
 

@@ -21,6 +21,7 @@ from ticketlake.plans.bronze import raw_to_bronze
 from ticketlake.plans.gold import silver_to_gold
 from ticketlake.plans.landing import land
 from ticketlake.plans.layout import Lake
+from ticketlake.plans.quality import check_silver, require_passed
 from ticketlake.plans.serving import covered_days, load_serving
 from ticketlake.plans.silver import bronze_to_silver
 from ticketlake.sources import files
@@ -42,21 +43,29 @@ def summary_path(lake: Lake, run_id: str) -> str:
 def run_flow(
     spark: SparkSession,
     input_path: str,
-    base_dir: str,
+    base: str | Lake,
     run_id: str | None = None,
     day: date | None = None,
     *,
     land_raw: bool = True,
     load: bool = True,
+    gate: bool = False,
     geo_dimension: DataFrame | None = None,
     executed_by: str = registry.DEFAULT_OPERATOR,
     seed: int | None = None,
 ) -> Summary:
-    """Take a delivery through all layers below ``base_dir`` and return the run's summary.
+    """Take a delivery through all layers below a ``base`` folder and return the run's summary.
 
     By default the run gets a new id and today's date. Each stage reads what the one before stored.
+    With ``gate``, Silver is checked, and a critical failure stops the run before Gold.
     """
-    lake, run_id, day = Lake.under(base_dir), run_id or str(uuid.uuid4()), day or datetime.now(UTC).date()
+    lake = base if isinstance(base, Lake) else Lake.under(base)
+    run_id, day = run_id or str(uuid.uuid4()), day or datetime.now(UTC).date()
+
+    def passed_checks() -> dict[str, int]:
+        results = check_silver(spark, lake.silver, lake.reports, run_id, geo_dimension)
+        require_passed(results)
+        return dict(results.groupBy("result").count().collect())
 
     def load_counts() -> dict[str, int]:
         loaded = load_serving(
@@ -69,10 +78,11 @@ def run_flow(
         "landing": lambda: {"folders": land(spark, input_path, lake.raw, run_id, day).count()},
         "bronze": lambda: raw_to_bronze(spark, input_path, lake.bronze, lake.quarantine, run_id),
         "silver": lambda: bronze_to_silver(spark, lake.bronze, lake.silver, run_id),
+        "checks": passed_checks,
         "gold": lambda: silver_to_gold(spark, lake.silver, lake.gold, run_id),
         "serving": load_counts,
     }
-    switched_off = {"landing": not land_raw, "serving": not load}
+    switched_off = {"landing": not land_raw, "checks": not gate, "serving": not load}
     source = {"path": input_path, "fingerprint": fingerprint(spark, input_path)}
     finished = _finished_stages(spark, summary_path(lake, run_id), source)
     summary = {"run_id": run_id, "day": day.isoformat(), "input": source, "paths": asdict(lake), "stages": finished}
@@ -80,9 +90,9 @@ def run_flow(
     def report(status: str) -> None:
         summary["status"] = status
         files.write_json(spark, summary_path(lake, run_id), summary)
-        days = covered_days(spark, lake.gold, run_id) if "gold" in finished else {}
+        details = _totals(finished) | (covered_days(spark, lake.gold, run_id) if "gold" in finished else {})
         with Store(spark, lake.serving).transaction() as changes:
-            registry.record_run(changes, run_id, status, executed_by=executed_by, seed=seed, **days, **_totals(finished))
+            registry.record_run(changes, run_id, status, executed_by=executed_by, seed=seed, **details)
 
     report("RUNNING")
     try:
@@ -119,7 +129,7 @@ def stage_counts(spark: SparkSession, summary: Summary) -> DataFrame:
     rows = [
         ("raw" if dataset == "lines" else stage, dataset, count)
         for stage, counts in summary["stages"].items()
-        if stage != "landing"
+        if stage not in ("landing", "checks")
         for dataset, count in counts.items()
     ]
     return constant_table(spark, "stage string, dataset string, row_count bigint", rows)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from ticketlake import schemas
 from ticketlake.operators import kpis
-from ticketlake.sources.datasets import Dataset, by_partition, by_range
+from ticketlake.sources.datasets import Dataset, by_partition, by_range, by_size, by_time
 from ticketlake.sources.store import Table
 
 
@@ -21,11 +21,13 @@ class Lake:
     serving: str
     quarantine: str
     reports: str
+    models: str
+    streams: str
 
     @classmethod
     def under(cls, base: str) -> Lake:
         """The usual layout: every layer in a folder of its own name."""
-        return cls(*(f"{base.rstrip('/')}/{layer}" for layer in cls.__dataclass_fields__))
+        return cls(*(f"{base.rstrip('/')}/{layer.name}" for layer in fields(cls)))
 
 
 BRONZE_EVENT_SCHEMA = """
@@ -40,23 +42,24 @@ BRONZE_EVENTS = Dataset(
     sort_by=("event_type", "line_no"),
     spread=by_range,
 )
-REJECTED_LINES = Dataset("rejected_lines", "line_no bigint, line string, reason string, run_id string")
+REJECTED_LINES = Dataset("rejected_lines", "line_no bigint, line string, reason string, run_id string", spread=by_size)
 
 
-def _by_month(name: str, schema: str, delivered_as: str | None = None) -> Dataset:
-    return Dataset(name, f"{schema}, month string", partition_by=("month",), delivered_as=delivered_as)
+def _by_month(name: str, schema: str, time_column: str, delivered_as: str | None = None) -> Dataset:
+    return Dataset(name, f"{schema}, month string", ("month",), (time_column,), by_time, delivered_as)
 
 
-SILVER_TICKETS = _by_month("tickets", schemas.TICKETS, "tickets")
-SILVER_MESSAGES = _by_month("messages", f"{schemas.MESSAGES}, event_id string, arrival bigint", "messages")
-SILVER_STATUS_EVENTS = _by_month("status_events", schemas.STATUS_EVENTS, "status_events")
-SILVER_PREDICTIONS = _by_month("preclassification", schemas.PREDICTIONS, "predictions")
+SILVER_TICKETS = _by_month("tickets", schemas.TICKETS, "created_at", "tickets")
+SILVER_MESSAGES = _by_month("messages", f"{schemas.MESSAGES}, event_id string, arrival bigint", "ts", "messages")
+SILVER_STATUS_EVENTS = _by_month("status_events", schemas.STATUS_EVENTS, "ts", "status_events")
+SILVER_PREDICTIONS = _by_month("preclassification", f"{schemas.PREDICTIONS}, ts timestamp", "ts", "predictions")
 SILVER = (SILVER_TICKETS, SILVER_MESSAGES, SILVER_STATUS_EVENTS, SILVER_PREDICTIONS)
 
 SILVER_ATTACHMENTS = _by_month(
     "attachments",
     """attachment_id string, ticket_id string, ts timestamp, file_type string, size_kb bigint,
     source_channel string, run_id string""",
+    "ts",
 )
 
 GOLD = {

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.text import lookup
 from ticketlake.functions.times import instant
-from ticketlake.operators import lifecycle, quality
+from ticketlake.operators import kpis, lifecycle, quality
+from ticketlake.operators.merge import union_all
 from ticketlake.operators.quality import Check, run_checks
 from ticketlake.plans import layout
+from ticketlake.plans.dimensions import or_empty_geography
+from ticketlake.plans.layout import Lake
 from ticketlake.session import materialize
 from ticketlake.sources.datasets import Dataset
 
@@ -23,11 +26,13 @@ CHECK_SCHEMA = """
 
 INVALID_TRANSITIONS = Dataset(
     "invalid_transitions",
-    "event_id string, ticket_id string, ts timestamp, status_from string, status_to string, problem string, run_id string",
+    """event_id string, ticket_id string, ts timestamp, status_from string, status_to string, problem string,
+    run_id string""",
 )
 RECONCILIATION = Dataset(
     "reconciliation",
-    "measure string, day date, pqrs_type string, gold_count bigint, silver_count bigint, matches boolean, run_id string",
+    """measure string, day date, pqrs_type string, gold_count bigint, silver_count bigint, matches boolean,
+    run_id string""",
 )
 
 
@@ -49,11 +54,12 @@ def require_passed(results: DataFrame) -> None:
 
 
 def check_silver(
-    spark: SparkSession, silver_dir: str, reports_dir: str, run_id: str, geo_dimension: DataFrame
+    spark: SparkSession, silver_dir: str, reports_dir: str, run_id: str, geo_dimension: DataFrame | None = None
 ) -> DataFrame:
     """Run and record the checks of a run's Silver."""
     datasets = (layout.SILVER_TICKETS, layout.SILVER_STATUS_EVENTS, layout.SILVER_PREDICTIONS)
-    results = quality.silver_checks(*(dataset.read(spark, silver_dir, run_id) for dataset in datasets), geo_dimension)
+    stored = (dataset.read(spark, silver_dir, run_id) for dataset in datasets)
+    results = quality.silver_checks(*stored, or_empty_geography(spark, geo_dimension))
     return record_checks(results, "silver", reports_dir, run_id)
 
 
@@ -73,6 +79,16 @@ def check_gold(
     return compared, record_checks(result, "gold", reports_dir, run_id)
 
 
+def check_run(spark: SparkSession, lake: Lake, run_id: str, geo_dimension: DataFrame | None = None) -> DataFrame:
+    """Run and record all three suites on what a run has stored, and return their results."""
+    tickets = layout.SILVER_TICKETS.read(spark, lake.silver, run_id)
+    status_events = layout.SILVER_STATUS_EVENTS.read(spark, lake.silver, run_id)
+    volume, sla = (layout.GOLD[kpi].read(spark, lake.gold, run_id) for kpi in (kpis.VOLUME_DAILY, kpis.SLA_DAILY))
+    _, transitions = check_transitions(status_events, lake.reports, run_id)
+    _, gold = check_gold(tickets, volume, sla, lake.reports, run_id)
+    return union_all([check_silver(spark, lake.silver, lake.reports, run_id, geo_dimension), transitions, gold])
+
+
 def write_manifests(
     datasets: Mapping[str, DataFrame], paths: Mapping[str, str], reports_dir: str, parameters: Mapping[str, Any]
 ) -> DataFrame:
@@ -88,3 +104,11 @@ def write_manifests(
     )
     manifests.write.save(f"{reports_dir}/manifests", "json", "overwrite", "run_id", partitionOverwriteMode="dynamic")
     return contents
+
+
+def write_run_manifest(spark: SparkSession, lake: Lake, run_id: str) -> DataFrame:
+    """Apply ``write_manifests`` to the Silver and Gold that one run has stored."""
+    roots = dict.fromkeys(layout.SILVER, lake.silver) | dict.fromkeys(layout.GOLD.values(), lake.gold)
+    datasets = {dataset.name: dataset.read(spark, root, run_id) for dataset, root in roots.items()}
+    paths = {dataset.name: dataset.path(root, run_id) for dataset, root in roots.items()}
+    return write_manifests(datasets, paths, lake.reports, {"silver_dir": lake.silver, "gold_dir": lake.gold})

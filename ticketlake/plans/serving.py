@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
+from operator import call
 from typing import Any
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake import schemas
 from ticketlake.functions.times import instant
 from ticketlake.operators import constraints, geography, kpis, views
 from ticketlake.operators.kpis import Kpi
 from ticketlake.operators.merge import union_all
 from ticketlake.plans import layout, registry
+from ticketlake.plans.dimensions import or_empty_geography
 from ticketlake.session import cached, concurrently
-from ticketlake.sources.datasets import Dataset
-from ticketlake.sources.store import Store, Table, Transaction
-from ticketlake.sources.tables import constant_table
+from ticketlake.sources.datasets import Dataset, by_size
+from ticketlake.sources.store import Snapshot, Store, Table, Transaction
+
+ALL_TABLES = (*layout.ENTITY_TABLES.values(), *layout.KPI_TABLES.values(), registry.RUNS)
 
 
 @dataclass(frozen=True)
@@ -48,18 +51,21 @@ def load_serving(
     """
     store, details = Store(spark, serving_dir), {"started_at": datetime.now(UTC), "executed_by": executed_by}
     try:
-        silver = concurrently(spark, lambda dataset: dataset.read(spark, silver_dir, run_id, missing_ok=True), layout.SILVER)
-        gold = concurrently(spark, lambda kpi: layout.GOLD[kpi].read(spark, gold_dir, run_id, missing_ok=True), kpis.GOLD)
-        entities = {layout.ENTITY_TABLES[dataset]: rows for dataset, rows in silver.items()}
-        offered = _row_counts(entities | {layout.KPI_TABLES[kpi]: rows for kpi, rows in gold.items()})
-        details |= covered_days(spark, gold_dir, run_id)
-        details["silver_rows"] = sum(offered[table] for table in entities)
-        details["gold_rows"] = sum(offered[table] for table in layout.KPI_TABLES.values())
+        entities = {
+            table: dataset.read(spark, silver_dir, run_id, missing_ok=True)
+            for dataset, table in layout.ENTITY_TABLES.items()
+        }
         with store.transaction() as changes:
-            refused = merge_entities(changes, entities, quarantine_dir, run_id, geo_dimension)
-            merge_kpis(changes, {kpi: rows for kpi, rows in gold.items() if offered[layout.KPI_TABLES[kpi]]}, run_id)
+            steps = (
+                partial(_row_counts, entities),
+                partial(merge_entities, changes, entities, quarantine_dir, run_id, geo_dimension),
+                partial(_merge_stored_gold, changes, gold_dir, run_id),
+            )
+            silver_rows, refused, gold_rows = concurrently(spark, call, steps).values()
+            offered = silver_rows | gold_rows
             stored = _row_counts({table: changes.read(table) for table in offered})
-            registry.record_run(changes, run_id, "SUCCESS", **details)
+            details |= {"silver_rows": sum(silver_rows.values()), "gold_rows": sum(gold_rows.values())}
+            registry.record_run(changes, run_id, "SUCCESS", **details, **covered_days(spark, gold_dir, run_id))
     except Exception:
         with store.transaction() as changes:
             registry.record_run(changes, run_id, "FAILED", **details)
@@ -68,6 +74,15 @@ def load_serving(
     return {table.name: LoadCounts(offered[table], refused.get(table, 0), stored[table]) for table in offered}
 
 
+def _merge_stored_gold(changes: Transaction, gold_dir: str, run_id: str) -> dict[Table, int]:
+    """Merge the KPI tables that the run has rows for. Returns how many rows each of the eight had."""
+    spark, datasets = changes.spark, layout.GOLD
+    stored = concurrently(spark, lambda kpi: datasets[kpi].read(spark, gold_dir, run_id, missing_ok=True), datasets)
+    counts = {kpi: (dataset.marker(spark, gold_dir, run_id) or {}).get("rows", 0) for kpi, dataset in datasets.items()}
+    merge_kpis(changes, {kpi: rows for kpi, rows in stored.items() if counts[kpi]}, run_id)
+    return {layout.KPI_TABLES[kpi]: count for kpi, count in counts.items()}
+
+
 def merge_entities(
     changes: Transaction,
     entities: Mapping[Table, DataFrame],
@@ -81,9 +96,8 @@ def merge_entities(
         judged = constraints.with_refusal(rows, constraints.CONSTRAINTS[table.name].required, tickets)
         return _merge_or_quarantine(changes, table, judged, quarantine_dir, run_id)
 
-    if geo_dimension is None:
-        geo_dimension = geography.dimension(constant_table(changes.spark, schemas.MUNICIPALITIES))
-    refused = {layout.TICKETS: merge(layout.TICKETS, geography.enrich(entities[layout.TICKETS], geo_dimension))}
+    enriched = geography.enrich(entities[layout.TICKETS], or_empty_geography(changes.spark, geo_dimension))
+    refused = {layout.TICKETS: merge(layout.TICKETS, enriched)}
     tickets, children = changes.read(layout.TICKETS), [table for table in entities if table != layout.TICKETS]
     return refused | concurrently(changes.spark, lambda table: merge(table, entities[table], tickets), children)
 
@@ -95,10 +109,12 @@ def merge_keyed(changes: Transaction, table: Table, rows: DataFrame, quarantine_
 
 def quarantine_of(table: Table) -> Dataset:
     """The rows that a table refused, with the reason and with the run that had produced them."""
-    return Dataset(f"refused_{table.name}", f"{table.schema}, source_run_id string, refusal string")
+    return Dataset(f"refused_{table.name}", f"{table.schema}, source_run_id string, refusal string", spread=by_size)
 
 
-def _merge_or_quarantine(changes: Transaction, table: Table, judged: DataFrame, quarantine_dir: str, run_id: str) -> int:
+def _merge_or_quarantine(
+    changes: Transaction, table: Table, judged: DataFrame, quarantine_dir: str, run_id: str
+) -> int:
     with cached(judged, StorageLevel.DISK_ONLY):
         changes.merge(table, judged.where(F.col("refusal").isNull()))
         refused = judged.where(F.col("refusal").isNotNull()).withColumn("source_run_id", F.col("run_id"))
@@ -108,7 +124,8 @@ def _merge_or_quarantine(changes: Transaction, table: Table, judged: DataFrame,
 def merge_kpis(changes: Transaction, tables: Mapping[Kpi, DataFrame], run_id: str) -> None:
     """Replace KPI rows by key, with their run id and time. Counts never add up and no key is deleted."""
     stamps = {"run_id": F.lit(run_id), "calculated_at": instant()}
-    concurrently(changes.spark, lambda kpi: changes.merge(layout.KPI_TABLES[kpi], tables[kpi].withColumns(stamps)), tables)
+    stamped = {layout.KPI_TABLES[kpi]: rows.withColumns(stamps) for kpi, rows in tables.items()}
+    concurrently(changes.spark, lambda table: changes.merge(table, stamped[table]), stamped)
 
 
 def covered_days(spark: SparkSession, gold_dir: str, run_id: str) -> dict[str, Any]:
@@ -125,23 +142,26 @@ def _row_counts(tables: Mapping[Table, DataFrame]) -> dict[Table, int]:
     return {table: counts.get(table.name, 0) for table in tables}
 
 
-def publish_views(store: Store, as_of: datetime | None = None) -> dict[str, DataFrame]:
-    """Register the five views over the latest commit for ``spark.sql``, and return them by name."""
+def _kpi(snapshot: Snapshot, kpi: Kpi) -> DataFrame:
+    return snapshot.read(layout.KPI_TABLES[kpi])
+
+
+def _geo_view(snapshot: Snapshot) -> DataFrame:
+    tables = (kpis.VOLUME_GEO_DAILY, kpis.BACKLOG_GEO_DAILY, kpis.SLA_GEO_DAILY)
+    return views.geo_daily(*(_kpi(snapshot, kpi) for kpi in tables))
+
+
+VIEWS: dict[str, Callable[[Snapshot], DataFrame]] = {
+    "v_tickets_open": lambda snapshot: views.open_tickets(snapshot.read(layout.TICKETS)),
+    "v_sla_summary": lambda snapshot: views.sla_summary(snapshot.read(layout.TICKETS)),
+    "v_timeseries_national_daily": lambda snapshot: _kpi(snapshot, kpis.VOLUME_NATIONAL_DAILY),
+    "v_timeseries_department_daily": lambda snapshot: _kpi(snapshot, kpis.VOLUME_DEPT_DAILY),
+    "v_geo_daily": _geo_view,
+}
+
+
+def publish_views(store: Store) -> None:
+    """Register the ``VIEWS`` over the latest commit for this session's ``spark.sql``."""
     snapshot = store.snapshot()
-    tickets = snapshot.read(layout.TICKETS)
-
-    def stored(kpi: Kpi) -> DataFrame:
-        return snapshot.read(layout.KPI_TABLES[kpi])
-
-    published = {
-        "v_tickets_open": views.open_tickets(tickets, as_of),
-        "v_sla_summary": views.sla_summary(tickets, as_of),
-        "v_timeseries_national_daily": stored(kpis.VOLUME_NATIONAL_DAILY),
-        "v_timeseries_department_daily": stored(kpis.VOLUME_DEPT_DAILY),
-        "v_geo_daily": views.geo_daily(
-            stored(kpis.VOLUME_GEO_DAILY), stored(kpis.BACKLOG_GEO_DAILY), stored(kpis.SLA_GEO_DAILY)
-        ),
-    }
-    for name, view in published.items():
-        view.createOrReplaceTempView(name)
-    return published
+    for name, view in VIEWS.items():
+        view(snapshot).createOrReplaceTempView(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +13,12 @@ from ticketlake.plans import layout
 from ticketlake.session import concurrently
 from ticketlake.sources.datasets import Dataset
 
-# How each dataset is built from the events, and the time that decides its month.
 _BUILDERS = {
-    layout.SILVER_TICKETS: (silver.tickets, "created_at"),
-    layout.SILVER_MESSAGES: (silver.messages, "ts"),
-    layout.SILVER_STATUS_EVENTS: (silver.status_events, "ts"),
-    layout.SILVER_PREDICTIONS: (silver.preclassification, "ts"),
-    layout.SILVER_ATTACHMENTS: (silver.attachments, "ts"),
+    layout.SILVER_TICKETS: silver.tickets,
+    layout.SILVER_MESSAGES: silver.messages,
+    layout.SILVER_STATUS_EVENTS: silver.status_events,
+    layout.SILVER_PREDICTIONS: silver.preclassification,
+    layout.SILVER_ATTACHMENTS: silver.attachments,
 }
 
 
@@ -26,9 +26,9 @@ def write_silver(
     events: DataFrame, dataset: Dataset, silver_dir: str, run_id: str, file_format: str = "parquet"
 ) -> int:
     """Build and write one dataset. An event's line number is kept as the row's ``arrival``."""
-    build, time_column = _BUILDERS[dataset]
-    rows = build(events).withColumnRenamed("line_no", "arrival")
-    return dataset.write(rows.withColumn("month", month_label(utc_day(time_column))), silver_dir, run_id, file_format)
+    rows = _BUILDERS[dataset](events).withColumnRenamed("line_no", "arrival")
+    month = month_label(utc_day(dataset.sort_by[0]))
+    return dataset.write(rows.withColumn("month", month), silver_dir, run_id, file_format)
 
 
 def bronze_to_silver(
@@ -41,5 +41,5 @@ def bronze_to_silver(
 ) -> dict[str, int]:
     """Write the run's Silver as ``parquet`` or as ``json`` lines. Returns each dataset's row count."""
     events = bronze.with_payload(layout.BRONZE_EVENTS.read(spark, bronze_dir, run_id))
-    counts = concurrently(spark, lambda dataset: write_silver(events, dataset, silver_dir, run_id, file_format), datasets)
-    return {dataset.name: count for dataset, count in counts.items()}
+    write = partial(write_silver, events, silver_dir=silver_dir, run_id=run_id, file_format=file_format)
+    return {dataset.name: count for dataset, count in concurrently(spark, write, datasets).items()}

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.models import breach_risk, classifiers, evaluation, keywords
-from ticketlake.models.classifiers import Classifier, is_held_out
+from ticketlake.models.classifiers import Classifier
+from ticketlake.models.fitting import is_held_out
 from ticketlake.operators import merge
 from ticketlake.plans.layout import PREDICTIONS
 from ticketlake.session import concurrently, materialize
@@ -44,6 +45,11 @@ def record_quality(judged: DataFrame, models_dir: str, run_id: str) -> DataFrame
     return confusion
 
 
+def read_scores(spark: SparkSession, models_dir: str, version: str, run_id: str) -> DataFrame:
+    """The held-out scores that were recorded when a run trained a model version."""
+    return SCORES.read(spark, f"{models_dir}/{version}", run_id)
+
+
 def train_text_classifier(request_texts: DataFrame, target: str, models_dir: str, run_id: str) -> Classifier:
     """Train and save the TF-IDF classifier of ``type`` or ``priority``."""
     examples = classifiers.with_words(request_texts, "subject", "body")
@@ -63,7 +69,8 @@ def classify_texts(request_texts: DataFrame, models_dir: str, run_id: str) -> Da
     rows = classifiers.with_words(request_texts, "subject", "body").withColumn("held_out", is_held_out())
     classified = trained["priority"].predict(trained["type"].predict(rows), "priority_score")
     baseline = keywords.classify(rows, ["subject", "body"])
-    record_quality(merge.union_all([classified, baseline]).where("held_out"), f"{models_dir}/{classifiers.TFIDF_VERSION}", run_id)
+    judged = merge.union_all([classified, baseline]).where("held_out")
+    record_quality(judged, f"{models_dir}/{classifiers.TFIDF_VERSION}", run_id)
     return classified.select("ticket_id", "held_out", "predicted_type", "predicted_priority", "score", "model_version")
 
 
@@ -81,7 +88,8 @@ def opening_messages(messages: DataFrame) -> DataFrame:
     """Each ticket's earliest citizen message that has text; undated ones come last."""
     written = messages.where((F.col("role") == "CITIZEN") & (F.col("text") != ""))
     earliest = F.min(F.struct(F.col("ts").isNull().alias("undated"), "ts", "message_id", "text"))
-    return written.groupBy("ticket_id").agg(earliest.alias("first")).select("ticket_id", "first.message_id", "first.text")
+    firsts = written.groupBy("ticket_id").agg(earliest.alias("first"))
+    return firsts.select("ticket_id", "first.message_id", "first.text")
 
 
 def reclassify(classifier: Classifier, messages: DataFrame, store: Store, run_id: str) -> DataFrame:

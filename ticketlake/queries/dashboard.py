@@ -257,7 +257,8 @@ GEO_METRICS_MAP_SQL = f"""
         FROM {_GEO} AS geo LEFT JOIN ({GEO_DIMENSION_SQL}) USING (dane_city_code) GROUP BY 1)
     SELECT departments.*, if(mapped, (tickets_count - lowest) / greatest(highest - lowest, 1), NULL) AS intensity,
            20000 + 70000 * intensity AS radius
-    FROM departments, (SELECT min(tickets_count) AS lowest, max(tickets_count) AS highest FROM departments WHERE mapped)"""
+    FROM departments,
+         (SELECT min(tickets_count) AS lowest, max(tickets_count) AS highest FROM departments WHERE mapped)"""
 
 
 def unmapped_departments(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -119,7 +119,7 @@ DEDUPE_EVENTS_SQL = f"""
 
 def silver_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's current record, from its last creation event and last status change."""
-    return silver.tickets(bronze.events(_lines(spark, data_dir), domain.TICKET_CREATED, domain.STATUS_CHANGED))
+    return silver.tickets(bronze.events(_lines(spark, data_dir), *silver.TICKET_EVENTS))
 
 
 def tickets_sql(events: str = EVENTS, order: str = "line_no DESC") -> str:
@@ -138,7 +138,8 @@ def tickets_sql(events: str = EVENTS, order: str = "line_no DESC") -> str:
                {_text("data.geo_region")} AS region, {_text("data.geo_region")} AS department_name,
                {_text("data.geo_municipio")} AS city_name, {_text("data.dane_city_code")} AS dane_city_code,
                ts AS created_at, {sql.instant(_text("data.radicated_at"))} AS radicated_at,
-               {sql.instant(_text("data.sla_due_at"))} AS sla_due_at, {sql.instant(_text("data.closed_at"))} AS closed_at
+               {sql.instant(_text("data.sla_due_at"))} AS sla_due_at,
+               {sql.instant(_text("data.closed_at"))} AS closed_at
         FROM {last("TICKET_CREATED")}
         LEFT JOIN (SELECT ticket_id, {_text("data.status_to")} AS status_to FROM {last("STATUS_CHANGED")})
         USING (ticket_id)"""
@@ -149,7 +150,7 @@ SILVER_TICKETS_SQL = tickets_sql()
 
 def tickets_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets when "last" means latest in time, so that a late delivery cannot undo a status."""
-    events = bronze.events(_lines(spark, data_dir), domain.TICKET_CREATED, domain.STATUS_CHANGED)
+    events = bronze.events(_lines(spark, data_dir), *silver.TICKET_EVENTS)
     return silver.tickets(events, by_event_time=True)
 
 
@@ -217,7 +218,7 @@ SILVER_ATTACHMENTS_SQL = f"""
 
 def tickets_as_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the Silver tickets as JSON Lines, null fields included, and return what the files hold."""
-    events = bronze.events(_lines(spark, data_dir), domain.TICKET_CREATED, domain.STATUS_CHANGED)
+    events = bronze.events(_lines(spark, data_dir), *silver.TICKET_EVENTS)
     silver_dir = new_workspace(spark)
     write_silver(events, SILVER_TICKETS, silver_dir, RUN_ID, "json")
     return SILVER_TICKETS.read(spark, silver_dir, RUN_ID).drop("run_id", "month")

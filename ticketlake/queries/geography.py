@@ -100,7 +100,8 @@ VOLUME_DRILLDOWN_SQL = f"""
     SELECT grain, date_trunc(grain, day)::DATE AS period_start, geo_level, area, count(*) AS tickets_count,
            100 * count(*) / sum(count(*)) OVER (PARTITION BY grain, period_start, geo_level) AS national_share_pct
     FROM (SELECT day, unnest(['national', 'region', 'department', 'city']) AS geo_level,
-                 coalesce(unnest(['all', city.region_name, city.department_name, ticket.dane_city_code]), 'unknown') AS area
+                 coalesce(unnest(['all', city.region_name, city.department_name, ticket.dane_city_code]), 'unknown')
+                     AS area
           FROM {sql.CREATED} AS ticket
           LEFT JOIN {_CITIES} AS city ON city.dane_city_code = nullif(ticket.dane_city_code, '00000')),
          (VALUES ('day'), ('week'), ('month')) AS grains (grain)

@@ -132,7 +132,8 @@ def _load_sql(tickets: str, messages: str, status_events: str, predictions: str)
             FROM (SELECT *, {loadable} AS loadable FROM {rows})"""
         for name, rows, loadable, key in entities
     ]
-    counts += [f"SELECT '{name}', count(*), 0, count(*) FROM ({rows})" for name, rows in gold_sql(sql.labelled(tickets)).items()]
+    kpi_tables = gold_sql(sql.labelled(tickets))
+    counts += [f"SELECT '{name}', count(*), 0, count(*) FROM ({rows})" for name, rows in kpi_tables.items()]
     return " UNION ALL ".join(counts)
 
 
@@ -141,9 +142,8 @@ SERVING_LOAD_SQL = _load_sql("tickets", "messages", "status_events", "prediction
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the event log from landing to serving under one run id; returns every stage's counts."""
-    summary = flow.run_flow(
-        spark, table_path(data_dir, "event_log"), new_workspace(spark), RUN_ID, geo_dimension=read_dimension(spark, data_dir)
-    )
+    event_log, geo_dimension = table_path(data_dir, "event_log"), read_dimension(spark, data_dir)
+    summary = flow.run_flow(spark, event_log, new_workspace(spark), RUN_ID, geo_dimension=geo_dimension)
     return flow.stage_counts(spark, summary)
 
 

@@ -210,7 +210,8 @@ def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 VOLUME_SPIKES_SQL = f"""
     SELECT day, department_name, tickets_count,
            if(week_mean = 0, 0, 100 * (tickets_count - week_mean) / week_mean) AS pct_vs_mavg_7d,
-           list_aggregate(baseline, 'quantile_cont', 0.25) AS p25, list_aggregate(baseline, 'quantile_cont', 0.75) AS p75,
+           list_aggregate(baseline, 'quantile_cont', 0.25) AS p25,
+           list_aggregate(baseline, 'quantile_cont', 0.75) AS p75,
            (tickets_count - list_avg(baseline)) / nullif(list_stddev_samp(baseline), 0) AS z_score,
            coalesce(round(z_score, 6) >= 3, false) AS is_spike
     FROM (SELECT *, avg(tickets_count) OVER (days ROWS 6 PRECEDING) AS week_mean,

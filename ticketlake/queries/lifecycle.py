@@ -53,7 +53,8 @@ INVALID_TRANSITIONS_SQL = f"""
                          ('REOPENED', 'IN_PROGRESS')),
     states AS (SELECT status_from FROM allowed UNION SELECT status_to FROM allowed)
     SELECT event_id, ticket_id, ts, status_from, status_to,
-           if(status_from IN (FROM states) AND status_to IN (FROM states), 'forbidden_change', 'unknown_state') AS problem
+           if(status_from IN (FROM states) AND status_to IN (FROM states), 'forbidden_change', 'unknown_state')
+               AS problem
     FROM {sql.DISTINCT_EVENTS} ANTI JOIN allowed USING (status_from, status_to)"""
 
 

@@ -20,7 +20,7 @@ _LATEST_PER_VERSION = """(
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_texts")
+    return spread_if_small(read_table(spark, data_dir, "request_texts"))
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,10 @@ def keyword_classes_sql(rows: str) -> str:
         "media": "pronto reitero molestia",
         "baja": "informativo sugerencia",
     }
-    hits = (f"len([t FOR t IN tokens IF list_contains({words.split()}, t)]) AS {name}" for name, words in classes.items())
+    hits = (f"len([t FOR t IN tokens IF t IN {words.split()}]) AS {name}" for name, words in classes.items())
     return f"""(
-        SELECT *, CASE greatest(p, q, r, s) WHEN p THEN 'P' WHEN q THEN 'Q' WHEN r THEN 'R' ELSE 'S' END AS predicted_type,
+        SELECT *, CASE greatest(p, q, r, s) WHEN p THEN 'P' WHEN q THEN 'Q' WHEN r THEN 'R'
+                       ELSE 'S' END AS predicted_type,
                CASE greatest(alta, media, baja) WHEN 0 THEN 'media' WHEN alta THEN 'alta' WHEN media THEN 'media'
                     ELSE 'baja' END AS predicted_priority,
                coalesce(greatest(p, q, r, s) / nullif(p + q + r + s, 0), 0) AS score,
@@ -49,13 +50,14 @@ def keyword_classes_sql(rows: str) -> str:
                list_sort(list_intersect(tokens, {" ".join(classes.values()).split()})) AS matched_keywords,
                'rules_pqrs_v1' AS model_version
         FROM (SELECT *, {", ".join(hits)}
-              FROM (SELECT *, regexp_extract_all(strip_accents(lower(concat_ws(' ', subject, body))), '[a-z0-9]+') AS tokens
+              FROM (SELECT *, regexp_extract_all(strip_accents(lower(concat_ws(' ', subject, body))), '[a-z0-9]+')
+                        AS tokens
                     FROM {rows})))"""
 
 
 def classify_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's type and priority, by counting dictionary keywords in its text."""
-    return keywords.classify(spread_if_small(_texts(spark, data_dir)), ["subject", "body"]).select(
+    return keywords.classify(_texts(spark, data_dir), ["subject", "body"]).select(
         "ticket_id", "predicted_type", "predicted_priority", "score", "matched_keywords", "model_version"
     )
 
@@ -86,7 +88,7 @@ def classify_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save a linear classifier of the type over embeddings, and apply it."""
-    return training.classify_embeddings(_texts(spark, data_dir), new_workspace(spark), RUN_ID)
+    return training.classify_embeddings(read_table(spark, data_dir, "request_texts"), new_workspace(spark), RUN_ID)
 
 
 def reclassify_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,8 @@ def reclassify_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model version gives each label to requests of each reviewed label."""
-    stored = training.compare_models(_predictions(spark, data_dir), _texts(spark, data_dir), new_workspace(spark), RUN_ID)
+    truth = read_table(spark, data_dir, "request_texts")
+    stored = training.compare_models(_predictions(spark, data_dir), truth, new_workspace(spark), RUN_ID)
     return stored.drop("run_id")
 
 
@@ -127,7 +130,8 @@ EVALUATE_CLASSIFIERS_SQL = f"""
            count(*) FILTER (true_label = label AND predicted_label = label) AS correct_count,
            coalesce(correct_count / nullif(predicted_count, 0), 0) AS precision,
            coalesce(correct_count / nullif(true_count, 0), 0) AS recall,
-           2 * correct_count / (predicted_count + true_count) AS f1, avg((true_label = predicted_label)::INT) AS accuracy
+           2 * correct_count / (predicted_count + true_count) AS f1,
+           avg((true_label = predicted_label)::INT) AS accuracy
     FROM (SELECT DISTINCT model_version, target, unnest([true_label, predicted_label]) AS label FROM pairs)
     JOIN pairs USING (model_version, target) GROUP BY 1, 2, 3"""
 
@@ -144,7 +148,7 @@ PREDICTION_DRIFT_SQL = f"""
         FROM {_LATEST_PER_VERSION} JOIN {sql.CREATED} USING (ticket_id)),
     baseline AS (
         SELECT model_version, guess AS label,
-               count(*) FILTER (in_baseline) / sum(count(*) FILTER (in_baseline)) OVER (PARTITION BY model_version) AS share
+               sum(in_baseline::INT) / sum(sum(in_baseline::INT)) OVER (PARTITION BY model_version) AS share
         FROM guesses GROUP BY 1, 2)
     SELECT model_version, week_start, predictions_count, sum(distance) / 2 AS drift
     FROM (SELECT model_version, week_start, count(*) AS predictions_count,

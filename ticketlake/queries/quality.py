@@ -31,7 +31,8 @@ def _bad_values(table: str, row_id: str, required: str, uuids: str, **widths: in
         *((name, "not_uuid", f"NOT regexp_full_match({name}, {sql.UUID})") for name in uuids.split()),
     ]
     return " UNION ALL ".join(
-        f"SELECT '{table}', {row_id}::VARCHAR, '{name}', '{rule}' FROM {table} WHERE {test}" for name, rule, test in tests
+        f"SELECT '{table}', {row_id}::VARCHAR, '{name}', '{rule}' FROM {table} WHERE {test}"
+        for name, rule, test in tests
     )
 
 
@@ -98,7 +99,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUALITY_REPORT_SQL = f"""
     WITH created AS {sql.CREATED},
-    daily AS (SELECT count(ticket_id) AS volume FROM {sql.calendar("created")} LEFT JOIN created USING (day) GROUP BY day),
+    daily AS (
+        SELECT count(ticket_id) AS volume FROM {sql.calendar("created")} LEFT JOIN created USING (day) GROUP BY day),
     checks (check_name, observed, threshold, otherwise) AS (
         SELECT 'duplicate_events', count(*) - count(DISTINCT event_id), 0, 'FAIL' FROM status_events
         UNION ALL SELECT 'missing_created_at', count(*), 0, 'FAIL' FROM tickets WHERE created_at IS NULL
@@ -112,7 +114,8 @@ QUALITY_REPORT_SQL = f"""
         UNION ALL SELECT 'odd_volume_days', count(*), 0, 'WARN' FROM daily, (SELECT avg(volume) AS mean FROM daily)
             WHERE volume < mean / 2 OR volume > mean * 2
         UNION ALL SELECT 'geo_coverage_pct', 100 * avg((dane_city_code <> '00000'
-            AND dane_city_code IN (SELECT dane_city_code FROM ({GEO_DIMENSION_SQL})))::INT), 95, 'WARN' FROM {sql.TICKETS})
+            AND dane_city_code IN (SELECT dane_city_code FROM ({GEO_DIMENSION_SQL})))::INT), 95, 'WARN'
+            FROM {sql.TICKETS})
     SELECT check_name, observed::DOUBLE AS observed, threshold::DOUBLE AS threshold,
            CASE WHEN observed IS NULL THEN 'SKIPPED'
                 WHEN if(threshold = 0, observed = 0, observed >= threshold) THEN 'PASS' ELSE otherwise END AS result
@@ -163,7 +166,8 @@ DISTRIBUTION_CHECK_SQL = f"""
     WITH observed AS (
         SELECT dimension, category, count(*) AS seen FROM (
             SELECT unnest(['source_channel', 'pqrs_type', 'priority']) AS dimension,
-                   unnest([{sql.label("source_channel")}, {sql.label("pqrs_type")}, {sql.label("priority")}]) AS category
+                   unnest([{sql.label("source_channel")}, {sql.label("pqrs_type")}, {sql.label("priority")}])
+                       AS category
             FROM tickets
             UNION ALL SELECT 'dane_city_code', dane_city_code FROM {sql.TICKETS})
         GROUP BY ALL),

@@ -15,9 +15,10 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.functions.times import utc_day
 from ticketlake.session import shuffle_partitions
 from ticketlake.sources import files
-from ticketlake.sources.tables import conform, constant_table, table_path
+from ticketlake.sources.tables import clustered_by_day, conform, constant_table, table_path
 
 MARKER = "_COMPLETE.json"
 
@@ -39,8 +40,13 @@ def run_folder(root: str, run_id: str) -> str:
 
 
 def by_size(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """For a few large partitions: Spark splits and merges them into even tasks at run time."""
-    return rows.hint("rebalance", *dataset.partition_by)
+    """For a few rows left in each of many tasks: Spark gathers them into full files."""
+    return rows.hint("rebalance")
+
+
+def by_time(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """For large monthly partitions sorted by an instant: files of even size that each span few days."""
+    return clustered_by_day(rows, utc_day(dataset.sort_by[0]))
 
 
 def by_range(rows: DataFrame, dataset: Dataset) -> DataFrame:
@@ -58,7 +64,7 @@ def by_partition(rows: DataFrame, dataset: Dataset) -> DataFrame:
 class Dataset:
     """The name, schema and file layout of one output of a run.
 
-    ``spread`` divides the rows among the writing tasks. ``delivered_as`` names a plain Parquet
+    ``spread``, if any, shuffles the rows among the writing tasks. ``delivered_as`` names a plain Parquet
     table in the root that is read when another system produced this dataset.
     """
 
@@ -66,7 +72,7 @@ class Dataset:
     schema: str
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    spread: Callable[[DataFrame, Dataset], DataFrame] = by_size
+    spread: Callable[[DataFrame, Dataset], DataFrame] | None = None
     delivered_as: str | None = None
 
     def path(self, root: str, run_id: str) -> str:
@@ -83,7 +89,7 @@ class Dataset:
         rows = conform(rows.withColumn("run_id", F.lit(run_id)), self.schema)
         days = (F.min("day").alias("first_day"), F.max("day").alias("last_day")) if "day" in rows.columns else ()
         # Counting after the shuffle keeps the figure exact when earlier stages are retried.
-        rows = self.spread(rows, self).observe(written, F.count("*").alias("rows"), *days)
+        rows = (self.spread(rows, self) if self.spread else rows).observe(written, F.count("*").alias("rows"), *days)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.save(

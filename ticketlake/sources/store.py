@@ -20,7 +20,7 @@ from ticketlake.functions.times import month_label, utc_day
 from ticketlake.operators import merge
 from ticketlake.session import cached
 from ticketlake.sources import files
-from ticketlake.sources.tables import conform, constant_table
+from ticketlake.sources.tables import clustered_by_day, conform, constant_table
 
 
 @dataclass(frozen=True)
@@ -111,8 +111,8 @@ class Transaction(Snapshot):
             rows.write.parquet(path)
             return [folder]
         is_date = dict(rows.dtypes)[table.time_column] == "date"
-        month = month_label(table.time_column if is_date else utc_day(table.time_column))
-        rows.withColumn("month", month).hint("rebalance", "month").write.partitionBy("month").parquet(path)
+        day = F.col(table.time_column) if is_date else utc_day(table.time_column)
+        clustered_by_day(rows, day).withColumn("month", month_label(day)).write.partitionBy("month").parquet(path)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,6 +53,11 @@ def spread_if_small(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def clustered_by_day(rows: DataFrame, day: Column) -> DataFrame:
+    """Gather each day's rows for writing. Spark splits busy days and joins quiet ones at run time."""
+    return rows.withColumn("cluster", day).hint("rebalance", "cluster").drop("cluster")
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Give rows exactly the columns of ``schema``; those they lack become null."""
     return rows.to(StructType.fromDDL(schema))

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ticketlake.functions.times import instant
 from ticketlake.operators import bronze
 from ticketlake.plans import layout
 from ticketlake.session import cached
 from ticketlake.sources.store import Table, Transaction
+from ticketlake.streaming.runner import batch_run_id
 
 EVENTS = Table("bronze_events", layout.BRONZE_EVENT_SCHEMA, key=("line_no",), time_column="ts")
 REJECTED_LINES = Table("rejected_lines", layout.REJECTED_LINES.schema, key=("line_no",))
 
 
-def ingest(changes: Transaction, lines: DataFrame) -> None:
-    """Append a batch's events and its rejected lines. Each batch is a run of its own."""
-    stamps = {"ingested_at": instant(), "run_id": F.lit(f"stream-{changes.version + 1}")}
+def ingest(changes: Transaction, lines: DataFrame) -> DataFrame:
+    """Append a batch's events and its rejected lines, and return the events as stored."""
+    stamps = {"ingested_at": instant(), "run_id": batch_run_id(changes)}
     with cached(bronze.for_storage(bronze.check_lines(lines))) as checked:
-        changes.append(EVENTS, bronze.accepted(checked).withColumns(stamps))
         changes.append(REJECTED_LINES, bronze.rejected(checked).withColumns(stamps).hint("rebalance"))
+        return changes.append(EVENTS, bronze.accepted(checked).withColumns(stamps))

@@ -6,6 +6,9 @@ adjusts do not grow with the tickets, so a table, past days included, is cheap t
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,12 @@ from ticketlake.operators import kpis
 from ticketlake.operators.kpis import Kpi
 from ticketlake.operators.merge import union_all
 from ticketlake.plans.layout import KPI_TABLES
-from ticketlake.sources.store import Table, Transaction
+from ticketlake.session import concurrently, materialize
+from ticketlake.sources.store import Snapshot, Table, Transaction
+from ticketlake.streaming.runner import batch_run_id
+
+# Gives a state's tickets with some ids, or all of them.
+ReadTickets = Callable[[Snapshot, DataFrame | None], DataFrame]
 
 
 def _totals_table(kpi: Kpi) -> Table:
@@ -23,17 +31,31 @@ def _totals_table(kpi: Kpi) -> Table:
     return Table(f"{kpi.name}_totals", ", ".join(columns), key=("day", *kpi.keys))
 
 
-def refresh(changes: Transaction, kpi: Kpi, before: DataFrame, after: DataFrame, all_tickets: DataFrame) -> None:
-    """Bring a KPI table up to date with tickets that changed from ``before`` to ``after``.
+def refresh(changes: Transaction, tables: Sequence[Kpi], read_tickets: ReadTickets, changed_ids: DataFrame) -> None:
+    """Bring KPI tables up to date with the tickets that a transaction has changed.
 
-    ``all_tickets``, which include the change, are only read the first time that a table is kept.
+    All tickets are read only for a table that the store does not have yet.
     """
-    totals, moves = _totals_table(kpi), kpi.metric.needs
-    if totals.name in changes.folders:
-        parts = [changes.read(totals), kpis.retracted(moves(before)), moves(after)]
-    else:
-        parts = [moves(all_tickets)]
-    adjusted = kpis.daily_totals(union_all(parts), kpi.keys)
+    kept = [kpi for kpi in tables if _totals_table(kpi).name in changes.folders]
+    new = [kpi for kpi in tables if kpi not in kept]
+    if kept:
+        before, after = (kpis.movements(read_tickets(state, changed_ids)) for state in (changes.base(), changes))
+        _add_to_all(changes, kept, kpis.retracted(before).unionByName(after))
+    if new:
+        _add_to_all(changes, new, kpis.movements(read_tickets(changes, None)))
+
+
+def _add_to_all(changes: Transaction, tables: Sequence[Kpi], moves: DataFrame) -> None:
+    if len(tables) > 1:
+        moves = materialize(kpis.daily_totals(moves, kpis.labels_of(tables)))
+    concurrently(changes.spark, lambda kpi: _add(changes, kpi, moves), tables)
+
+
+def _add(changes: Transaction, kpi: Kpi, moves: DataFrame) -> None:
+    totals = _totals_table(kpi)
+    adjusted = kpis.daily_totals(union_all([changes.read(totals), moves]), kpi.keys)
     changes.replace(totals, adjusted.where((F.col("opened") > 0) | (F.col("closed") > 0)))
-    stamps = {"calculated_at": instant(), "run_id": F.lit(f"stream-{changes.version + 1}")}
-    changes.replace(KPI_TABLES[kpi], kpi.from_movements(changes.read(totals)).withColumns(stamps))
+    stamps = {"calculated_at": instant(), "run_id": batch_run_id(changes)}
+    # A table that is always replaced whole has no use for monthly folders.
+    unfiled = replace(KPI_TABLES[kpi], time_column=None)
+    changes.replace(unfiled, kpi.from_movements(changes.read(totals)).withColumns(stamps))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ticketlake.session import cached
 from ticketlake.sources import raw
 from ticketlake.sources.store import Store, Transaction
 
-ApplyBatch = Callable[[Transaction, DataFrame], None]
+ApplyBatch = Callable[[Transaction, DataFrame], object]
 
 
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
@@ -29,6 +30,11 @@ def text_stream(spark: SparkSession, folder: str, max_files: int | None = None)
     return raw.with_split(scan).withColumnRenamed("value", "line")
 
 
+def batch_run_id(changes: Transaction) -> Column:
+    """The run id that a batch stamps on its rows: every commit counts as a run."""
+    return F.lit(f"stream-{changes.version + 1}")
+
+
 def _numbered(changes: Transaction, lines: DataFrame) -> DataFrame:
     """Number a batch of text lines by file name and position, after all earlier batches' lines."""
     starts, position = {}, changes.notes.get("next_line_no", 0)

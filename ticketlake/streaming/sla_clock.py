@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.times import utc_day
 from ticketlake.operators import sla
 from ticketlake.operators.merge import first_per_key
-from ticketlake.session import materialize
+from ticketlake.session import cached, materialize
 from ticketlake.sources.store import Snapshot, Table, Transaction
 from ticketlake.sources.tables import conform
 from ticketlake.streaming.changelog import ChangeLog
@@ -44,28 +44,31 @@ CLOCKS = ChangeLog(
 
 def apply_events(changes: Transaction, status_events: DataFrame, until: datetime | None = None) -> None:
     """Update the clocks with a batch of status changes, ignoring any dated after ``until``."""
-    touched = _store_first_deliveries(changes, status_events)
-    events = materialize(changes.read(EVENTS).join(touched, touched.columns, "left_semi"))
-    added = DAYS.add(changes, touched.join(sla.day_summaries(events, until), touched.columns, "left"))
-    tickets = added.select("ticket_id").distinct()
-    clocks = sla.join_days(DAYS.current(changes, tickets).dropna(subset=["events"]))
-    CLOCKS.add(changes, tickets.join(clocks, "ticket_id", "left"))
+    day_key = list(DAYS.table.key)
+    gained, lost = _store_first_deliveries(changes, status_events)
+    touched = materialize(gained.union(lost).distinct())
+    # Naming the days lets the scan skip the files of all others.
+    days = [row.day for row in touched.select("day").distinct().collect()]
+    events = changes.read(EVENTS).where(F.col("day").isin(days)).join(touched, day_key, "left_semi")
+    with cached(events):
+        summaries = DAYS.add(changes, sla.day_summaries(events, until).join(lost.distinct(), day_key, "full"))
+    clocks = sla.join_days(DAYS.current(changes, summaries.select("ticket_id")).dropna(subset=["events"]))
+    CLOCKS.add(changes, clocks.join(lost.select("ticket_id").distinct(), "ticket_id", "full"))
 
 
-def _store_first_deliveries(changes: Transaction, status_events: DataFrame) -> DataFrame:
-    """Keep each event's earliest delivery. Returns the tickets and days that gain or lose an event."""
+def _store_first_deliveries(changes: Transaction, status_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep each event's earliest delivery. Returns the tickets and days that gain and that lose an event."""
     batch = first_per_key(conform(status_events.withColumn("day", utc_day("ts")), EVENTS.schema), EVENTS.key)
-    known = changes.read(EVENTS).join(status_events, "event_id", "left_semi")
+    known = changes.read(EVENTS).join(status_events.select("event_id").distinct(), "event_id", "left_semi")
     stored = known.select("event_id", F.struct("arrival", "ticket_id", "day").alias("stored"))
-    firsts = materialize(
-        batch.join(stored, "event_id", "left").where(F.col("stored").isNull() | (F.col("arrival") < F.col("stored.arrival")))
-    )
+    comes_first = F.col("stored").isNull() | (F.col("arrival") < F.col("stored.arrival"))
+    firsts = materialize(batch.join(stored, "event_id", "left").where(comes_first))
     displaced = firsts.dropna(subset=["stored"]).select("stored.ticket_id", "stored.day")
     if displaced.isEmpty():
         changes.append(EVENTS, firsts)
     else:
         changes.merge(EVENTS, firsts)
-    return firsts.select("ticket_id", "day").union(displaced).dropna().distinct()
+    return firsts.select("ticket_id", "day").dropna(), displaced.dropna()
 
 
 def current_clocks(snapshot: Snapshot, as_of: datetime | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ticketlake import schemas
-from ticketlake.domain import STATUS_CHANGED, TICKET_CREATED
 from ticketlake.operators import bronze, silver
 from ticketlake.operators.kpis import Kpi
 from ticketlake.operators.merge import last_per_key
@@ -38,26 +37,26 @@ RECORDS = ChangeLog(
 
 
 def current_tickets(snapshot: Snapshot, ids: DataFrame | None = None) -> DataFrame:
-    """The tickets that ``apply_lines`` has built so far; they equal Silver's for the same lines."""
+    """The tickets that ``apply_events`` has built so far; they equal Silver's for the same lines."""
     return silver.tickets_from_facts(FACTS.current(snapshot, ids))
 
 
-def apply_lines(changes: Transaction, lines: DataFrame, tables: Sequence[Kpi] = ()) -> None:
-    """Update the tickets, and the given KPI tables, with a batch of raw lines."""
-    earlier = changes.base()
-    added = FACTS.add(changes, silver.ticket_facts(bronze.events(lines, TICKET_CREATED, STATUS_CHANGED)))
+def apply_events(changes: Transaction, events: DataFrame, tables: Sequence[Kpi] = ()) -> None:
+    """Update the tickets, and the given KPI tables, with a batch of Bronze events."""
+    added = FACTS.add(changes, silver.ticket_facts(events))
     # No KPI depends on the status, so only new and corrected creations move them.
-    ids = added.dropna(subset=["creation"]).select("ticket_id")
-    for kpi in tables:
-        kpis.refresh(changes, kpi, current_tickets(earlier, ids), current_tickets(changes, ids), current_tickets(changes))
+    kpis.refresh(changes, tables, current_tickets, added.dropna(subset=["creation"]).select("ticket_id"))
+
+
+def apply_lines(changes: Transaction, lines: DataFrame, tables: Sequence[Kpi] = ()) -> None:
+    """Check a batch of raw lines and ``apply_events`` to those that are accepted."""
+    apply_events(changes, bronze.events(lines, *silver.TICKET_EVENTS), tables)
 
 
 def apply_records(changes: Transaction, updates: DataFrame, tables: Sequence[Kpi] = ()) -> None:
     """Update the given KPI tables with a batch of whole ticket records. The last to arrive stands."""
-    earlier = changes.base()
-    ids = RECORDS.add(changes, updates).select("ticket_id")
-    for kpi in tables:
-        kpis.refresh(changes, kpi, RECORDS.current(earlier, ids), RECORDS.current(changes, ids), RECORDS.current(changes))
+    added = RECORDS.add(changes, last_per_key(updates, RECORDS.table.key))
+    kpis.refresh(changes, tables, RECORDS.current, added.select("ticket_id"))
 
 
 def seed_records(store: Store, tickets: DataFrame, tables: Sequence[Kpi] = ()) -> None:
