@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.build import FIVE_TICKETS, at, by_key, change, records, table, ticket, values
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from ticketlake.operators import kpis, quality, service
+from ticketlake.operators import constraints, geography, kpis, quality, service
 from ticketlake.operators.quality import Check, run_checks
 from ticketlake.plans import quality as gates
 from ticketlake.queries import sql
@@ -53,6 +53,13 @@ def test_forbidden_changes_are_logged_as_a_warning(spark, lake):
     assert values(result, "check_name", "observed", "result", "run_id") == [("invalid_transitions", 1, "WARN", "a")]
 
 
+def test_a_place_may_be_listed_only_once_in_the_gazetteer(spark):
+    place = {"codigo_departamento": "05", "nombre_departamento": "Norte", "nombre_municipio": "Villa"}
+    rows = [place | {"codigo_municipio": code} for code in ("05001", "050010")]
+    found = constraints.violations({"dim_geo": geography.dimension(table(spark, "municipalities", rows))})
+    assert values(found.drop("dataset")) == [("2", "dane_city_code", "too_long"), ("2", "key", "repeated_key")]
+
+
 def test_checksums_follow_content_and_nothing_else(spark):
     def guess(**columns):
         return {"ticket_id": "t1", "predicted_type": "P", "explanation": {"matched_keywords": ["a", None]}} | columns

@@ -16,6 +16,7 @@ from ticketlake.plans import gold, layout
 from ticketlake.queries import dashboard, geography, lifecycle
 from ticketlake.queries import kpis as kpi_queries
 from ticketlake.queries.quality import orphan_rows
+from ticketlake.sources.datasets import Dataset, by_range
 from ticketlake.sources.tables import read_table
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -98,6 +99,12 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_busy_key(spark, how):
     assert max(per_task) < 30_000 / 4
 
 
+def test_a_mass_of_identical_rows_is_written_by_several_tasks(spark, tmp_path):
+    copies = Dataset("copies", "source string, text string, run_id string", ("source",), ("text",), by_range)
+    copies.write(spark.range(8_000, numPartitions=8).withColumn("source", F.lit("imap")), str(tmp_path), "a")
+    assert len(list(tmp_path.rglob("*.parquet"))) >= 4
+
+
 def test_only_a_small_dimension_is_broadcast(spark):
     facts = spark.range(10)
     with changed_settings(spark, NO_AUTOMATIC_BROADCAST):

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.build import at, by_key, files_below, table, values
 from tests.compare import assert_same_rows
@@ -61,6 +62,13 @@ def test_a_merge_rewrites_only_the_months_that_hold_its_keys(spark, store):
     assert store.snapshot().folders["cases"][:2] == untouched
 
 
+def test_replacing_a_range_also_removes_what_is_no_longer_in_it(spark, store):
+    load(store, CASES, cases(spark, ("kept", at(1), "old"), ("gone", at(5), "old"), ("undated", None, "old")))
+    with store.transaction() as changes:
+        changes.replace_where(CASES, F.col("opened") > at(2), cases(spark, ("added", at(6), "new")))
+    assert by_key(store.read(CASES), "id", "state") == {"kept": "old", "undated": "old", "added": "new"}
+
+
 def test_an_append_only_table_keeps_the_first_copy_and_its_files(spark, store):
     load(store, NOTES, cases(spark, ("a", at(1), "first")))
     stored_files = files_below(store.root)

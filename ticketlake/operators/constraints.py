@@ -20,7 +20,7 @@ from ticketlake.operators.skew import salted_join
 class Constraints:
     """The rules of one dataset, whose rows are told apart by ``row_id``.
 
-    Of the rows that repeat a ``key``, the first to arrive stands, or the last if ``last_wins``.
+    Of the rows that repeat a ``key``, the lowest ``row_id`` stands, or the highest if ``last_wins``.
     """
 
     row_id: str
@@ -59,6 +59,13 @@ CONSTRAINTS = {
         key=("ticket_id", "run_id", "model_version"),
         last_wins=True,
     ),
+    "dim_geo": Constraints(
+        row_id="row_no",
+        required=(),
+        widths={"department_name": 50, "city_name": 100, "dane_department_code": 3, "dane_city_code": 5},
+        uuids=(),
+        key=("region_name", "department_name", "city_name"),
+    ),
 }
 
 
@@ -94,11 +101,11 @@ def _repeated_keys(rows: DataFrame, rules: Constraints) -> DataFrame:
     pick = F.max if rules.last_wins else F.min
     repeated = (
         rows.groupBy(*rules.key)
-        .agg(pick("arrival").alias("winner"), F.count("*").alias("copies"))
+        .agg(pick(rules.row_id).alias("winner"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    copies = salted_join(rows, repeated, rules.key, ["arrival"], "inner")
-    return copies.where(F.col("arrival") != F.col("winner")).select(
+    copies = salted_join(rows, repeated, rules.key, [rules.row_id], "inner")
+    return copies.where(F.col(rules.row_id) != F.col("winner")).select(
         F.col(rules.row_id).alias("row_id"), F.lit("key").alias("column_name"), F.lit("repeated_key").alias("rule")
     )
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -132,6 +133,17 @@ def backlog(moves: DataFrame, keys: Sequence[str], *, every_day: bool = False) -
     return balances.where(F.array_contains(calendar, F.col("day")))
 
 
+def backlog_trend(moves: DataFrame, keys: Sequence[str], day: date) -> DataFrame:
+    """The backlog at the end of one day, and its change over the 7 and 28 days up to then."""
+    change, age = F.col("backlog_change"), F.datediff(F.lit(day), "day")
+    figures = {
+        "backlog_count": F.sum(change),
+        **{f"change_{days}d": F.sum(F.when(age < days, change).otherwise(0)) for days in (7, 28)},
+    }
+    trends = moves.where(age >= 0).groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+    return trends.where(F.greatest(*map(F.abs, figures)) > 0)
+
+
 @cache
 def _sla_metrics() -> list[Column]:
     closed, late = F.col("closed"), F.col("late")

@@ -154,22 +154,34 @@ def closure_outlook(tickets: DataFrame, status_events: DataFrame, max_moves: int
         F.sum("moves").alias("visits"), F.sort_array(exits).alias("exits")
     )
     chains = states.groupBy("pqrs_type").agg(F.collect_list(F.struct("status", "visits", "exits")).alias("state"))
-    solved = chains.withColumn("close_chance", _chances_of_closing(F.col("state"), max_moves))
+    solved = chains.withColumn("steps", _steps(F.col("state"))).withColumn("close_chance", _chances(max_moves))
     return solved.select("pqrs_type", F.inline(F.arrays_zip("state", "close_chance"))).select(
         "pqrs_type", "state.status", "state.visits", "close_chance"
     )
 
 
-def _chances_of_closing(states: Column, max_moves: int) -> Column:
-    """Value iteration over a chain's states; the result is in the order of ``states``."""
+def _steps(states: Column) -> Column:
+    """For each state of a chain, whether it is ``closed``, and the position and share of its ``targets``."""
+
+    def of_state(state: Column) -> Column:
+        def target(way: Column) -> Column:
+            position = (F.array_position(states.status, way.target) - 1).cast("int")
+            return record(position=position, share=way.moves / state.visits)
+
+        return record(closed=state.status == "CLOSED", targets=F.transform(state.exits, target))
+
+    return F.transform(states, of_state)
+
+
+def _chances(max_moves: int) -> Column:
+    """Value iteration over a chain's ``steps``, giving each state's chance of having closed."""
 
     def one_more_move(chances: Column, _: Column) -> Column:
         def chance(state: Column) -> Column:
-            reached = F.aggregate(state.exits, F.lit(0.0), lambda total, way: total + way.moves * chances[way.target])
-            return F.when(state.status == "CLOSED", 1.0).otherwise(reached / state.visits)
+            reached = F.aggregate(state.targets, F.lit(0.0), lambda total, to: total + to.share * chances[to.position])
+            return F.when(state.closed, 1.0).otherwise(reached)
 
-        return F.map_from_arrays(states.status, F.transform(states, chance))
+        return F.transform("steps", chance)
 
-    at_start = F.transform(states, lambda state: (state.status == "CLOSED").cast("double"))
-    moves = F.array_repeat(F.lit(1), max_moves)
-    return F.map_values(F.aggregate(moves, F.map_from_arrays(states.status, at_start), one_more_move))
+    at_start = F.col("steps.closed").cast("array<double>")
+    return F.aggregate(F.array_repeat(F.lit(1), max_moves), at_start, one_more_move)

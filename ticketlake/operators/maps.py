@@ -1,11 +1,14 @@
-"""Department KPIs with the positions, sizes and colours that a map needs."""
+"""KPIs with the positions, sizes and colours that a map needs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlake.domain import NO_CITY
+from ticketlake.functions.numbers import rounded_ratio
 from ticketlake.operators.dashboard import EVERYTHING, Selection, summed_metrics
+from ticketlake.operators.geography import cities
 
 METRICS = ("tickets_count", "backlog_count", "within_sla_pct", "overdue_count")
 
@@ -50,3 +53,19 @@ def bubbles(
     return departments.withColumn("intensity", F.when(F.col("mapped"), scaled)).withColumns(
         {"radius": smallest + (largest - smallest) * intensity, "color": F.when(F.col("mapped"), color)}
     )
+
+
+def municipalities(moves: DataFrame, geo_dimension: DataFrame) -> DataFrame:
+    """A point for each city that the gazetteer places: its tickets, open ones and SLA compliance.
+
+    Unlike the department maps, these figures count every ticket exactly once.
+    """
+    placed = cities(geo_dimension).dropna(subset=["latitude", "longitude"]).where(F.col("dane_city_code") != NO_CITY)
+    figures = moves.groupBy("dane_city_code").agg(
+        F.sum("opened").alias("tickets_count"),
+        F.sum("backlog_change").alias("backlog_count"),
+        rounded_ratio(F.sum("on_time") * 100, F.sum("closed")).alias("within_sla_pct"),
+        F.sum("late").alias("overdue_count"),
+    )
+    points = placed.select("dane_city_code", "department_name", "city_name", "latitude", "longitude")
+    return points.join(figures, "dane_city_code")

@@ -7,6 +7,7 @@ the calendar, whatever share of the tickets the key has.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -69,16 +70,19 @@ def with_trends(series: DataFrame, keys: Sequence[str]) -> DataFrame:
             "week_before": F.lag(COUNT, 7).over(window),
         }
     )
+    return looked_back.select(*series.columns, *_trend_columns())
 
+
+@cache
+def _trend_columns() -> list[Column]:
     def change_from(earlier: str) -> Column:
         return or_zero(rounded_ratio((F.col(COUNT) - F.col(earlier)) * 100, F.col(earlier)))
 
-    return looked_back.select(
-        *series.columns,
+    return [
         rounded_ratio(F.col("week_total"), F.col("week_days")).alias("tickets_mavg_7d"),
         change_from("day_before").alias("pct_vs_prev_day"),
         change_from("week_before").alias("pct_vs_prev_week"),
-    )
+    ]
 
 
 def with_period_totals(series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,3 +120,16 @@ def with_spikes(series: DataFrame, keys: Sequence[str], baseline_days: int = 28,
         "z_score",
         holds(F.round("z_score", 6) >= min_z).alias("is_spike"),
     )
+
+
+def spike_causes(series: DataFrame, keys: Sequence[str], cause: str, baseline_days: int = 28) -> DataFrame:
+    """Divide each spike's excess over its baseline among the values of ``cause``, such as the types.
+
+    ``series`` is gap-free per ``keys`` and ``cause``. The shares of one spike sum to 100.
+    """
+    spike = ["day", *keys]
+    spikes = with_spikes(total_by(series, spike), keys, baseline_days).where("is_spike")
+    usual = F.avg(COUNT).over(_by_day([*keys, cause]).rowsBetween(-baseline_days, -1))
+    excess = F.col(COUNT) - F.col("usual_count")
+    parts = series.withColumn("usual_count", usual).join(spikes, spike, "left_semi")
+    return parts.withColumn("excess_share_pct", percent(excess, F.sum(excess).over(Window.partitionBy(*spike))))

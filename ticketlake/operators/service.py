@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.domain import UNKNOWN
+from ticketlake.functions.numbers import percent
 from ticketlake.functions.text import label
 from ticketlake.functions.times import HOUR, calendar_days, instant, micros_between, periods, utc_day
 from ticketlake.operators.kpis import with_labels
 from ticketlake.operators.merge import union_all
 from ticketlake.operators.skew import salted_join
+from ticketlake.operators.views import sla_risk
 
 QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 # An estimate is within 1 / accuracy of the wanted rank.
@@ -96,6 +98,22 @@ def backlog_aging(tickets: DataFrame, as_of: datetime | None = None) -> DataFram
     )
 
 
+def sla_risk_by_place(tickets: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Each city's open tickets, and how many of them are overdue or about to be."""
+    risk = F.col("risk")
+    return (
+        with_labels(tickets.where(F.col("closed_at").isNull()))
+        .withColumn("risk", sla_risk(instant(as_of)))
+        .groupBy("department_name", "dane_city_code")
+        .agg(
+            F.count("*").alias("open_count"),
+            F.count_if(risk == "OVERDUE").alias("overdue_count"),
+            F.count_if(risk == "AT_RISK").alias("at_risk_count"),
+            percent(F.count_if(risk != "HEALTHY"), F.count("*")).alias("endangered_pct"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class AlertLevels:
     """The lowest SLA percentages that are green and amber, and the largest green backlog."""

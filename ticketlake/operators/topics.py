@@ -39,6 +39,19 @@ def dominant(tickets: DataFrame, count: int = 3) -> DataFrame:
     ).where(F.col("ranking") <= count)
 
 
+def claims_by_channel(tickets: DataFrame) -> DataFrame:
+    """How often a topic comes as a claim on each channel, and its share of that channel's claims."""
+    counts = (
+        with_labels(tickets)
+        .groupBy("channel", "topic")
+        .agg(F.count("*").alias("tickets_count"), F.count_if(F.col("pqrs_type") == "R").alias("claims_count"))
+    )
+    channel_claims = F.sum("claims_count").over(Window.partitionBy("channel"))
+    return counts.withColumns(
+        {"claim_pct": percent("claims_count", "tickets_count"), "share_pct": percent("claims_count", channel_claims)}
+    )
+
+
 def emerging(tickets: DataFrame) -> DataFrame:
     """Each topic's weekly volume and growth, and the week in which it first appeared."""
     weekly = materialize(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.domain import DEFAULT_TYPE
@@ -15,14 +15,22 @@ from ticketlake.operators.kpis import PLACE
 AT_RISK_HOURS = 48
 
 
+def _now(as_of: datetime | None) -> Column:
+    return instant(as_of) if as_of else F.current_timestamp()
+
+
+def sla_risk(now: Column) -> Column:
+    """Whether an open ticket is OVERDUE, AT_RISK or HEALTHY, as one without a due time is."""
+    time_left = micros_between(now, "sla_due_at")
+    return F.when(time_left < 0, "OVERDUE").when(time_left < AT_RISK_HOURS * HOUR, "AT_RISK").otherwise("HEALTHY")
+
+
 def open_tickets(tickets: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The open tickets with their age and SLA risk, most urgent first.
 
     Without ``as_of``, the clock is read whenever the result is computed.
     """
-    now = instant(as_of) if as_of else F.current_timestamp()
-    time_left = micros_between(now, "sla_due_at")
-    risk = F.when(time_left < 0, "OVERDUE").when(time_left < AT_RISK_HOURS * HOUR, "AT_RISK").otherwise("HEALTHY")
+    now = _now(as_of)
     return (
         tickets.where(F.col("closed_at").isNull())
         .select(
@@ -36,7 +44,7 @@ def open_tickets(tickets: DataFrame, as_of: datetime | None = None) -> DataFrame
             "region",
             "sla_due_at",
             calendar_days("created_at", now).alias("days_open"),
-            risk.alias("sla_status"),
+            sla_risk(now).alias("sla_status"),
         )
         .orderBy(F.asc_nulls_last("sla_due_at"), "ticket_id")
     )
@@ -44,7 +52,7 @@ def open_tickets(tickets: DataFrame, as_of: datetime | None = None) -> DataFrame
 
 def sla_summary(tickets: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Closure rate and speed per request type. Open tickets count with their age so far."""
-    now = instant(as_of) if as_of else F.current_timestamp()
+    now = _now(as_of)
     total, closed = F.count("*"), F.count("closed_at")
     return tickets.groupBy(F.coalesce("pqrs_type", F.lit(DEFAULT_TYPE)).alias("pqrs_type")).agg(
         total.alias("total_tickets"),

@@ -11,6 +11,7 @@ from ticketlake.models import annotator
 from ticketlake.operators import emails
 from ticketlake.plans.layout import Lake
 from ticketlake.plans.quality import record_checks, require_passed
+from ticketlake.session import materialize
 from ticketlake.sources.datasets import Dataset, by_range
 
 
@@ -70,7 +71,9 @@ def require_bronze_passed(tenant_checks: DataFrame) -> None:
 def write_silver(bronze_emails: DataFrame, silver_dir: str, run_id: str) -> DataFrame:
     """Store and return the distinct emails with their classification."""
     stamps = {"source_folder": _source_folder(), "inference_timestamp": instant()}
-    return SILVER_EMAIL.save(emails.classify(bronze_emails).withColumns(stamps), silver_dir, run_id)
+    # Writing by range reads the rows twice.
+    classified = materialize(emails.classify(bronze_emails))
+    return SILVER_EMAIL.save(classified.withColumns(stamps), silver_dir, run_id)
 
 
 def write_gold(

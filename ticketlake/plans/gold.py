@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators import kpis
@@ -59,13 +60,27 @@ def backfill(
     return write_gold(tickets, gold_dir, run_id, tables, (first_day, last_day))
 
 
+def covered_days(spark: SparkSession, gold_dir: str, run_id: str) -> dict[str, Any]:
+    """The ``date_min`` and ``date_max`` of a run for the registry: its first and last volume day."""
+    marker = GOLD[kpis.VOLUME_DAILY].marker(spark, gold_dir, run_id)
+    if not marker or not marker["rows"]:
+        return {}
+    return {"date_min": date.fromisoformat(marker["first_day"]), "date_max": date.fromisoformat(marker["last_day"])}
+
+
+def replaced_range(marker: Mapping[str, Any]) -> Column | None:
+    """Whether a row's day is among those that a backfill recomputed; None for a full run."""
+    days = marker["replaces_days"]
+    return F.col("day").between(*map(date.fromisoformat, days)) if days else None
+
+
 def read_current(spark: SparkSession, gold_dir: str, kpi: Kpi) -> DataFrame:
     """A table as it stands: the latest full run, with the ranges of later backfills laid over it."""
     dataset = GOLD[kpi]
     layers, uncovered = [constant_table(spark, dataset.schema)], F.lit(True)
     for run_id, marker in dataset.complete_runs(spark, gold_dir).items():
         layers.append(dataset.read(spark, gold_dir, run_id).where(uncovered))
-        if not marker["replaces_days"]:
+        if (in_range := replaced_range(marker)) is None:
             break
-        uncovered &= ~F.col("day").between(*map(date.fromisoformat, marker["replaces_days"]))
+        uncovered &= ~in_range
     return union_all(layers)

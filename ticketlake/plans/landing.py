@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import non_empty
@@ -19,7 +19,7 @@ FOLDER_SCHEMA = "source string, day date, run_id string, line_count bigint, byte
 
 
 def landed_path(raw_dir: str, run_id: str) -> str:
-    """A glob over a run's landed files. It can be given to any job that reads raw lines."""
+    """A glob over everything landed under a run id. It can be given to any job that reads raw lines."""
     return run_folder(f"{raw_dir}/source=*/day=*", run_id)
 
 
@@ -34,21 +34,24 @@ def land(
     lines = read_lines(spark, input_path, day, source).select(
         "line_no", "line", non_empty("source", MIXED_SOURCE).alias("source"), F.col("batch_day").alias("day")
     )
-    # Ranges keep the lines in order and split a dominant source and day among tasks.
-    order = ("source", "day", "run_id", "line_no")
-    (
-        lines.withColumn("run_id", F.lit(run_id))
-        .repartitionByRange(shuffle_partitions(spark), *order)
-        .sortWithinPartitions(*order)
-        .drop("line_no")
-        .write.partitionBy("source", "day", "run_id")
-        .save(raw_dir, "text", "overwrite", partitionOverwriteMode="dynamic")
-    )
-    folders = [] if lines.isEmpty() else [row.asDict() for row in _read_back(spark, raw_dir, run_id).collect()]
+    written = _write(lines.withColumn("run_id", F.lit(run_id)), raw_dir)
+    landed = _read_back(spark, raw_dir, run_id).collect() if written else []
+    folders = [folder.asDict() for folder in sorted(landed) if (folder.source, folder.day) in written]
     files.write_json(spark, manifest_path, {"run_id": run_id, "input": input_path, "folders": folders})
     return constant_table(spark, FOLDER_SCHEMA, folders)
 
 
+def _write(lines: DataFrame, raw_dir: str) -> set[tuple[str, date]]:
+    """Replace the folders that the lines belong in, and no others. Returns their sources and days."""
+    folder, written = ["source", "day", "run_id"], Observation()
+    # Ranges keep the lines in order and split a dominant source and day among tasks.
+    spread = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *folder, "line_no")
+    watched = spread.observe(written, F.collect_set(F.struct("source", "day")).alias("folders"))
+    in_order = watched.sortWithinPartitions(*folder, "line_no").drop("line_no")
+    in_order.write.save(raw_dir, "text", "overwrite", folder, partitionOverwriteMode="dynamic")
+    return set(map(tuple, written.get["folders"]))
+
+
 def _read_back(spark: SparkSession, raw_dir: str, run_id: str) -> DataFrame:
     """One row per landed folder, with its lines and their bytes without line ends."""
     reader = spark.read.schema("value string, source string, day date, run_id string").option("basePath", raw_dir)

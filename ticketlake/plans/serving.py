@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from functools import partial
 from operator import call
-from typing import Any
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from ticketlake.operators.kpis import Kpi
 from ticketlake.operators.merge import union_all
 from ticketlake.plans import layout, registry
 from ticketlake.plans.dimensions import or_empty_geography
+from ticketlake.plans.gold import covered_days, replaced_range
 from ticketlake.session import cached, concurrently
 from ticketlake.sources.datasets import Dataset, by_size
 from ticketlake.sources.store import Snapshot, Store, Table, Transaction
@@ -59,7 +60,7 @@ def load_serving(
             steps = (
                 partial(_row_counts, entities),
                 partial(merge_entities, changes, entities, quarantine_dir, run_id, geo_dimension),
-                partial(_merge_stored_gold, changes, gold_dir, run_id),
+                partial(_load_gold, changes, gold_dir, run_id),
             )
             silver_rows, refused, gold_rows = concurrently(spark, call, steps).values()
             offered = silver_rows | gold_rows
@@ -74,13 +75,23 @@ def load_serving(
     return {table.name: LoadCounts(offered[table], refused.get(table, 0), stored[table]) for table in offered}
 
 
-def _merge_stored_gold(changes: Transaction, gold_dir: str, run_id: str) -> dict[Table, int]:
-    """Merge the KPI tables that the run has rows for. Returns how many rows each of the eight had."""
-    spark, datasets = changes.spark, layout.GOLD
-    stored = concurrently(spark, lambda kpi: datasets[kpi].read(spark, gold_dir, run_id, missing_ok=True), datasets)
-    counts = {kpi: (dataset.marker(spark, gold_dir, run_id) or {}).get("rows", 0) for kpi, dataset in datasets.items()}
-    merge_kpis(changes, {kpi: rows for kpi, rows in stored.items() if counts[kpi]}, run_id)
-    return {layout.KPI_TABLES[kpi]: count for kpi, count in counts.items()}
+def _load_kpi(changes: Transaction, gold_dir: str, run_id: str, kpi: Kpi) -> int:
+    """Merge one of a run's Gold tables, or replace the range of a backfill. Returns the rows offered."""
+    dataset = layout.GOLD[kpi]
+    rows = dataset.read(changes.spark, gold_dir, run_id, missing_ok=True)
+    marker = dataset.marker(changes.spark, gold_dir, run_id)
+    if not marker:
+        return 0
+    if (in_range := replaced_range(marker)) is None:
+        changes.merge(layout.KPI_TABLES[kpi], _stamped(rows, run_id))
+    else:
+        changes.replace_where(layout.KPI_TABLES[kpi], in_range, _stamped(rows, run_id))
+    return marker["rows"]
+
+
+def _load_gold(changes: Transaction, gold_dir: str, run_id: str) -> dict[Table, int]:
+    offered = concurrently(changes.spark, partial(_load_kpi, changes, gold_dir, run_id), kpis.GOLD)
+    return {layout.KPI_TABLES[kpi]: count for kpi, count in offered.items()}
 
 
 def merge_entities(
@@ -94,7 +105,9 @@ def merge_entities(
 
     def merge(table: Table, rows: DataFrame, tickets: DataFrame | None = None) -> int:
         judged = constraints.with_refusal(rows, constraints.CONSTRAINTS[table.name].required, tickets)
-        return _merge_or_quarantine(changes, table, judged, quarantine_dir, run_id)
+        # Both outputs read the judged rows, which is only costly if judging them took a join.
+        with nullcontext() if tickets is None else cached(judged, StorageLevel.DISK_ONLY):
+            return _merge_or_quarantine(changes, table, judged, quarantine_dir, run_id)
 
     enriched = geography.enrich(entities[layout.TICKETS], or_empty_geography(changes.spark, geo_dimension))
     refused = {layout.TICKETS: merge(layout.TICKETS, enriched)}
@@ -115,27 +128,21 @@ def quarantine_of(table: Table) -> Dataset:
 def _merge_or_quarantine(
     changes: Transaction, table: Table, judged: DataFrame, quarantine_dir: str, run_id: str
 ) -> int:
-    with cached(judged, StorageLevel.DISK_ONLY):
-        changes.merge(table, judged.where(F.col("refusal").isNull()))
-        refused = judged.where(F.col("refusal").isNotNull()).withColumn("source_run_id", F.col("run_id"))
-        return quarantine_of(table).write(refused, quarantine_dir, run_id)
+    changes.merge(table, judged.where(F.col("refusal").isNull()))
+    refused = judged.where(F.col("refusal").isNotNull()).withColumn("source_run_id", F.col("run_id"))
+    return quarantine_of(table).write(refused, quarantine_dir, run_id)
+
+
+def _stamped(kpi_rows: DataFrame, run_id: str) -> DataFrame:
+    return kpi_rows.withColumns({"run_id": F.lit(run_id), "calculated_at": instant()})
 
 
 def merge_kpis(changes: Transaction, tables: Mapping[Kpi, DataFrame], run_id: str) -> None:
     """Replace KPI rows by key, with their run id and time. Counts never add up and no key is deleted."""
-    stamps = {"run_id": F.lit(run_id), "calculated_at": instant()}
-    stamped = {layout.KPI_TABLES[kpi]: rows.withColumns(stamps) for kpi, rows in tables.items()}
+    stamped = {layout.KPI_TABLES[kpi]: _stamped(rows, run_id) for kpi, rows in tables.items()}
     concurrently(changes.spark, lambda table: changes.merge(table, stamped[table]), stamped)
 
 
-def covered_days(spark: SparkSession, gold_dir: str, run_id: str) -> dict[str, Any]:
-    """The ``date_min`` and ``date_max`` of a run for the registry: its first and last volume day."""
-    marker = layout.GOLD[kpis.VOLUME_DAILY].marker(spark, gold_dir, run_id)
-    if not marker or not marker["rows"]:
-        return {}
-    return {"date_min": date.fromisoformat(marker["first_day"]), "date_max": date.fromisoformat(marker["last_day"])}
-
-
 def _row_counts(tables: Mapping[Table, DataFrame]) -> dict[Table, int]:
     names = union_all(rows.select(F.lit(table.name).alias("name")) for table, rows in tables.items())
     counts = dict(names.groupBy("name").count().collect())

@@ -10,7 +10,7 @@ from ticketlake.plans import emails as jobs
 from ticketlake.queries import sql
 from ticketlake.queries.defaults import RUN_ID
 from ticketlake.queries.models import keyword_classes_sql
-from ticketlake.session import new_workspace
+from ticketlake.session import materialize, new_workspace
 from ticketlake.sources.tables import read_table, spread_if_small
 
 
@@ -18,6 +18,10 @@ def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return emails.flatten(read_table(spark, data_dir, "raw_emails"))
 
 
+def _annotated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return annotator.annotate(emails.flatten(spread_if_small(read_table(spark, data_dir, "raw_emails"))))
+
+
 def bronze_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the fetched emails as a flat, typed table, dropping none."""
     stored = jobs.write_bronze(read_table(spark, data_dir, "raw_emails"), new_workspace(spark), RUN_ID)
@@ -97,7 +101,23 @@ EMAIL_QUALITY_GATE_SQL = f"""
 
 def email_entities_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every email's named entities, a one-sentence summary and a sentiment score."""
-    annotated = annotator.annotate(emails.flatten(spread_if_small(read_table(spark, data_dir, "raw_emails"))))
-    return annotated.select(
+    return _annotated(spark, data_dir).select(
         "event_id", "tenant_id", "message_id", "entities_json", "summary", "sentiment_score", "model_version"
     )
+
+
+def email_output_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotate and classify the emails, build their KPIs, and check both results."""
+    messages, tickets = read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "tickets")
+    classified = materialize(emails.classify(_annotated(spark, data_dir)).drop("subject", "body"))
+    return emails.output_checks(classified, emails.daily_kpis(classified, messages, tickets))
+
+
+EMAIL_OUTPUT_CHECKS_SQL = f"""
+    SELECT dataset, check_name, observed::DOUBLE AS observed, 0e0 AS threshold, if(observed, 'WARN', 'PASS') AS result
+    FROM (SELECT 'email_daily_kpis' AS dataset, 'unusual_breach_days' AS check_name, count(*) AS observed
+          FROM ({EMAIL_DAILY_KPIS_SQL}) WHERE sla_breach_ratio > 0.5
+          UNION ALL SELECT 'email_daily_kpis', unnest(['negative_totals', 'types_exceed_total',
+                                                       'repeated_day_and_tenant', 'emails_unaccounted_for']), 0
+          UNION ALL SELECT 'silver_email', unnest(['missing_pqrs_type', 'missing_model_version', 'missing_sentiment',
+                                                   'priority_out_of_range', 'invalid_entities_json']), 0)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.operators import geography, territory
+from ticketlake.operators import geography, kpis, maps, territory
 from ticketlake.plans import dimensions
 from ticketlake.queries import sql
 from ticketlake.session import new_workspace
@@ -119,6 +119,21 @@ TOP_MUNICIPALITIES_SQL = f"""
     FROM {sql.CREATED} WHERE dane_city_code <> '00000' GROUP BY day, dane_city_code QUALIFY ranking <= 10"""
 
 
+def municipality_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The point map of municipalities, with their volume, open tickets and SLA compliance."""
+    return maps.municipalities(kpis.movements(read_table(spark, data_dir, "tickets")), read_dimension(spark, data_dir))
+
+
+MUNICIPALITY_MAP_SQL = f"""
+    SELECT dane_city_code, city.department_name, city_name, latitude, longitude, count(created_at) AS tickets_count,
+           count(created_at) FILTER (closed_at IS NULL) AS backlog_count,
+           {sql.rounded("100 * count(*) FILTER (closed_at <= sla_due_at)", "count(closed_at)")} AS within_sla_pct,
+           count(*) FILTER (closed_at > sla_due_at) AS overdue_count
+    FROM {_CITIES} AS city JOIN {sql.TICKETS} USING (dane_city_code)
+    WHERE dane_city_code <> '00000' AND latitude + longitude IS NOT NULL AND coalesce(created_at, closed_at) IS NOT NULL
+    GROUP BY 1, 2, 3, 4, 5"""
+
+
 def tickets_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume relative to population, per municipality and department."""
     return territory.per_100k(_city_volume(spark, data_dir), read_table(spark, data_dir, "city_population"))

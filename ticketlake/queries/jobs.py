@@ -8,7 +8,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.domain import EVENT_TYPES
 from ticketlake.operators import kpis, merge
+from ticketlake.operators.bronze import check_lines
 from ticketlake.operators.kpis import Kpi
 from ticketlake.plans import bronze, flow, gold, landing, layout, registry, serving, silver
 from ticketlake.plans.layout import Lake
@@ -17,6 +19,7 @@ from ticketlake.queries.defaults import NEXT_RUN_ID, RUN_ID
 from ticketlake.queries.geography import read_dimension
 from ticketlake.queries.kpis import backlog_sql, gold_sql, volume_sql
 from ticketlake.session import concurrently, new_workspace
+from ticketlake.sources.raw import read_lines
 from ticketlake.sources.store import Store
 from ticketlake.sources.tables import constant_table, read_table, spread_if_small, table_path
 
@@ -40,6 +43,22 @@ RAW_LANDING_SQL = """
     FROM event_log GROUP BY 1, 2"""
 
 
+def replay_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the event log and read it again as JSON Lines; counts the lines by event type or fault."""
+    raw_dir = _new_lake(spark).raw
+    landing.land(spark, table_path(data_dir, "event_log"), raw_dir, RUN_ID)
+    checked = check_lines(read_lines(spark, raw_dir))
+    outcome = (F.col("reason").isNull().alias("accepted"), F.coalesce("reason", "event_type").alias("kind"))
+    return checked.groupBy(*outcome).agg(F.count("*").alias("line_count"))
+
+
+REPLAY_LANDED_LINES_SQL = f"""
+    SELECT kind IN {EVENT_TYPES} AS accepted, kind, count(*) AS line_count
+    FROM (SELECT coalesce(reason, doc ->> 'event_type', 'blank') AS kind
+          FROM event_log LEFT JOIN {events.CHECKED_LINES} USING (line_no))
+    GROUP BY kind"""
+
+
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable events as Bronze and quarantine the other lines; returns the events."""
     lake = _new_lake(spark)

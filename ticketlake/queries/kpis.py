@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators import kpis, series, service
 from ticketlake.queries import sql
+from ticketlake.queries.defaults import AS_OF
+from ticketlake.session import materialize
 from ticketlake.sources.tables import read_table
 
 
@@ -233,3 +237,33 @@ KPI_ALERTS_SQL = f"""
     SELECT *, CASE WHEN kpi <> 'sla' THEN if(observed > 100, 'RED', 'GREEN')
                    WHEN observed >= 90 THEN 'GREEN' WHEN observed >= 80 THEN 'AMBER' ELSE 'RED' END AS light
     FROM figures"""
+
+
+def spike_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which request types account for each spike in a department's volume."""
+    by_type = materialize(_gap_free_volume(spark, data_dir, ["department_name", "pqrs_type"]))
+    return series.spike_causes(by_type, ["department_name"], "pqrs_type")
+
+
+SPIKE_CAUSES_SQL = f"""
+    SELECT *, 100 * (tickets_count - usual_count)
+              / sum(tickets_count - usual_count) OVER (PARTITION BY day, department_name) AS excess_share_pct
+    FROM (SELECT *, avg(tickets_count) OVER (PARTITION BY department_name, pqrs_type ORDER BY day
+                                             ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS usual_count
+          FROM ({gap_free_sql("department_name, pqrs_type")}))
+    SEMI JOIN (SELECT * FROM ({VOLUME_SPIKES_SQL}) WHERE is_spike) USING (day, department_name)"""
+
+
+def backlog_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Where the backlog lies, and in which departments it has grown over the last week and four weeks."""
+    return kpis.backlog_trend(kpis.movements(_tickets(spark, data_dir)), ["department_name"], as_of.date())
+
+
+def _open_on(day: str) -> str:
+    return f"count(*) FILTER (day <= DATE '{day}' AND coalesce(closed_day > DATE '{day}', true))"
+
+
+BACKLOG_TREND_SQL = f"""
+    SELECT department_name, {_open_on("2026-03-01")} AS backlog_count,
+           backlog_count - {_open_on("2026-02-22")} AS change_7d, backlog_count - {_open_on("2026-02-01")} AS change_28d
+    FROM {sql.TICKETS} GROUP BY 1 HAVING backlog_count <> 0 OR change_7d <> 0 OR change_28d <> 0"""

@@ -62,6 +62,19 @@ BACKLOG_AGING_SQL = f"""
     GROUP BY 1, 2, 3"""
 
 
+def sla_risk_by_place(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Where open tickets are overdue or within two days of it."""
+    return service.sla_risk_by_place(read_table(spark, data_dir, "tickets"), as_of)
+
+
+SLA_RISK_BY_PLACE_SQL = f"""
+    SELECT department_name, dane_city_code, count(*) AS open_count, count(*) FILTER (hours_left < 0) AS overdue_count,
+           count(*) FILTER (hours_left >= 0 AND hours_left < 48) AS at_risk_count,
+           100 * (overdue_count + at_risk_count) / open_count AS endangered_pct
+    FROM (SELECT *, {sql.micros(sql.AS_OF, "sla_due_at")} / 3.6e9 AS hours_left FROM {sql.TICKETS})
+    WHERE closed_at IS NULL GROUP BY 1, 2"""
+
+
 def dominant_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three leading topics of each department and each channel."""
     return topics.dominant(_tickets_with_topic(spark, data_dir))
@@ -75,6 +88,18 @@ DOMINANT_TOPICS_SQL = f"""
     GROUP BY dimension, segment, topic WINDOW peers AS (PARTITION BY dimension, segment) QUALIFY ranking <= 3"""
 
 
+def claim_topics_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which channels claims keep coming, and about what."""
+    return topics.claims_by_channel(_tickets_with_topic(spark, data_dir))
+
+
+CLAIM_TOPICS_BY_CHANNEL_SQL = f"""
+    SELECT *, 100 * claims_count / tickets_count AS claim_pct,
+           100 * claims_count / nullif(sum(claims_count) OVER (PARTITION BY channel), 0) AS share_pct
+    FROM (SELECT channel, topic, count(*) AS tickets_count, count(*) FILTER (pqrs_type = 'R') AS claims_count
+          FROM {_WITH_TOPIC} GROUP BY 1, 2)"""
+
+
 def emerging_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's week-on-week growth."""
     return topics.emerging(_tickets_with_topic(spark, data_dir))

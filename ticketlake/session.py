@@ -30,9 +30,22 @@ MAX_CONCURRENT_JOBS = 12
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Sizing and, by default, the master are left to ``spark-submit``."""
+    """Start or reuse a session. A cluster's sizing and, by default, the master are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("ticketlake").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_single_machine(spark):
+        # A task per core is enough here, and local folders are listed faster without a Spark job.
+        suited = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+        }
+        for key, value in suited.items():
+            spark.conf.set(key, spark.conf.get(key, str(value)))
+    return spark
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -48,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ticketlake-")
     if not context.getCheckpointDir():

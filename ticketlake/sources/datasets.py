@@ -52,12 +52,13 @@ def by_time(rows: DataFrame, dataset: Dataset) -> DataFrame:
 def by_range(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """For many uneven partitions: even ranges of the sort order, at the price of a sampling pass."""
     tasks = shuffle_partitions(rows.sparkSession)
-    return rows.repartitionByRange(tasks, *dataset.partition_by, *dataset.sort_by)
+    # Even a mass of identical rows can be split by where they came from, which a retry repeats.
+    return rows.repartitionByRange(tasks, *dataset.partition_by, *dataset.sort_by, F.spark_partition_id())
 
 
 def by_partition(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """For aggregates, whose partitions do not grow with the input: one file each."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *dataset.partition_by)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *dataset.partition_by)
 
 
 @dataclass(frozen=True)

@@ -8,17 +8,17 @@ nothing. A store expects one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.functions.rows import holds
 from ticketlake.functions.times import month_label, utc_day
 from ticketlake.operators import merge
-from ticketlake.session import cached
 from ticketlake.sources import files
 from ticketlake.sources.tables import clustered_by_day, conform, constant_table
 
@@ -78,25 +78,34 @@ class Transaction(Snapshot):
     def merge(self, table: Table, rows: DataFrame) -> None:
         """Add or update rows by key, rewriting only the folders that hold one of the keys.
 
-        Rows with an ``arrival`` column may repeat a key, and take effect in that order.
+        Rows with an ``arrival`` column may repeat a key, and take effect in that order. Their keys
+        are read in a pass of their own, so rows that are costly to compute should be stored first.
         """
+        keys = rows.select(*table.key)
         if "arrival" in rows.columns:
+            keys = keys.distinct()
             rows = merge.collapse(rows, table.key, rows.columns if table.append_only else table.fixed)
         rows = conform(rows, table.schema)
-        if not self.folders.get(table.name):
-            self.append(table, rows)
-        elif table.append_only:
-            self.append(table, merge.unseen(self.read(table), rows, table.key))
+        if table.append_only:
+            touched, result = [], merge.unseen(self.read(table), rows, table.key)
         else:
-            with cached(rows):
-                touched = self._folders_holding(table, rows)
-                self._swap(table, touched, merge.upsert(self._scan(table, touched), rows, table.key, table.fixed))
-
-    def _folders_holding(self, table: Table, rows: DataFrame) -> list[str]:
+            touched = self._folders_of(table, lambda stored: stored.join(keys, keys.columns, "left_semi"))
+            result = merge.upsert(self._scan(table, touched), rows, table.key, table.fixed) if touched else rows
+        self._swap(table, touched, result)
+
+    def replace_where(self, table: Table, condition: Column, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all stored rows that meet a condition."""
+        touched = self._folders_of(table, lambda stored: stored.where(condition))
+        others = self._scan(table, touched).where(~holds(condition))
+        self._swap(table, touched, others.union(conform(rows, table.schema)))
+
+    def _folders_of(self, table: Table, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The folders that hold any of the chosen stored rows."""
+        if not self.folders.get(table.name):
+            return []
+        chosen = choose(self.read(table).withColumn("file", F.col("_metadata.file_path")))
         folder = F.regexp_extract("file", r"/([0-9a-f]{32}(/month=[^/]+)?)/[^/]+$", 1)
-        stored_keys = self.read(table).select(*table.key, F.col("_metadata.file_path").alias("file"))
-        matches = stored_keys.join(rows, list(table.key), "left_semi")
-        return [row[0] for row in matches.select(folder).distinct().collect()]
+        return [row[0] for row in chosen.select(folder).distinct().collect()]
 
     def _swap(self, table: Table, retired: list[str], rows: DataFrame) -> list[str]:
         kept = [folder for folder in self.folders.get(table.name, []) if folder not in retired]
@@ -130,7 +139,8 @@ class Store:
     def version(self) -> int:
         """The number of the latest commit."""
         if not self._known_version:
-            self._known_version = len(files.list_names(self.spark, f"{self.root}/_commits"))
+            names = files.list_names(self.spark, f"{self.root}/_commits")
+            self._known_version = int(names[-1].removesuffix(".json")) if names else 0
         while files.exists(self.spark, self.commit_path(self._known_version + 1)):
             self._known_version += 1
         return self._known_version
