@@ -32,11 +32,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
-            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            # Far from UTC, so that any reliance on the session's zone shows.
+            # Neither UTF-8 nor UTC, so that any reliance on the machine's defaults shows.
+            "spark.driver.extraJavaOptions": f"-Dfile.encoding=US-ASCII -Dderby.system.home={scratch}",
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
     )

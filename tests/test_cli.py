@@ -61,6 +61,10 @@ def test_a_failed_check_sets_the_exit_status(run):
     assert [row["check_name"] for row in results if row["result"] == "FAIL"] == ["closed_before_created"]
 
 
+def test_an_unknown_run_is_reported_without_a_trace(run):
+    assert run("gold", "--run-id", "never-ran", status=1) == []
+
+
 def test_the_stages_one_by_one_give_the_flows_checksums(run, folder):
     [landed] = run("land", "--input", folder / "in", "--run-id", "b", "--source", "web")
     run("bronze", "--input", landed["path"], "--run-id", "b")

@@ -108,12 +108,13 @@ def test_parse_number(spark):
 
 
 def test_json_values_tell_absent_from_null_from_the_wrong_type(spark):
-    value = JsonValue(F.parse_json("x"))["k"]
+    value = JsonValue(F.parse_json("x"), "$", source="x", source_path="$")["k"]
     reads = F.array(value.is_absent().cast("string"), value.string(), value.integer().cast("string"), value.text())
     cases = {
         "{}": ["true", None, None, None],
         '{"k": null}': ["false", None, None, None],
         '{"k": "7"}': ["false", "7", None, "7"],
+        '{"k": "ñ🙏"}': ["false", "ñ🙏", None, "ñ🙏"],
         '{"k": 7}': ["false", None, "7", "7"],
         '{"k": 7.5}': ["false", None, None, "7.5"],
         '{"k": [7]}': ["false", None, None, "[7]"],

@@ -113,13 +113,23 @@ def test_only_a_small_dimension_is_broadcast(spark):
         assert "Broadcast" not in plan(facts.join(skew.broadcast_if_small(large), "id"))
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert session.new_workspace(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
-    assert session.new_workspace(spark) != session.new_workspace(spark)
-
-
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def stand_in_session(master, settings):
+    """Just enough of a session to choose a shared folder; ``chosen`` lists what it is told to use."""
+    chosen = []
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    return SimpleNamespace(sparkContext=context, conf=settings, chosen=chosen)
+
+
+def test_workspaces_are_new_folders_in_the_shared_one():
+    cluster = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///scratch/"})
+    first, second = session.new_workspace(cluster), session.new_workspace(cluster)
+    assert first != second
+    assert first.startswith("hdfs:///scratch/ticketlake-")
+
+
+def test_only_a_single_machine_may_leave_the_shared_folder_unset():
+    laptop = stand_in_session("local[2]", {})
+    assert [session.shared_folder(laptop)] == laptop.chosen
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            session.shared_folder(stand_in_session(master, {}))

@@ -13,6 +13,7 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlake import schemas
 from ticketlake.models.classifiers import TFIDF_VERSION
@@ -29,6 +30,7 @@ from ticketlake.plans.layout import Lake
 from ticketlake.plans.registry import DEFAULT_OPERATOR
 from ticketlake.plans.silver import bronze_to_silver
 from ticketlake.session import get_session
+from ticketlake.sources.datasets import FORMAT_OPTIONS, IncompleteDatasetError
 from ticketlake.sources.emails import read_emails
 from ticketlake.sources.jdbc import Database
 from ticketlake.sources.store import Store, Transaction
@@ -240,9 +242,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _print(result: Any) -> None:
-    records = (row.asDict(True) for row in result.toLocalIterator()) if isinstance(result, DataFrame) else [result]
-    for entry in records:
-        print(json.dumps(entry, default=str, ensure_ascii=False))
+    if not isinstance(result, DataFrame):
+        print(json.dumps(result, ensure_ascii=False))
+        return
+    for row in result.select(F.to_json(F.struct("*"), FORMAT_OPTIONS["json"])).toLocalIterator():
+        print(row[0])
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -252,8 +256,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     function, *_ = COMMANDS[args.command]
     try:
         result = function(get_session(), replace(Lake.under(args.lake), **moved), args)
-    except quality.QualityGateError as failure:
-        print(failure, file=sys.stderr)
+    except (quality.QualityGateError, IncompleteDatasetError, FileNotFoundError) as failure:
+        print(f"{args.command}: {failure}", file=sys.stderr)
         return 1
     if result is not None:
         _print(result)

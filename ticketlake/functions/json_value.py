@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True, eq=False)
 class JsonValue:
-    """A place in a variant column, as in ``JsonValue(column)["data"]["role"].string()``.
+    """A value at ``path`` in the variant column ``parsed``, and at ``source_path`` in the text ``source``.
 
-    The typed accessors give null for a value of any other type; they never coerce.
+    Step into it with ``value["data"]["role"]``. The typed accessors give null for a value of any
+    other type; they never coerce.
     """
 
-    root: Column
-    path: str = "$"
+    parsed: Column | str
+    path: str
+    source: Column | str
+    source_path: str
 
-    def __getitem__(self, key: str | int) -> JsonValue:
-        step = f"[{key}]" if isinstance(key, int) else f".{key}"
-        return JsonValue(self.root, self.path + step)
+    def __getitem__(self, key: str) -> JsonValue:
+        return replace(self, path=f"{self.path}.{key}", source_path=f"{self.source_path}.{key}")
 
     def variant(self) -> Column:
         return self._get("variant")
@@ -38,15 +40,28 @@ class JsonValue:
         """Whether this is an integer of any size; those beyond 64 bits are held as decimals."""
         return self._type().rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))")
 
+    def ascii_text(self) -> Column:
+        """Like ``text`` and faster, but only for values that are invalid unless ASCII, such as times.
+
+        Spark 4.1 decodes a variant's strings in the JVM's default charset, so an executor without
+        a UTF-8 locale garbles all other characters.
+        """
+        return self._get("string")
+
+    def exact(self, ascii_text: Column) -> Column:
+        """Given this value's ``ascii_text``, read it again from the source if it may be garbled."""
+        is_risky = F.octet_length(ascii_text) > F.length(ascii_text)
+        return F.when(is_risky, F.get_json_object(self.source, self.source_path)).otherwise(ascii_text)
+
     def text(self) -> Column:
         """A string as it is, and any other value but null as its JSON text."""
-        return self._get("string")
+        return self.exact(self.ascii_text())
 
     def string(self) -> Column:
         return F.when(self.is_string(), self.text())
 
     def strings(self) -> Column:
-        return self._get("array<string>")
+        return F.when(self._type().startswith("ARRAY"), F.from_json(self.text(), "array<string>"))
 
     def integer(self) -> Column:
         return F.when(self._type() == "BIGINT", self._get("bigint"))
@@ -55,7 +70,7 @@ class JsonValue:
         return F.when(self._type().rlike("^(BIGINT|DECIMAL|DOUBLE)"), self._get("double"))
 
     def _get(self, sql_type: str) -> Column:
-        return F.try_variant_get(self.root, self.path, sql_type)
+        return F.try_variant_get(self.parsed, self.path, sql_type)
 
     def _type(self) -> Column:
         return F.schema_of_variant(self.variant())

@@ -22,7 +22,7 @@ ENVELOPE = ("line_no", "event_id", "ticket_id", "event_type", "ts", "source_chan
 
 def parsed_event() -> JsonValue:
     """The JSON of a line that has been through ``parse_lines``."""
-    return JsonValue(F.col("parsed"))[0]
+    return JsonValue("parsed", "$[0]", source="line", source_path="$")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # of a two-element array, whose second element is in place only if nothing trails the first.
     seal = F.xxhash64("line").cast("string")
     parsed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(","), seal, F.lit("]")))
-    is_one_object = (JsonValue(F.col("parsed"))[1].text() == seal) & parsed_event().is_object()
+    is_one_object = (F.try_variant_get("parsed", "$[1]", "string") == seal) & parsed_event().is_object()
     unreadable = F.when(is_one_object, None).when(is_blank("line"), BLANK).otherwise(NOT_JSON_OBJECT)
     return lines.withColumn("parsed", parsed).withColumn("unreadable", unreadable)
 
@@ -44,10 +44,8 @@ def _envelope_fields() -> Column:
     event = parsed_event()
     fields = record(
         fault=F.col("unreadable"),
-        event_id=event["event_id"].string(),
-        ticket_id=event["ticket_id"].string(),
-        event_type=event["event_type"].text(),
-        ts_text=event["ts"].string(),
+        event_type=event["event_type"].ascii_text(),
+        **{key: F.when(event[key].is_string(), event[key].ascii_text()) for key in ("event_id", "ticket_id", "ts")},
         data_ok=event["data"].is_object() | event["data"].is_absent(),
     )
     # Filters cannot pass a generator. Without this one, each test would parse the line anew.
@@ -56,22 +54,23 @@ def _envelope_fields() -> Column:
 
 @cache
 def _checked_columns() -> list[Column | str]:
-    data = parsed_event()["data"]
+    event = parsed_event()
+    data = event["data"]
     rules = {
         "event_id": F.col("event_id") != "",
         "ticket_id": F.col("ticket_id") != "",
         "event_type": F.col("event_type").isin(*EVENT_TYPES),
-        "ts": F.col("ts_text") != "",
+        "ts": F.col("ts") != "",
         "data": F.col("data_ok"),
     }
     return [
-        "event_id",
-        "ticket_id",
+        *(event[key].exact(F.col(key)).alias(key) for key in ("event_id", "ticket_id")),
         "event_type",
-        parse_instant("ts_text").alias("ts"),
+        parse_instant("ts").alias("ts"),
         non_empty(data["source_channel"].string(), UNKNOWN).alias("source_channel"),
         F.coalesce(F.get_json_object("line", "$.data"), F.lit("{}")).alias("data"),
         data.variant().alias("payload"),
+        F.col("line").alias("payload_source"),
         F.coalesce("fault", first_broken(rules)).alias("reason"),
     ]
 
@@ -114,7 +113,13 @@ def events(lines: DataFrame, *event_types: str) -> DataFrame:
 
 def with_payload(stored_events: DataFrame) -> DataFrame:
     """Parse the ``data`` of stored Bronze events into the ``payload`` that Silver is built from."""
-    return stored_events.withColumn("payload", F.parse_json("data"))
+    source = F.concat(F.lit('{"data":'), "data", F.lit("}"))
+    return stored_events.withColumns({"payload": F.parse_json("data"), "payload_source": source})
+
+
+def payload() -> JsonValue:
+    """The payload of an event that comes from ``events`` or ``with_payload``."""
+    return JsonValue("payload", "$", source="payload_source", source_path="$.data")
 
 
 def first_deliveries(bronze_events: DataFrame) -> DataFrame:

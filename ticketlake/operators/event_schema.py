@@ -31,7 +31,7 @@ class Field:
 
     def fits(self, value: JsonValue) -> Column:
         if self.choices:
-            valid = value.text().isin(*self.choices)
+            valid = value.ascii_text().isin(*self.choices)
         else:
             valid = value.is_integer() if self.integer else value.is_string()
         return holds(valid) if self.required else holds(valid) | value.is_absent()
@@ -77,10 +77,10 @@ def violations(lines: DataFrame) -> DataFrame:
     event = parsed_event()
     shapes_fitted = sum(_fits_shape(event["data"], shape).cast("int") for shape in PAYLOAD_SHAPES.values())
     rules = {
-        "event_id": is_uuid(event["event_id"].text()),
-        "ticket_id": is_uuid(event["ticket_id"].text()),
-        "event_type": event["event_type"].text().isin(*domain.EVENT_TYPES),
-        "ts": parse_instant(event["ts"].text(), offset_required=True).isNotNull(),
+        "event_id": is_uuid(event["event_id"].ascii_text()),
+        "ticket_id": is_uuid(event["ticket_id"].ascii_text()),
+        "event_type": event["event_type"].ascii_text().isin(*domain.EVENT_TYPES),
+        "ts": parse_instant(event["ts"].ascii_text(), offset_required=True).isNotNull(),
         "data": shapes_fitted == 1,
     }
     broken = F.when(F.col("unreadable").isNull(), each_broken(rules)).otherwise(F.array("unreadable"))

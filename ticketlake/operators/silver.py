@@ -17,16 +17,13 @@ from ticketlake.functions.json_value import JsonValue
 from ticketlake.functions.rows import record
 from ticketlake.functions.text import derived_uuid, non_empty
 from ticketlake.functions.times import parse_instant
+from ticketlake.operators.bronze import payload
 from ticketlake.operators.merge import first_per_key
 
 # The event types that a ticket's record is built from.
 TICKET_EVENTS = (domain.TICKET_CREATED, domain.STATUS_CHANGED)
 
 
-def _payload() -> JsonValue:
-    return JsonValue(F.col("payload"))
-
-
 def _is(event_type: str) -> Column:
     return F.col("event_type") == event_type
 
@@ -46,7 +43,7 @@ def _text_length(data: JsonValue) -> Column:
 
 @cache
 def _fact_columns(by_event_time: bool) -> list[Column]:
-    data = _payload()
+    data = payload()
     position = F.struct("ts", "line_no") if by_event_time else F.col("line_no")
     creation = record(
         position=position,
@@ -58,7 +55,7 @@ def _fact_columns(by_event_time: bool) -> list[Column]:
         city_name=data["geo_municipio"].text(),
         dane_city_code=data["dane_city_code"].text(),
         created_at=F.col("ts"),
-        **{name: parse_instant(data[name].text()) for name in ("radicated_at", "sla_due_at", "closed_at")},
+        **{name: parse_instant(data[name].ascii_text()) for name in ("radicated_at", "sla_due_at", "closed_at")},
     )
     status = record(position=position, status_to=data["status_to"].text())
     return [
@@ -111,7 +108,7 @@ def tickets(events: DataFrame, *, by_event_time: bool = False) -> DataFrame:
 
 def messages(events: DataFrame) -> DataFrame:
     """One row per message event. Its id derives from the event id, so reloads add no copies."""
-    data = _payload()
+    data = payload()
     return events.where(_is(domain.MESSAGE_ADDED)).select(
         "line_no",
         derived_uuid("message", "event_id").alias("message_id"),
@@ -126,7 +123,7 @@ def messages(events: DataFrame) -> DataFrame:
 
 def status_events(events: DataFrame) -> DataFrame:
     """One row per status change, allowed or not."""
-    data = _payload()
+    data = payload()
     return events.where(_is(domain.STATUS_CHANGED)).select(
         "line_no",
         "event_id",
@@ -141,7 +138,7 @@ def status_events(events: DataFrame) -> DataFrame:
 
 def preclassification(events: DataFrame) -> DataFrame:
     """The sender's own guess in each creation event, falling back to the ticket's labels."""
-    data = _payload()
+    data = payload()
     guess = data["preclassifier"]
 
     def string(value: JsonValue, fallback: object) -> Column:
@@ -170,7 +167,7 @@ def preclassification(events: DataFrame) -> DataFrame:
 
 def attachments(events: DataFrame) -> DataFrame:
     """The metadata of each attachment, from the first delivery of its event."""
-    data = _payload()
+    data = payload()
     deliveries = events.where(_is(domain.ATTACHMENT_ADDED)).select(
         "line_no",
         F.col("event_id").alias("attachment_id"),

@@ -126,4 +126,4 @@ class Dataset:
             return reader.parquet(table_path(root, self.delivered_as))
         if missing_ok:
             return constant_table(spark, self.schema)
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"{path} has not been written")

@@ -47,9 +47,9 @@ def apply_events(changes: Transaction, status_events: DataFrame, until: datetime
     day_key = list(DAYS.table.key)
     gained, lost = _store_first_deliveries(changes, status_events)
     touched = materialize(gained.union(lost).distinct())
-    # Naming the days lets the scan skip the files of all others.
-    days = [row.day for row in touched.select("day").distinct().collect()]
-    events = changes.read(EVENTS).where(F.col("day").isin(days)).join(touched, day_key, "left_semi")
+    # A constant range lets the scan skip the files of all other days.
+    days = touched.agg(F.min("day"), F.max("day")).first()
+    events = changes.read(EVENTS).where(F.col("day").between(*days)).join(touched, day_key, "left_semi")
     with cached(events):
         summaries = DAYS.add(changes, sla.day_summaries(events, until).join(lost.distinct(), day_key, "full"))
     clocks = sla.join_days(DAYS.current(changes, summaries.select("ticket_id")).dropna(subset=["events"]))
