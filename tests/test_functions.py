@@ -68,6 +68,7 @@ def test_parse_instant_takes_only_full_date_times(spark):
         "2026-01-01T10:00:00.25+00:00": at(1, 10) + timedelta(seconds=0.25),
     }
     bad = ["2026", "2026-01-01", "2026-01-01 10:00:00", "2026-02-30T10:00:00Z", "2026-01-01T10:00:00Z\n", "", None]
+    bad += ["2026-01-01T10:00:00ZZ", "2026-01-01T10:00:00-05:00Z", "2026-01-01T24:00:00Z"]
     check(spark, times.parse_instant("x"), good | dict.fromkeys(bad))
     check(spark, times.parse_instant("x", offset_required=True), good | {"2026-01-01T10:00:00": None})
 

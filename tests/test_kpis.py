@@ -77,9 +77,9 @@ def test_series_fill_gaps_and_compare_with_earlier_days(five):
 
 
 @pytest.mark.parametrize("kpi", kpis.GOLD, ids=lambda kpi: kpi.name)
-def test_shared_totals_give_the_same_table_as_single_tickets(spark, awkward_dir, kpi):
+def test_shared_totals_give_the_same_table_as_its_own_pass(spark, awkward_dir, kpi):
     tickets = read_table(spark, awkward_dir, "tickets")
-    totals = kpis.daily_totals(kpis.movements(tickets.repartition(5)))
+    totals = kpis.totals_of(tickets.repartition(5), kpis.LABELS)
     assert_same_rows(kpi.from_movements(totals), kpi.from_tickets(tickets))
 
 

@@ -10,6 +10,7 @@ from tests.build import jan, values
 from tests.compare import assert_same_rows
 from tests.settings import changed_settings
 from ticketlake import session
+from ticketlake.functions.text import WHITE_SPACE
 from ticketlake.operators import bronze, kpis, silver, skew, sla
 from ticketlake.operators.dashboard import Selection
 from ticketlake.plans import gold, layout
@@ -23,7 +24,8 @@ NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+    """The physical plan with one operator on each line."""
+    return rows._jdf.queryExecution().executedPlan().toString().replace(WHITE_SPACE, "")
 
 
 def final_plan(rows):
@@ -45,6 +47,11 @@ def test_volume_reads_only_three_columns(spark, sample_dir):
     assert columns == "source_channel:string,pqrs_type:string,created_at:timestamp"
 
 
+@pytest.mark.parametrize("kpi", kpis.GOLD, ids=lambda kpi: kpi.name)
+def test_a_kpi_table_scans_the_tickets_once(spark, sample_dir, kpi):
+    assert final_plan(kpi.from_tickets(read_table(spark, sample_dir, "tickets"))).count("FileScan") == 1
+
+
 def test_a_selection_prunes_gold_folders_and_reaches_the_files(spark, lake, awkward_dir):
     gold.write_gold(read_table(spark, awkward_dir, "tickets"), lake.gold, "a", [kpis.VOLUME_DAILY])
     stored = layout.GOLD[kpis.VOLUME_DAILY].read(spark, lake.gold, "a")

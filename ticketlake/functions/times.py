@@ -11,8 +11,7 @@ SECOND = 1_000_000
 HOUR = 3_600 * SECOND
 DAY = 24 * HOUR
 
-_DATE_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
-_OFFSET = r"(Z|[+-]\d\d:\d\d)"
+_DATE_TIME = r"^(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d))"
 
 
 def instant(moment: datetime | None = None) -> Column:
@@ -26,11 +25,10 @@ def parse_instant(text: Column | str, *, offset_required: bool = False) -> Colum
 
     The shape is checked first because a plain cast would also accept text such as ``2026``.
     """
-    parsed = F.when(F.rlike(text, F.lit(rf"{_DATE_TIME}{_OFFSET}\z")), F.try_to_timestamp(text))
     if offset_required:
-        return parsed
-    in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")))
-    return parsed.when(F.rlike(text, F.lit(rf"{_DATE_TIME}\z")), in_utc)
+        return F.try_to_timestamp(F.regexp_extract(text, rf"{_DATE_TIME}\z", 1))
+    # The added Z serves as the offset if there is none, and is left over if there is one.
+    return F.try_to_timestamp(F.regexp_extract(F.concat(text, F.lit("Z")), rf"{_DATE_TIME}Z?\z", 1))
 
 
 def utc_day(moment: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """Daily volume, backlog and SLA compliance.
 
 A ticket makes at most two *movements*: its creation and its closure. The measures of a movement
-simply add up, and every KPI is a function of their sums. So the KPIs can be built from single
-tickets, from totals shared by all eight Gold tables, or from totals that a stream adjusts.
+simply add up, and every KPI is a function of their sums. So one pass over the tickets can serve
+all eight Gold tables, and a stream can adjust the sums as tickets change.
 """
 
 from __future__ import annotations
@@ -23,7 +23,16 @@ from ticketlake.functions.times import DAY, micros_between, utc_day
 from ticketlake.operators import series
 
 PLACE = ("region_name", "department_name", "dane_city_code")
-LABELS = ("region", *PLACE, "pqrs_type", "channel")
+# The labels that reports group by, with the ticket columns that each is made from.
+LABEL_SOURCES = {
+    "region": ("region",),
+    "region_name": ("region_name", "region"),
+    "department_name": ("department_name", "region"),
+    "dane_city_code": ("dane_city_code",),
+    "pqrs_type": ("pqrs_type",),
+    "channel": ("source_channel",),
+}
+LABELS = tuple(LABEL_SOURCES)
 MEASURES = ("opened", "backlog_change", "closed", "on_time", "late", "late_micros")
 
 
@@ -53,7 +62,7 @@ def breached() -> Column:
 
 
 @cache
-def _movement_columns() -> list[Column | str]:
+def _movement_columns() -> list[Column]:
     creation, closure = F.col("is_creation"), ~F.col("is_creation")
     created_on, closed_on = utc_day("created_at"), utc_day("closed_at")
     ever_open = created_on.isNotNull() & (closed_on.isNull() | (closed_on > created_on))
@@ -62,7 +71,6 @@ def _movement_columns() -> list[Column | str]:
     lateness = F.when(late, micros_between("sla_due_at", "closed_at")).otherwise(0).cast("decimal(18,0)")
     return [
         F.when(creation, created_on).otherwise(closed_on).alias("day"),
-        *LABELS,
         creation.cast("long").alias("opened"),
         (ever_open.cast("long") * F.when(creation, 1).otherwise(-1)).alias("backlog_change"),
         closure.cast("long").alias("closed"),
@@ -72,24 +80,28 @@ def _movement_columns() -> list[Column | str]:
     ]
 
 
-def _movements(tickets: DataFrame, is_creation: Column) -> DataFrame:
-    rows = with_labels(tickets).withColumn("is_creation", is_creation)
-    return rows.select(*_movement_columns()).where(F.col("day").isNotNull())
+def _movements(tickets: DataFrame, labels: Sequence[str], is_creation: Column) -> DataFrame:
+    # Cleaning a label costs more than counting it, so only each day's distinct spellings are cleaned.
+    spellings = [name for name in tickets.columns if any(name in LABEL_SOURCES[wanted] for wanted in labels)]
+    rows = tickets.withColumn("is_creation", is_creation).select(*spellings, *_movement_columns())
+    sums = daily_totals(rows.where(F.col("day").isNotNull()), spellings)
+    cleaned = _labels("region_name" in spellings)
+    return sums.withColumns({name: cleaned[name] for name in labels}).select("day", *labels, *MEASURES)
 
 
-def movements(tickets: DataFrame) -> DataFrame:
-    """The creations and closures of the tickets, from one scan: ``day``, ``LABELS``, ``MEASURES``."""
-    return _movements(tickets, F.explode(F.array(F.lit(True), F.lit(False))))
+def movements(tickets: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """The tickets' creations and closures from one scan, partly summed: ``day``, labels, ``MEASURES``."""
+    return _movements(tickets, labels, F.explode(F.array(F.lit(True), F.lit(False))))
 
 
-def creations(tickets: DataFrame) -> DataFrame:
+def creations(tickets: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Only the creation movements, which is all that volume needs."""
-    return _movements(tickets, F.lit(True))
+    return _movements(tickets, labels, F.lit(True))
 
 
-def closures(tickets: DataFrame) -> DataFrame:
+def closures(tickets: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Only the closure movements, which is all that SLA compliance needs."""
-    return _movements(tickets, F.lit(False))
+    return _movements(tickets, labels, F.lit(False))
 
 
 @cache
@@ -102,6 +114,11 @@ def daily_totals(moves: DataFrame, keys: Sequence[str] = LABELS) -> DataFrame:
     return moves.groupBy("day", *keys).agg(*_sums())
 
 
+def totals_of(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``daily_totals`` straight from the tickets."""
+    return daily_totals(movements(tickets, keys), keys)
+
+
 def retracted(moves: DataFrame) -> DataFrame:
     """The movements that cancel the given ones."""
     return moves.withColumns({name: -F.col(name) for name in MEASURES})
@@ -113,6 +130,11 @@ def volume(moves: DataFrame, keys: Sequence[str]) -> DataFrame:
     return created.groupBy("day", *keys).agg(F.sum("opened").alias("tickets_count"))
 
 
+def volume_of(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``volume`` straight from the tickets."""
+    return volume(creations(tickets, keys), keys)
+
+
 def volume_series(moves: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``volume`` without gaps, with its 7-day mean and its daily and weekly change."""
     return series.with_trends(series.fill_gaps(volume(moves, keys), keys), keys)
@@ -124,11 +146,12 @@ def backlog(moves: DataFrame, keys: Sequence[str], *, every_day: bool = False) -
     Only days on which some ticket was created are reported. With ``every_day``, all days up to
     the last creation or closure are.
     """
-    changes = daily_totals(moves, keys)
+    is_creation_day = F.col("opened") > 0
+    relevant = moves.where(is_creation_day | (F.col("backlog_change") != 0))
+    changes = daily_totals(relevant, keys)
     if every_day:
         return series.running_balance(changes, keys, moves.agg(F.max("day")).scalar())
-    creation_days = moves.where(F.col("opened") > 0).select("day").distinct()
-    calendar = creation_days.agg(F.collect_list("day")).scalar()
+    calendar = relevant.agg(F.collect_set(F.when(is_creation_day, F.col("day")))).scalar()
     balances = series.running_balance(changes, keys, F.array_max(calendar))
     return balances.where(F.array_contains(calendar, F.col("day")))
 
@@ -201,7 +224,7 @@ class Metric:
     """A way to summarise movements, the movements that it needs, and the columns that it gives."""
 
     summarise: Callable[[DataFrame, Sequence[str]], DataFrame]
-    needs: Callable[[DataFrame], DataFrame]
+    needs: Callable[[DataFrame, Sequence[str]], DataFrame]
     columns: str
 
 
@@ -231,7 +254,7 @@ class Kpi:
         return self.metric.summarise(moves, self.keys)
 
     def from_tickets(self, tickets: DataFrame) -> DataFrame:
-        return self.from_movements(self.metric.needs(tickets))
+        return self.from_movements(self.metric.needs(tickets, self.keys))
 
 
 VOLUME_DAILY = Kpi("kpi_volume_daily", VOLUME, ("channel", "pqrs_type"))

@@ -136,8 +136,10 @@ def distribution(
     tickets: DataFrame, city_shares: DataFrame, expected_mix: Mapping[str, Mapping[str, float]] = EXPECTED_MIX
 ) -> DataFrame:
     """The observed share of every channel, type, priority and city, against the expected one."""
-    categories = {name: label(name) for name in expected_mix} | {"dane_city_code": city_code("dane_city_code")}
-    observed = tickets.select(stacked(categories, "dimension", "category"), F.lit(True).alias("seen"))
+    columns = {name: F.col(name) for name in (*expected_mix, "dane_city_code")}
+    spellings = tickets.select(stacked(columns, "dimension", "category")).groupBy("dimension", "category").count()
+    cleaned = F.when(F.col("dimension") == "dane_city_code", city_code("category")).otherwise(label("category"))
+    observed = spellings.withColumn("category", cleaned)
     usual = (
         record(dimension=F.lit(dimension), category=F.lit(category), share=F.lit(share))
         for dimension, shares in expected_mix.items()
@@ -152,7 +154,7 @@ def distribution(
     return (
         union_all([observed, expected_labels, expected_cities])
         .groupBy("dimension", "category")
-        .agg(F.count("seen").alias("observed_count"), or_zero(F.sum("share")).alias("expected_share"))
+        .agg(or_zero(F.sum("count")).alias("observed_count"), or_zero(F.sum("share")).alias("expected_share"))
         .withColumn("observed_share", or_zero(F.try_divide("observed_count", tickets.agg(F.count("*")).scalar())))
         .withColumn("deviation_ratio", F.try_divide("observed_share", "expected_share"))
         .select("dimension", "category", "observed_count", "observed_share", "expected_share", "deviation_ratio")

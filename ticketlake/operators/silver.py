@@ -42,7 +42,7 @@ def _text_length(data: JsonValue) -> Column:
 
 
 @cache
-def _fact_columns(by_event_time: bool) -> list[Column]:
+def _facts(by_event_time: bool) -> Column:
     data = payload()
     position = F.struct("ts", "line_no") if by_event_time else F.col("line_no")
     creation = record(
@@ -58,10 +58,12 @@ def _fact_columns(by_event_time: bool) -> list[Column]:
         **{name: parse_instant(data[name].ascii_text()) for name in ("radicated_at", "sla_due_at", "closed_at")},
     )
     status = record(position=position, status_to=data["status_to"].text())
-    return [
-        F.when(_is(domain.TICKET_CREATED), creation).alias("creation"),
-        F.when(_is(domain.STATUS_CHANGED), status).alias("status"),
-    ]
+    facts = record(
+        creation=F.when(_is(domain.TICKET_CREATED), creation), status=F.when(_is(domain.STATUS_CHANGED), status)
+    )
+    # A generator gets a generated method of its own. Joined to the parsing, this one would be too
+    # long for the JVM to compile.
+    return F.inline(F.array(facts))
 
 
 def ticket_facts(events: DataFrame, *, by_event_time: bool = False) -> DataFrame:
@@ -70,7 +72,7 @@ def ticket_facts(events: DataFrame, *, by_event_time: bool = False) -> DataFrame
     "Last" means by line number, or with ``by_event_time`` by time and then line number.
     """
     relevant = events.where(F.col("event_type").isin(*TICKET_EVENTS))
-    return combine_facts(relevant.select("ticket_id", *_fact_columns(by_event_time)))
+    return combine_facts(relevant.select("ticket_id", _facts(by_event_time)))
 
 
 def combine_facts(facts: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from ticketlake.operators.series import total_by
 
 def city_volume(tickets: DataFrame) -> DataFrame:
     """New tickets per day and city. The stored geographic volume table serves equally well."""
-    return kpis.volume(kpis.creations(tickets), ["dane_city_code"])
+    return kpis.volume_of(tickets, ["dane_city_code"])
 
 
 def drilldown(volume: DataFrame, geo_dimension: DataFrame) -> DataFrame:

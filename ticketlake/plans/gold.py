@@ -19,7 +19,7 @@ from ticketlake.sources.tables import constant_table
 
 def build_gold(tickets: DataFrame, tables: Sequence[Kpi] = kpis.GOLD) -> dict[Kpi, DataFrame]:
     """The KPI tables, all derived from the daily totals of a single pass over the tickets."""
-    totals = materialize(kpis.daily_totals(kpis.movements(tickets), kpis.labels_of(tables)))
+    totals = materialize(kpis.totals_of(tickets, kpis.labels_of(tables)))
     return {kpi: kpi.from_movements(totals) for kpi in tables}
 
 

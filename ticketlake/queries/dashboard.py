@@ -14,6 +14,7 @@ from ticketlake.queries import kpis as gold
 from ticketlake.queries import sql
 from ticketlake.queries.defaults import AS_OF
 from ticketlake.queries.geography import GEO_DIMENSION_SQL, read_dimension
+from ticketlake.session import materialize
 from ticketlake.sources.tables import read_table
 
 SCORECARD_SELECTION = Selection(date(2025, 10, 1), date(2026, 1, 31), pqrs_types=("P", "Q", "R"))
@@ -29,7 +30,7 @@ _OVERDUE = "coalesce(sum(overdue_count), 0)::BIGINT AS overdue_count"
 
 def _volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts by everything that can be selected, for tiles that need no zero rows."""
-    return kpis.volume(kpis.creations(read_table(spark, data_dir, "tickets")), kpis.VOLUME_DEPT_DAILY.keys)
+    return kpis.volume_of(read_table(spark, data_dir, "tickets"), kpis.VOLUME_DEPT_DAILY.keys)
 
 
 def _first_20(rows: str, order: str) -> str:
@@ -79,10 +80,12 @@ FILTER_CATALOGS_SQL = f"""
 
 def executive_kpis(spark: SparkSession, data_dir: str, selection: Selection | None = None) -> DataFrame:
     """The scorecard; by default for ``SCORECARD_SELECTION`` and the first six departments."""
+    totals = materialize(kpis.totals_of(read_table(spark, data_dir, "tickets"), kpis.VOLUME_GEO_DAILY.keys))
     if selection is None:
-        selection = replace(SCORECARD_SELECTION, departments=dashboard.default_departments(_volume(spark, data_dir)))
-    national = gold.kpi_volume_national_daily(spark, data_dir)
-    return dashboard.executive_kpis(national, gold.geo_daily(spark, data_dir), selection)
+        departments = dashboard.default_departments(kpis.volume(totals, ["department_name"]))
+        selection = replace(SCORECARD_SELECTION, departments=departments)
+    national = kpis.VOLUME_NATIONAL_DAILY.from_movements(totals)
+    return dashboard.executive_kpis(national, kpis.geo_daily(totals), selection)
 
 
 def _national_scorecard_sql(selected: str = "true") -> str:

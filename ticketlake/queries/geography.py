@@ -121,7 +121,8 @@ TOP_MUNICIPALITIES_SQL = f"""
 
 def municipality_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point map of municipalities, with their volume, open tickets and SLA compliance."""
-    return maps.municipalities(kpis.movements(read_table(spark, data_dir, "tickets")), read_dimension(spark, data_dir))
+    moves = kpis.movements(read_table(spark, data_dir, "tickets"), ["dane_city_code"])
+    return maps.municipalities(moves, read_dimension(spark, data_dir))
 
 
 MUNICIPALITY_MAP_SQL = f"""

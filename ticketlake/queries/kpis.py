@@ -157,7 +157,8 @@ GEO_DAILY_SQL = f"""
 
 def backlog_every_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog by type and region on every calendar day, also on those without a new ticket."""
-    return kpis.backlog(kpis.movements(_tickets(spark, data_dir)), kpis.BACKLOG_DAILY.keys, every_day=True)
+    keys = kpis.BACKLOG_DAILY.keys
+    return kpis.backlog(kpis.movements(_tickets(spark, data_dir), keys), keys, every_day=True)
 
 
 BACKLOG_EVERY_DAY_SQL = backlog_sql(
@@ -176,7 +177,8 @@ VOLUME_BY_CHANNEL_TYPE_SQL = f"SELECT channel, pqrs_type, count(*) AS tickets_co
 
 def daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's new tickets against its closures, by department and type."""
-    return kpis.flow(kpis.movements(_tickets(spark, data_dir)), ["department_name", "pqrs_type"])
+    keys = ["department_name", "pqrs_type"]
+    return kpis.flow(kpis.movements(_tickets(spark, data_dir), keys), keys)
 
 
 DAILY_FLOW_SQL = f"""
@@ -188,7 +190,7 @@ DAILY_FLOW_SQL = f"""
 
 
 def _gap_free_volume(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
-    return series.fill_gaps(kpis.volume(kpis.creations(_tickets(spark, data_dir)), keys), keys)
+    return series.fill_gaps(kpis.volume_of(_tickets(spark, data_dir), keys), keys)
 
 
 def period_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +258,8 @@ SPIKE_CAUSES_SQL = f"""
 
 def backlog_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Where the backlog lies, and in which departments it has grown over the last week and four weeks."""
-    return kpis.backlog_trend(kpis.movements(_tickets(spark, data_dir)), ["department_name"], as_of.date())
+    keys = ["department_name"]
+    return kpis.backlog_trend(kpis.movements(_tickets(spark, data_dir), keys), keys, as_of.date())
 
 
 def _open_on(day: str) -> str:

@@ -175,7 +175,7 @@ def backlog_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily backlog by type and region, with closures taken from the status history."""
     tickets = lifecycle.with_closures_from_history(_tickets(spark, data_dir), _events(spark, data_dir))
     kpi = kpis.BACKLOG_DAILY
-    return kpi.from_movements(materialize(kpis.daily_totals(kpis.movements(tickets), kpi.keys)))
+    return kpi.from_movements(materialize(kpis.totals_of(tickets, kpi.keys)))
 
 
 _CLOSED_BY_HISTORY = f"""(

@@ -39,10 +39,11 @@ def refresh(changes: Transaction, tables: Sequence[Kpi], read_tickets: ReadTicke
     kept = [kpi for kpi in tables if _totals_table(kpi).name in changes.folders]
     new = [kpi for kpi in tables if kpi not in kept]
     if kept:
-        before, after = (kpis.movements(read_tickets(state, changed_ids)) for state in (changes.base(), changes))
+        versions = (read_tickets(state, changed_ids) for state in (changes.base(), changes))
+        before, after = (kpis.movements(tickets, kpis.labels_of(kept)) for tickets in versions)
         _add_to_all(changes, kept, kpis.retracted(before).unionByName(after))
     if new:
-        _add_to_all(changes, new, kpis.movements(read_tickets(changes, None)))
+        _add_to_all(changes, new, kpis.movements(read_tickets(changes, None), kpis.labels_of(new)))
 
 
 def _add_to_all(changes: Transaction, tables: Sequence[Kpi], moves: DataFrame) -> None:
