@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticketlake import domain, schemas
 from ticketlake.functions.text import lookup
 from ticketlake.operators import geography, merge
+from ticketlake.operators.skew import broadcast_if_small
 from ticketlake.session import concurrently
 from ticketlake.sources.sheets import read_sheet, write_sheet
 from ticketlake.sources.store import Store, Table
@@ -79,18 +80,17 @@ def reset_to_baseline(store: Store, terms: Mapping[str, int] = domain.SLA_DAYS)
 
 
 def with_catalogue_attributes(tickets: DataFrame, store: Store) -> DataFrame:
-    """Add the stored catalogues' attributes to the tickets; a label that is not listed gives nulls.
-
-    Spark sees the catalogues' file sizes and broadcasts them, so the tickets are not shuffled.
-    """
-    catalogues = store.snapshot()
-    return (
-        tickets.join(catalogues.read(TYPES), "pqrs_type", "left")
-        .join(catalogues.read(PRIORITIES), "priority", "left")
-        .join(catalogues.read(STATUSES).withColumnRenamed("status", "current_status"), "current_status", "left")
-        .join(catalogues.read(CHANNELS).withColumn("known_channel", F.lit(True)), "source_channel", "left")
-        .fillna({"known_channel": False})
-    )
+    """Add the stored catalogues' attributes to the tickets; a label that is not listed gives nulls."""
+    stored = store.snapshot()
+    catalogues = {
+        "pqrs_type": stored.read(TYPES),
+        "priority": stored.read(PRIORITIES),
+        "current_status": stored.read(STATUSES).withColumnRenamed("status", "current_status"),
+        "source_channel": stored.read(CHANNELS).withColumn("known_channel", F.lit(True)),
+    }
+    for column, catalogue in catalogues.items():
+        tickets = tickets.join(broadcast_if_small(catalogue), column, "left")
+    return tickets.fillna({"known_channel": False})
 
 
 def read_geo_dimension(spark: SparkSession, gazetteer_path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,7 @@ INPUT_SCHEMAS = {
 
 # Spark does not split files finer than this by default.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_LOTS_PER_DAY = 4
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,8 +45,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread_if_small(scan: DataFrame) -> DataFrame:
-    """Share out rows that are costly to process, such as JSON or prose, if their files are too
-    small to be split among the cores. A large scan is left alone.
+    """Share out rows that are costly to process, such as JSON or prose, among all cores.
+
+    This is only needed, and only done, if their files are too small for Spark to split.
     """
     spark, paths = scan.sparkSession, scan.inputFiles()
     cores = spark.sparkContext.defaultParallelism
@@ -54,8 +57,9 @@ def spread_if_small(scan: DataFrame) -> DataFrame:
 
 
 def clustered_by_day(rows: DataFrame, day: Column) -> DataFrame:
-    """Gather each day's rows for writing. Spark splits busy days and joins quiet ones at run time."""
-    return rows.withColumn("cluster", day).hint("rebalance", "cluster").drop("cluster")
+    """Gather each day's rows into a few lots for writing. Spark splits and joins those by size."""
+    lots = {"lot_day": day, "lot": F.spark_partition_id() % _LOTS_PER_DAY}
+    return rows.withColumns(lots).hint("rebalance", *lots).drop(*lots)
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
