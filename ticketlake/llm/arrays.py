@@ -77,9 +77,14 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_offsets(offsets_of(sizes)[:-1] // limit).tolist())
 
 
+def shard_order(shards: np.ndarray) -> np.ndarray:
+    """The places that sort ``shards``, ties in their given order."""
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+
+
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that occurs, in ascending order, with the places where it does."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    order = shard_order(shards)
     for start, stop in pairwise(run_offsets(shards[order])):
         yield int(shards[order[start]]), order[start:stop]
 
@@ -116,7 +121,7 @@ def split_sections(joined: bytes | pa.Buffer | np.ndarray) -> list[np.ndarray]:
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress flat arrays for a shuffle. Each byte position is coded apart, so small numbers cost few bits."""
-    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
+    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(sum(array.nbytes for array in arrays)), []
     for array in arrays:
         for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
             parts += [compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]

@@ -10,12 +10,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import bpe, language, mixing
+from ticketlake.llm import bpe, fertility, jaccard, language, mixing, ngram_model, pii, warc
 from ticketlake.llm.columns import fold
 from ticketlake.llm.execution import settle
+from ticketlake.llm.identifiers import KINDS
+from ticketlake.session import new_workspace
 from ticketlake.sources.tables import spread_if_small, table_path
 
 BPE_FILE = "byte_bpe_50k.json"
+FERTILITY_FILES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 MIXTURE = mixing.Mixture(target_entropy=0.98, max_epochs=4.0, budget_share=0.9)
 
 
@@ -65,3 +68,49 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus(spark, sf_dir)
     identifier = language.fit(docs.where(~_held_out(3)))
     return language.identify(docs.select("doc_id", _held_out(3), "text"), identifier).drop("text")
+
+
+def fertility_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents pass the base rules and tokenise like the others of their language?"""
+    assessed = fertility.assess(read_corpus(spark, sf_dir), [tokenizer_file(name) for name in FERTILITY_FILES])
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return assessed.select(*first, *assessed.drop(*first).columns)
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """To how many others is each document at least 0.8 similar in five-word shingles, and which class is it in?"""
+    return jaccard.similarity_join(read_corpus(spark, sf_dir))
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page, storing equal payloads once, and list what reading the archives back finds."""
+    folder = new_workspace(spark)
+    warc.write_archives(read_corpus(spark, sf_dir, "pages"), folder)
+    records = warc.catalogue(warc.read_archives(spark, folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "fault")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where in each document are identifiers, and terms that would reveal one?"""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return pii.sanitise(read_corpus(spark, sf_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def trigram_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely is each document under a trigram model of the corpus? A fifth are held out from learning."""
+    docs = read_corpus(spark, sf_dir)
+    model = ngram_model.fit(docs.where(~_held_out(5)), new_workspace(spark))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    scored = ngram_model.score(docs, model)
+    return scored.select("doc_id", _held_out(5), "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ticketlake.llm.arrays import GOLDEN, mix, offsets_of, portions, ranges, unaligned_words
+from ticketlake.llm.arrays import GOLDEN, blocks, mix, offsets_of, portions, ranges, run_offsets, unaligned_words
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -78,3 +78,11 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         windows *= GOLDEN
         windows += padded[step : step + len(hashes)]
     return mix(windows)
+
+
+def count_hashes(parts: Iterable[np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Partial counts for Spark to add up: each distinct hash with its number, for a few million at a time."""
+    for block in blocks((pa.record_batch({"hash": part.view(np.int64)}) for part in parts), 1 << 25):
+        hashes = np.sort(block["hash"].to_numpy())
+        offsets = run_offsets(hashes)
+        yield pa.record_batch([hashes[offsets[:-1]], np.diff(offsets)], names)
