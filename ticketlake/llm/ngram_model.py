@@ -34,12 +34,13 @@ from ticketlake.llm.arrays import (
     unpack,
 )
 from ticketlake.llm.columns import whole_text
-from ticketlake.llm.execution import releasing_shuffles, use_small_batches
+from ticketlake.llm.execution import releasing_shuffles, settle, use_small_batches
 from ticketlake.llm.lookup import join_by_position
 from ticketlake.llm.ngram_shards import TrieShard, WordShard
 from ticketlake.llm.storage import mapped, published
 from ticketlake.llm.trigrams import END, Trigrams, deal, receive, shard_of, stacked, tokens_of
 from ticketlake.llm.words import count_hashes, word_hashes
+from ticketlake.operators.merge import union_all
 from ticketlake.session import shuffle_partitions
 from ticketlake.sources import files
 
@@ -103,16 +104,20 @@ def load(spark: SparkSession, folder: str) -> Model:
     return Model(**manifest | {"folder": folder})
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
+def score(docs: DataFrame, model: Model, waves: int = 2) -> DataFrame:
     """For each row of ``docs``, whose other columns than ``doc_id`` and ``text`` are ignored:
 
     - ``doc_id``, which may be null or repeated;
     - ``n_tokens``, 1 for a null or empty text, and ``n_known``, those that occurred in training;
     - ``base_score``: the whole text's log10 probability by single tokens alone;
     - ``score``: its log10 probability under the trigram model.
+
+    The rows are scored in ``waves``, one after another. A wave's shuffle files, some three times the size of its
+    Parquet input, are freed before the next begins.
     """
     table = _StoredShards(model, _read_ranks(docs.sparkSession, model.folder))
-    return join_by_position(docs.select("doc_id", "text"), whole_text(), table)
+    parts = (docs.select("doc_id", "text").where(F.pmod(F.hash("doc_id"), waves) == wave) for wave in range(waves))
+    return union_all(settle(join_by_position(part, whole_text(), table)) for part in parts)
 
 
 def _rank_words(texts: DataFrame, most: int, folder: str) -> int:
