@@ -11,7 +11,7 @@ import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +20,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from ticketlake.llm.arrays import blocks, by_shard, offsets_of, pack, portions, ranges, row_sums, unpack
+from ticketlake.llm.arrays import by_shard, offsets_of, pack, portions, ranges, row_sums, unpack
 from ticketlake.llm.columns import whole_text
 from ticketlake.llm.execution import use_small_batches
 from ticketlake.llm.lookup import join_by_position
@@ -52,20 +51,16 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add or replace ``decoded``, the text of each row's ``ids``, special tokens included.
+    """``doc_id``, ``ids`` and their text ``decoded``, special tokens included, for each row of ``encoded``.
 
-    Null and unknown ids are skipped, a null or empty list gives the empty text, and bytes that are not UTF-8
-    become U+FFFD. Nothing is shuffled: a broadcast join leaves a row's pieces together and in order.
+    Null ids are left out and unknown ones have no text, so a null or empty list gives the empty text. Bytes that
+    are not UTF-8 become U+FFFD. Nothing is shuffled: a broadcast join leaves a row's pieces together and in order.
     """
     use_small_batches(encoded.sparkSession)
-    encoded = encoded.drop("decoded")
-    schema = StructType([*encoded.schema.toNullable().fields, StructField("decoded", StringType())])
-    plain = [f"column_{place}" for place in range(len(encoded.columns))]
-    tokens = encoded.select("*", F.posexplode_outer("ids")).toDF(*plain, "position", "id")
+    tokens = encoded.select("doc_id", F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id"))
     joined = tokens.join(F.broadcast(pieces(encoded.sparkSession, tokenizer_file)), "id", "left")
-    # Only a document's first piece carries its columns.
-    row = F.when(F.coalesce("position", F.lit(0)) == 0, F.struct(*plain).cast(encoded.schema.toNullable()))
-    return joined.select(row.alias("row"), "piece").mapInArrow(_concatenate, schema)
+    marked = joined.select("doc_id", (F.coalesce("position", F.lit(0)) == 0).alias("is_first"), "id", "piece")
+    return marked.mapInArrow(_concatenate, f"doc_id {dict(encoded.dtypes)['doc_id']}, ids array<int>, decoded string")
 
 
 def pieces(spark: SparkSession, tokenizer_file: str) -> DataFrame:
@@ -157,22 +152,20 @@ class _WordTable:
 
 
 def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each non-null ``row`` up to the next."""
-
-    def finished(rows: pa.StructArray, texts: list[bytes]) -> pa.RecordBatch:
-        decoded = pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
-        return pa.RecordBatch.from_struct_array(rows).append_column("decoded", decoded)
-
-    waiting, begun = None, bytearray()
-    for block in blocks(batches, 4 << 20):
-        data, offsets = string_bytes(block["piece"].combine_chunks().cast(pa.binary()).view(pa.string()))
-        rest, *texts = np.split(data, offsets[np.flatnonzero(block["row"].is_valid().to_numpy())])
-        begun += rest.data
-        if texts:
-            rows = block["row"].drop_null().combine_chunks()
-            if waiting is not None:
-                yield finished(waiting, [begun])
-            yield finished(rows[:-1], texts[:-1])
-            waiting, begun = rows[-1:], bytearray(texts[-1])
-    if waiting is not None:
-        yield finished(waiting, [begun])
+    """Join the ids and pieces from each first one up to the next."""
+
+    def documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
+        bounds = np.append(np.flatnonzero(tokens["is_first"]), len(tokens))
+        data, offsets = string_bytes(tokens["piece"].cast(pa.binary()).view(pa.string()))
+        texts = [str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(offsets[bounds])]
+        ids = pa.ListArray.from_arrays(offsets_of(np.asarray(tokens["id"].is_valid()))[bounds], tokens["id"].drop_null())
+        return pa.record_batch({"doc_id": tokens["doc_id"].take(bounds[:-1]), "ids": ids, "decoded": texts})
+
+    unfinished = []
+    for batch in batches:
+        if len(firsts := np.flatnonzero(batch["is_first"])) and (unfinished or firsts[-1]):
+            yield documents(pa.concat_batches([*unfinished, batch[: firsts[-1]]]))
+            unfinished, batch = [], batch[firsts[-1] :]
+        unfinished.append(batch)
+    if unfinished:
+        yield documents(pa.concat_batches(unfinished))
