@@ -5,6 +5,7 @@ Rows of different lengths are held as one flat array and ``offsets``: row ``i``
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -120,11 +121,15 @@ def split_sections(joined: bytes | pa.Buffer | np.ndarray) -> list[np.ndarray]:
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress flat arrays for a shuffle. Each byte position is coded apart, so small numbers cost few bits."""
-    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(sum(array.nbytes for array in arrays)), []
-    for array in arrays:
-        for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
-            parts += [compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    """Compress flat arrays for a shuffle.
+
+    Integers are cut into groups of seven bits, and the first, second and further groups each get an entropy code
+    of their own, so small numbers cost few bits. Bytes, floats and unsigned 64-bit hashes are taken as they are.
+    """
+    planes = [plane for array in arrays for plane in _planes(array)]
+    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes))), []
+    for plane in planes:
+        parts += [compressor.compress(plane), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     types = "".join(array.dtype.char for array in arrays).encode()
     lengths = np.array([len(array) for array in arrays], "<u4").tobytes()
     return join_sections([types, lengths, b"".join([*parts, compressor.flush()])])
@@ -133,9 +138,30 @@ def pack(*arrays: np.ndarray) -> bytes:
 def unpack(packed: bytes | np.ndarray) -> list[np.ndarray]:
     """The arrays given to ``pack``."""
     types, lengths, compressed = split_sections(packed)
-    data = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(compressed), np.uint8)
-    arrays = [np.empty(length, chr(kind)) for kind, length in zip(types, lengths.view("<u4"), strict=True)]
-    for array in arrays:
-        for plane in array.view(np.uint8).reshape(-1, array.itemsize).T:
-            plane[:], data = data[: len(array)], data[len(array) :]
-    return arrays
+    stream = io.BytesIO(zstandard.decompress(compressed))
+    return [_read(stream, np.dtype(chr(kind)), length) for kind, length in zip(types, lengths.view("<u4").tolist())]
+
+
+def _is_grouped(dtype: np.dtype) -> bool:
+    return dtype.kind in "iu" and dtype not in (np.uint8, np.uint64)
+
+
+def _planes(array: np.ndarray) -> Iterator[bytes]:
+    if not _is_grouped(array.dtype):
+        yield array.tobytes()
+        return
+    rest = array.astype(f"u{array.itemsize}", copy=False)
+    while len(rest):
+        goes_on = rest > 0x7F
+        yield (rest.astype(np.uint8) | goes_on.view(np.uint8) << 7).tobytes()
+        rest = rest.compress(goes_on) >> 7
+
+
+def _read(stream: io.BytesIO, dtype: np.dtype, length: int) -> np.ndarray:
+    if not _is_grouped(dtype):
+        return np.frombuffer(stream.read(length * dtype.itemsize), dtype)
+    plane = np.frombuffer(stream.read(length), np.uint8)
+    values, goes_on = (plane & 0x7F).astype(dtype), np.flatnonzero(plane > 0x7F)
+    if len(goes_on):
+        values[goes_on] |= _read(stream, dtype, len(goes_on)) << 7
+    return values

@@ -79,7 +79,7 @@ def deal(shards: np.ndarray, words: list[np.ndarray], *counts: np.ndarray) -> di
         is_hashed = numbers >= HASHED
         short = np.where(is_hashed, 0, numbers + 1).astype(np.uint32)
         short[0, 1:] = np.diff(short[0])
-        packets[shard] = pack(numbers[is_hashed], *short, *(column[rows] for column in counts))
+        packets[shard] = pack(numbers[is_hashed].view(np.uint64), *short, *(column[rows] for column in counts))
     return packets
 
 
