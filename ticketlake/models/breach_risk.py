@@ -59,7 +59,7 @@ def held_out_scores(scored: DataFrame) -> DataFrame:
     """How well the risks rank and match the held-out outcomes, one ``metric`` per row."""
     known = scored.where(F.col("held_out") & F.col("breached").isNotNull())
     cells = materialize(known.groupBy("risk", F.col("breached").cast("double").alias("outcome")).count())
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="outcome", weightCol="count")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="outcome", weightCol="count", numBins=0)
     area = evaluator.evaluate(cells) if cells.select("outcome").distinct().count() == 2 else None
     risk, outcome = F.col("risk"), F.col("outcome")
     means = {"breach_rate": outcome, "mean_risk": risk, "brier": (risk - outcome) ** 2}

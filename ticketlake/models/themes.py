@@ -2,28 +2,30 @@
 
 Plain TF-IDF groups letters by their stock phrases as much as by their subject. But a word that
 names the subject tends to recur within a ticket, while a stock phrase is said once (Church and
-Gale, 1995). Words are therefore also weighted by how often they recur.
+Gale, 1995). Words are therefore also weighted by how often they recur. Every word that two tickets share
+counts: the vocabulary stays a DataFrame and is hashed into vectors of a fixed width.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ticketlake.functions.rows import record
 from ticketlake.functions.text import words
 from ticketlake.models.spanish import STOP_WORDS
+from ticketlake.operators.skew import salted_join
 from ticketlake.session import materialize
-from ticketlake.sources.tables import constant_table
 
-MODEL_VERSION = "themes_kmeans_v1"
+MODEL_VERSION = "themes_kmeans_v2"
 NO_THEME = 0
 LEADING_WORDS = 5
 CLUSTERS_PER_THEME = 4
+VECTOR_WIDTH = 1 << 15
 # The cosine from which two clusters count as one theme.
 SAME_THEME_SIMILARITY = 0.2
 
@@ -38,23 +40,19 @@ def _word_counts(messages: DataFrame) -> DataFrame:
     return texts.select("ticket_id", F.explode_outer(content).alias("word")).groupBy("ticket_id", "word").count()
 
 
-def _word_weights(counts: DataFrame, vocabulary_size: int) -> dict[str, float]:
-    """The weights of the most widely used words."""
+def _word_weights(counts: DataFrame) -> DataFrame:
+    """The ``weight`` of every word that more than one ticket uses."""
     usage = (
         counts.dropna()
         .groupBy("word")
-        .agg(F.count("*").alias("tickets"), F.avg((F.col("count") > 1).cast("int")).alias("recurrence"))
+        .agg(F.count("*").alias("tickets"), F.round(F.avg((F.col("count") > 1).cast("int")), 4).alias("recurrence"))
         .where(F.col("tickets") > 1)
-        .orderBy(F.desc("tickets"), "word")
-        .take(vocabulary_size)
     )
-    if not usage:
-        return {}
-    vocabulary, tickets, recurrence = map(np.array, zip(*usage, strict=True))
     # A word that some fixed phrase says twice would otherwise outweigh all others.
-    ceiling = np.quantile(recurrence, 0.9, weights=tickets, method="inverted_cdf")
-    weights = np.log1p(tickets.sum() / tickets) * (np.minimum(recurrence, ceiling) + _MIN_RECURRENCE)
-    return dict(zip(vocabulary.tolist(), weights.tolist(), strict=True))
+    ceiling = F.percentile("recurrence", 0.9, F.col("tickets"))
+    overall = usage.agg(record(uses=F.sum("tickets"), ceiling=ceiling)).scalar()
+    recurrence = F.least("recurrence", overall["ceiling"]) + _MIN_RECURRENCE
+    return usage.select("word", (F.log1p(overall["uses"] / F.col("tickets")) * recurrence).alias("weight"))
 
 
 def _merge_similar(centres: np.ndarray, sizes: np.ndarray, max_themes: int) -> list[list[int]]:
@@ -71,45 +69,54 @@ def _merge_similar(centres: np.ndarray, sizes: np.ndarray, max_themes: int) -> l
     return sorted(groups, key=lambda group: -sizes[group].sum())
 
 
-def _vectors(tickets: DataFrame, weights: dict[str, float]) -> DataFrame:
-    scale = Vectors.dense(list(weights.values()))
-    stages = [
-        CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present"),
-        ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ]
-    return PipelineModel(stages).transform(tickets).select("ticket_id", "features")
+def _vectors(weighted: DataFrame) -> DataFrame:
+    """Each ticket's ``features``, a sparse unit vector of at most ``VECTOR_WIDTH`` entries, and its former ``norm``."""
+    slot = F.pmod(F.hash("word"), VECTOR_WIDTH).alias("slot")
+    slots = weighted.groupBy("ticket_id", slot).agg(F.max("weight").alias("weight"))
+    tickets = slots.groupBy("ticket_id").agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("slots"))
+    norm = F.sqrt(F.aggregate("slots.weight", F.lit(0.0), lambda total, weight: total + weight**2))
+    values = F.transform("slots.weight", lambda weight: weight / F.col("norm"))
+    # Spark has no function that builds a sparse vector, but it reads one from JSON.
+    spelt = record(vector=record(type=F.lit(0), size=F.lit(VECTOR_WIDTH), indices=F.col("slots.slot"), values=values))
+    features = F.from_json(F.to_json(spelt), StructType().add("vector", VectorUDT()))["vector"]
+    return tickets.withColumn("norm", norm).select("ticket_id", "norm", features.alias("features"))
 
 
-def _themed(tickets: DataFrame, weights: dict[str, float], max_themes: int, seed: int) -> DataFrame:
-    vectors = _vectors(tickets, weights)
+def _themes(vectors: DataFrame, max_themes: int, seed: int) -> DataFrame:
+    """Each ticket's ``theme_id`` and ``norm``."""
     # With just as many clusters as themes, k-means tends to lump small subjects together.
     model = KMeans(k=CLUSTERS_PER_THEME * max_themes, distanceMeasure="cosine", maxIter=8, seed=seed).fit(vectors)
     centres, sizes = np.array(model.clusterCenters()), np.array(model.summary.clusterSizes)
-    vocabulary, descriptions = np.array(list(weights)), []
+    theme_of = np.full(len(sizes), NO_THEME)
     for theme_id, group in enumerate(_merge_similar(centres, sizes, max_themes), start=1):
-        strength = sizes[group] @ centres[group]
-        leading = np.argsort(-strength, kind="stable")[: min(LEADING_WORDS, np.count_nonzero(strength))]
-        descriptions += [(int(cluster), theme_id, vocabulary[leading].tolist()) for cluster in group]
-    themes = constant_table(tickets.sparkSession, "prediction int, theme_id int, top_words array<string>", descriptions)
-    return model.transform(vectors).join(F.broadcast(themes), "prediction").select("ticket_id", "theme_id", "top_words")
+        theme_of[group] = theme_id
+    theme = F.lit(theme_of.tolist())[F.col("prediction")]
+    return model.transform(vectors).select("ticket_id", "norm", theme.alias("theme_id"))
 
 
-def discover(messages: DataFrame, max_themes: int = 20, vocabulary_size: int = 20_000, seed: int = 1) -> DataFrame:
+def _leading_words(weighted: DataFrame, themes: DataFrame) -> DataFrame:
+    """The ``top_words`` of each theme: those with the most weight in its tickets' unit vectors."""
+    uses = salted_join(weighted, themes, ["ticket_id"], ["ticket_id", "word"], "inner")
+    strengths = uses.groupBy("theme_id", "word").agg(F.sum(F.col("weight") / F.col("norm")).alias("strength"))
+    rank = F.row_number().over(Window.partitionBy("theme_id").orderBy(F.round("strength", 6).desc(), "word"))
+    leading = strengths.withColumn("rank", rank).where(F.col("rank") <= LEADING_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return leading.groupBy("theme_id").agg(in_order["word"].alias("top_words"))
+
+
+def discover(messages: DataFrame, max_themes: int = 20, seed: int = 1) -> DataFrame:
     """One row per ticket with a citizen message: its ``theme_id`` and the theme's ``top_words``.
 
-    Themes are numbered from the largest. A ticket that shares no content word with another gets
-    ``NO_THEME``. A ticket is held as its distinct vocabulary words, so its size is bounded however
-    many messages it has.
+    Themes are numbered from the largest. Only a ticket that shares no content word with another
+    gets ``NO_THEME``.
     """
     counts = materialize(_word_counts(messages))
-    weights = _word_weights(counts, vocabulary_size)
-    vocabulary = constant_table(messages.sparkSession, "word string, known string", zip(weights, weights, strict=True))
-    looked_up = counts.join(F.broadcast(vocabulary), "word", "left")
-    tickets = materialize(looked_up.groupBy("ticket_id").agg(F.collect_list("known").alias("words")))
-    has_words = F.size("words") > 0
-    no_theme = (F.lit(NO_THEME).alias("theme_id"), F.col("words").alias("top_words"))
-    assigned = tickets.where(~has_words).select("ticket_id", *no_theme)
-    if weights:
-        assigned = _themed(tickets.where(has_words), weights, max_themes, seed).unionByName(assigned)
+    weighted = materialize(salted_join(counts, _word_weights(counts), ["word"], ["ticket_id", "word"], "inner"))
+    vectors = materialize(_vectors(weighted))
+    no_theme = (F.lit(NO_THEME).alias("theme_id"), F.array().cast("array<string>").alias("top_words"))
+    assigned = counts.select("ticket_id").distinct().join(vectors, "ticket_id", "left_anti").select("*", *no_theme)
+    if not vectors.isEmpty():
+        themes = materialize(_themes(vectors, max_themes, seed))
+        described = themes.join(F.broadcast(_leading_words(weighted, themes)), "theme_id")
+        assigned = assigned.unionByName(described.drop("norm"))
     return assigned.withColumn("model_version", F.lit(MODEL_VERSION))
