@@ -162,6 +162,14 @@ def test_tickets_without_a_shared_word_have_no_theme(spark, said, expected):
     assert values(themes.discover(table(spark, "messages", rows)).orderBy("ticket_id"), "theme_id") == expected
 
 
+def test_the_rarest_shared_words_give_a_theme_however_large_the_vocabulary(spark):
+    said = [" ".join(f"palabra{n}" for n in range(25_000))] * 3 + ["zanja zumbido"] * 2
+    rows = [{"ticket_id": f"t{n}", "role": "CITIZEN", "text": text} for n, text in enumerate(said)]
+    found = values(themes.discover(table(spark, "messages", rows)).orderBy("ticket_id"), "theme_id", "top_words")
+    assert [theme_id for theme_id, _ in found] == [1, 1, 1, 2, 2]
+    assert found[-1][1] == ["zanja", "zumbido"]
+
+
 def test_entities(spark):
     # The person and the contact details are made up for this test.
     body = (
@@ -185,6 +193,18 @@ def test_sentiment_heeds_negation_within_a_clause(spark):
     assert values(annotator.annotate(texts(spark, *bodies)), "sentiment_score") == [2 / 3, -0.5, -0.5, 0.5, 0.5, 0]
 
 
+def test_polite_complaints_are_not_praise(spark):
+    bodies = (
+        "Llevo tres meses sin agua. Gracias.",
+        "Hay basura en toda la cuadra.",
+        "Tienen que mejorar el servicio. Gracias.",
+        "Buen día, espero que se encuentren bien. El poste sigue caído. Feliz tarde.",
+        "¿Serían tan amables de tapar el hueco? Agradezco una respuesta rápida y oportuna.",
+        "Muchas gracias por su amable atención; el semáforo no funciona.",
+    )
+    assert max(values(annotator.annotate(texts(spark, *bodies)), "sentiment_score")) <= 0
+
+
 def test_the_summary_is_the_most_telling_sentence_however_late_it_comes(spark):
     body = "Buenas tardes. " * 4_000 + "Hago un reclamo de $1.500 por el agua. Gracias"
     rows = [{"subject": "El agua", "body": body}, {"subject": "El agua", "body": " ... "}, {}]

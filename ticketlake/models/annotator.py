@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from ticketlake.functions.rows import record
 from ticketlake.functions.text import fold, strip, words
 from ticketlake.models.keywords import DEFAULT_RULES
-from ticketlake.models.spanish import NEGATIONS, NEGATIVE_WORDS, POSITIVE_WORDS, STOP_WORDS
+from ticketlake.models.spanish import COURTESIES, NEGATIONS, NEGATIVE_WORDS, POSITIVE_WORDS, STOP_WORDS
 
-MODEL_VERSION = "lexicon_es_v1"
+MODEL_VERSION = "lexicon_es_v2"
 
 _NAME = r"\p{Lu}\p{M}*\p{Ll}[\p{L}\p{M}]*+"
 
@@ -44,9 +44,10 @@ def entities(text: Column) -> Column:
 
 
 def _opinion_phrases(text: Column) -> Column:
-    """Each opinion word, led by a negation if one comes at most two words before it in the clause."""
+    """Each opinion word outside a courtesy, led by any negation up to two words before it in the clause."""
     negation = rf"(?:(?:{'|'.join(NEGATIONS)}) (?:[a-z]++ ){{0,2}}?)?"
-    return F.regexp_extract_all(fold(text), F.lit(rf"\b{negation}(?:{'|'.join(POSITIVE_WORDS + NEGATIVE_WORDS)})\b"), 0)
+    plain = F.regexp_replace(fold(text), rf"\b(?:{'|'.join(COURTESIES)})\b", ",")
+    return F.regexp_extract_all(plain, F.lit(rf"\b{negation}(?:{'|'.join(POSITIVE_WORDS + NEGATIVE_WORDS)})\b"), 0)
 
 
 def _sentiment(phrases: Column) -> Column:

@@ -14,17 +14,40 @@ STOP_WORDS = """
 
 NEGATIONS = "jamas nadie ni ningun ninguna no nunca sin tampoco".split()
 
+# Greetings, sign-offs and polite formulas, which people write whatever they feel.
+COURTESIES = (
+    "buen dia",
+    "buena tarde",
+    "buena noche",
+    "feliz dia",
+    "feliz tarde",
+    "feliz noche",
+    "esten bien",
+    "este bien",
+    "encuentre bien",
+    "encuentren bien",
+    "amable atencion",
+    "amable colaboracion",
+    "amable respuesta",
+    "tan amable de",
+    "tan amables de",
+    "si bien",
+    "mas bien",
+)
+
+# General words of praise and of blame. Words for what is asked for, such as a quick answer, are neither.
 POSITIVE_WORDS = """
-    agil agradable agradecida agradecido agradezco amabilidad amable amables bien buena bueno conforme
-    contenta contento cuadra eficiente escuchan escucharme excelente felicitaciones felicito feliz funciona
-    gracias ideal mejorar mejoro oportuna oportuno perfecto rapida rapido resolvieron resuelto satisfecha
-    satisfecho sirve solucionado solucionaron util
+    admirable agradable amabilidad amable amables bien buen buena bueno complacida complacido conforme
+    contenta contento eficiente eficientes ejemplar encantada encantado estupenda estupendo excelente
+    excelentes felicitaciones felicitar felicito feliz funciona genial impecable magnifica magnifico
+    maravillosa maravilloso perfecta perfecto resolvieron satisfecha satisfecho solucionaron
 """.split()
 
 NEGATIVE_WORDS = """
-    abandono abuso absurdo cuelgan danada danado dano danos deficiente demora demoras engano error errores
-    falla fallas falta fraude grave grosera grosero horrible inaceptable inconforme incumplieron incumplimiento
-    indignada indignado injusta injusto irrespeto mal mala malo maltrato molesta molestia molesto negaron
-    negligencia nego peligro perjuicio pesima pesimo problema problemas queja reclamo retraso riesgo terrible
-    tutela verguenza
+    abandonada abandonado abandono abuso absurdo cansada cansado danada danado dano danos decepcion
+    decepcionada decepcionado deficiente demora demoras desastre engano error errores estafa falla fallas
+    falta fraude grave grosera grosero harta harto horrible inaceptable inconforme incumplieron
+    incumplimiento indignada indignado indignante injusta injusto insoportable irrespeto lamentable mal mala
+    malo maltrato molesta molestia molesto negaron negligencia nego peligro peor perjuicio pesima pesimo
+    problema problemas queja reclamo retraso riesgo terrible verguenza
 """.split()
