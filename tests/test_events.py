@@ -126,3 +126,14 @@ def test_a_payload_must_fit_exactly_one_shape(spark):
     )
     expected = [(3, "data"), (4, "ticket_id"), (4, "ts"), (4, "data"), (5, "not_json_object")]
     assert values(event_schema.violations(log)) == expected
+
+
+def test_numbers_keep_their_digits_in_bronze_and_on_both_routes_to_silver(spark):
+    spellings = ["5001.0", "1e3", "1e400", "-0.12345678901234567890123", '[1.50,{"a-1":2E+2}]', "true"]
+    note = json.dumps('a "1.50" and \\' * 5_000)
+    payloads = [f'{{"note":{note},"reason":{spelt}}}' for spelt in spellings]
+    lines = [line("e", "t", "STATUS_CHANGED").replace("{}", payload) for payload in payloads]
+    events = bronze.events(event_log(spark, *lines))
+    assert values(events, "data") == payloads
+    for route in (events, bronze.with_payload(events.drop("payload", "payload_source"))):
+        assert values(silver.status_events(route), "reason") == spellings

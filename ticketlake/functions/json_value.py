@@ -7,6 +7,21 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From the end of the last match, past whole strings, up to and including the next number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+
+
+def verbatim(document: Column | str, path: str) -> Column:
+    """Like ``get_json_object``, which respells numbers as doubles, but with their own digits.
+
+    Each number is first made a string between two seals, which come off afterwards. A seal is a
+    hash of the document, so no string in it holds one.
+    """
+    seal = F.concat(F.lit("#"), F.xxhash64(document).cast("string"), F.lit("#"))
+    opening, closing = F.concat(F.lit('"'), seal), F.concat(seal, F.lit('"'))
+    sealed = F.regexp_replace(document, _NEXT_NUMBER, F.concat(F.lit("$1"), opening, F.lit("$2"), closing))
+    return F.replace(F.replace(F.replace(F.get_json_object(sealed, path), opening), closing), seal)
+
 
 @dataclass(frozen=True, eq=False)
 class JsonValue:
@@ -54,14 +69,14 @@ class JsonValue:
         return F.when(is_risky, F.get_json_object(self.source, self.source_path)).otherwise(ascii_text)
 
     def text(self) -> Column:
-        """A string as it is, and any other value but null as its JSON text."""
-        return self.exact(self.ascii_text())
+        """A string as it is, and any other value but null as its JSON text, numbers spelt as they were sent."""
+        return F.when(self.ascii_text().isNotNull(), F.coalesce(self.string(), verbatim(self.source, self.source_path)))
 
     def string(self) -> Column:
-        return F.when(self.is_string(), self.text())
+        return F.when(self.is_string(), self.exact(self.ascii_text()))
 
     def strings(self) -> Column:
-        return F.when(self._type().startswith("ARRAY"), F.from_json(self.text(), "array<string>"))
+        return F.when(self._type().startswith("ARRAY"), F.from_json(self.exact(self.ascii_text()), "array<string>"))
 
     def integer(self) -> Column:
         return F.when(self._type() == "BIGINT", self._get("bigint"))

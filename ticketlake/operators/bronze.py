@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.domain import EVENT_TYPES, UNKNOWN
-from ticketlake.functions.json_value import JsonValue
+from ticketlake.functions.json_value import JsonValue, verbatim
 from ticketlake.functions.rows import first_broken, record
 from ticketlake.functions.text import is_blank, non_empty
 from ticketlake.functions.times import parse_instant
@@ -68,7 +68,7 @@ def _checked_columns() -> list[Column | str]:
         "event_type",
         parse_instant("ts").alias("ts"),
         non_empty(data["source_channel"].string(), UNKNOWN).alias("source_channel"),
-        F.coalesce(F.get_json_object("line", "$.data"), F.lit("{}")).alias("data"),
+        F.coalesce(verbatim("line", "$.data"), F.lit("{}")).alias("data"),
         data.variant().alias("payload"),
         F.col("line").alias("payload_source"),
         F.coalesce("fault", first_broken(rules)).alias("reason"),
