@@ -45,22 +45,35 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str = "arrival") ->
     return collapse(rows, key, (), order)
 
 
-def unseen(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored. Only the key columns of ``stored`` are read."""
-    return rows.join(stored.select(*key), list(key), "left_anti")
+def unseen(stored: DataFrame, rows: DataFrame, key: Sequence[str], *, few: bool = False) -> DataFrame:
+    """The rows whose key is not stored. Only the key columns of ``stored`` are read.
+
+    ``few`` promises that the rows' keys can be broadcast. The stored keys are then not shuffled.
+    """
+    key, known = list(key), stored.select(*key)
+    if few:
+        known = F.broadcast(known.join(F.broadcast(rows.select(*key)), key, "left_semi"))
+    return rows.join(known, key, "left_anti")
 
 
-def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str], fixed: Sequence[str] = ()) -> DataFrame:
+def upsert(
+    stored: DataFrame, rows: DataFrame, key: Sequence[str], fixed: Sequence[str] = (), *, few: bool = False
+) -> DataFrame:
     """``stored`` with ``rows`` merged in. Both must hold each key once.
 
-    A new row overwrites all but the ``fixed`` columns, and does so with its nulls too.
+    A new row overwrites all but the ``fixed`` columns, and does so with its nulls too. ``few``
+    promises that the rows can be broadcast. The stored rows are then not shuffled.
     """
     values = [name for name in stored.columns if name not in key]
     old = stored.select(*key, F.struct(*values).alias("old"))
     new = rows.select(*key, F.struct(*values).alias("new"))
     earliest, latest = F.coalesce("old", "new"), F.coalesce("new", "old")
     merged = [(earliest if name in fixed else latest)[name].alias(name) for name in values]
-    return old.join(new, list(key), "full").select(*key, *merged).select(*stored.columns)
+    if few:
+        both = union_all([old.join(F.broadcast(new), list(key), "left"), unseen(old, new, key, few=True)])
+    else:
+        both = old.join(new, list(key), "full")
+    return both.select(*key, *merged).select(*stored.columns)
 
 
 def corrected_tickets(tickets: DataFrame, updates: DataFrame) -> DataFrame:

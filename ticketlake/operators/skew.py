@@ -49,9 +49,14 @@ def salted_join(
     return salted.join(repeated.drop("salts"), [*key, "salt"], how).drop("salt")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Count the rows, and say whether they are few enough to broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Count a dimension and mark it for broadcast if it is small.
 
     A larger one is left to a shuffled join, whose busy partitions Spark splits at run time.
     """
-    return F.broadcast(dimension) if dimension.count() <= MAX_BROADCAST_ROWS else dimension
+    return F.broadcast(dimension) if is_small(dimension) else dimension

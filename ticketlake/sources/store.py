@@ -7,10 +7,12 @@ nothing. A store expects one writer at a time.
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.rows import holds
 from ticketlake.functions.times import month_label, utc_day
 from ticketlake.operators import merge
+from ticketlake.operators.skew import is_small
 from ticketlake.sources import files
 from ticketlake.sources.tables import clustered_by_day, conform, constant_table
 
@@ -53,6 +56,23 @@ class Snapshot:
         """The table's rows; none if it was never written."""
         return self._scan(table, self.folders.get(table.name, []))
 
+    def during(self, spans: Iterable[tuple[date | None, date | None]]) -> Snapshot:
+        """The same tables without the monthly folders that lie outside all spans of first and last days.
+
+        Those are then not even listed. Rows of other days may remain, so filter by day as well.
+        """
+        months = {((first or date.min).isoformat()[:7], (last or date.max).isoformat()[:7]) for first, last in spans}
+
+        def is_needed(month: str) -> bool:
+            return not month[:1].isdigit() or any(first <= month <= last for first, last in months)
+
+        narrowed = copy.copy(self)
+        narrowed.folders = {
+            name: [folder for folder in folders if is_needed(folder.partition("/month=")[2])]
+            for name, folders in self.folders.items()
+        }
+        return narrowed
+
     def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.store.root}/{table.name}/{folder}" for folder in folders]
         if not paths:
@@ -80,18 +100,24 @@ class Transaction(Snapshot):
 
         Rows with an ``arrival`` column may repeat a key, and take effect in that order. Their keys
         are read in a pass of their own, so rows that are costly to compute should be stored first.
+        A batch with few keys is broadcast, and no stored row is then shuffled.
         """
         keys = rows.select(*table.key)
         if "arrival" in rows.columns:
             keys = keys.distinct()
             rows = merge.collapse(rows, table.key, rows.columns if table.append_only else table.fixed)
         rows = conform(rows, table.schema)
+        if not self.folders.get(table.name):
+            self._swap(table, [], rows)
+            return
+        few = is_small(keys)
         if table.append_only:
-            touched, result = [], merge.unseen(self.read(table), rows, table.key)
-        else:
-            touched = self._folders_of(table, lambda stored: stored.join(keys, keys.columns, "left_semi"))
-            result = merge.upsert(self._scan(table, touched), rows, table.key, table.fixed) if touched else rows
-        self._swap(table, touched, result)
+            self._swap(table, [], merge.unseen(self.read(table), rows, table.key, few=few))
+            return
+        wanted = F.broadcast(keys) if few else keys
+        touched = self._folders_of(table, lambda stored: stored.join(wanted, keys.columns, "left_semi"))
+        result = merge.upsert(self._scan(table, touched), rows, table.key, table.fixed, few=few) if touched else rows
+        self._swap(table, touched, result, is_clustered=few and bool(touched))
 
     def replace_where(self, table: Table, condition: Column, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that meet a condition."""
@@ -107,13 +133,13 @@ class Transaction(Snapshot):
         folder = F.regexp_extract("file", r"/([0-9a-f]{32}(/month=[^/]+)?)/[^/]+$", 1)
         return [row[0] for row in chosen.select(folder).distinct().collect()]
 
-    def _swap(self, table: Table, retired: list[str], rows: DataFrame) -> list[str]:
+    def _swap(self, table: Table, retired: list[str], rows: DataFrame, *, is_clustered: bool = False) -> list[str]:
         kept = [folder for folder in self.folders.get(table.name, []) if folder not in retired]
-        written = self._write(table, conform(rows, table.schema))
+        written = self._write(table, conform(rows, table.schema), is_clustered)
         self.folders[table.name] = kept + written
         return written
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, is_clustered: bool) -> list[str]:
         folder = uuid.uuid4().hex
         path = f"{self.store.root}/{table.name}/{folder}"
         if table.time_column is None:
@@ -121,7 +147,8 @@ class Transaction(Snapshot):
             return [folder]
         is_date = dict(rows.dtypes)[table.time_column] == "date"
         day = F.col(table.time_column) if is_date else utc_day(table.time_column)
-        clustered_by_day(rows, day).withColumn("month", month_label(day)).write.partitionBy("month").parquet(path)
+        rows = rows if is_clustered else clustered_by_day(rows, day)
+        rows.withColumn("month", month_label(day)).write.partitionBy("month").parquet(path)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
 
