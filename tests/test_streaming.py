@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.build import at, by_key, change, created, event_log, jan, moved, table, ticket, values, write_lines
 from tests.compare import assert_same_rows
-from ticketlake.operators import bronze, kpis, merge, silver, sla
+from ticketlake.operators import bronze, kpis, merge, silver, skew, sla
 from ticketlake.plans.layout import KPI_TABLES
+from ticketlake.sources.store import Snapshot
 from ticketlake.sources.tables import INPUT_SCHEMAS, read_table
 from ticketlake.streaming import runner, sla_clock, tickets
 from ticketlake.streaming.bronze import EVENTS, REJECTED_LINES, ingest
@@ -63,7 +64,9 @@ def test_backlog_converges_under_corrections(spark, store, awkward_dir, replay):
     assert_same_rows(stored(store, kpi), kpi.from_tickets(merge.corrected_tickets(existing, updates)))
 
 
-def test_clocks_converge(store, replay):
+@pytest.mark.parametrize("most_broadcast", [skew.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
+def test_clocks_converge(store, replay, monkeypatch, most_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
     events = replay("status_events", partial(sla_clock.apply_events, until=at(46)))
     columns = ("ticket_id", "running_seconds")
     clocks = sla_clock.current_clocks(store.snapshot(), at(46))
@@ -84,6 +87,16 @@ def test_a_correction_moves_a_ticket_and_empties_its_old_group(spark, store):
     assert values(stored(store, kpis.VOLUME_DAILY)) == [(jan(2), "chat", "P", 1)]
 
 
+def test_a_batch_reads_the_ticket_log_once(spark, store, monkeypatch):
+    apply = partial(tickets.apply_records, tables=[kpis.VOLUME_DAILY])
+    feed(store, apply, table(spark, "ticket_updates", [ticket("t1")]))
+    tables_read, read = [], Snapshot.read
+    monkeypatch.setattr(Snapshot, "read", lambda self, wanted: tables_read.append(wanted) or read(self, wanted))
+    with store.transaction() as changes:
+        apply(changes, table(spark, "ticket_updates", [ticket("t2")]))
+    assert tables_read.count(tickets.RECORDS.table) == 1
+
+
 def test_a_replayed_batch_is_skipped(spark, store):
     for _ in range(2):
         feed(store, ingest, event_log(spark, created("e1", "t1")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.merge import last_per_key
+from ticketlake.operators.skew import broadcast_if_small
 from ticketlake.sources.store import Snapshot, Table, Transaction
 
 
@@ -32,7 +33,11 @@ class ChangeLog:
         """The current rows: all of them, or those that match ``keys``, some of the key columns."""
         rows = snapshot.read(self.table)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            rows = rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
+        return self.folded(rows)
+
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """One row per key from any changes or current rows."""
         return self.fold(rows) if self.fold else last_per_key(rows, self.table.key, "version")
 
     def add(self, changes: Transaction, rows: DataFrame) -> DataFrame:

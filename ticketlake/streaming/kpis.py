@@ -18,11 +18,12 @@ from ticketlake.operators.kpis import Kpi
 from ticketlake.operators.merge import union_all
 from ticketlake.plans.layout import KPI_TABLES
 from ticketlake.session import concurrently, materialize
-from ticketlake.sources.store import Snapshot, Table, Transaction
+from ticketlake.sources.store import Table, Transaction
+from ticketlake.streaming.changelog import ChangeLog
 from ticketlake.streaming.runner import batch_run_id
 
-# Gives a state's tickets with some ids, or all of them.
-ReadTickets = Callable[[Snapshot, DataFrame | None], DataFrame]
+# Turns the current rows of a log into tickets.
+AsTickets = Callable[[DataFrame], DataFrame]
 
 
 def _totals_table(kpi: Kpi) -> Table:
@@ -31,19 +32,23 @@ def _totals_table(kpi: Kpi) -> Table:
     return Table(f"{kpi.name}_totals", ", ".join(columns), key=("day", *kpi.keys))
 
 
-def refresh(changes: Transaction, tables: Sequence[Kpi], read_tickets: ReadTickets, changed_ids: DataFrame) -> None:
-    """Bring KPI tables up to date with the tickets that a transaction has changed.
+def refresh(
+    changes: Transaction, tables: Sequence[Kpi], log: ChangeLog, added: DataFrame, as_tickets: AsTickets
+) -> None:
+    """Bring KPI tables up to date with the rows that a transaction has ``added`` to a log of tickets.
 
+    The log is read once, for the changed tickets' old rows, and the batch is folded onto those.
     All tickets are read only for a table that the store does not have yet.
     """
     kept = [kpi for kpi in tables if _totals_table(kpi).name in changes.folders]
     new = [kpi for kpi in tables if kpi not in kept]
     if kept:
-        versions = (read_tickets(state, changed_ids) for state in (changes.base(), changes))
+        old = materialize(log.current(changes.base(), added.select("ticket_id")))
+        versions = map(as_tickets, (old, log.folded(old.unionByName(added))))
         before, after = (kpis.movements(tickets, kpis.labels_of(kept)) for tickets in versions)
         _add_to_all(changes, kept, kpis.retracted(before).unionByName(after))
     if new:
-        _add_to_all(changes, new, kpis.movements(read_tickets(changes, None), kpis.labels_of(new)))
+        _add_to_all(changes, new, kpis.movements(as_tickets(log.current(changes)), kpis.labels_of(new)))
 
 
 def _add_to_all(changes: Transaction, tables: Sequence[Kpi], moves: DataFrame) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import utc_day
-from ticketlake.operators import sla
+from ticketlake.operators import skew, sla
 from ticketlake.operators.merge import first_per_key
 from ticketlake.session import cached, materialize
 from ticketlake.sources.store import Snapshot, Table, Transaction
@@ -23,6 +23,7 @@ EVENTS = Table(
     "clock_events",
     "event_id string, arrival bigint, ticket_id string, ts timestamp, status_to string, day date",
     key=("event_id",),
+    time_column="day",
 )
 # In both logs, a row without events stands for a day or ticket that has lost all of them.
 DAYS = ChangeLog(
@@ -46,20 +47,27 @@ def apply_events(changes: Transaction, status_events: DataFrame, until: datetime
     """Update the clocks with a batch of status changes, ignoring any dated after ``until``."""
     day_key = list(DAYS.table.key)
     gained, lost = _store_first_deliveries(changes, status_events)
-    touched = materialize(gained.union(lost).distinct())
-    # A constant range lets the scan skip the files of all other days.
-    days = touched.agg(F.min("day"), F.max("day")).first()
-    events = changes.read(EVENTS).where(F.col("day").between(*days)).join(touched, day_key, "left_semi")
-    with cached(events):
+    with cached(_events_of(changes, materialize(gained.union(lost).distinct()))) as events:
         summaries = DAYS.add(changes, sla.day_summaries(events, until).join(lost.distinct(), day_key, "full"))
     clocks = sla.join_days(DAYS.current(changes, summaries.select("ticket_id")).dropna(subset=["events"]))
     CLOCKS.add(changes, clocks.join(lost.select("ticket_id").distinct(), "ticket_id", "full"))
 
 
+def _events_of(snapshot: Snapshot, touched: DataFrame) -> DataFrame:
+    """The stored events of some tickets and days. Only the files of those days are read."""
+    days, day_key = dict(touched.groupBy("day").count().collect()), touched.columns
+    events = snapshot.during((day, day) for day in days).read(EVENTS).where(F.col("day").isin(list(days)))
+    if sum(days.values()) <= skew.MAX_BROADCAST_ROWS:
+        return events.join(F.broadcast(touched), day_key)
+    return skew.salted_join(events, touched, day_key, EVENTS.key, "inner")
+
+
 def _store_first_deliveries(changes: Transaction, status_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep each event's earliest delivery. Returns the tickets and days that gain and that lose an event."""
     batch = first_per_key(conform(status_events.withColumn("day", utc_day("ts")), EVENTS.schema), EVENTS.key)
-    known = changes.read(EVENTS).join(status_events.select("event_id").distinct(), "event_id", "left_semi")
+    # A redelivery may carry another time, so all stored ids are scanned, though not shuffled.
+    delivered = skew.broadcast_if_small(status_events.select("event_id").distinct())
+    known = changes.read(EVENTS).join(delivered, "event_id", "left_semi")
     stored = known.select("event_id", F.struct("arrival", "ticket_id", "day").alias("stored"))
     comes_first = F.col("stored").isNull() | (F.col("arrival") < F.col("stored.arrival"))
     firsts = materialize(batch.join(stored, "event_id", "left").where(comes_first))

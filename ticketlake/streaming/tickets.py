@@ -45,7 +45,7 @@ def apply_events(changes: Transaction, events: DataFrame, tables: Sequence[Kpi]
     """Update the tickets, and the given KPI tables, with a batch of Bronze events."""
     added = FACTS.add(changes, silver.ticket_facts(events))
     # No KPI depends on the status, so only new and corrected creations move them.
-    kpis.refresh(changes, tables, current_tickets, added.dropna(subset=["creation"]).select("ticket_id"))
+    kpis.refresh(changes, tables, FACTS, added.dropna(subset=["creation"]), silver.tickets_from_facts)
 
 
 def apply_lines(changes: Transaction, lines: DataFrame, tables: Sequence[Kpi] = ()) -> None:
@@ -56,7 +56,7 @@ def apply_lines(changes: Transaction, lines: DataFrame, tables: Sequence[Kpi] =
 def apply_records(changes: Transaction, updates: DataFrame, tables: Sequence[Kpi] = ()) -> None:
     """Update the given KPI tables with a batch of whole ticket records. The last to arrive stands."""
     added = RECORDS.add(changes, last_per_key(updates, RECORDS.table.key))
-    kpis.refresh(changes, tables, RECORDS.current, added.select("ticket_id"))
+    kpis.refresh(changes, tables, RECORDS, added, lambda records: records)
 
 
 def seed_records(store: Store, tickets: DataFrame, tables: Sequence[Kpi] = ()) -> None:
