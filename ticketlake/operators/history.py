@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.numbers import or_zero
 from ticketlake.functions.rows import record
-from ticketlake.operators.skew import probe, probe_size
+from ticketlake.operators.skew import probe_size
 
 
 class History:
@@ -39,10 +39,10 @@ class History:
         cuts: int | None = None,
     ) -> None:
         self._fields, self._keep, self._distinct = fields, keep, distinct
-        wanted = cuts or probe_size(status_events.sparkSession)
-        self._max_cuts = 2 * wanted
-        self._cuts = self._choose_cuts(status_events, wanted)
-        pieces = self._assign_pieces(self._events(status_events))
+        self._max_cuts = cuts or probe_size(status_events.sparkSession)
+        events = self._events(status_events)
+        self._cuts = self._choose_cuts(events)
+        pieces = self._assign_pieces(events)
         self.rows = pieces.withColumn("next", F.coalesce(F.lead("event").over(_in_piece()), "next_cut"))
 
     @classmethod
@@ -70,11 +70,10 @@ class History:
             events = events.groupBy("event_id").agg(first.alias("first")).select("first.*")
         return events if self._keep is None else events.where(self._keep)
 
-    def _choose_cuts(self, status_events: DataFrame, wanted: int) -> DataFrame:
-        # An event's copies are chosen together, so every cut is a first delivery too.
-        chosen = probe(status_events, ["event_id"], wanted)
-        bounded = self._events(chosen).orderBy(F.xxhash64("event.arrival")).limit(self._max_cuts)
-        return F.broadcast(bounded.groupBy("ticket_id").agg(F.sort_array(F.collect_list("event")).alias("cuts")))
+    def _choose_cuts(self, events: DataFrame) -> DataFrame:
+        # This reads the output of the shuffle that removed the repeats, so the table is scanned once.
+        chosen = events.orderBy(F.xxhash64("event.arrival")).limit(self._max_cuts)
+        return F.broadcast(chosen.groupBy("ticket_id").agg(F.sort_array(F.collect_list("event")).alias("cuts")))
 
     def _assign_pieces(self, events: DataFrame) -> DataFrame:
         """Count the ticket's cuts up to each event, by binary search."""
