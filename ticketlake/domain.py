@@ -1,5 +1,9 @@
 """The vocabulary of citizen requests: labels, legal terms and the ticket state machine."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 UNKNOWN = "unknown"
 NO_CITY = "00000"
 
@@ -48,3 +52,48 @@ RUNNING_STATES = ("RADICATED", "CLASSIFIED", "ASSIGNED", "IN_PROGRESS", "RESPOND
 PAUSED_STATE = "ON_HOLD"
 
 ACTOR_ROLES = ("SYSTEM", "AGENT", "CITIZEN", "ADMIN")
+
+
+@dataclass(frozen=True, order=True)
+class State:
+    """A status, whether a ticket may end in it, what the SLA clock does in it, and what may follow."""
+
+    name: str
+    is_terminal: bool
+    sla_behaviour: str
+    next_states: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class StateCatalogue:
+    """One version of the state machine, against which histories are checked."""
+
+    version: str
+    states: frozenset[State]
+
+    def __post_init__(self) -> None:
+        names = self.names()
+        if not names or len(set(names)) < len(names):
+            raise ValueError("a catalogue needs states, each listed once")
+        if unlisted := {target for _, target in self.transitions()}.difference(names):
+            raise ValueError(f"transitions lead to unlisted states: {', '.join(sorted(unlisted))}")
+
+    def names(self) -> list[str]:
+        return sorted(state.name for state in self.states)
+
+    def terminal(self) -> list[str]:
+        return sorted(state.name for state in self.states if state.is_terminal)
+
+    def transitions(self) -> list[tuple[str, str]]:
+        return sorted((state.name, target) for state in self.states for target in state.next_states)
+
+
+_SLA_BEHAVIOURS = dict.fromkeys(RUNNING_STATES, "RUN") | {"RADICATED": "START", PAUSED_STATE: "PAUSE", "CLOSED": "STOP"}
+
+DEFAULT_CATALOGUE = StateCatalogue(
+    "states_v1",
+    frozenset(
+        State(name, name in TERMINAL_STATES, _SLA_BEHAVIOURS.get(name, "NONE"), following)
+        for name, following in NEXT_STATES.items()
+    ),
+)

@@ -7,7 +7,7 @@ They read Gold, never tickets. ``national`` and ``departments`` are the two gap-
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +33,7 @@ class Selection:
     pqrs_types: Sequence[str] = ()
     channels: Sequence[str] = ()
     departments: Sequence[str] = ()
+    priorities: Sequence[str] = ()
 
     def apply(self, table: DataFrame) -> DataFrame:
         """The selected rows. A national table has no departments to filter by."""
@@ -46,6 +47,10 @@ class Selection:
             table = table.where(F.col("channel").isin(*self.channels))
         if self.departments and "department_name" in table.columns:
             table = table.where(F.col("department_name").isin(*self.departments))
+        if self.priorities:
+            if "priority" not in table.columns:
+                raise ValueError("the daily KPI tables are not kept by priority; use a report on the tickets")
+            table = table.where(F.col("priority").isin(*self.priorities))
         return table
 
 
@@ -127,7 +132,7 @@ def national_series_by_type(national: DataFrame, selection: Selection = EVERYTHI
 
 def department_series(departments: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """Daily volume per selected department, beside that of all departments together."""
-    nationwide = Selection(selection.first_day, selection.last_day, selection.pqrs_types, selection.channels)
+    nationwide = replace(selection, departments=())
     totals = total_by(nationwide.apply(departments), ["day", "department_name"])
     compared = totals.withColumn("national_count", F.sum("tickets_count").over(Window.partitionBy("day")))
     return Selection(departments=selection.departments).apply(compared)

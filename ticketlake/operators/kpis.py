@@ -82,15 +82,19 @@ def _movement_columns() -> list[Column]:
 
 def _movements(tickets: DataFrame, labels: Sequence[str], is_creation: Column) -> DataFrame:
     # Cleaning a label costs more than counting it, so only each day's distinct spellings are cleaned.
-    spellings = [name for name in tickets.columns if any(name in LABEL_SOURCES[wanted] for wanted in labels)]
+    sources = {source for name in labels for source in LABEL_SOURCES.get(name, (name,))}
+    spellings = [name for name in tickets.columns if name in sources]
     rows = tickets.withColumn("is_creation", is_creation).select(*spellings, *_movement_columns())
     sums = daily_totals(rows.where(F.col("day").isNotNull()), spellings)
     cleaned = _labels("region_name" in spellings)
-    return sums.withColumns({name: cleaned[name] for name in labels}).select("day", *labels, *MEASURES)
+    return sums.select("day", *(cleaned.get(name, label(name)).alias(name) for name in labels), *MEASURES)
 
 
 def movements(tickets: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
-    """The tickets' creations and closures from one scan, partly summed: ``day``, labels, ``MEASURES``."""
+    """The tickets' creations and closures from one scan, partly summed: ``day``, labels, ``MEASURES``.
+
+    Besides the ``LABELS``, any text column of the tickets, such as ``priority``, can serve as a label.
+    """
     return _movements(tickets, labels, F.explode(F.array(F.lit(True), F.lit(False))))
 
 
@@ -151,9 +155,9 @@ def backlog(moves: DataFrame, keys: Sequence[str], *, every_day: bool = False) -
     changes = daily_totals(relevant, keys)
     if every_day:
         return series.running_balance(changes, keys, moves.agg(F.max("day")).scalar())
-    calendar = relevant.agg(F.collect_set(F.when(is_creation_day, F.col("day")))).scalar()
-    balances = series.running_balance(changes, keys, F.array_max(calendar))
-    return balances.where(F.array_contains(calendar, F.col("day")))
+    calendar = relevant.groupBy("day").agg(F.bool_or(is_creation_day).alias("is_reported"))
+    balances = series.on_reported_days(changes, keys, calendar)
+    return balances.where(F.col("backlog_count") > 0).select("day", *keys, "backlog_count")
 
 
 def backlog_trend(moves: DataFrame, keys: Sequence[str], day: date) -> DataFrame:

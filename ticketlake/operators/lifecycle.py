@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake import domain
+from ticketlake.domain import DEFAULT_CATALOGUE, StateCatalogue
 from ticketlake.functions.numbers import percent
-from ticketlake.functions.rows import holds, record
+from ticketlake.functions.rows import first_broken, holds, record
 from ticketlake.functions.text import non_empty
 from ticketlake.functions.times import utc_day
 from ticketlake.operators.history import History
 from ticketlake.operators.kpis import with_labels
-from ticketlake.operators.merge import first_per_key
-from ticketlake.operators.series import running_balance
+from ticketlake.operators.merge import first_per_key, union_all
+from ticketlake.operators.series import on_reported_days, running_balance
 from ticketlake.session import materialize
 
 
@@ -24,26 +26,44 @@ def _distinct_events(status_events: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(status_events.select("event_id", "arrival", *columns), ["event_id"]).drop("arrival")
 
 
-def invalid_transitions(status_events: DataFrame) -> DataFrame:
+def _problem(source: Column, target: Column, catalogue: StateCatalogue) -> Column:
+    """``unknown_state``, ``forbidden_change``, or null for an allowed change."""
+    both_known = holds(source.isin(catalogue.names()) & target.isin(catalogue.names()))
+    allowed = reduce(or_, ((source == old) & (target == new) for old, new in catalogue.transitions()), F.lit(False))
+    return first_broken({"unknown_state": both_known, "forbidden_change": allowed})
+
+
+def invalid_transitions(status_events: DataFrame, catalogue: StateCatalogue = DEFAULT_CATALOGUE) -> DataFrame:
     """The status changes that the state machine forbids, each judged on its own."""
-    source, target = F.col("status_from"), F.col("status_to")
-    allowed = [f"{state}>{following}" for state, states in domain.NEXT_STATES.items() for following in states]
-    both_known = holds(source.isin(*domain.STATES) & target.isin(*domain.STATES))
-    return (
-        _distinct_events(status_events, "ticket_id", "ts", "status_from", "status_to")
-        .where(~(both_known & F.concat_ws(">", source, target).isin(allowed)))
-        .withColumn("problem", F.when(both_known, "forbidden_change").otherwise("unknown_state"))
+    events = _distinct_events(status_events, "ticket_id", "ts", "status_from", "status_to")
+    problem = _problem(F.col("status_from"), F.col("status_to"), catalogue)
+    return events.withColumn("problem", problem).dropna(subset=["problem"])
+
+
+def faulty_events(status_events: DataFrame, catalogue: StateCatalogue = DEFAULT_CATALOGUE) -> DataFrame:
+    """The events with ``problems``: those of ``invalid_transitions``, and ``time_reversal``.
+
+    That is a time before the one of the ticket's previous event in arrival order.
+    """
+    event, following = F.col("event"), F.col("next")
+    findings = F.array(
+        record(event=event, problem=_problem(event.status_from, event.status_to, catalogue)),
+        record(event=following, problem=F.when(following.ts < event.ts, "time_reversal")),
     )
+    history = History(status_events, ("arrival", "event_id", "ts", "status_from", "status_to"))
+    found = history.rows.select("ticket_id", F.inline(findings)).dropna(subset=["problem"])
+    faulty = found.groupBy("ticket_id", "event").agg(F.sort_array(F.collect_list("problem")).alias("problems"))
+    return faulty.select("ticket_id", "event.*", "problems")
 
 
-def audit(tickets: DataFrame, status_events: DataFrame) -> DataFrame:
+def audit(tickets: DataFrame, status_events: DataFrame, catalogue: StateCatalogue = DEFAULT_CATALOGUE) -> DataFrame:
     """Check each ticket's history, in arrival order, for a proper start, course and end."""
     event, following = F.col("event"), F.col("next")
     has_next = following.isNotNull()
     flags = {
         "starts_received": F.min_by(event.status_from == domain.INITIAL_STATE, event.arrival),
         "was_radicated": F.bool_or(event.status_to == "RADICATED"),
-        "ends_terminal": F.bool_or(~has_next & event.status_to.isin(*domain.TERMINAL_STATES)),
+        "ends_terminal": F.bool_or(~has_next & event.status_to.isin(catalogue.terminal())),
     }
     faults = {
         "repeated_changes": has_next
@@ -113,7 +133,7 @@ def reopen_rates(tickets: DataFrame, status_events: DataFrame) -> DataFrame:
 
 
 def with_closures_from_history(tickets: DataFrame, status_events: DataFrame) -> DataFrame:
-    """Take ``closed_at`` from the status history, for KPIs in which reopenings count.
+    """Take ``closed_at`` from the status history, for KPIs that need a ticket's final closure.
 
     A ticket whose latest status is not terminal is open. Otherwise it closed with its last change
     to CLOSED, and keeps its own time if that event was lost or it has no dated history.
@@ -132,6 +152,33 @@ def with_closures_from_history(tickets: DataFrame, status_events: DataFrame) ->
     return tickets.join(outcomes, "ticket_id", "left").withColumn("closed_at", closed_at).select(*tickets.columns)
 
 
+def backlog_from_history(tickets: DataFrame, status_events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tickets open at the end of each day with a new ticket, by their status at that time.
+
+    From its creation on, a ticket is open except while its latest dated status is terminal, however
+    often it is closed and reopened. One without a dated history goes by its own ``closed_at``.
+    """
+    dated = with_labels(tickets.dropna(subset=["created_at"])).select("ticket_id", *keys, "created_at", "closed_at")
+
+    def moves(rows: DataFrame, changes: dict[str, int]) -> DataFrame:
+        each = (record(at=F.col(at), change=F.lit(by), is_new=F.lit(at == "created_at")) for at, by in changes.items())
+        moved = rows.select(*keys, "created_at", F.inline(F.array(*each))).dropna(subset=["at"])
+        return moved.withColumn("day", utc_day(F.greatest("at", "created_at")))
+
+    history = History.by_time(status_events)
+    closed = history.of_tickets(dated).where(F.col("event.status_to").isin(*domain.TERMINAL_STATES))
+    silent = dated.join(history.rows.select("ticket_id").distinct(), "ticket_id", "left_anti")
+    parts = [
+        moves(dated, {"created_at": 1}),
+        moves(closed, {"event.ts": -1, "next.ts": 1}),
+        moves(silent, {"closed_at": -1}),
+    ]
+    sums = F.sum("change").alias("backlog_change"), F.bool_or("is_new").alias("is_new")
+    changes = materialize(union_all(parts).groupBy("day", *keys).agg(*sums))
+    calendar = changes.groupBy("day").agg(F.bool_or("is_new").alias("is_reported"))
+    return on_reported_days(changes, keys, calendar).where("backlog_count > 0").select("day", *keys, "backlog_count")
+
+
 def closure_outlook(tickets: DataFrame, status_events: DataFrame, max_moves: int = 50) -> DataFrame:
     """The chance that a ticket in each status reaches CLOSED within ``max_moves`` changes.
 

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from ticketlake.domain import NO_CITY
 from ticketlake.functions.numbers import rounded_ratio
+from ticketlake.functions.text import label
+from ticketlake.functions.times import utc_day
 from ticketlake.operators.dashboard import EVERYTHING, Selection, summed_metrics
 from ticketlake.operators.geography import cities
+from ticketlake.operators.kpis import breached, with_labels
 
 METRICS = ("tickets_count", "backlog_count", "within_sla_pct", "overdue_count")
 
@@ -55,17 +58,19 @@ def bubbles(
     )
 
 
-def municipalities(moves: DataFrame, geo_dimension: DataFrame) -> DataFrame:
+def municipalities(tickets: DataFrame, geo_dimension: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """A point for each city that the gazetteer places: its tickets, open ones and SLA compliance.
 
-    Unlike the department maps, these figures count every ticket exactly once.
+    Unlike the department maps, these figures count every ticket exactly once, dated or not. The
+    selection's days, if any, are those of creation.
     """
     placed = cities(geo_dimension).dropna(subset=["latitude", "longitude"]).where(F.col("dane_city_code") != NO_CITY)
-    figures = moves.groupBy("dane_city_code").agg(
-        F.sum("opened").alias("tickets_count"),
-        F.sum("backlog_change").alias("backlog_count"),
-        rounded_ratio(F.sum("on_time") * 100, F.sum("closed")).alias("within_sla_pct"),
-        F.sum("late").alias("overdue_count"),
+    labelled = with_labels(tickets).withColumns({"day": utc_day("created_at"), "priority": label("priority")})
+    figures = selection.apply(labelled).groupBy("dane_city_code").agg(
+        F.count("*").alias("tickets_count"),
+        F.count_if(F.col("closed_at").isNull()).alias("backlog_count"),
+        rounded_ratio(F.count_if(~breached()) * 100, F.count("closed_at")).alias("within_sla_pct"),
+        F.count_if(breached()).alias("overdue_count"),
     )
     points = placed.select("dane_city_code", "department_name", "city_name", "latitude", "longitude")
     return points.join(figures, "dane_city_code")

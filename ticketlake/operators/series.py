@@ -58,6 +58,36 @@ def running_balance(changes: DataFrame, keys: Sequence[str], last_day: Column) -
     return held.select(F.explode(F.sequence("day", "until")).alias("day"), *keys, "backlog_count")
 
 
+def on_reported_days(changes: DataFrame, keys: Sequence[str], calendar: DataFrame) -> DataFrame:
+    """Carry each key's ``backlog_change`` forward as ``backlog_count`` to the days that are reported.
+
+    ``calendar`` has a row for each ``day`` of the changes, says whether it ``is_reported``, and may
+    be kept per some of the keys. A row comes out for the first reported day from its own on, and
+    while its count is positive for each further one, up to the key's next row; ``since`` is its own
+    day. Days are numbered and the numbers exploded, so the work follows the output and not the span
+    of dates. The calendar, which is broadcast, cannot have more rows than there are dates.
+    """
+    per = calendar.drop("day", "is_reported").columns
+    reported = F.count_if("is_reported")
+    numbered = calendar.withColumns(
+        {
+            "number": reported.over(_by_day(per).rowsBetween(Window.unboundedPreceding, -1)),
+            "numbers": reported.over(Window.partitionBy(*per)),
+        }
+    )
+    window = _by_day(keys)
+    spans = changes.join(F.broadcast(numbered.drop("is_reported")), [*per, "day"]).withColumns(
+        {
+            "backlog_count": F.sum("backlog_change").over(window),
+            "until": F.coalesce(F.lead("number").over(window), "numbers") - 1,
+        }
+    )
+    last = F.when(F.col("backlog_count") > 0, F.col("until")).otherwise(F.col("number"))
+    held = spans.where("number <= until").withColumn("number", F.explode(F.sequence("number", last)))
+    days = F.broadcast(numbered.where("is_reported").select(*per, "number", "day"))
+    return held.withColumnRenamed("day", "since").join(days, [*per, "number"]).drop("number", "numbers", "until")
+
+
 def with_trends(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the 7-day mean and the change against one and seven days before to a gap-free series."""
     window = _by_day(keys)

@@ -121,17 +121,16 @@ TOP_MUNICIPALITIES_SQL = f"""
 
 def municipality_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point map of municipalities, with their volume, open tickets and SLA compliance."""
-    moves = kpis.movements(read_table(spark, data_dir, "tickets"), ["dane_city_code"])
-    return maps.municipalities(moves, read_dimension(spark, data_dir))
+    return maps.municipalities(read_table(spark, data_dir, "tickets"), read_dimension(spark, data_dir))
 
 
 MUNICIPALITY_MAP_SQL = f"""
-    SELECT dane_city_code, city.department_name, city_name, latitude, longitude, count(created_at) AS tickets_count,
-           count(created_at) FILTER (closed_at IS NULL) AS backlog_count,
+    SELECT dane_city_code, city.department_name, city_name, latitude, longitude, count(*) AS tickets_count,
+           count(*) FILTER (closed_at IS NULL) AS backlog_count,
            {sql.rounded("100 * count(*) FILTER (closed_at <= sla_due_at)", "count(closed_at)")} AS within_sla_pct,
            count(*) FILTER (closed_at > sla_due_at) AS overdue_count
     FROM {_CITIES} AS city JOIN {sql.TICKETS} USING (dane_city_code)
-    WHERE dane_city_code <> '00000' AND latitude + longitude IS NOT NULL AND coalesce(created_at, closed_at) IS NOT NULL
+    WHERE dane_city_code <> '00000' AND latitude + longitude IS NOT NULL
     GROUP BY 1, 2, 3, 4, 5"""
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.operators import kpis, series, service
+from ticketlake.operators import kpis, periods, series, service
 from ticketlake.queries import sql
 from ticketlake.queries.defaults import AS_OF
 from ticketlake.session import materialize
@@ -270,3 +270,29 @@ BACKLOG_TREND_SQL = f"""
     SELECT department_name, {_open_on("2026-03-01")} AS backlog_count,
            backlog_count - {_open_on("2026-02-22")} AS change_7d, backlog_count - {_open_on("2026-02-01")} AS change_28d
     FROM {sql.TICKETS} GROUP BY 1 HAVING backlog_count <> 0 OR change_7d <> 0 OR change_28d <> 0"""
+
+
+def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, closing backlog and SLA compliance by day, week and month, nationally and by department and priority."""
+    return periods.period_kpis(_tickets(spark, data_dir))
+
+
+PERIOD_KPIS_SQL = f"""
+    WITH placed AS MATERIALIZED (
+        SELECT grain, geo_level, closed_at, sla_due_at,
+               date_trunc(grain, day)::DATE AS created_in, date_trunc(grain, closed_day)::DATE AS closed_in,
+               if(geo_level = 'national', 'all', department_name) AS department_name,
+               if(geo_level = 'national', 'all', {sql.label("priority")}) AS priority
+        FROM {sql.TICKETS}, unnest(['day', 'week', 'month']) AS grains(grain),
+             unnest(['department', 'national']) AS levels(geo_level))
+    SELECT * EXCLUDE (on_time), {sql.rounded("100 * on_time", "closed_count")} AS within_sla_pct
+    FROM (SELECT grain, period_start, geo_level, department_name, priority,
+                 count(*) FILTER (created_in = period_start) AS tickets_count,
+                 count(*) FILTER (closed_in = period_start) AS closed_count,
+                 count(*) FILTER (created_in <= period_start AND coalesce(closed_in > period_start, true))
+                     AS backlog_count,
+                 count(*) FILTER (closed_in = period_start AND closed_at > sla_due_at) AS overdue_count,
+                 count(*) FILTER (closed_in = period_start AND closed_at <= sla_due_at) AS on_time
+          FROM (SELECT DISTINCT grain, unnest([created_in, closed_in]) AS period_start FROM placed)
+          JOIN placed USING (grain) GROUP BY ALL)
+    WHERE tickets_count + closed_count + backlog_count > 0"""

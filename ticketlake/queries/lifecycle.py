@@ -11,8 +11,7 @@ from ticketlake.plans.quality import check_transitions
 from ticketlake.plans.sla import write_snapshot, write_standings
 from ticketlake.queries import sql
 from ticketlake.queries.defaults import AS_OF, RUN_ID
-from ticketlake.queries.kpis import backlog_sql
-from ticketlake.session import materialize, new_workspace
+from ticketlake.session import new_workspace
 from ticketlake.sources.tables import read_table
 
 SNAPSHOT_AT = datetime(2026, 2, 15, tzinfo=UTC)
@@ -173,19 +172,21 @@ STATUS_BACKLOG_DAILY_SQL = f"""
 
 def backlog_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily backlog by type and region, with closures taken from the status history."""
-    tickets = lifecycle.with_closures_from_history(_tickets(spark, data_dir), _events(spark, data_dir))
-    kpi = kpis.BACKLOG_DAILY
-    return kpi.from_movements(materialize(kpis.totals_of(tickets, kpi.keys)))
-
-
-_CLOSED_BY_HISTORY = f"""(
-    SELECT tickets.* REPLACE (if(still_open, NULL, coalesce(last_closure, closed_at)) AS closed_at)
-    FROM tickets LEFT JOIN (
-        SELECT ticket_id, count(*) FILTER (is_last AND status_to IN ('CLOSED', 'ARCHIVED')) = 0 AS still_open,
-               max(ts) FILTER (status_to = 'CLOSED') AS last_closure
-        FROM {history_sql()} GROUP BY 1) USING (ticket_id))"""
-
-BACKLOG_FROM_HISTORY_SQL = backlog_sql("pqrs_type, region", sql.labelled(_CLOSED_BY_HISTORY))
+    return lifecycle.backlog_from_history(_tickets(spark, data_dir), _events(spark, data_dir), kpis.BACKLOG_DAILY.keys)
+
+
+BACKLOG_FROM_HISTORY_SQL = f"""
+    WITH known AS MATERIALIZED {sql.CREATED},
+    day_ends AS MATERIALIZED (
+        SELECT ticket_id, day, last(status_to ORDER BY ts, arrival) AS status FROM {history_sql()} GROUP BY 1, 2),
+    ticket_days AS (
+        SELECT reported.day, ticket_id, pqrs_type, region, closed_day
+        FROM (SELECT DISTINCT day FROM known) AS reported JOIN known ON known.day <= reported.day)
+    SELECT ticket_days.day, pqrs_type, region, count(*) AS backlog_count
+    FROM ticket_days ASOF LEFT JOIN day_ends USING (ticket_id, day)
+    WHERE if(ticket_id IN (SELECT ticket_id FROM day_ends), coalesce(status, '') NOT IN ('CLOSED', 'ARCHIVED'),
+             coalesce(closed_day > ticket_days.day, true))
+    GROUP BY ALL"""
 
 
 def status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
