@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +27,40 @@ def landed_path(raw_dir: str, run_id: str) -> str:
 def land(
     spark: SparkSession, input_path: str, raw_dir: str, run_id: str, day: date | None = None, source: str | None = None
 ) -> DataFrame:
-    """Copy a delivery to ``source=/day=/run_id=`` folders of text, and write its manifest.
+    """``copy_lines``, then read the folders back. Returns their counts, and adds those to the manifest."""
+    manifest = copy_lines(spark, input_path, raw_dir, run_id, day, source)
+    written = {(folder["source"], folder["day"]) for folder in manifest["folders"]}
+    landed = _read_back(spark, raw_dir, run_id).collect() if written else []
+    folders = [folder.asDict() for folder in sorted(landed) if (folder.source, folder.day) in written]
+    files.write_json(spark, _manifest_path(raw_dir, run_id), manifest | {"folders": folders})
+    return constant_table(spark, FOLDER_SCHEMA, folders)
+
+
+def copy_lines(
+    spark: SparkSession, input_path: str, raw_dir: str, run_id: str, day: date | None = None, source: str | None = None
+) -> dict[str, Any]:
+    """Copy a delivery to ``source=/day=/run_id=`` folders of text. Writes and returns its manifest.
 
-    ``day`` is the day of delivery, not of the events. Returns the folders as they are read back.
+    ``day``, by default today, is the day of delivery and not of the events. A run keeps the day and
+    source of its first attempt, so landing it again replaces its lines and never doubles them.
     """
-    manifest_path = run_folder(f"{raw_dir}/_manifests", run_id) + ".json"
-    lines = read_lines(spark, input_path, day, source).select(
+    claim_path = run_folder(f"{raw_dir}/_deliveries", run_id) + ".json"
+    claim = files.read_json(spark, claim_path)
+    delivery = claim or {"day": (day or datetime.now(UTC).date()).isoformat(), "source": source}
+    lines = read_lines(spark, input_path, date.fromisoformat(delivery["day"]), delivery["source"]).select(
         "line_no", "line", non_empty("source", MIXED_SOURCE).alias("source"), F.col("batch_day").alias("day")
     )
+    if not claim:
+        files.publish_json(spark, claim_path, delivery)
     written = _write(lines.withColumn("run_id", F.lit(run_id)), raw_dir)
-    landed = _read_back(spark, raw_dir, run_id).collect() if written else []
-    folders = [folder.asDict() for folder in sorted(landed) if (folder.source, folder.day) in written]
-    files.write_json(spark, manifest_path, {"run_id": run_id, "input": input_path, "folders": folders})
-    return constant_table(spark, FOLDER_SCHEMA, folders)
+    folders = [{"source": source, "day": day} for source, day in sorted(written, key=str)]
+    manifest = {"run_id": run_id, "input": input_path, "folders": folders}
+    files.write_json(spark, _manifest_path(raw_dir, run_id), manifest)
+    return manifest
+
+
+def _manifest_path(raw_dir: str, run_id: str) -> str:
+    return run_folder(f"{raw_dir}/_manifests", run_id) + ".json"
 
 
 def _write(lines: DataFrame, raw_dir: str) -> set[tuple[str, date]]:

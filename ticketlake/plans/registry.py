@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+import shutil
+import subprocess
+from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketlake import schemas
 from ticketlake.functions.times import instant, utc_day
@@ -18,22 +26,43 @@ DEFAULT_OPERATOR = "etl-cli"
 
 RUNS = Table(
     "etl_runs",
-    f"{schemas.ETL_RUNS}, seed int, raw_rows bigint, bronze_rows bigint, silver_rows bigint, gold_rows bigint",
+    f"""{schemas.ETL_RUNS}, seed int, raw_rows bigint, bronze_rows bigint, silver_rows bigint, gold_rows bigint,
+    code_revision string, config_hash string""",
     key=("run_id",),
     fixed=("started_at", "seed"),
 )
 
 
 def _upsert(changes: Transaction, runs: DataFrame) -> None:
-    """Rewrite the whole registry, which has one row per run, to keep it in a single folder."""
-    changes.replace(RUNS, merge.upsert(changes.read(RUNS), conform(runs, RUNS.schema), RUNS.key, RUNS.fixed))
+    """Update the columns that ``runs`` has. The registry has a row per run, and is rewritten as one folder."""
+    kept = [name for name in StructType.fromDDL(RUNS.schema).names if name in RUNS.fixed or name not in runs.columns]
+    changes.replace(RUNS, merge.upsert(changes.read(RUNS), conform(runs, RUNS.schema), RUNS.key, kept))
+
+
+@cache
+def code_revision() -> str | None:
+    """The commit of the library, if it runs from a Git checkout."""
+    checkout = Path(__file__).resolve().parents[2]
+    if not (checkout / ".git").exists() or not shutil.which("git"):
+        return None
+    asked = subprocess.run(["git", "-C", checkout, "rev-parse", "HEAD"], capture_output=True, text=True, check=False)
+    return asked.stdout.strip() if asked.returncode == 0 else None
+
+
+def provenance(configuration: Mapping[str, Any]) -> dict[str, str | None]:
+    """The ``code_revision`` and ``config_hash`` that say which code and settings a run had."""
+    spelt = json.dumps(configuration, sort_keys=True, default=str)
+    return {"code_revision": code_revision(), "config_hash": hashlib.sha256(spelt.encode()).hexdigest()}
 
 
 def record_run(changes: Transaction, run_id: str, status: str, **columns: Any) -> None:
-    """Note a run as RUNNING, SUCCESS or FAILED as of now. It keeps its first start time and seed."""
+    """Note a run as RUNNING, SUCCESS, WARN or FAILED as of now.
+
+    It keeps its first start time and seed, and every column that is not given.
+    """
     now = datetime.now(UTC)
     row = {"run_id": run_id, "status": status, "started_at": now, "finished_at": None if status == "RUNNING" else now}
-    _upsert(changes, constant_table(changes.spark, RUNS.schema, [row | columns]))
+    _upsert(changes, constant_table(changes.spark, RUNS.schema, [row | columns]).select(*row | columns))
 
 
 def register_finished_runs(

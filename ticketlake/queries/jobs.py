@@ -269,7 +269,8 @@ def run_registry(spark: SparkSession, data_dir: str, at: datetime = REGISTERED_A
     with store.transaction() as changes:
         changes.append(registry.RUNS, read_table(spark, data_dir, "etl_runs"))
         registry.register_finished_runs(changes, read_table(spark, data_dir, "ticket_updates"), at)
-    return registry.with_latest_flag(store.read(registry.RUNS)).drop("seed", "raw_rows", "bronze_rows", "gold_rows")
+    runs = store.read(registry.RUNS).select(*read_table(spark, data_dir, "etl_runs").columns, "silver_rows")
+    return registry.with_latest_flag(runs)
 
 
 RUN_REGISTRY_SQL = f"""
