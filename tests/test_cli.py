@@ -51,6 +51,14 @@ def test_every_report_is_answered_from_the_serving_tables(run, folder, name):
     assert run("report", "--name", name, "--gazetteer", folder / "geo.csv")
 
 
+def test_sql_binds_parameters_and_can_write_its_answer(spark, run, tmp_path):
+    query = "SELECT ticket_id FROM v_tickets_open WHERE array_contains(:types, pqrs_type) AND region = :region"
+    for region, expected in (("Norte", [{"ticket_id": "t2"}]), ("x' OR '1'='1", [])):
+        assert run("sql", "--query", query, "--parameters", json.dumps({"types": ["Q"], "region": region})) == expected
+    run("sql", "--query", "SELECT * FROM v_sla_summary", "--output", tmp_path / "answer")
+    assert spark.read.parquet(str(tmp_path / "answer")).count() == 2
+
+
 def test_reports_take_the_dashboards_filters(run):
     rows = run("report", "--name", "national_series", "--first-day", "2026-01-02", "--types", "Q", "R")
     assert [tuple(row.values()) for row in rows] == [("2026-01-02", "Q", 0), ("2026-01-03", "Q", 1)]

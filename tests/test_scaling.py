@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.build import jan, values
@@ -13,12 +14,12 @@ from ticketlake import session
 from ticketlake.functions.text import WHITE_SPACE
 from ticketlake.operators import bronze, kpis, silver, skew, sla
 from ticketlake.operators.dashboard import Selection
-from ticketlake.plans import gold, layout
+from ticketlake.plans import gold, layout, reports, serving
 from ticketlake.queries import dashboard, geography, lifecycle
 from ticketlake.queries import kpis as kpi_queries
 from ticketlake.queries.quality import orphan_rows
 from ticketlake.sources.datasets import Dataset, by_range
-from ticketlake.sources.tables import read_table
+from ticketlake.sources.tables import constant_table, read_table
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -34,6 +35,17 @@ def final_plan(rows):
     return re.sub(r"^([ :]*)\+- == Initial Plan ==\n(\1 .*\n)*", "", plan(rows), flags=re.MULTILINE)
 
 
+def shuffled(shape):
+    """The operators of a plan whose rows go on into a shuffle."""
+    above = {}
+    for operator in shape.splitlines():
+        depth = len(operator) - len(operator.lstrip(" :+-"))
+        above = {level: name for level, name in above.items() if level < depth}
+        if any(name.startswith("Exchange") for name in above.values()):
+            yield operator
+        above[depth] = operator[depth:]
+
+
 def test_a_line_is_parsed_once_and_tickets_take_one_shuffle(spark, sample_dir):
     events = bronze.events(read_table(spark, sample_dir, "event_log"))
     assert "Exchange" not in plan(events)
@@ -88,6 +100,41 @@ def test_standings_shuffle_the_history_once_for_both_passes(spark, sample_dir):
     assert re.search(r"ReusedExchange \[[^]]*event#[^]]*\], Exchange hashpartitioning\(ticket_id#\d+, piece", shape)
 
 
+def test_a_history_is_scanned_once(spark, sample_dir):
+    assert final_plan(lifecycle.sla_clock(spark, sample_dir)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("target", [layout.TICKETS, layout.PREDICTIONS, layout.STATUS_EVENTS], ids=lambda t: t.name)
+def test_a_small_load_shuffles_no_stored_row(spark, sample_dir, store, monkeypatch, target):
+    rows = read_table(spark, sample_dir, target.name).dropna(subset=list(target.key))
+    with store.transaction() as changes:
+        changes.merge(target, rows)
+    [known] = store.read(target).limit(1).toArrow().to_pylist()
+    batch = constant_table(spark, target.schema, [known, known | {target.key[0]: "new"}])
+    before = store.read(target).count()
+    written, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        written.append(plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    with changed_settings(spark, NO_AUTOMATIC_BROADCAST), store.transaction() as changes:
+        changes.merge(target, batch)
+    assert len(written) == 1 and "FileScan" in written[0]
+    assert not any("FileScan" in operator for operator in shuffled(written[0]))
+    assert store.read(target).count() == before + 1
+
+
+def test_a_report_opens_only_the_selected_months(spark, sample_dir, store):
+    with store.transaction() as changes:
+        tables = gold.build_gold(read_table(spark, sample_dir, "tickets"), [kpis.VOLUME_NATIONAL_DAILY])
+        serving.merge_kpis(changes, tables, "a")
+    answer = reports.report(store, "national_series", Selection(jan(30), jan(32)))
+    assert {re.search("month=([^/]+)", path)[1] for path in answer.inputFiles()} == {"2026-01", "2026-02"}
+    assert set(values(answer, "day")) == {jan(30), jan(31), jan(32)}
+
+
 def test_orphans_are_counted_before_they_are_joined(spark, sample_dir):
     with changed_settings(spark, NO_AUTOMATIC_BROADCAST):
         shape = plan(orphan_rows(spark, sample_dir))

@@ -17,19 +17,24 @@ from pyspark.sql import functions as F
 
 from ticketlake import schemas
 from ticketlake.models.classifiers import TFIDF_VERSION
+from ticketlake.models.keywords import DEFAULT_RULES, Rules
 from ticketlake.operators import kpis
 from ticketlake.operators.bronze import with_payload
 from ticketlake.operators.dashboard import Selection
 from ticketlake.plans import dimensions, layout, quality, reports, serving, sla, training
 from ticketlake.plans import gold as gold_job
 from ticketlake.plans.bronze import raw_to_bronze
+from ticketlake.plans.classification import run_classification
 from ticketlake.plans.emails import run_email_flow
 from ticketlake.plans.flow import run_flow
+from ticketlake.plans.identity import canonicalise_ids
 from ticketlake.plans.landing import land as land_lines
 from ticketlake.plans.layout import Lake
+from ticketlake.plans.lifecycle import read_catalogue_file
 from ticketlake.plans.registry import DEFAULT_OPERATOR
 from ticketlake.plans.silver import bronze_to_silver
 from ticketlake.session import get_session
+from ticketlake.sources import files
 from ticketlake.sources.datasets import FORMAT_OPTIONS, IncompleteDatasetError
 from ticketlake.sources.emails import read_emails
 from ticketlake.sources.jdbc import Database
@@ -57,6 +62,10 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "types": {"nargs": "*", "default": ()},
     "channels": {"nargs": "*", "default": ()},
     "departments": {"nargs": "*", "default": ()},
+    "priorities": {"nargs": "*", "default": (), "help": "for period_kpis and municipality_map"},
+    "states": {"help": "JSON file with a new version of the state catalogue"},
+    "rules": {"help": "JSON file with the version, types and priorities of keyword rules"},
+    "parameters": {"type": json.loads, "default": {}, "help": "JSON object with the values of the :name markers"},
     "name": {"choices": [*reports.REPORTS, *reports.MAPS]},
     "query": {"help": "Spark SQL over the published views"},
     "interval": {"help": "such as '1 minute' (default: stop when the files are done)"},
@@ -80,7 +89,15 @@ def _geo_dimension(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return dimensions.read_geo_dimension(spark, args.gazetteer) if args.gazetteer else None
 
 
-@command("input", "run-id day gazetteer no-landing no-load gate executed-by seed")
+def _delivered(answer: DataFrame, output: str | None) -> Any:
+    """The answer to print, or where the executors have written it as Parquet instead."""
+    if not output:
+        return answer
+    answer.write.parquet(output)
+    return {"output": output}
+
+
+@command("input", "run-id day gazetteer no-landing no-load gate states executed-by seed")
 def flow(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
     """Take raw lines through all layers, or resume a run that stopped."""
     return run_flow(
@@ -92,6 +109,7 @@ def flow(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
         land_raw=not args.no_landing,
         load=not args.no_load,
         gate=args.gate,
+        catalogue=read_catalogue_file(spark, args.states) if args.states else None,
         geo_dimension=_geo_dimension(spark, args),
         executed_by=args.executed_by,
         seed=args.seed,
@@ -110,6 +128,12 @@ def bronze(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
     return raw_to_bronze(spark, args.input, lake.bronze, lake.quarantine, args.run_id)
 
 
+@command("run-id")
+def relink(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
+    """Put a run's events under canonical UUIDs, and quarantine those with bad ids or no ticket."""
+    return canonicalise_ids(spark, lake.bronze, lake.quarantine, args.run_id).groupBy("outcome").count()
+
+
 @command("run-id", "format")
 def silver(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
     """Split a run's events into tickets, messages, status changes, predictions and attachments."""
@@ -161,18 +185,19 @@ def standings(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
     return sla.write_snapshot(*history, lake.gold, args.run_id).groupBy("sla_status").count()
 
 
-@command("name", "first-day last-day types channels departments gazetteer")
+@command("name", "first-day last-day types channels departments priorities gazetteer output")
 def report(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
     """Answer one of the dashboard's questions."""
-    selection = Selection(args.first_day, args.last_day, args.types, args.channels, args.departments)
-    return reports.report(Store(spark, lake.serving), args.name, selection, _geo_dimension(spark, args))
+    selection = Selection(args.first_day, args.last_day, args.types, args.channels, args.departments, args.priorities)
+    answer = reports.report(Store(spark, lake.serving), args.name, selection, _geo_dimension(spark, args))
+    return _delivered(answer, args.output)
 
 
-@command("query")
+@command("query", "parameters output")
 def sql(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
     """Query the five serving views."""
-    serving.publish_views(Store(spark, lake.serving))
-    return spark.sql(args.query)
+    answer = serving.query_views(Store(spark, lake.serving), args.query, args.parameters)
+    return _delivered(answer, args.output)
 
 
 @command("url")
@@ -208,6 +233,15 @@ def emails(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
     return run_email_flow(fetched, *related, lake, args.run_id, strict=args.gate)
 
 
+@command("input run-id", "rules")
+def classify(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
+    """Classify a delivery's tickets by keyword rules, and print the daily metrics."""
+    if args.rules and not files.exists(spark, args.rules):
+        raise FileNotFoundError(args.rules)
+    rules = Rules(**files.read_json(spark, args.rules)) if args.rules else DEFAULT_RULES
+    return run_classification(spark, args.input, lake, args.run_id, rules)
+
+
 @command("input run-id")
 def train(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
     """Train and save the text classifiers on reviewed requests, and print their held-out scores."""

@@ -72,8 +72,12 @@ def is_uuid(text: Column | str) -> Column:
 
 
 def canonical_uuid(text: Column | str) -> Column:
-    """The lower-case, hyphenated form of a UUID in any usual spelling; null for other text."""
-    digits = F.regexp_replace(F.lower(text), r"^urn:uuid:|[{}-]", "")
+    """The lower-case, hyphenated form of a UUID; null for other text.
+
+    Any ``urn:`` and ``uuid:``, outer braces and hyphens may come with its 32 digits, but no white space.
+    """
+    bare = F.btrim(F.replace(F.replace(text, F.lit("urn:")), F.lit("uuid:")), F.lit("{}"))
+    digits = F.translate(bare, "ABCDEF-", "abcdef")
     hyphenated = F.regexp_replace(digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
     return F.when(digits.rlike(r"^[0-9a-f]{32}\z"), hyphenated)
 

@@ -65,12 +65,31 @@ def classify(rows: DataFrame, text_columns: Sequence[str], rules: Rules = DEFAUL
     ``score`` is the winning type's share of the type hits. ``priority_score`` is 0.5 for medium
     priority, and nears 1 or 0 with each further hit for high or low priority.
     """
-    all_type_hits = F.aggregate("type_hits", F.lit(0), lambda total, hits: total + hits)
+    found = rows.withColumn("hits", _among(words(*text_columns), rules.keywords()))
+    counts = {"type_hits": _hits_per_class(rules.types), "priority_hits": _hits_per_class(rules.priorities)}
+    return _decide(found.withColumns(counts), rules)
+
+
+def classify_groups(rows: DataFrame, key: str, text_columns: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``classify`` all texts of each ``key`` as one. Only counts are shuffled, however many rows a key has."""
+
+    def hits_per_class(dictionary: Dictionary) -> Column:
+        return F.array(*(F.count_if(F.col("hit").isin(*map(fold_word, group))) for group in dictionary.values()))
+
+    found = rows.select(key, F.explode_outer(_among(words(*text_columns), rules.keywords())).alias("hit"))
+    counted = found.groupBy(key).agg(
+        F.collect_set("hit").alias("hits"),
+        hits_per_class(rules.types).alias("type_hits"),
+        hits_per_class(rules.priorities).alias("priority_hits"),
+    )
+    return _decide(counted, rules)
+
+
+def _decide(counted: DataFrame, rules: Rules) -> DataFrame:
+    all_type_hits = F.aggregate("type_hits", F.lit(0).cast("long"), lambda total, hits: total + hits)
     evidence = F.array_max("priority_hits") / (F.array_max("priority_hits") + 1)
     return (
-        rows.withColumn("hits", _among(words(*text_columns), rules.keywords()))
-        .withColumns({"type_hits": _hits_per_class(rules.types), "priority_hits": _hits_per_class(rules.priorities)})
-        .withColumns(
+        counted.withColumns(
             {
                 "predicted_type": _winner("type_hits", rules.types, domain.DEFAULT_TYPE),
                 "predicted_priority": _winner("priority_hits", rules.priorities, domain.DEFAULT_PRIORITY),

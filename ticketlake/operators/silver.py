@@ -18,7 +18,7 @@ from ticketlake.functions.rows import record
 from ticketlake.functions.text import derived_uuid, non_empty
 from ticketlake.functions.times import parse_instant
 from ticketlake.operators.bronze import payload
-from ticketlake.operators.merge import first_per_key
+from ticketlake.operators.merge import first_per_key, last_per_key
 
 # The event types that a ticket's record is built from.
 TICKET_EVENTS = (domain.TICKET_CREATED, domain.STATUS_CHANGED)
@@ -108,6 +108,16 @@ def tickets(events: DataFrame, *, by_event_time: bool = False) -> DataFrame:
     return tickets_from_facts(ticket_facts(events, by_event_time=by_event_time))
 
 
+def requests(events: DataFrame) -> DataFrame:
+    """What the citizen wrote in each ticket's last creation event; a value that is no string is empty."""
+    data = payload()
+    subject = F.coalesce(data["subject"].string(), F.lit(""))
+    written = events.where(_is(domain.TICKET_CREATED)).select(
+        "line_no", "ticket_id", F.col("ts").alias("created_at"), subject.alias("subject"), _text(data).alias("body")
+    )
+    return last_per_key(written, ["ticket_id"], "line_no")
+
+
 def messages(events: DataFrame) -> DataFrame:
     """One row per message event. Its id derives from the event id, so reloads add no copies."""
     data = payload()

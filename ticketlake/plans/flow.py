@@ -9,18 +9,20 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlake.domain import StateCatalogue
 from ticketlake.plans import layout, registry
 from ticketlake.plans.bronze import raw_to_bronze
 from ticketlake.plans.gold import silver_to_gold
-from ticketlake.plans.landing import land
+from ticketlake.plans.landing import copy_lines
 from ticketlake.plans.layout import Lake
+from ticketlake.plans.lifecycle import check_lifecycle, seed_catalogue
 from ticketlake.plans.quality import check_silver, require_passed
 from ticketlake.plans.serving import covered_days, load_serving
 from ticketlake.plans.silver import bronze_to_silver
@@ -34,6 +36,8 @@ log = logging.getLogger(__name__)
 
 Summary = dict[str, Any]
 
+GATES = ("checks", "lifecycle")
+
 
 def summary_path(lake: Lake, run_id: str) -> str:
     """Where a run keeps its status, paths and counts."""
@@ -49,7 +53,8 @@ def run_flow(
     *,
     land_raw: bool = True,
     load: bool = True,
-    gate: bool = False,
+    gate: bool | Collection[str] = False,
+    catalogue: StateCatalogue | None = None,
     geo_dimension: DataFrame | None = None,
     executed_by: str = registry.DEFAULT_OPERATOR,
     seed: int | None = None,
@@ -57,13 +62,18 @@ def run_flow(
     """Take a delivery through all layers below a ``base`` folder and return the run's summary.
 
     By default the run gets a new id and today's date. Each stage reads what the one before stored.
-    With ``gate``, Silver is checked, and a critical failure stops the run before Gold.
+    With ``gate``, true or some of the ``GATES``, Silver is checked and a critical failure stops the
+    run before Gold. The lifecycle gate uses the ``catalogue``, by default the latest stored one,
+    and its warnings end the run as WARN.
     """
     lake = base if isinstance(base, Lake) else Lake.under(base)
     run_id, day = run_id or str(uuid.uuid4()), day or datetime.now(UTC).date()
+    gates = set(GATES if gate is True else gate or ())
+    if not gates <= set(GATES):
+        raise ValueError(f"the gates are {' and '.join(GATES)}")
+    catalogue = seed_catalogue(Store(spark, lake.serving), catalogue) if "lifecycle" in gates else None
 
-    def passed_checks() -> dict[str, int]:
-        results = check_silver(spark, lake.silver, lake.reports, run_id, geo_dimension)
+    def passed(results: DataFrame) -> dict[str, int]:
         require_passed(results)
         return dict(results.groupBy("result").count().collect())
 
@@ -75,14 +85,17 @@ def run_flow(
         return {names.get(table, table): counts.stored_rows for table, counts in loaded.items()}
 
     stages: dict[str, Callable[[], dict[str, int]]] = {
-        "landing": lambda: {"folders": land(spark, input_path, lake.raw, run_id, day).count()},
+        "landing": lambda: {"folders": len(copy_lines(spark, input_path, lake.raw, run_id, day)["folders"])},
         "bronze": lambda: raw_to_bronze(spark, input_path, lake.bronze, lake.quarantine, run_id),
         "silver": lambda: bronze_to_silver(spark, lake.bronze, lake.silver, run_id),
-        "checks": passed_checks,
+        "checks": lambda: passed(check_silver(spark, lake.silver, lake.reports, run_id, geo_dimension)),
+        "lifecycle": lambda: passed(check_lifecycle(spark, lake, run_id, catalogue)),
         "gold": lambda: silver_to_gold(spark, lake.silver, lake.gold, run_id),
         "serving": load_counts,
     }
-    switched_off = {"landing": not land_raw, "checks": not gate, "serving": not load}
+    switched_off = {"landing": not land_raw, "serving": not load} | {name: name not in gates for name in GATES}
+    states = catalogue and [catalogue.version, *map(asdict, sorted(catalogue.states))]
+    origin = registry.provenance({"switched_off": switched_off, "seed": seed, "catalogue": states})
     source = {"path": input_path, "fingerprint": fingerprint(spark, input_path)}
     finished = _finished_stages(spark, summary_path(lake, run_id), source)
     summary = {"run_id": run_id, "day": day.isoformat(), "input": source, "paths": asdict(lake), "stages": finished}
@@ -92,7 +105,7 @@ def run_flow(
         files.write_json(spark, summary_path(lake, run_id), summary)
         details = _totals(finished) | (covered_days(spark, lake.gold, run_id) if "gold" in finished else {})
         with Store(spark, lake.serving).transaction() as changes:
-            registry.record_run(changes, run_id, status, executed_by=executed_by, seed=seed, **details)
+            registry.record_run(changes, run_id, status, executed_by=executed_by, seed=seed, **origin, **details)
 
     report("RUNNING")
     try:
@@ -104,7 +117,7 @@ def run_flow(
     except Exception:
         report("FAILED")
         raise
-    report("SUCCESS")
+    report("WARN" if "WARN" in finished.get("lifecycle", ()) else "SUCCESS")
     return summary
 
 
@@ -114,8 +127,9 @@ def _finished_stages(spark: SparkSession, path: str, source: dict[str, str]) ->
     except json.JSONDecodeError:
         log.warning("%s was cut off while it was written; the run starts over", path)
         return {}
-    resumable = earlier and earlier["status"] != "SUCCESS" and earlier["input"] == source
-    return earlier["stages"] if resumable else {}
+    resumable = earlier and earlier["status"] in ("RUNNING", "FAILED") and earlier["input"] == source
+    # Gates are passed again, since their rules may have changed.
+    return {name: counts for name, counts in earlier["stages"].items() if name not in GATES} if resumable else {}
 
 
 def _totals(finished: dict[str, dict[str, int]]) -> dict[str, int | None]:
@@ -129,7 +143,7 @@ def stage_counts(spark: SparkSession, summary: Summary) -> DataFrame:
     rows = [
         ("raw" if dataset == "lines" else stage, dataset, count)
         for stage, counts in summary["stages"].items()
-        if stage not in ("landing", "checks")
+        if stage not in ("landing", *GATES)
         for dataset, count in counts.items()
     ]
     return constant_table(spark, "stage string, dataset string, row_count bigint", rows)

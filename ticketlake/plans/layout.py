@@ -55,6 +55,9 @@ SILVER_STATUS_EVENTS = _by_month("status_events", schemas.STATUS_EVENTS, "ts", "
 SILVER_PREDICTIONS = _by_month("preclassification", f"{schemas.PREDICTIONS}, ts timestamp", "ts", "predictions")
 SILVER = (SILVER_TICKETS, SILVER_MESSAGES, SILVER_STATUS_EVENTS, SILVER_PREDICTIONS)
 
+SILVER_REQUESTS = _by_month(
+    "requests", "ticket_id string, created_at timestamp, subject string, body string, run_id string", "created_at"
+)
 SILVER_ATTACHMENTS = _by_month(
     "attachments",
     """attachment_id string, ticket_id string, ts timestamp, file_type string, size_kb bigint,

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ticketlake.operators import dashboard, maps
+from ticketlake.operators import dashboard, maps, periods
 from ticketlake.operators.dashboard import EVERYTHING, Selection
-from ticketlake.plans.serving import VIEWS
+from ticketlake.plans import layout
+from ticketlake.plans.serving import KPI_VIEWS
 from ticketlake.sources.store import Store
 
 NATIONAL, DEPARTMENTS, GEO = "v_timeseries_national_daily", "v_timeseries_department_daily", "v_geo_daily"
+TICKETS = layout.TICKETS.name
 
-# Each report with the function that answers it and the views that this reads.
+# Each report with the function that answers it and the views or table that this reads.
 REPORTS = {
     "executive_kpis": (dashboard.executive_kpis, NATIONAL, GEO),
     "executive_detail": (dashboard.executive_detail, GEO),
@@ -26,18 +28,26 @@ REPORTS = {
     "top_departments_volume": (dashboard.top_departments_by_volume, DEPARTMENTS),
     "top_departments_backlog": (dashboard.top_departments_by_backlog, GEO),
     "worst_departments_sla": (dashboard.worst_departments_by_sla, GEO),
+    "period_kpis": (periods.period_kpis, TICKETS),
+}
+MAPS = {
+    "department_map": (maps.pins, GEO),
+    "geo_metrics_map": (maps.bubbles, GEO),
+    "municipality_map": (maps.municipalities, TICKETS),
 }
-MAPS = {"department_map": maps.pins, "geo_metrics_map": maps.bubbles}
 
 
 def report(
     store: Store, name: str, selection: Selection = EVERYTHING, geo_dimension: DataFrame | None = None
 ) -> DataFrame:
-    """One of the ``REPORTS`` or ``MAPS`` as of the latest load. A map needs the geography dimension."""
-    snapshot = store.snapshot()
-    if name not in MAPS:
-        answer, *views = REPORTS[name]
-        return answer(*(VIEWS[view](snapshot) for view in views), selection)
-    if geo_dimension is None:
+    """One of the ``REPORTS`` or ``MAPS`` as of the latest load. A map needs the geography dimension.
+
+    Of the KPI tables, only the selected months are opened.
+    """
+    if name in MAPS and geo_dimension is None:
         raise ValueError(f"{name} needs a gazetteer")
-    return MAPS[name](VIEWS[GEO](snapshot), geo_dimension, selection)
+    snapshot = store.snapshot()
+    months = snapshot.during([(selection.first_day, selection.last_day)])
+    answer, *sources = (REPORTS | MAPS)[name]
+    inputs = [snapshot.read(layout.TICKETS) if source == TICKETS else KPI_VIEWS[source](months) for source in sources]
+    return answer(*inputs, geo_dimension, selection) if name in MAPS else answer(*inputs, selection)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from operator import call
+from typing import Any
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -158,17 +159,35 @@ def _geo_view(snapshot: Snapshot) -> DataFrame:
     return views.geo_daily(*(_kpi(snapshot, kpi) for kpi in tables))
 
 
-VIEWS: dict[str, Callable[[Snapshot], DataFrame]] = {
-    "v_tickets_open": lambda snapshot: views.open_tickets(snapshot.read(layout.TICKETS)),
-    "v_sla_summary": lambda snapshot: views.sla_summary(snapshot.read(layout.TICKETS)),
+KPI_VIEWS: dict[str, Callable[[Snapshot], DataFrame]] = {
     "v_timeseries_national_daily": lambda snapshot: _kpi(snapshot, kpis.VOLUME_NATIONAL_DAILY),
     "v_timeseries_department_daily": lambda snapshot: _kpi(snapshot, kpis.VOLUME_DEPT_DAILY),
     "v_geo_daily": _geo_view,
 }
+TICKET_VIEWS = {"v_tickets_open": views.open_tickets, "v_sla_summary": views.sla_summary}
+VIEWS = (*TICKET_VIEWS, *KPI_VIEWS)
 
 
-def publish_views(store: Store) -> None:
-    """Register the ``VIEWS`` over the latest commit for this session's ``spark.sql``."""
+def publish_views(store: Store, as_of: datetime | None = None) -> None:
+    """Register the ``VIEWS`` over the latest commit for this session's ``spark.sql``.
+
+    Ages and deadlines are judged at ``as_of``, or whenever a view is read.
+    """
     snapshot = store.snapshot()
-    for name, view in VIEWS.items():
+    for name, of_tickets in TICKET_VIEWS.items():
+        of_tickets(snapshot.read(layout.TICKETS), as_of).createOrReplaceTempView(name)
+    for name, view in KPI_VIEWS.items():
         view(snapshot).createOrReplaceTempView(name)
+
+
+def query_views(
+    store: Store, query: str, *parameter_sets: Mapping[str, Any], as_of: datetime | None = None
+) -> DataFrame:
+    """Publish the views once, and answer a SQL query for each set of values of its ``:name`` markers.
+
+    Values may be texts, numbers, dates, None or lists of those. They are bound as literals, so none
+    ever acts as SQL. The answers come as one table.
+    """
+    publish_views(store, as_of)
+    bound = ({name: F.lit(value) for name, value in parameters.items()} for parameters in parameter_sets or [{}])
+    return union_all(store.spark.sql(query, args=values) for values in bound)

@@ -18,6 +18,7 @@ _BUILDERS = {
     layout.SILVER_MESSAGES: silver.messages,
     layout.SILVER_STATUS_EVENTS: silver.status_events,
     layout.SILVER_PREDICTIONS: silver.preclassification,
+    layout.SILVER_REQUESTS: silver.requests,
     layout.SILVER_ATTACHMENTS: silver.attachments,
 }
 
