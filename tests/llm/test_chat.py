@@ -52,7 +52,8 @@ def test_a_fingerprint_depends_on_the_paths_alone_and_can_be_pinned(spark):
 
 def test_the_text_and_its_mask(spark):
     chats = [([("user", "</s>"), ("assistant", "🙂\\")],), ([(None, None)],), ([],), (None,)]
-    formatted = chat.format_chats(constant_table(spark, f"turns {chat_layouts.TURNS}", chats).withColumn("text", F.lit(1)))
+    rows = constant_table(spark, f"turns {chat_layouts.TURNS}", chats)
+    formatted = chat.format_chats(rows.withColumn("text", F.lit(1)))
     assert values(formatted, "text", "loss_spans") == [
         (
             "<|im_start|>user<|im_sep|><\\/s><|im_end|><|im_start|>assistant<|im_sep|>🙂\\\\<|im_end|>",
@@ -67,7 +68,7 @@ def test_the_text_and_its_mask(spark):
 @pytest.mark.parametrize("template", [chat.Template(), chat.Template("[INST]", "[/INST]", "</s>")])
 def test_no_text_can_forge_a_turn(spark, template):
     draw = random.Random(0)
-    parts = [*"\\<[|>\n$🙂", "<|im_end|>", "<|im_end|", "<|im_sep|>", "<|im_start|>", "</s>", "<\\/s>", "[INST]", "[/INST]"]
+    parts = [*"\\<[|>\n$🙂", *"<|im_end|> <|im_end| <|im_sep|> <|im_start|> </s> <\\/s> [INST] [/INST]".split()]
 
     def spelt():
         return "".join(draw.choices(parts, k=draw.randrange(6)))

@@ -25,7 +25,7 @@ def plain_counts(text):
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(char in "#*$%&|<>" for char in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}),
+        "n_repeat_words": len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)}),
     }
 
 
@@ -72,5 +72,5 @@ def test_a_corpus_too_small_for_bands(spark, files, copies):
 def test_the_bands_agree_with_reviewed_labels(spark, sample_dir):
     judged = queries.fertility_rules(spark, sample_dir).where("NOT base_failed")
     labelled = judged.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
-    kept = by_key(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept"), "quality", "avg(kept)")
+    kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.5

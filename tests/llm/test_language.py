@@ -12,7 +12,8 @@ from ticketlake.llm import language, queries
 @pytest.fixture(scope="module")
 def identifier(spark):
     rows = [{"text": prose(n, 20 + 5 * n, lang), "lang": lang} for lang in SYLLABLES for n in range(40)]
-    rows += [*[rows[0]] * 200, {"text": "нет метки", "lang": None}, {"text": None, "lang": "xc"}, {"text": "1", "lang": "xc"}]
+    rows += [rows[0]] * 200
+    rows += [{"text": "нет метки", "lang": None}, {"text": None, "lang": "xc"}, {"text": "1", "lang": "xc"}]
     return language.fit(documents(spark, rows), sample_texts=30)
 
 

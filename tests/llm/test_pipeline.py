@@ -38,7 +38,8 @@ def test_each_stages_decisions_take_effect(run):
     assert sorted(row["doc_id"] for row in known) == sorted([*range(60), 1, 64, 65])
     assert sorted(row["doc_id"] for row in distinct) == list(range(60))
     texts = {row["doc_id"]: row["text"].replace("kalo@mita.example", "[EMAIL]") for row in rows}
-    assert {row["doc_id"]: (row["text"], row["n_chars"]) for row in masked} == {n: (t, len(t)) for n, t in texts.items()}
+    assert {row["doc_id"]: row["text"] for row in masked} == texts
+    assert all(row["n_chars"] == len(row["text"]) for row in masked)
     draws = Counter(row["source"] for row in mixed)
     assert draws["hot"] < 35 and draws[None] > 20
     library = Tokenizer.from_file(tokenizer_file(BPE_FILE))

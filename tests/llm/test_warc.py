@@ -32,7 +32,7 @@ def test_pages_come_back_and_each_record_is_a_member_of_its_own(spark, tmp_path)
     written = records(warc.write_archives(given.selectExpr("*", "1 AS payload"), folder, archive_bytes=1_000))
     found = warc.read_archives(spark, folder)
     rows += [(-1, "http://x.example/a%20b%0D%0AWARC-Type:%20%C3%A9", "odd"), (-2, "about:blank", "none")]
-    assert sorted(values(found, "page_id", "url", "payload")) == sorted((n, url, html.encode()) for n, url, html in rows)
+    assert sorted(values(found.selectExpr("page_id", "url", "string(payload)"))) == sorted(rows)
     assert len(written) > 2 and sum(archive["records"] for archive in written) == len(rows)
     for row in records(found):
         content = Path(row["archive"].removeprefix("file:")).read_bytes()[row["offset"] :]

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.functions.rows import record
 from ticketlake.llm.columns import let, with_fields
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -57,18 +58,18 @@ def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
     def escaped(turn: Column) -> Column:
         head = F.concat(F.lit(template.opening), template.escape(turn["role"]), F.lit(template.separator))
         is_trained = turn["role"].isin(*template.trained_roles)
-        return F.struct(head.alias("head"), template.escape(turn["text"]).alias("body"), is_trained.alias("is_trained"))
+        return record(head=head, body=template.escape(turn["text"]), is_trained=is_trained)
 
     def advance(state: Column, turn: Column) -> Column:
         start = state["at"] + F.length(turn["head"])
-        span = F.struct(start.alias("start"), (start + F.length(turn["body"])).alias("end"))
+        span = record(start=start, end=start + F.length(turn["body"]))
         spans = F.when(turn["is_trained"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct((span["end"] + len(template.closing)).alias("at"), spans.alias("spans"))
+        return record(at=span["end"] + len(template.closing), spans=spans)
 
     def rendered(turns: Column) -> Column:
         pieces = F.transform(turns, lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.closing)))
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-        return F.struct(F.array_join(pieces, "").alias("text"), F.aggregate(turns, begin, advance)["spans"].alias("loss_spans"))
+        begin = record(at=F.lit(0), spans=F.array().cast(_SPANS))
+        return record(text=F.array_join(pieces, ""), loss_spans=F.aggregate(turns, begin, advance)["spans"])
 
     return with_fields(chats, let(F.transform("turns", escaped), rendered))
 

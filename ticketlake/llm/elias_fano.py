@@ -44,7 +44,7 @@ class Monotone:
         return (self._select(places, ones=True) - places) << self._width | self._low(places)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first number that is at least each target, or ``count``; and whether it equals the target."""
+        """The place of the first number not below each target, or ``count``; and whether it equals the target."""
         high = np.minimum(targets >> self._width, (self._largest >> self._width) + 1)
         low = targets & (1 << self._width) - 1
         # The numbers with one high part lie between two zeros of the bit vector.

@@ -84,7 +84,7 @@ def assess(docs: DataFrame, vocabulary_files: Sequence[str], rules: Rules = Rule
 
     defaults, vocabularies = dict(zip(MEASURES, rules.default_bands, strict=True)), range(len(vocabulary_files))
     verdicts = {name: F.array(*(is_outside(name, each) for each in vocabularies)) for name in MEASURES}
-    outside = F.array_compact(F.array(*(F.when(F.array_contains(found, True), name) for name, found in verdicts.items())))
+    outside = F.array_compact(F.array(*(F.when(F.array_contains(verdicts[name], True), name) for name in MEASURES)))
     judged = banded.select(*measured.columns, outside.alias("outside"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outside") == 0))
 
@@ -115,7 +115,8 @@ def measure(docs: DataFrame, vocabulary_files: Sequence[str]) -> DataFrame:
 
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
     dup_lines = let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long")
-    rows = docs.select("doc_id", F.col("lang").cast("string"), dup_lines.alias("n_dup_lines"), whole_text().alias("text"))
+    carried = "doc_id", F.col("lang").cast("string"), dup_lines.alias("n_dup_lines")
+    rows = docs.select(*carried, whole_text().alias("text"))
     return rows.mapInArrow(measure_blocks, f"{rows.drop('text').schema.toNullable().toDDL()}, {_MEASURED}")
 
 
@@ -132,7 +133,8 @@ def _bands(measured: DataFrame, vocabularies: int, rules: Rules) -> DataFrame:
         F.array(*(band(F.col(name)[each], least_reach) for each in range(vocabularies))).alias(name)
         for name, least_reach in zip(MEASURES, rules.least_reach, strict=True)
     )
-    groups = measured.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None))))).groupBy("lang", "script")
+    own_and_null = F.explode(F.array_distinct(F.array("lang", F.lit(None))))
+    groups = measured.withColumn("lang", own_and_null).groupBy("lang", "script")
     counted = groups.agg(F.struct(*bands).alias("bands"), F.count("*").alias("documents"))
     return counted.where(F.col("documents") >= rules.least_documents).drop("documents")
 
@@ -146,7 +148,8 @@ def _measure_block(block: pa.Table, vocabularies: list[Vocabulary]) -> Iterator[
     encodings = [vocabulary.encode(words) for vocabulary in vocabularies]
     carried = block.drop_columns("text").combine_chunks().to_batches()[0]
     for start, stop in portions(np.diff(offsets) + 1, _WORDS_AT_ONCE):
-        own, own_offsets = slots[offsets[start] : offsets[stop]].astype(np.int64), offsets[start : stop + 1] - offsets[start]
+        own = slots[offsets[start] : offsets[stop]].astype(np.int64)
+        own_offsets = offsets[start : stop + 1] - offsets[start]
         word_chars = row_sums(chars[own], own_offsets)
         votes = np.zeros((stop - start, len(script_names)), np.int64)
         np.add.at(votes.ravel(), owners(own_offsets) * len(script_names) + scripts[own], 1)
@@ -159,7 +162,7 @@ def _measure_block(block: pa.Table, vocabularies: list[Vocabulary]) -> Iterator[
             "script": script_names.take(votes.argmax(axis=1)),
         }
         measures = [
-            _token_measures(own, own_offsets, word_chars, *encoding, vocabulary.is_fallback)
+            _token_measures(own, own_offsets, word_chars, encoding, vocabulary.is_fallback)
             for encoding, vocabulary in zip(encodings, vocabularies, strict=True)
         ]
         for name, values in zip(MEASURES, np.transpose(measures, (1, 2, 0)), strict=True):
@@ -172,7 +175,8 @@ def _split(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     trimmed = pc.ascii_trim_whitespace(texts)
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     encoded = pc.list_flatten(lists).dictionary_encode().combine_chunks()
-    return encoded.dictionary, encoded.indices.to_numpy(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    counts = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return encoded.dictionary, encoded.indices.to_numpy(), offsets_of(counts)
 
 
 def _scripts(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -194,9 +198,10 @@ def _repeat_words(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _token_measures(
-    slots: np.ndarray, offsets: np.ndarray, chars: np.ndarray, ids: np.ndarray, id_offsets: np.ndarray, is_fallback: np.ndarray
+    slots: np.ndarray, offsets: np.ndarray, chars: np.ndarray, encoding: tuple, is_fallback: np.ndarray
 ) -> list[np.ndarray]:
     """The ``MEASURES`` of each text for one vocabulary."""
+    ids, id_offsets = encoding
     lengths = id_offsets[slots + 1] - id_offsets[slots]
     tokens, token_offsets = ids[ranges(id_offsets[slots], lengths)], offsets_of(row_sums(lengths, offsets))
     total = np.maximum(np.diff(token_offsets), 1)

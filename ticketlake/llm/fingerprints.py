@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.functions.rows import record
 from ticketlake.llm.columns import let, whole_text, with_fields
 
+_HASH_DIGITS = 64
 _LAST_PLACE = 2**31 - 1
 
 
@@ -49,7 +51,7 @@ def merkle_tree(text: Column) -> Column:
     """
 
     def leaf(paragraph: Column) -> Column:
-        return F.struct(_hash("p", paragraph).alias("hash"), (F.length(paragraph) + 1).alias("chars"))
+        return record(hash=_hash("p", paragraph), chars=F.length(paragraph) + 1)
 
     def tree(leaves: Column) -> Column:
         def ends_section(place: Column) -> Column:
@@ -57,10 +59,10 @@ def merkle_tree(text: Column) -> Column:
 
         def section(before: Column, last: Column) -> Column:
             children = F.slice(leaves, before + 1, last - before)["hash"]
-            return F.struct(_hash("s", children).alias("hash"), (before + 1).alias("first"), (last - before).alias("size"))
+            return record(hash=_hash("s", children), first=before + 1, size=last - before)
 
         def rooted(sections: Column) -> Column:
-            return F.struct(_hash("d", sections["hash"]).alias("root"), sections.alias("sections"), leaves.alias("paragraphs"))
+            return record(root=_hash("d", sections["hash"]), sections=sections, paragraphs=leaves)
 
         def between(ends: Column) -> Column:
             return F.transform(ends, lambda last, index: section(F.coalesce(F.get(ends, index - 1), F.lit(0)), last))
@@ -74,8 +76,10 @@ def likeness(tree: Column, other: Column) -> Column:
     """From 0 to 1: the share of the characters in both trees' distinct paragraphs that lie in common ones."""
 
     def distinct_chars(leaves: Column) -> Column:
+        # Spark finds distinct strings by hashing, but distinct structs by comparing all pairs.
         keys = F.array_distinct(F.transform(leaves, lambda leaf: F.concat(leaf["hash"], leaf["chars"].cast("string"))))
-        return F.aggregate(keys, F.lit(0).cast("long"), lambda total, key: total + F.substr(key, F.lit(65)).cast("long"))
+        chars = F.transform(keys, lambda key: F.substr(key, F.lit(_HASH_DIGITS + 1)).cast("long"))
+        return F.aggregate(chars, F.lit(0).cast("long"), lambda total, count: total + count)
 
     ours, theirs = tree["paragraphs"], other["paragraphs"]
     common_share = 2 - 2 * distinct_chars(F.concat(ours, theirs)) / (distinct_chars(ours) + distinct_chars(theirs))
@@ -103,7 +107,7 @@ def _hash(level: str, content: Column) -> Column:
 
 
 def _node(node_hash: Column, place: Column) -> Column:
-    return F.struct(node_hash.alias("hash"), place.alias("place"))
+    return record(hash=node_hash, place=place)
 
 
 def _missing(nodes: Column, hashes: Column) -> Column:
@@ -122,7 +126,9 @@ def _missing(nodes: Column, hashes: Column) -> Column:
         def indexes(mark: int) -> Column:
             return F.array_compact(F.transform(places, lambda place, index: F.when(place == mark, index)))
 
-        stretches = F.zip_with(indexes(0), indexes(_LAST_PLACE), lambda start, end: F.slice(places, start + 2, end - start - 1))
-        return F.flatten(stretches)
+        def between(start: Column, end: Column) -> Column:
+            return F.slice(places, start + 2, end - start - 1)
+
+        return F.flatten(F.zip_with(indexes(0), indexes(_LAST_PLACE), between))
 
     return let(let(nodes, with_marks), enclosed)

@@ -31,6 +31,7 @@ from ticketlake.session import shuffle_partitions
 
 _TILE = ["band", "bucket", "low", "high"]
 _MEMBER = [*_TILE, "part", "node"]
+_LINKED = "node long, root long, links long"
 # A text takes one place in a part for each this many bytes or less.
 _BYTES_PER_PLACE = 4096
 _PAIRS_AT_ONCE = 1 << 18
@@ -72,19 +73,21 @@ def _classes(docs: DataFrame, similarity: Similarity, part_size: int) -> tuple[D
     sketch = F.arrow_udf(lambda batch: similarity.sketch(batch), "binary")("text").alias("sketch")
     places = (F.floor(F.octet_length("text") / _BYTES_PER_PLACE) + 1).alias("places")
     rows = settle(texts.select("doc_id", "digest", sketch, places))
-    nodes = rows.groupBy("digest", "sketch", "places").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    copies = rows.groupBy("digest", "sketch", "places")
+    nodes = copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     nodes = settle(nodes).withColumn("node", F.monotonically_increasing_id())
 
     tiles = _tiles(nodes, similarity, part_size)
     survivors = settle(_map_tiles(tiles, lambda batch: _prune(batch, similarity), tiles.schema.toDDL()))
     wanted = texts.join(broadcast_if_small(survivors.select("digest").distinct()), "digest", "left_semi")
     with_texts = survivors.join(wanted.groupBy("digest").agg(F.any_value("text").alias("text")), "digest")
-    linked = settle(_map_tiles(with_texts, lambda batch: _verify(batch, similarity), "node long, root long, links long"))
+    linked = settle(_map_tiles(with_texts, lambda batch: _verify(batch, similarity), _LINKED))
 
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     rooted = nodes.join(components(linked.select("node", "root")), "node", "left").join(links, "node", "left")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    rooted = settle(rooted.select("digest", "doc_id", F.coalesce("root", "node").alias("root"), n_links.alias("n_links")))
+    root = F.coalesce("root", "node")
+    rooted = settle(rooted.select("digest", "doc_id", root.alias("root"), n_links.alias("n_links")))
     keepers = rooted.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("keeper"))
     return rows.select("doc_id", "digest"), rooted.join(keepers, "root").select("digest", "n_links", "keeper")
 

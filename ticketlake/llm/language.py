@@ -123,10 +123,10 @@ def drop_rejected(docs: DataFrame, identifier: Identifier) -> DataFrame:
 def _sample(labelled: DataFrame, most_texts: int, most_chars: int) -> DataFrame:
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"), F.xxhash64("text").alias("draw"))
     usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = usable.select("lang", "draw", F.length("text").alias("chars")).where(F.col("chars") <= most_chars).distinct()
+    sizes = usable.select("lang", "draw", F.length("text").alias("chars")).where(F.col("chars") <= most_chars)
     # Spark applies a limit on the rank in each task, so a common language does not gather in one.
     drawn = Window.partitionBy("lang").orderBy("draw")
-    first = sizes.withColumn("rank", F.row_number().over(drawn)).where(F.col("rank") <= most_texts)
+    first = sizes.distinct().withColumn("rank", F.row_number().over(drawn)).where(F.col("rank") <= most_texts)
     chosen = first.withColumn("chars", F.sum("chars").over(drawn)).where(F.col("chars") <= most_chars)
     chosen = broadcast_if_small(settle(chosen.select("lang", "draw")))
     return texts.join(chosen, ["lang", "draw"], "left_semi").distinct()

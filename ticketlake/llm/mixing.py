@@ -53,7 +53,7 @@ def word_tokens() -> Column:
 
 
 def source_weights(totals: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add ``exponent``, ``weight`` and ``quota`` (tokens to draw) to one row of positive ``source_tokens`` per source."""
+    """Add ``exponent``, ``weight`` and ``quota``, the tokens to draw, to each source's positive ``source_tokens``."""
     tokens = F.col("source_tokens")
     sources, corpus, least = totals.agg(F.count("*"), F.sum(tokens), F.min(tokens)).first()
     exponent = _bisect(totals, mixture, sources, corpus, least) if sources > 1 else 1.0
@@ -132,7 +132,8 @@ def _bisect(totals: DataFrame, mixture: Mixture, sources: int, corpus: int, leas
 def _visits(blocks: DataFrame, seed: int) -> DataFrame:
     """Each block's turns within its source's quota: the ``epoch``, and the ``start`` in the source's stream."""
     epochs = F.sequence(F.lit(0), F.floor(F.col("quota") / F.col("source_tokens")).cast("int"))
-    permuted = Window.partitionBy("source", "epoch").orderBy(F.xxhash64(F.lit(seed), "source", "epoch", "block"), "block")
+    turn = F.xxhash64(F.lit(seed), "source", "epoch", "block")
+    permuted = Window.partitionBy("source", "epoch").orderBy(turn, "block")
     start = F.col("epoch") * F.col("source_tokens") + _sum_before("block_tokens", permuted)
     return blocks.withColumn("epoch", F.explode(epochs)).withColumn("start", start).where("start < quota")
 

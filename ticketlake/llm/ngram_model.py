@@ -139,8 +139,9 @@ def _read_ranks(spark: SparkSession, folder: str) -> Broadcast:
     return spark.sparkContext.broadcast((hashes, places + 1))
 
 
-def _packets(payloads: dict[int, bytes]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(payloads, pa.int64()), pa.array(payloads.values(), pa.binary())], ["shard", "payload"])
+def _packets(packets: dict[int, bytes]) -> pa.RecordBatch:
+    shards, payloads = pa.array(packets, pa.int64()), pa.array(packets.values(), pa.binary())
+    return pa.record_batch({"shard": shards, "payload": payloads})
 
 
 def _map_shards(

@@ -56,7 +56,7 @@ class TrieShard:
         self._pair_shares, self._pair_rests, self._triple_shares = map(Quantised, values)
 
     def find(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> list[np.ndarray]:
-        """For each trigram: its leading pair's share, the rest that this pair leaves as a context, and its own share."""
+        """For each trigram: its leading pair's share, the rest that this leaves as a context, and its own share."""
         first, second, third = np.split(self._words.find(np.concatenate([first, second, third])), 3)
         pairs = self._pairs.find(first, second)
         triples = self._triples.find(pairs, third)

@@ -211,7 +211,8 @@ def _sanitise(texts: pa.Array, table: tuple[np.ndarray, np.ndarray], policy: Pol
             text = _masked(text, masks)
             masks = _placeholders(find_identifiers(text))
         cleaned[place] = text
-    return pa.StructArray.from_arrays([pa.array(cleaned, pa.string()), pa.array(found, pa.list_(_SPAN))], ["text", "spans"])
+    fields = pa.array(cleaned, pa.string()), pa.array(found, pa.list_(_SPAN))
+    return pa.StructArray.from_arrays(fields, ["text", "spans"])
 
 
 def _placeholders(spans: list[Span]) -> dict[Span, str]:

@@ -45,7 +45,7 @@ class Vocabulary:
         def encode_word(word: str) -> list[int]:
             if len(word) <= _STRETCH:
                 return encode(word)
-            return [number for start in range(0, len(word), _STRETCH) for number in encode(word[start : start + _STRETCH])]
+            return [number for at in range(0, len(word), _STRETCH) for number in encode(word[at : at + _STRETCH])]
 
         is_fallback = np.zeros(max(ranks.values()) + 1, bool)
         is_fallback[list(ranks.values())] = [piece.decode(errors="ignore").encode() != piece for piece in ranks]

@@ -112,7 +112,8 @@ def read_archives(spark: SparkSession, path: str, *, max_record_bytes: int = 256
             rows, size = [], 0
             with open_stream(archive) as stream:
                 for offset, content, fault in _members(stream, max_record_bytes):
-                    rows.append({"archive": archive, "offset": offset} | ({"fault": fault} if fault else _parse(content)))
+                    fields = {"fault": fault} if fault else _parse(content)
+                    rows.append({"archive": archive, "offset": offset} | fields)
                     size += len(content) + len(archive)
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, RECORD)
