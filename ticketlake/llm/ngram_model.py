@@ -121,17 +121,20 @@ def score(docs: DataFrame, model: Model, waves: int = 2) -> DataFrame:
 
 
 def _rank_words(texts: DataFrame, most: int, folder: str) -> int:
-    """Store the hashes of the ``most`` commonest words in that order, and return the number of tokens."""
+    """Store the hashes of up to ``most`` of the commonest words in that order, and return the number of tokens."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return count_hashes((word_hashes(batch["text"], lower=True)[0] for batch in batches), ["word", "n"])
 
-    # The roll-up's grand total has no word and the largest count, so it comes first.
-    counts = texts.mapInArrow(count, "word long, n long").rollup("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), F.asc_nulls_first("word")).limit(most + 1).toArrow()
+    counts = settle(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    # A top-k this large would pass most of the vocabulary through one task. A histogram gives the least count instead.
+    bins = counts.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n"), F.count("*"), F.sum("n"))
+    _, least, words, tokens = np.array(sorted(bins.collect(), reverse=True), np.int64).reshape(-1, 4).T
+    enough = int(least[np.cumsum(words) <= most].min(initial=tokens.sum() + 1))
+    top = counts.where(F.col("n") >= enough).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     with published(f"{folder}/ranks") as stream:
-        stream.write(top["word"][1:].to_numpy().astype(np.int64).tobytes())
-    return sum(top["n"][:1].to_pylist()) + texts.count()
+        stream.write(top["word"].to_numpy().tobytes())
+    return int(tokens.sum()) + texts.count()
 
 
 def _read_ranks(spark: SparkSession, folder: str) -> Broadcast:
