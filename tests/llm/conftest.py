@@ -3,6 +3,7 @@
 import pytest
 
 from tests.settings import changed_settings
+from ticketlake.operators import skew
 
 
 @pytest.fixture(scope="package", autouse=True)
@@ -10,3 +11,9 @@ def few_tasks(spark):
     """Starting a Python task costs more than these tests' rows do."""
     with changed_settings(spark, {"spark.sql.shuffle.partitions": 3}):
         yield
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    """Make every join take the way that is meant for tables too large to broadcast."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)

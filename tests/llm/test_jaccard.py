@@ -32,7 +32,7 @@ def all_pairs(texts):
     return [(n, classes[n], len(near) - 1) for n, near in enumerate(linked)]
 
 
-def test_links_and_classes_equal_those_of_all_pairs(spark):
+def test_links_and_classes_equal_those_of_all_pairs(spark, nothing_is_small):
     numbers = [str(n) for n in range(400)]
     chain = [" ".join(numbers[start : start + 100]) for start in range(0, 300, 10)]
     around_threshold = [" ".join(f"w{n}" for n in range(count)) for count in (104, 84, 83)]

@@ -45,7 +45,7 @@ def test_draws_fill_each_quota_block_by_block(spark):
     assert sorted(draws, key=str) == sorted(records(mixing.schedule(docs.repartition(5), mixture, F.lit(10))), key=str)
 
 
-def test_one_epoch_of_odd_rows_is_the_rows_themselves(spark):
+def test_one_epoch_of_odd_rows_is_the_rows_themselves(spark, nothing_is_small):
     rows = [*ODD_TEXTS, *[{"doc_id": 1, "text": "again", "source": None}] * 3, {"doc_id": None, "source": ""}]
     docs = documents(spark, rows).selectExpr("*", "1 AS weight", "2 AS document", "3 AS block")
     mixed = mixing.mix(docs, Mixture(target_entropy=0))

@@ -42,7 +42,7 @@ def test_pages_come_back_and_each_record_is_a_member_of_its_own(spark, tmp_path)
 
 
 @pytest.mark.parametrize(("least_bytes", "second_empty"), [(0, ("revisit", 1)), (1, ("response", None))])
-def test_equal_payloads_revisit_the_least_id(spark, tmp_path, least_bytes, second_empty):
+def test_equal_payloads_revisit_the_least_id(spark, tmp_path, nothing_is_small, least_bytes, second_empty):
     rows = [(2, "u", None), (1, "u", ""), (4, "u", "é"), (3, "u", "é"), (3, "u", "é"), (None, "u", "é")]
     warc.write_archives(pages(spark, rows), str(tmp_path), revisit_from_bytes=least_bytes)
     found = warc.catalogue(warc.read_archives(spark, str(tmp_path)))

@@ -6,21 +6,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.llm.execution import settle
+from ticketlake.llm.execution import balanced_join, settle
 
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for each node that is not a root itself.
 
-    ``edges`` has two columns of non-null nodes. Each step is an aggregate and a join, so a node's neighbours are
-    never gathered, and a chain of any length takes a logarithmic number of steps.
+    ``edges`` has two columns of non-null nodes. Each step is an aggregate and a balanced join, so a node's
+    neighbours are never gathered, and a chain of any length takes a logarithmic number of steps.
     """
     edges = settle(_downward(edges))
     while not _are_stars(edges):
         # Each node hands its greater neighbours to its least one, and then its lesser ones.
-        handed = edges.join(_least(edges).toDF("root", "least"), "root", "left")
+        handed = balanced_join(edges, _least(edges).toDF("root", "least"), ["root"], ["node"], "left")
         handed = handed.select("node", F.coalesce("least", "root").alias("root"))
-        joined = handed.join(_least(handed), "node")
+        joined = balanced_join(handed, _least(handed), ["node"], ["node", "root"], "inner")
         other = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
         edges = settle(_downward(joined.select(other.alias("other"), "least")))
     return edges

@@ -1,12 +1,15 @@
-"""Session settings that keep the memory and disk of text jobs bounded."""
+"""What keeps the memory, disk and task sizes of corpus jobs bounded."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticketlake.operators.skew import is_small, salted_join
 from ticketlake.session import materialize
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -33,3 +36,16 @@ def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffles that led to them."""
     with releasing_shuffles(rows.sparkSession):
         return materialize(rows.select("*"))
+
+
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], identity: Sequence[str], how: Literal["inner", "left"]
+) -> DataFrame:
+    """Join ``rows``, a third of which may share a key, to a ``lookup`` with one narrow row per key.
+
+    The lookup is counted and, if small, broadcast. Otherwise busy keys are salted by the rows' ``identity``.
+    """
+    lookup = settle(lookup)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, identity, how)

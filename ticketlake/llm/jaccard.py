@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ticketlake.llm.arrays import offsets_of, owners, portions, ranges, run_offsets
 from ticketlake.llm.columns import digest, whole_text
 from ticketlake.llm.components import components, merge_roots
-from ticketlake.llm.execution import settle, use_small_batches
+from ticketlake.llm.execution import balanced_join, settle, use_small_batches
 from ticketlake.llm.minhash import Similarity
 from ticketlake.llm.words import span_hashes
 from ticketlake.operators.skew import broadcast_if_small
@@ -51,7 +51,9 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), part
     ``part_size``, the short texts in a part of a bucket, changes how the work is cut and never the result.
     """
     rows, texts = _classes(docs, similarity, part_size)
-    return rows.join(texts, "digest").select("doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links")
+    found = texts.select("digest", F.col("keeper.doc_id").alias("class_id"), "n_links")
+    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    return balanced_join(numbered, found, ["digest"], ["row"], "inner").select("doc_id", "class_id", "n_links")
 
 
 def deduplicate(docs: DataFrame, similarity: Similarity = Similarity(), part_size: int = 500) -> DataFrame:
@@ -89,7 +91,8 @@ def _classes(docs: DataFrame, similarity: Similarity, part_size: int) -> tuple[D
     root = F.coalesce("root", "node")
     rooted = settle(rooted.select("digest", "doc_id", root.alias("root"), n_links.alias("n_links")))
     keepers = rooted.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("keeper"))
-    return rows.select("doc_id", "digest"), rooted.join(keepers, "root").select("digest", "n_links", "keeper")
+    classed = balanced_join(rooted, keepers, ["root"], ["digest"], "inner")
+    return rows.select("doc_id", "digest"), classed.select("digest", "n_links", "keeper")
 
 
 def _tiles(nodes: DataFrame, similarity: Similarity, part_size: int) -> DataFrame:
@@ -99,7 +102,8 @@ def _tiles(nodes: DataFrame, similarity: Similarity, part_size: int) -> DataFram
     posted = nodes.select("node", "places", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     sizes = posted.groupBy("band", "bucket").agg(F.count("*").alias("nodes"), F.sum("places").alias("places"))
     parts = F.least(F.ceil(F.col("places") / part_size), "nodes").cast("int").alias("parts")
-    members = posted.join(sizes.where("nodes > 1").select("band", "bucket", parts), ["band", "bucket"])
+    shared = sizes.where("nodes > 1").select("band", "bucket", parts)
+    members = balanced_join(posted, shared, ["band", "bucket"], ["node", "band"], "inner")
     members = members.join(nodes.select("node", "digest", "copies", "sketch"), "node")
     paired = members.withColumn("part", F.pmod(F.hash("node"), "parts"))
     paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

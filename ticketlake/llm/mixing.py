@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.llm.columns import WORD, whole_text
-from ticketlake.llm.execution import settle
-from ticketlake.operators.skew import broadcast_if_small
+from ticketlake.llm.execution import balanced_join, settle
 
 # Bounds the window that orders a source's blocks. The blocks of a larger source grow instead.
 MAX_BLOCKS = 1 << 16
@@ -82,14 +81,16 @@ def schedule(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | Non
     )
     sizes = settle(rows.drop("document"))
     totals = settle(sizes.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens")))
-    sources = broadcast_if_small(source_weights(totals, mixture))
+    sources = source_weights(totals, mixture)
     block = F.pmod("draw", F.least(F.ceil(F.col("source_tokens") / mixture.block_tokens), F.lit(MAX_BLOCKS)))
 
-    blocks = sizes.join(sources, "source").groupBy(*sources.columns, block.alias("block"))
+    def in_blocks(table: DataFrame) -> DataFrame:
+        return balanced_join(table, sources, ["source"], ["draw"], "inner").withColumn("block", block)
+
+    blocks = in_blocks(sizes).groupBy(*sources.columns, "block")
     visits = _visits(blocks.agg(F.sum("n_tokens").alias("block_tokens")), mixture.seed)
     in_block = Window.partitionBy("source", "block").orderBy("draw", "n_tokens")
-    placed = rows.join(sources, "source").select(*rows.columns, block.alias("block"))
-    placed = placed.withColumn("in_block", _sum_before("n_tokens", in_block))
+    placed = in_blocks(rows).select(*rows.columns, "block", _sum_before("n_tokens", in_block).alias("in_block"))
     draws = placed.join(visits, ["source", "block"]).withColumn("token_offset", F.col("start") + F.col("in_block"))
     return draws.where(F.col("token_offset") + F.col("n_tokens") / 2 <= F.col("quota")).select(
         "document",

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import look_up, offsets_of, owners, ranges, row_sums, run_offsets
 from ticketlake.llm.columns import digest, spare_name, whole_text
-from ticketlake.llm.execution import settle, use_small_batches
+from ticketlake.llm.execution import balanced_join, settle, use_small_batches
 from ticketlake.llm.identifiers import TELLTALE, Span, canonical, find_identifiers
 from ticketlake.llm.words import count_hashes, folded_points, runs, slices, span_hashes
+from ticketlake.operators.skew import salted_join
 
 MAX_BROADCAST_TERMS = 1_000_000
 
@@ -113,11 +114,13 @@ def _with_own_terms(docs: DataFrame, terms: DataFrame, name: str) -> DataFrame:
     def list_terms(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_distinct_terms(part) for part in slices(texts)])
 
-    key = spare_name(docs, "digest")
-    listed = F.arrow_udf(list_terms, "array<long>")(whole_text())
-    found = docs.select(digest(whole_text()).alias(key), F.explode(listed).alias("term")).join(terms, "term")
-    found = found.groupBy(key).agg(F.collect_set(F.struct("term", "disclosure")).alias(name))
-    return docs.join(found, digest(whole_text()) == F.col(key), "left").drop(key)
+    rows = docs.select(digest(whole_text()).alias("digest"), F.struct("*").alias("row"))
+    listed = F.arrow_udf(list_terms, "array<long>")(whole_text("row.text"))
+    uses = settle(rows.select("digest", F.explode(listed).alias("term")))
+    found = balanced_join(uses, terms, ["term"], ["digest", "term"], "inner")
+    own = found.groupBy("digest").agg(F.collect_set(F.struct("term", "disclosure")).alias(name))
+    told_apart = rows.withColumn("identity", F.xxhash64(F.to_json("row")))
+    return salted_join(told_apart, own, ["digest"], ["identity"], "left").select("row.*", name)
 
 
 def _term_table(terms: pa.Array, disclosures: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketlake.llm.columns import digest
-from ticketlake.llm.execution import settle, use_small_batches
+from ticketlake.llm.execution import balanced_join, settle, use_small_batches
 from ticketlake.llm.storage import open_stream, published
-from ticketlake.operators.skew import broadcast_if_small
 from ticketlake.sources import files
 
 RECORD = pa.schema(
@@ -78,8 +77,8 @@ def write_archives(
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select("page_id", "url", payload.alias("payload"), digest(payload).alias("key"))
     groups = rows.where(F.length("payload") >= revisit_from_bytes).groupBy("key")
-    repeated = settle(groups.agg(F.min("page_id").alias("original"), F.count("*").alias("rows")).where("rows > 1"))
-    marked = rows.join(broadcast_if_small(repeated.drop("rows")), "key", "left")
+    repeated = groups.agg(F.min("page_id").alias("original"), F.count("*").alias("rows")).where("rows > 1")
+    marked = balanced_join(rows, repeated.drop("rows"), ["key"], ["page_id", "url"], "left")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (gzip.compress(_record(page, date), 6, mtime=0) for batch in batches for page in batch.to_pylist())
@@ -133,7 +132,8 @@ def catalogue(records: DataFrame) -> DataFrame:
     responses = slim.where("record_type = 'response' AND fault IS NULL").groupBy(F.col("record_id").alias("target"))
     responses = responses.agg(F.min("page_id").alias("original"), F.min("stored_bytes").alias("original_bytes"))
     # Other records look themselves up, or all of them would share the null key.
-    joined = slim.withColumn("target", F.coalesce("refers_to_id", "record_id")).join(responses, "target", "left")
+    aimed = slim.withColumn("target", F.coalesce("refers_to_id", "record_id"))
+    joined = balanced_join(aimed, responses, ["target"], ["archive", "offset"], "left")
     is_revisit = F.col("record_type") == "revisit"
     return joined.select(
         *slim.drop("stored_bytes").columns,
