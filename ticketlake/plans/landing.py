@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.functions.numbers import or_zero
 from ticketlake.functions.text import non_empty
 from ticketlake.session import shuffle_partitions
 from ticketlake.sources import files
@@ -53,8 +54,7 @@ def copy_lines(
     if not claim:
         files.publish_json(spark, claim_path, delivery)
     written = _write(lines.withColumn("run_id", F.lit(run_id)), raw_dir)
-    folders = [{"source": source, "day": day} for source, day in sorted(written, key=str)]
-    manifest = {"run_id": run_id, "input": input_path, "folders": folders}
+    manifest = {"run_id": run_id, "input": input_path, "path": landed_path(raw_dir, run_id), **written}
     files.write_json(spark, _manifest_path(raw_dir, run_id), manifest)
     return manifest
 
@@ -63,15 +63,20 @@ def _manifest_path(raw_dir: str, run_id: str) -> str:
     return run_folder(f"{raw_dir}/_manifests", run_id) + ".json"
 
 
-def _write(lines: DataFrame, raw_dir: str) -> set[tuple[str, date]]:
-    """Replace the folders that the lines belong in, and no others. Returns their sources and days."""
+def _write(lines: DataFrame, raw_dir: str) -> dict[str, Any]:
+    """Replace the folders that the lines belong in, and no others. Returns them, and what went into them in all."""
     folder, written = ["source", "day", "run_id"], Observation()
     # Ranges keep the lines in order and split a dominant source and day among tasks.
     spread = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *folder, "line_no")
-    watched = spread.observe(written, F.collect_set(F.struct("source", "day")).alias("folders"))
+    watched = spread.observe(
+        written,
+        F.count("*").alias("line_count"),
+        or_zero(F.sum(F.octet_length("line"))).alias("byte_count"),
+        F.sort_array(F.collect_set(F.struct("source", "day"))).alias("folders"),
+    )
     in_order = watched.sortWithinPartitions(*folder, "line_no").drop("line_no")
     in_order.write.save(raw_dir, "text", "overwrite", folder, partitionOverwriteMode="dynamic")
-    return set(map(tuple, written.get["folders"]))
+    return written.get | {"folders": [{"source": source, "day": day} for source, day in written.get["folders"]]}
 
 
 def _read_back(spark: SparkSession, raw_dir: str, run_id: str) -> DataFrame:
