@@ -248,6 +248,10 @@ def tables(seed: int = 7) -> dict[str, list[Row]]:
             {"dane_city_code": code, "inhabitants": count}
             for code, count in {"05001": 2000, "05002": 500, "11001": 0, "88001": None, "5001": 9}.items()
         ],
+        "entity_names": [
+            {"row_no": number, "entity": f"thing:{number % 5}" if number else None, "name": name}
+            for number, name in enumerate(["cobro", None, " ", "¿?", "queja", " QUEJA", "informacion", "error"] * 2)
+        ],
         "etl_runs": [
             {"run_id": run_id, "started_at": at(100), "status": "RUNNING"} for run_id in ("run-z", "run-a", "run-y")
         ],

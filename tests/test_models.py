@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.build import by_key, records, table, ticket, values
 from tests.compare import assert_matches_sql
-from ticketlake.models import annotator, breach_risk, classifiers, keywords, themes
+from ticketlake.models import annotator, breach_risk, classifiers, directory, keywords, themes
 from ticketlake.models.fitting import is_held_out
+from ticketlake.operators import skew
 from ticketlake.plans import training
 from ticketlake.plans.layout import PREDICTIONS
 from ticketlake.sources.tables import read_table
@@ -188,6 +189,17 @@ def test_entities(spark):
     ]
 
 
+@pytest.mark.parametrize("most_broadcast", [skew.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
+def test_the_longest_name_of_the_directory_wins(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
+    entries = [("town", "Villa del Río"), ("river", "río"), ("north", "El Prado"), ("south", " EL PRADO"), ("no", "¿?")]
+    names = table(spark, "entity_names", [{"entity": entity, "name": name} for entity, name in entries])
+    body = "En villa del rio, Villa del Río y el Prado; no en Riohacha."
+    said = table(spark, "request_texts", [{"ticket_id": "t1", "body": body}, {"ticket_id": "t2"}])
+    found = by_key(directory.mentions(said, "ticket_id", ["body"], names), "entity", "mentions", "is_certain")
+    assert found == {"town": (2, True), "north": (1, False), "south": (1, False)}
+
+
 def test_sentiment_heeds_negation_within_a_clause(spark):
     bodies = ("Excelente, muy AMABLES", "Pésimo", "No fue amable", "No hay problema", "No, es excelente", None)
     assert values(annotator.annotate(texts(spark, *bodies)), "sentiment_score") == [2 / 3, -0.5, -0.5, 0.5, 0.5, 0]

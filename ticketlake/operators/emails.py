@@ -48,18 +48,23 @@ def flatten(raw_emails: DataFrame) -> DataFrame:
     ).withColumn("day", utc_day(F.coalesce("received_timestamp", "ingestion_timestamp")))
 
 
-def classify(bronze_emails: DataFrame, rules: keywords.Rules = keywords.DEFAULT_RULES) -> DataFrame:
-    """The first copy of each email with its type and priority. ``ENRICHMENTS`` pass through."""
+def first_copies(bronze_emails: DataFrame) -> DataFrame:
+    """One row per event id: the copy that comes first in ``COPY_ORDER``."""
     supplied = [name for name in ENRICHMENTS if name in bronze_emails.columns]
     ordered = (part for name in COPY_ORDER for part in (F.col(name).isNull().alias(f"no_{name}"), F.col(name)))
-    first_copies = (
+    return (
         bronze_emails.where(F.col("event_id").isNotNull())
         .groupBy("event_id")
         .agg(F.min(F.struct(*ordered, *supplied)).alias("copy"))
         .select("event_id", *(f"copy.{name}" for name in (*COPY_ORDER, *supplied)))
     )
-    return keywords.classify(first_copies, ["subject", "body"], rules).select(
-        *first_copies.columns,
+
+
+def classify(bronze_emails: DataFrame, rules: keywords.Rules = keywords.DEFAULT_RULES) -> DataFrame:
+    """The first copy of each email with its type and priority. ``ENRICHMENTS`` pass through."""
+    distinct = first_copies(bronze_emails)
+    return keywords.classify(distinct, ["subject", "body"], rules).select(
+        *distinct.columns,
         F.col("predicted_type").alias("pqrs_type"),
         F.col("predicted_priority").alias("priority"),
         "priority_score",

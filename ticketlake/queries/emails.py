@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.models import annotator
+from ticketlake.models import annotator, directory
 from ticketlake.operators import emails
 from ticketlake.plans import emails as jobs
 from ticketlake.queries import sql
@@ -121,3 +121,29 @@ EMAIL_OUTPUT_CHECKS_SQL = f"""
                                                        'repeated_day_and_tenant', 'emails_unaccounted_for']), 0
           UNION ALL SELECT 'silver_email', unnest(['missing_pqrs_type', 'missing_model_version', 'missing_sentiment',
                                                    'priority_out_of_range', 'invalid_entities_json']), 0)"""
+
+
+def email_entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which places, services and documents of the directory each distinct email names, and how often."""
+    distinct, names = emails.first_copies(_flat(spark, data_dir)), read_table(spark, data_dir, "entity_names")
+    return directory.mentions(distinct, "event_id", ["subject", "body"], names)
+
+
+EMAIL_ENTITY_MENTIONS_SQL = f"""
+    WITH spellings AS (
+        SELECT DISTINCT entity, regexp_extract_all(strip_accents(lower(name)), '[a-z0-9]+') AS phrase
+        FROM entity_names WHERE entity IS NOT NULL),
+    said AS (
+        SELECT event_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM (SELECT *, regexp_extract_all(strip_accents(lower(concat_ws(' ', subject, body))), '[a-z0-9]+') AS words
+              FROM {_FIRST_COPIES})),
+    found AS MATERIALIZED (
+        SELECT event_id, entity, min(place) AS head, max(place) AS tail
+        FROM said JOIN (SELECT *, unnest(phrase) AS word, generate_subscripts(phrase, 1) AS step FROM spellings)
+            USING (word)
+        GROUP BY event_id, entity, phrase, place - step HAVING count(*) = len(phrase))
+    SELECT event_id, entity, count(*) AS mentions, bool_or(is_alone) AS is_certain
+    FROM (SELECT *, count(*) OVER (PARTITION BY event_id, head, tail) = 1 AS is_alone FROM found AS own
+          WHERE NOT EXISTS (FROM found WHERE event_id = own.event_id AND head <= own.head AND tail >= own.tail
+                                             AND tail - head > own.tail - own.head))
+    GROUP BY 1, 2"""

@@ -45,6 +45,8 @@ CITY_WEIGHTS = """
 
 CITY_POPULATION = "dane_city_code string, inhabitants bigint"
 
+ENTITY_NAMES = "row_no bigint, entity string, name string"
+
 ETL_RUNS = """
     run_id string, started_at timestamp, finished_at timestamp, status string, date_min date,
     date_max date, executed_by string"""

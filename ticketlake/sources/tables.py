@@ -26,6 +26,7 @@ INPUT_SCHEMAS = {
     "municipalities": schemas.MUNICIPALITIES,
     "city_weights": schemas.CITY_WEIGHTS,
     "city_population": schemas.CITY_POPULATION,
+    "entity_names": schemas.ENTITY_NAMES,
     "etl_runs": schemas.ETL_RUNS,
 }
 
