@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
@@ -18,11 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticketlake.llm.arrays import by_shard, offsets_of, pack, portions, ranges, row_sums, unpack
+from ticketlake.llm.arrays import by_shard, offsets_of, pack, portions, ranges, row_sums, shard_order, unpack
 from ticketlake.llm.columns import whole_text
 from ticketlake.llm.execution import use_small_batches
 from ticketlake.llm.lookup import join_by_position
@@ -51,19 +51,24 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id``, ``ids`` and their text ``decoded``, special tokens included, for each row of ``encoded``.
+    """Add or replace ``decoded``, the text of each row's ``ids``, special tokens included.
 
-    Null ids are left out and unknown ones have no text, so a null or empty list gives the empty text. Bytes that
-    are not UTF-8 become U+FFFD. Nothing is shuffled: a broadcast join leaves a row's pieces together and in order.
+    Null and unknown ids have no text, so a null or empty list gives the empty one. Bytes that are not UTF-8 become
+    U+FFFD. The ``pieces`` are broadcast, and each task hash-joins a batch's ids to them, so nothing is shuffled.
     """
     use_small_batches(encoded.sparkSession)
-    tokens = encoded.select("doc_id", F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id"))
-    joined = tokens.join(F.broadcast(pieces(encoded.sparkSession, tokenizer_file)), "id", "left")
-    marked = joined.select("doc_id", (F.coalesce("position", F.lit(0)) == 0).alias("is_first"), "id", "piece")
-    return marked.mapInArrow(_concatenate, f"doc_id {dict(encoded.dtypes)['doc_id']}, ids array<int>, decoded string")
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(pieces(tokenizer_file))
 
+    def join_pieces(lists: pa.Array) -> pa.Array:
+        matches = pc.index_in(lists.flatten(), vocabulary.value["id"])
+        data, offsets = string_bytes(vocabulary.value["piece"].take(matches).fill_null(b"").view(pa.string()))
+        bounds = offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        return pa.array([str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(bounds)], pa.string())
 
-def pieces(spark: SparkSession, tokenizer_file: str) -> DataFrame:
+    return encoded.withColumn("decoded", F.arrow_udf(join_pieces, "string")(F.col("ids").cast("array<int>")))
+
+
+def pieces(tokenizer_file: str) -> pa.RecordBatch:
     """The vocabulary as ``id`` and ``piece``, the bytes that the id stands for. It has at most ``MAX_PIECES`` rows."""
     spec = _read(tokenizer_file)
     # Visible Latin-1 characters spell their own byte; the other bytes take the code points from 256 on.
@@ -73,7 +78,7 @@ def pieces(spark: SparkSession, tokenizer_file: str) -> DataFrame:
     spelt = {number: piece for piece, number in spec["model"]["vocab"].items()}
     spelt |= {token["id"]: token["content"] for token in spec["added_tokens"]}
     data = [bytes(map(byte_of.get, text)) if byte_of.keys() >= set(text) else text.encode() for text in spelt.values()]
-    return spark.createDataFrame(pa.table({"id": pa.array(spelt, pa.int32()), "piece": data}))
+    return pa.record_batch({"id": pa.array(spelt, pa.int32()), "piece": data})
 
 
 def _read(tokenizer_file: str) -> dict:
@@ -143,29 +148,9 @@ class _WordTable:
         word_counts, slots, shards = unpack(layout)
         parts = chain([[np.empty(0, np.int32)] * 2], map(unpack, answers))
         ids, lengths = map(np.concatenate, zip(*parts, strict=True))
-        answer_of = np.argsort(np.argsort(shards, kind="stable"))
+        answer_of = np.argsort(shard_order(shards))
         starts, lengths, offsets = offsets_of(lengths)[answer_of], lengths[answer_of], offsets_of(word_counts)
         for first, last in portions(word_counts + 1, _WORDS_AT_ONCE):
             words = slots[offsets[first] : offsets[last]]
             sizes = row_sums(lengths[words], offsets[first : last + 1] - offsets[first])
             yield [pa.ListArray.from_arrays(offsets_of(sizes), ids[ranges(starts[words], lengths[words])])]
-
-
-def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the ids and pieces from each first one up to the next."""
-
-    def documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-        bounds = np.append(np.flatnonzero(tokens["is_first"]), len(tokens))
-        data, offsets = string_bytes(tokens["piece"].cast(pa.binary()).view(pa.string()))
-        texts = [str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(offsets[bounds])]
-        ids = pa.ListArray.from_arrays(offsets_of(np.asarray(tokens["id"].is_valid()))[bounds], tokens["id"].drop_null())
-        return pa.record_batch({"doc_id": tokens["doc_id"].take(bounds[:-1]), "ids": ids, "decoded": texts})
-
-    unfinished = []
-    for batch in batches:
-        if len(firsts := np.flatnonzero(batch["is_first"])) and (unfinished or firsts[-1]):
-            yield documents(pa.concat_batches([*unfinished, batch[: firsts[-1]]]))
-            unfinished, batch = [], batch[firsts[-1] :]
-        unfinished.append(batch)
-    if unfinished:
-        yield documents(pa.concat_batches(unfinished))
