@@ -24,6 +24,8 @@ from ticketlake.session import shuffle_partitions
 
 _PACKET = "block long, shard long, payload binary"
 _LAYOUT = -1
+# Steps of this share of a circle stay evenly spread, however many there are.
+_GOLDEN_RATIO = 0.6180339887
 
 
 class ShardedTable(Protocol):
@@ -60,7 +62,8 @@ def join_by_position(docs: DataFrame, content: Column, table: ShardedTable) -> D
         for block, rows in enumerate(blocks(batches, table.block_bytes), TaskContext.get().partitionId() << 32):
             layout, packets = table.ask(rows.column(0))
             packets[_LAYOUT] = join_sections([_serialized(rows.remove_column(0)), layout])
-            yield pa.record_batch({"block": [block] * len(packets), "shard": [*packets], "payload": [*packets.values()]})
+            shards, payloads = list(packets), list(packets.values())
+            yield pa.record_batch({"block": [block] * len(shards), "shard": shards, "payload": payloads})
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, reply = _LAYOUT, list
@@ -83,14 +86,14 @@ def join_by_position(docs: DataFrame, content: Column, table: ShardedTable) -> D
 
     ordered = docs.sortWithinPartitions(*carried.columns, "text").select(content, *carried.columns)
     tasks = shuffle_partitions(docs.sparkSession)
-    task = F.pmod(F.when(F.col("shard") == _LAYOUT, F.hash("block")).otherwise(F.col("shard")), F.lit(tasks))
-    asked = ordered.mapInArrow(ask, _PACKET).withColumn("task", task.cast("int"))
-    if table.is_stored:
-        dealt = asked.hint("rebalance", "shard", "task")
-    else:
-        dealt = asked.repartitionById(tasks, "task")
+    # Blocks are dealt to the tasks in turn; by hash, some tasks would get several times their share.
+    turn = F.shiftright("block", 32) + F.floor(F.col("block") % (1 << 32) * tasks * _GOLDEN_RATIO)
+    task = (F.when(F.col("shard") == _LAYOUT, turn).otherwise(F.col("shard")) % tasks).cast("int")
+    asked = ordered.mapInArrow(ask, _PACKET).withColumn("task", task)
+    dealt = asked.hint("rebalance", "shard", "task") if table.is_stored else asked.repartitionById(tasks, "task")
     answered = dealt.drop("task").sortWithinPartitions("shard").mapInArrow(answer, _PACKET)
-    return answered.repartition(tasks, "block").sortWithinPartitions("block", "shard").mapInArrow(assemble, schema)
+    returned = answered.repartitionById(tasks, (turn % tasks).cast("int"))
+    return returned.sortWithinPartitions("block", "shard").mapInArrow(assemble, schema)
 
 
 def _serialized(rows: pa.Table) -> bytes:
