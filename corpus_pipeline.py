@@ -7,12 +7,14 @@ again, so a lost executor never repeats an earlier stage. An empty table passes
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm import jaccard, language, mixing, pii
 from ticketlake.llm.queries import MIXTURE, read_corpus, round_trip_digests
-from ticketlake.session import new_workspace
+from ticketlake.session import get_session, new_workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}.parquet")
         docs = read_corpus(spark, workspace, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.tables).write.parquet(arguments.output)
