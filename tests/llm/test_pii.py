@@ -52,14 +52,14 @@ def corpus(spark):
     texts = [f"{prose(n, 8)} Quillon writes from q@mail.example {prose(n + 50, 8)}" for n in range(3)]
     texts += [f"{prose(n, 8)} Vextra has +1 555 010 0000 {prose(n + 50, 8)}" for n in range(3, 6)]
     texts += ["Ask 🙂 VEXTRA.", *["a copied passage with 10.0.0.1 in it"] * 3, f"10.0.0.2 {CARD}", "1.2.3.4@b.example"]
-    texts += ODD_TEXTS
+    texts += ["Zorbel writes from 10.0.0.3", "a copied passage with 4111 or 1111 in it", *ODD_TEXTS]
     texts += [f"{prose(n, 300)} writes from has" for n in range(len(texts), 192)]
     docs = documents(spark, texts).selectExpr("*", "1 AS terms", "2 AS digest")
     return texts, docs, pii.revealing_terms(docs)
 
 
 def test_disclosure_is_the_share_of_an_entitys_information(corpus):
-    assert sorted(values(corpus[2], "disclosure")) == pytest.approx([(6 + math.log2(3 / 4)) / 6, 1])
+    assert sorted(values(corpus[2], "disclosure")) == pytest.approx([(6 + math.log2(3 / 4)) / 6, 1, 1])
 
 
 @pytest.mark.parametrize("most_broadcast", [pii.MAX_BROADCAST_TERMS, 0])
@@ -74,7 +74,8 @@ def test_revealing_terms_go_everywhere_and_clean_texts_stay(corpus, monkeypatch,
     assert "[NAME] has [PHONE]" in found[3][0]
     assert found[6] == ("Ask 🙂 [NAME].", [{"kind": "term", "start": 6, "end": 12}])
     assert [found[n][0] for n in (7, 10, 11)] == ["a copied passage with [IP] in it", "[IP] [CARD]", "[EMAIL]"]
-    assert [found[n] for n in range(12, len(texts))] == [(text, []) for text in texts[12:]]
+    assert found[12][0] == " writes from [IP]"
+    assert [found[n] for n in range(13, len(texts))] == [(text, []) for text in texts[13:]]
 
 
 @pytest.mark.parametrize("count", [0, 3])

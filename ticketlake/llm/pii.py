@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import look_up, offsets_of, owners, ranges, row_sums, run_offsets
 from ticketlake.llm.columns import digest, spare_name, whole_text
-from ticketlake.llm.execution import balanced_join, settle, use_small_batches
+from ticketlake.llm.execution import settle, use_small_batches
 from ticketlake.llm.identifiers import TELLTALE, Span, canonical, find_identifiers
 from ticketlake.llm.words import count_hashes, folded_points, runs, slices, span_hashes
 from ticketlake.operators.skew import salted_join
@@ -41,7 +41,7 @@ class Policy:
     window: int = 10
     """A term co-occurs with an entity if it is among this many before or after a mention."""
     least_contexts: int = 3
-    """It must do so in this many different surroundings, since copies of one passage prove nothing."""
+    """A term that is also used elsewhere must do so in this many different surroundings, or it may be chance."""
     generalise_from: float = 0.8
     """From this disclosure on, a term gives way to its class: ``[NAME]``, ``[NUMBER]`` or ``[WORD]``."""
     remove_from: float = 0.95
@@ -67,14 +67,15 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
     entities = near.where("term IS NULL").groupBy("entity").agg(F.count_if("first").alias("with_entity"))
     pairs = near.where("term IS NOT NULL").groupBy("entity", "term")
-    pairs = pairs.agg(F.count_if("first").alias("with_both"), F.count_distinct("context").alias("contexts"))
-    pairs = pairs.where(F.least("with_both", "contexts") >= policy.least_contexts)
+    pairs = settle(pairs.agg(F.count_if("first").alias("with_both"), F.count_distinct("context").alias("contexts")))
     terms = texts.mapInArrow(_document_counts, "term long, documents long")
     terms = terms.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
     information = F.log2(docs.count() / F.col("with_entity"))
     mutual = information + F.log2(F.col("with_both") / F.col("with_term"))
-    scored = pairs.join(entities, "entity").join(terms, "term").groupBy("term")
+    is_proven = (F.least("with_both", "contexts") >= policy.least_contexts) | (F.col("with_both") == F.col("with_term"))
+    proven = settle(salted_join(pairs, terms, ["term"], ["entity", "term"], "inner").where(is_proven))
+    scored = salted_join(proven, entities, ["entity"], ["entity", "term"], "inner").groupBy("term")
     scored = scored.agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
     return settle(scored.where(F.col("disclosure") >= policy.generalise_from))
 
@@ -117,7 +118,7 @@ def _with_own_terms(docs: DataFrame, terms: DataFrame, name: str) -> DataFrame:
     rows = docs.select(digest(whole_text()).alias("digest"), F.struct("*").alias("row"))
     listed = F.arrow_udf(list_terms, "array<long>")(whole_text("row.text"))
     uses = settle(rows.select("digest", F.explode(listed).alias("term")))
-    found = balanced_join(uses, terms, ["term"], ["digest", "term"], "inner")
+    found = salted_join(uses, terms, ["term"], ["digest", "term"], "inner")
     own = found.groupBy("digest").agg(F.collect_set(F.struct("term", "disclosure")).alias(name))
     told_apart = rows.withColumn("identity", F.xxhash64(F.to_json("row")))
     return salted_join(told_apart, own, ["digest"], ["identity"], "left").select("row.*", name)
