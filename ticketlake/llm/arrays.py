@@ -5,7 +5,9 @@ Rows of different lengths are held as one flat array and ``offsets``: row ``i``
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -103,6 +105,13 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def unaligned_words(data: np.ndarray) -> np.ndarray:
     """A view of bytes whose element ``i`` is the 64-bit number that begins at byte ``i``."""
     return np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))

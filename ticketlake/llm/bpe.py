@@ -22,7 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticketlake.llm.arrays import by_shard, offsets_of, pack, portions, ranges, row_sums, shard_order, unpack
+from ticketlake.llm.arrays import (
+    by_shard,
+    offsets_of,
+    pack,
+    portions,
+    ranges,
+    release_memory,
+    row_sums,
+    shard_order,
+    unpack,
+)
 from ticketlake.llm.columns import whole_text
 from ticketlake.llm.execution import use_small_batches
 from ticketlake.llm.lookup import join_by_position
@@ -34,7 +44,7 @@ MAX_PIECES = 1_000_000
 # A word takes the white space before it. The byte-level split pattern never matches across the end of such a
 # word, so encoding word by word gives the ids of the whole text, whichever Unicode version the JVM knows.
 _SPACED_WORD = r"(?U)\s*+\S++|\s++"
-_WORDS_AT_ONCE = 1 << 18
+_WORDS_AT_ONCE = 1 << 16
 _ENCODINGS_AT_ONCE = 4096
 
 
@@ -100,6 +110,15 @@ def _read(tokenizer_file: str) -> dict:
     return spec
 
 
+def _by_frequency(words: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words and each word's place among them. Frequent ones get the small numbers, which pack best."""
+    encoded = words.dictionary_encode().combine_chunks()
+    counts = np.zeros(len(encoded.dictionary), np.int64)
+    np.add.at(counts, encoded.indices.to_numpy(), 1)
+    order = np.argsort(-counts, kind="stable")
+    return encoded.dictionary.take(order), np.argsort(order).astype(np.uint32)[encoded.indices.to_numpy()]
+
+
 @dataclass(frozen=True)
 class _WordTable:
     """Distinct words and their ids, as a ``lookup.ShardedTable``. A task holds the words of one shard."""
@@ -112,19 +131,15 @@ class _WordTable:
     is_stored = False
 
     def ask(self, content: pa.ChunkedArray) -> tuple[bytes, dict[int, bytes]]:
-        encoded = pc.list_flatten(content).dictionary_encode().combine_chunks()
-        slots = encoded.indices.to_numpy()
-        # Frequent words get the small numbers, which pack best.
-        by_count = np.argsort(-np.bincount(slots), kind="stable")
-        words = encoded.dictionary.take(by_count)
+        words, slots = _by_frequency(pc.list_flatten(content))
+        release_memory()
         data, offsets = string_bytes(words)
         shards = (span_hashes(data, offsets[:-1], np.diff(offsets)) % self.shards).astype(np.uint32)
         questions = {}
         for shard, places in by_shard(shards):
             data, offsets = string_bytes(words.take(places))
             questions[shard] = pack(data, np.diff(offsets).astype(np.int32))
-        ranks = np.argsort(by_count).astype(np.int32)
-        return pack(pc.list_value_length(content).to_numpy(), ranks[slots], shards), questions
+        return pack(pc.list_value_length(content).to_numpy(), slots, shards), questions
 
     def open(self, shard: int) -> Callable[[list[bytes]], list[bytes]]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
