@@ -36,12 +36,13 @@ def final_plan(rows):
 
 
 def shuffled(shape):
-    """The operators of a plan whose rows go on into a shuffle."""
+    """The operators of a plan whose rows leave their stage by a shuffle."""
     above = {}
     for operator in shape.splitlines():
         depth = len(operator) - len(operator.lstrip(" :+-"))
         above = {level: name for level, name in above.items() if level < depth}
-        if any(name.startswith("Exchange") for name in above.values()):
+        exchanges = [name for name in above.values() if re.match("(Broadcast)?Exchange", name)]
+        if exchanges and exchanges[-1].startswith("Exchange"):
             yield operator
         above[depth] = operator[depth:]
 
