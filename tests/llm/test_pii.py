@@ -59,7 +59,8 @@ def corpus(spark):
 
 
 def test_disclosure_is_the_share_of_an_entitys_information(corpus):
-    assert sorted(values(corpus[2], "disclosure")) == pytest.approx([(6 + math.log2(3 / 4)) / 6, 1, 1])
+    expected = [(pytest.approx((6 + math.log2(3 / 4)) / 6), False), (1, False), (1, True)]
+    assert sorted(values(corpus[2], "disclosure", "is_thin")) == expected
 
 
 @pytest.mark.parametrize("most_broadcast", [pii.MAX_BROADCAST_TERMS, 0])

@@ -4,7 +4,8 @@ Masking an address is not enough if the surname that always stands beside it rem
 are the direct identifiers in the corpus. An entity ``c`` holds ``IC(c) = -log p(c)`` of information, and a term
 ``t`` reveals ``PMI(c; t) = log p(c, t) / (p(c) p(t))`` of that. The ratio of the two is the term's *disclosure*:
 1 if the term never occurs without the entity, 0 if they are independent. A term that discloses too much is
-generalised or removed wherever it occurs, also in documents that do not name the entity.
+generalised or removed wherever it occurs, also in documents that do not name the entity. Where the evidence for
+that is too thin, a term counts only if it never occurs apart from the entity, and only in texts with an identifier.
 
 Terms are runs of letters and digits in any case. Probabilities are shares of all documents.
 """
@@ -30,6 +31,9 @@ from ticketlake.operators.skew import salted_join
 
 MAX_BROADCAST_TERMS = 1_000_000
 
+# Sorted term hashes, and their disclosures.
+_TermTable = tuple[np.ndarray, np.ndarray]
+
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _SANITISED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
@@ -41,7 +45,7 @@ class Policy:
     window: int = 10
     """A term co-occurs with an entity if it is among this many before or after a mention."""
     least_contexts: int = 3
-    """A term that is also used elsewhere must do so in this many different surroundings, or it may be chance."""
+    """The evidence is thin unless it does so in this many documents and different surroundings."""
     generalise_from: float = 0.8
     """From this disclosure on, a term gives way to its class: ``[NAME]``, ``[NUMBER]`` or ``[WORD]``."""
     remove_from: float = 0.95
@@ -53,7 +57,7 @@ class Policy:
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """``term`` and ``disclosure`` for the terms of ``text`` that reveal too much of some entity.
+    """``term``, ``disclosure`` and ``is_thin`` for the terms of ``text`` that reveal too much of some entity.
 
     Terms and entities leave the tasks only as 64-bit hashes. Every row counts as a document, also a repeated
     one or one with a null text. An entity that is in all documents holds no information to reveal.
@@ -73,9 +77,10 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     information = F.log2(docs.count() / F.col("with_entity"))
     mutual = information + F.log2(F.col("with_both") / F.col("with_term"))
-    is_proven = (F.least("with_both", "contexts") >= policy.least_contexts) | (F.col("with_both") == F.col("with_term"))
-    proven = settle(salted_join(pairs, terms, ["term"], ["entity", "term"], "inner").where(is_proven))
-    scored = salted_join(proven, entities, ["entity"], ["entity", "term"], "inner").groupBy("term")
+    is_thin = F.least("with_both", "contexts") < policy.least_contexts
+    counted = salted_join(pairs, terms, ["term"], ["entity", "term"], "inner").withColumn("is_thin", is_thin)
+    proven = settle(counted.where("NOT is_thin OR with_both = with_term"))
+    scored = salted_join(proven, entities, ["entity"], ["entity", "term"], "inner").groupBy("term", "is_thin")
     scored = scored.agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
     return settle(scored.where(F.col("disclosure") >= policy.generalise_from))
 
@@ -91,28 +96,36 @@ def sanitise(
     """
     use_small_batches(docs.sparkSession)
     terms = revealing_terms(docs, policy) if terms is None else terms
-    own = spare_name(docs, "terms")
-    if terms.count() <= MAX_BROADCAST_TERMS:
-        shared = docs.sparkSession.sparkContext.broadcast(_term_table(*terms.toArrow().columns))
-        docs = docs.withColumn(own, F.lit(False))
-    else:
-        shared, docs = None, _with_own_terms(docs, terms, own)
-
-    def clean(texts: pa.Array, own_terms: pa.Array) -> pa.Array:
-        table = shared.value if shared else _term_table(*own_terms.flatten().flatten())
-        return pa.concat_arrays([_sanitise(part, table, policy) for part in slices(texts)])
-
-    cleaned = F.arrow_udf(clean, _SANITISED)(whole_text(), own)
-    changes = {"text": F.when(F.col("text").isNotNull(), F.col(own)["text"])}
+    columns, broadcasts = [], []
+    for is_thin in (False, True):
+        some, name = terms.where(F.col("is_thin") == is_thin).select("term", "disclosure"), spare_name(docs, "terms")
+        is_small = some.count() <= MAX_BROADCAST_TERMS
+        docs = docs.withColumn(name, F.lit(False)) if is_small else _with_own_terms(docs, some, name, is_thin)
+        columns.append(name)
+        broadcasts.append(is_small and docs.sparkSession.sparkContext.broadcast(_term_table(*some.toArrow().columns)))
+
+    def clean(texts: pa.Array, firm: pa.Array, thin: pa.Array) -> pa.Array:
+        sources = zip(broadcasts, (firm, thin), strict=True)
+        tables = [shared.value if shared else _term_table(*own.flatten().flatten()) for shared, own in sources]
+        return pa.concat_arrays([_sanitise(part, *tables, policy) for part in slices(texts)])
+
+    result = spare_name(docs, "cleaned")
+    changes = {"text": F.when(F.col("text").isNotNull(), F.col(result)["text"])}
     if spans:
-        changes[spans] = F.col(own)["spans"]
-    return docs.withColumn(own, cleaned).withColumns(changes).drop(own)
+        changes[spans] = F.col(result)["spans"]
+    cleaned = docs.withColumn(result, F.arrow_udf(clean, _SANITISED)(whole_text(), *columns))
+    return cleaned.withColumns(changes).drop(result, *columns)
+
 
+def _with_own_terms(docs: DataFrame, terms: DataFrame, name: str, is_thin: bool) -> DataFrame:
+    """For a table too large to broadcast: give each row, under ``name``, just the ``terms`` that its text has.
 
-def _with_own_terms(docs: DataFrame, terms: DataFrame, name: str) -> DataFrame:
-    """For a table too large to broadcast: give each row, under ``name``, just the ``terms`` that its text has."""
+    It is the thin terms that grow with the corpus, and only texts with an identifier ask for those.
+    """
 
     def list_terms(texts: pa.Array) -> pa.Array:
+        if is_thin:
+            texts = pc.if_else(np.isin(np.arange(len(texts)), list(_identifiers(texts))), texts, "")
         return pa.concat_arrays([_distinct_terms(part) for part in slices(texts)])
 
     rows = docs.select(digest(whole_text()).alias("digest"), F.struct("*").alias("row"))
@@ -124,7 +137,7 @@ def _with_own_terms(docs: DataFrame, terms: DataFrame, name: str) -> DataFrame:
     return salted_join(told_apart, own, ["digest"], ["identity"], "left").select("row.*", name)
 
 
-def _term_table(terms: pa.Array, disclosures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _term_table(terms: pa.Array, disclosures: pa.Array) -> _TermTable:
     keys, places = np.unique(terms.to_numpy(), return_index=True)
     return keys, disclosures.to_numpy()[places]
 
@@ -196,11 +209,14 @@ def _outside(spans: list[Span], starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return free
 
 
-def _sanitise(texts: pa.Array, table: tuple[np.ndarray, np.ndarray], policy: Policy) -> pa.StructArray:
+def _sanitise(texts: pa.Array, firm: _TermTable, thin: _TermTable, policy: Policy) -> pa.StructArray:
     hashes, starts, ends, offsets = _terms(texts)
-    disclosures = look_up(*table, hashes, 0.0)
+    identifiers, disclosures = _identifiers(texts), look_up(*firm, hashes, 0.0)
+    for place in identifiers:
+        own = slice(offsets[place], offsets[place + 1])
+        disclosures[own] = np.maximum(disclosures[own], look_up(*thin, hashes[own], 0.0))
     hits = np.flatnonzero(disclosures >= policy.generalise_from)
-    hit_offsets, identifiers = np.searchsorted(hits, offsets), _identifiers(texts)
+    hit_offsets = np.searchsorted(hits, offsets)
     cleaned, found = texts.to_pylist(), [[] for _ in texts]
     for place in identifiers.keys() | set(np.flatnonzero(np.diff(hit_offsets)).tolist()):
         text, spans = cleaned[place], identifiers.get(place, [])
