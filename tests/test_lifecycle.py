@@ -3,6 +3,7 @@
 import pytest
 
 from tests.build import at, by_key, change, history, jan, table, ticket, values
+from tests.compare import assert_same_rows
 from ticketlake.operators import lifecycle, sla
 
 START = (("RADICATED", 0), ("CLASSIFIED", 1), ("ASSIGNED", 2), ("IN_PROGRESS", 3))
@@ -96,6 +97,12 @@ def test_the_outlook_follows_loops(spark):
     assert at_once == pytest.approx({"IN_PROGRESS": 1 / 3, "ON_HOLD": 0, "CLOSED": 1})
 
 
+def test_a_chain_too_long_for_one_row_has_the_same_outlook(tickets, events, monkeypatch):
+    in_one_row = lifecycle.closure_outlook(tickets, events, max_moves=3)
+    monkeypatch.setattr(lifecycle, "MAX_CHAIN_TRANSITIONS", 0)
+    assert_same_rows(lifecycle.closure_outlook(tickets, events, max_moves=3), in_one_row)
+
+
 def test_terms_can_be_replaced(spark):
     saturday = table(spark, "tickets", [ticket("t1", radicated_at=at(3, 9), sla_due_at=at(4))])
     assert values(sla.deadlines(saturday, {"P": 1})) == [("t1", 1, at(5, 9), -1)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketlake import domain
 from ticketlake.domain import DEFAULT_CATALOGUE, StateCatalogue
-from ticketlake.functions.numbers import percent
+from ticketlake.functions.numbers import or_zero, percent
 from ticketlake.functions.rows import first_broken, holds, record
 from ticketlake.functions.text import non_empty
 from ticketlake.functions.times import utc_day
@@ -19,8 +19,11 @@ from ticketlake.operators.history import History
 from ticketlake.operators.kpis import with_labels
 from ticketlake.operators.merge import first_per_key, union_all
 from ticketlake.operators.series import on_reported_days, running_balance
+from ticketlake.operators.skew import salted_join
 from ticketlake.session import materialize
 
+MAX_CHAIN_TRANSITIONS = 20_000
+
 
 def _distinct_events(status_events: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(status_events.select("event_id", "arrival", *columns), ["event_id"]).drop("arrival")
@@ -183,10 +186,11 @@ def closure_outlook(tickets: DataFrame, status_events: DataFrame, max_moves: int
     """The chance that a ticket in each status reaches CLOSED within ``max_moves`` changes.
 
     The observed transitions of each request type form a Markov chain, in which a ticket's last
-    event leads nowhere. Counting them is the large step; a chain has only a row per status.
+    event leads nowhere. Counting them is the large step; a chain is then solved within one row,
+    unless misspelt statuses have made it too long for that.
     """
     types = with_labels(tickets).select("ticket_id", "pqrs_type")
-    transitions = (
+    transitions = materialize(
         History.by_time(status_events)
         .of_tickets(types)
         .groupBy(
@@ -196,6 +200,8 @@ def closure_outlook(tickets: DataFrame, status_events: DataFrame, max_moves: int
         )
         .agg(F.count("*").alias("moves"))
     )
+    if transitions.count() > MAX_CHAIN_TRANSITIONS:
+        return _outlook_by_joins(transitions, max_moves)
     exits = F.collect_list(F.when(F.col("target").isNotNull(), F.struct("target", "moves")))
     states = transitions.groupBy("pqrs_type", "status").agg(
         F.sum("moves").alias("visits"), F.sort_array(exits).alias("exits")
@@ -207,6 +213,21 @@ def closure_outlook(tickets: DataFrame, status_events: DataFrame, max_moves: int
     )
 
 
+def _outlook_by_joins(transitions: DataFrame, max_moves: int) -> DataFrame:
+    """The same value iteration with a join for each move, for chains of any size."""
+
+    def chances(ways: DataFrame, of_target: Column) -> DataFrame:
+        chance = F.when(F.col("status") == "CLOSED", 1.0).otherwise(F.sum(F.col("moves") * of_target) / F.sum("moves"))
+        states = ways.groupBy("pqrs_type", "status")
+        return materialize(states.agg(F.sum("moves").alias("visits"), chance.alias("close_chance")))
+
+    outlook, key = chances(transitions, F.lit(0.0)), ["pqrs_type", "target"]
+    for _ in range(max_moves):
+        targets = outlook.select("pqrs_type", F.col("status").alias("target"), "close_chance")
+        outlook = chances(salted_join(transitions, targets, key, [*key, "status"], "left"), or_zero("close_chance"))
+    return outlook
+
+
 def _steps(states: Column) -> Column:
     """For each state of a chain, whether it is ``closed``, and the position and share of its ``targets``."""
 
