@@ -36,7 +36,7 @@ from ticketlake.llm.arrays import (
 from ticketlake.llm.columns import whole_text
 from ticketlake.llm.execution import use_small_batches
 from ticketlake.llm.lookup import join_by_position
-from ticketlake.llm.words import span_hashes, string_bytes
+from ticketlake.llm.words import distinct_words, span_hashes, string_bytes
 from ticketlake.session import shuffle_partitions
 
 MAX_PIECES = 1_000_000
@@ -110,13 +110,13 @@ def _read(tokenizer_file: str) -> dict:
     return spec
 
 
-def _by_frequency(words: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+def _by_frequency(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct words and each word's place among them. Frequent ones get the small numbers, which pack best."""
-    encoded = words.dictionary_encode().combine_chunks()
-    counts = np.zeros(len(encoded.dictionary), np.int64)
-    np.add.at(counts, encoded.indices.to_numpy(), 1)
+    words, slots = distinct_words(lists)
+    counts = np.zeros(len(words), np.int64)
+    np.add.at(counts, slots, 1)
     order = np.argsort(-counts, kind="stable")
-    return encoded.dictionary.take(order), np.argsort(order).astype(np.uint32)[encoded.indices.to_numpy()]
+    return words.take(order), np.argsort(order).astype(np.uint32)[slots]
 
 
 @dataclass(frozen=True)
@@ -131,7 +131,7 @@ class _WordTable:
     is_stored = False
 
     def ask(self, content: pa.ChunkedArray) -> tuple[bytes, dict[int, bytes]]:
-        words, slots = _by_frequency(pc.list_flatten(content))
+        words, slots = _by_frequency(content)
         release_memory()
         data, offsets = string_bytes(words)
         shards = (span_hashes(data, offsets[:-1], np.diff(offsets)) % self.shards).astype(np.uint32)

@@ -22,7 +22,7 @@ from ticketlake.llm.arrays import GOLDEN, blocks, factorize, mix, offsets_of, ow
 from ticketlake.llm.columns import WORD, let, whole_text
 from ticketlake.llm.execution import settle, use_small_batches
 from ticketlake.llm.vocabularies import SUFFIXES, Vocabulary
-from ticketlake.llm.words import string_bytes, window_hashes
+from ticketlake.llm.words import distinct_words, string_bytes, window_hashes
 from ticketlake.operators.skew import broadcast_if_small
 
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
@@ -174,9 +174,7 @@ def _split(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, each word's place among them, and the texts' offsets."""
     trimmed = pc.ascii_trim_whitespace(texts)
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    encoded = pc.list_flatten(lists).dictionary_encode().combine_chunks()
-    counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return encoded.dictionary, encoded.indices.to_numpy(), offsets_of(counts)
+    return *distinct_words(lists), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
 def _scripts(words: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -26,6 +26,14 @@ def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(strings.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def distinct_words(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct strings in lists of words, and each word's place among them."""
+    if not len(words := pc.list_flatten(lists)):
+        return pa.array([], words.type), np.empty(0, np.int32)
+    encoded = words.dictionary_encode().combine_chunks()
+    return encoded.dictionary, encoded.indices.to_numpy()
+
+
 def _terminated(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar("\n", texts.type))
 
