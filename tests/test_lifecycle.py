@@ -79,11 +79,6 @@ def test_a_reopened_ticket_returns_to_the_queue(events):
     assert by_key(responded, "day", "backlog_count") == {jan(day): 1 for day in range(3, 18)}
 
 
-def test_closures_can_be_taken_from_the_history(tickets, events):
-    closed_at = by_key(lifecycle.with_closures_from_history(tickets, events), "ticket_id", "closed_at")
-    assert {"normal": at(1, 40), "reopened": at(1, 410), "stalled": None, "silent": at(2)}.items() <= closed_at.items()
-
-
 def test_the_outlook_follows_loops(spark):
     steps = {
         "a": (("IN_PROGRESS", 0), ("ON_HOLD", 1), ("IN_PROGRESS", 2), ("CLOSED", 3)),

@@ -135,26 +135,6 @@ def reopen_rates(tickets: DataFrame, status_events: DataFrame) -> DataFrame:
     )
 
 
-def with_closures_from_history(tickets: DataFrame, status_events: DataFrame) -> DataFrame:
-    """Take ``closed_at`` from the status history, for KPIs that need a ticket's final closure.
-
-    A ticket whose latest status is not terminal is open. Otherwise it closed with its last change
-    to CLOSED, and keeps its own time if that event was lost or it has no dated history.
-    """
-    events = first_per_key(status_events.select("event_id", "arrival", "ticket_id", "ts", "status_to"), ["event_id"])
-    ended = holds(F.col("status_to").isin(*domain.TERMINAL_STATES))
-    outcomes = (
-        events.where(F.col("ts").isNotNull())
-        .groupBy("ticket_id")
-        .agg(
-            F.max_by(~ended, F.struct("ts", "arrival")).alias("still_open"),
-            F.max(F.when(F.col("status_to") == "CLOSED", F.col("ts"))).alias("last_closure"),
-        )
-    )
-    closed_at = F.when(~holds(F.col("still_open")), F.coalesce("last_closure", "closed_at"))
-    return tickets.join(outcomes, "ticket_id", "left").withColumn("closed_at", closed_at).select(*tickets.columns)
-
-
 def backlog_from_history(tickets: DataFrame, status_events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tickets open at the end of each day with a new ticket, by their status at that time.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.operators import geography, kpis, maps, territory
+from ticketlake.operators import geography, maps, territory
 from ticketlake.plans import dimensions
 from ticketlake.queries import sql
 from ticketlake.session import new_workspace
