@@ -70,7 +70,10 @@ class JsonValue:
 
     def text(self) -> Column:
         """A string as it is, and any other value but null as its JSON text, numbers spelt as they were sent."""
-        return F.when(self.ascii_text().isNotNull(), F.coalesce(self.string(), verbatim(self.source, self.source_path)))
+        plain = self.ascii_text()
+        # Asking for the type is slow, so the first character goes first. A huge number reads as Infinity.
+        may_hold_numbers = F.ascii(plain).isin(*b'-0123456789[{I"') & ~self.is_string()
+        return F.when(may_hold_numbers, verbatim(self.source, self.source_path)).otherwise(self.exact(plain))
 
     def string(self) -> Column:
         return F.when(self.is_string(), self.exact(self.ascii_text()))
