@@ -8,7 +8,7 @@ from __future__ import annotations
 import ctypes
 import io
 import platform
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -112,6 +112,16 @@ def release_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
+def tidy(step: Callable[[Iterable], Iterator]) -> Callable[[Iterable], Iterator]:
+    """A function for ``mapInArrow`` that does ``step`` and then releases its memory."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        release_memory()
+
+    return run
+
+
 def unaligned_words(data: np.ndarray) -> np.ndarray:
     """A view of bytes whose element ``i`` is the 64-bit number that begins at byte ``i``."""
     return np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))

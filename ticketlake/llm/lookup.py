@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketlake.llm.arrays import blocks, join_sections, release_memory, run_offsets, split_sections
+from ticketlake.llm.arrays import blocks, join_sections, run_offsets, split_sections, tidy
 from ticketlake.llm.execution import use_small_batches
 from ticketlake.session import shuffle_partitions
 
@@ -89,19 +89,11 @@ def join_by_position(docs: DataFrame, content: Column, table: ShardedTable) -> D
     # Blocks are dealt to the tasks in turn; by hash, some tasks would get several times their share.
     turn = F.shiftright("block", 32) + F.floor(F.col("block") % (1 << 32) * tasks * _GOLDEN_RATIO)
     task = (F.when(F.col("shard") == _LAYOUT, turn).otherwise(F.col("shard")) % tasks).cast("int")
-    asked = ordered.mapInArrow(_tidy(ask), _PACKET).withColumn("task", task)
+    asked = ordered.mapInArrow(tidy(ask), _PACKET).withColumn("task", task)
     dealt = asked.hint("rebalance", "shard", "task") if table.is_stored else asked.repartitionById(tasks, "task")
-    answered = dealt.drop("task").sortWithinPartitions("shard").mapInArrow(_tidy(answer), _PACKET)
+    answered = dealt.drop("task").sortWithinPartitions("shard").mapInArrow(tidy(answer), _PACKET)
     returned = answered.repartitionById(tasks, (turn % tasks).cast("int"))
-    return returned.sortWithinPartitions("block", "shard").mapInArrow(_tidy(assemble), schema)
-
-
-def _tidy(step: Callable[[Iterable], Iterator]) -> Callable[[Iterable], Iterator]:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from step(batches)
-        release_memory()
-
-    return run
+    return returned.sortWithinPartitions("block", "shard").mapInArrow(tidy(assemble), schema)
 
 
 def _serialized(rows: pa.Table) -> bytes:

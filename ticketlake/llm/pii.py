@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.llm.arrays import look_up, offsets_of, owners, ranges, row_sums, run_offsets
+from ticketlake.llm.arrays import look_up, offsets_of, owners, ranges, row_sums, run_offsets, tidy
 from ticketlake.llm.columns import digest, spare_name, whole_text
 from ticketlake.llm.execution import settle, use_small_batches
 from ticketlake.llm.identifiers import TELLTALE, Span, canonical, find_identifiers
@@ -34,6 +34,7 @@ MAX_BROADCAST_TERMS = 1_000_000
 # Sorted term hashes, and their disclosures.
 _TermTable = tuple[np.ndarray, np.ndarray]
 
+_NEAR = "entity long, term long, context long, first boolean"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _SANITISED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
@@ -64,15 +65,11 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     use_small_batches(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
-    near = settle(
-        texts.mapInArrow(
-            lambda batches: _neighbours(batches, policy.window), "entity long, term long, context long, first boolean"
-        )
-    )
+    near = settle(texts.mapInArrow(tidy(lambda batches: _neighbours(batches, policy.window)), _NEAR))
     entities = near.where("term IS NULL").groupBy("entity").agg(F.count_if("first").alias("with_entity"))
     pairs = near.where("term IS NOT NULL").groupBy("entity", "term")
     pairs = settle(pairs.agg(F.count_if("first").alias("with_both"), F.count_distinct("context").alias("contexts")))
-    terms = texts.mapInArrow(_document_counts, "term long, documents long")
+    terms = texts.mapInArrow(tidy(_document_counts), "term long, documents long")
     terms = terms.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
     information = F.log2(docs.count() / F.col("with_entity"))

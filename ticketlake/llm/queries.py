@@ -39,10 +39,14 @@ def _held_out(folds: int) -> Column:
     return (fold(F.col("doc_id"), folds) == 1).alias("held_out")
 
 
-def round_trip_digests(docs: DataFrame) -> DataFrame:
-    """Encode and decode ``docs``: each row's ``doc_id``, ``n_tokens``, the digests of its ids and text, and ``ids``."""
-    vocabulary = tokenizer_file(BPE_FILE)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+def encoded(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``ids``."""
+    return bpe.encode(docs, tokenizer_file(BPE_FILE))
+
+
+def round_trip_digests(tokens: DataFrame) -> DataFrame:
+    """Decode what was ``encoded``: ``doc_id``, ``n_tokens``, the digests of the ids and of their text, and ``ids``."""
+    return bpe.decode(tokens, tokenizer_file(BPE_FILE)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
@@ -53,7 +57,7 @@ def round_trip_digests(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many tokens has each document, and do they decode to its text?"""
-    return round_trip_digests(read_corpus(spark, sf_dir)).drop("ids")
+    return round_trip_digests(encoded(read_corpus(spark, sf_dir))).drop("ids")
 
 
 def temperature_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
