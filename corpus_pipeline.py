@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm import jaccard, language, mixing, pii
-from ticketlake.llm.queries import MIXTURE, read_corpus, round_trip_digests
+from ticketlake.llm.execution import settle
+from ticketlake.llm.queries import MIXTURE, encoded, read_corpus, round_trip_digests
 from ticketlake.session import get_session, new_workspace
 
 
@@ -39,7 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``ids``, none for a null text, with their number and the digests of them and of their decoding."""
-    return round_trip_digests(docs)
+    # With the ids stored in between, a task needs one Python worker and not two at once.
+    return round_trip_digests(settle(encoded(docs)))
 
 
 STAGES = [
