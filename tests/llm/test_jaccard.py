@@ -84,5 +84,6 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     order = random.Random(1).sample(range(60), 60)
     edges = [*zip(order, order[1:]), *((200, leaf) for leaf in range(100, 150)), (300, 300)]
-    roots = dict(values(components(constant_table(spark, "a long, b long", edges))))
-    assert roots == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 150), 200], 100)
+    roots = components(constant_table(spark, "a long, b long", edges))
+    assert dict(values(roots)) == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 150), 200], 100)
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20

@@ -6,23 +6,25 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.llm.execution import balanced_join, settle
+from ticketlake.llm.execution import settle
+from ticketlake.operators.skew import salted_join
+from ticketlake.session import new_workspace
 
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for each node that is not a root itself.
 
-    ``edges`` has two columns of non-null nodes. Each step is an aggregate and a balanced join, so a node's
+    ``edges`` has two columns of non-null nodes. Each step is an aggregate and a salted join, so a node's
     neighbours are never gathered, and a chain of any length takes a logarithmic number of steps.
     """
-    edges = settle(_downward(edges))
+    edges = _written(_downward(edges))
     while not _are_stars(edges):
         # Each node hands its greater neighbours to its least one, and then its lesser ones.
-        handed = balanced_join(edges, _least(edges).toDF("root", "least"), ["root"], ["node"], "left")
-        handed = handed.select("node", F.coalesce("least", "root").alias("root"))
-        joined = balanced_join(handed, _least(handed), ["node"], ["node", "root"], "inner")
+        handed = salted_join(edges, _least(edges).toDF("root", "least"), ["root"], ["node"], "left")
+        handed = settle(handed.select("node", F.coalesce("least", "root").alias("root")))
+        joined = salted_join(handed, _least(handed), ["node"], ["node", "root"], "inner")
         other = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        edges = settle(_downward(joined.select(other.alias("other"), "least")))
+        edges = _written(_downward(joined.select(other.alias("other"), "least")))
     return edges
 
 
@@ -35,6 +37,13 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = roots[roots]
 
 
+def _written(edges: DataFrame) -> DataFrame:
+    """A checkpoint would keep the plan's size estimate, whose digits multiply with each step until planning stalls."""
+    spark, path = edges.sparkSession, new_workspace(edges.sparkSession)
+    edges.write.parquet(path)
+    return spark.read.schema(edges.schema).parquet(path)
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     pointed = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     return pointed.where("node != root").distinct()

@@ -41,9 +41,9 @@ def settle(rows: DataFrame) -> DataFrame:
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], identity: Sequence[str], how: Literal["inner", "left"]
 ) -> DataFrame:
-    """Join ``rows``, a third of which may share a key, to a ``lookup`` with one narrow row per key.
+    """Join ``rows``, a third of which may share a key, to a ``lookup`` of narrow rows that is usually small.
 
-    The lookup is counted and, if small, broadcast. Otherwise busy keys are salted by the rows' ``identity``.
+    It is counted and, if so, broadcast. Otherwise busy keys are salted by the rows' ``identity``.
     """
     lookup = settle(lookup)
     if is_small(lookup):

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from ticketlake.llm.arrays import offsets_of, owners, portions, ranges, run_offsets
 from ticketlake.llm.columns import digest, whole_text
 from ticketlake.llm.components import components, merge_roots
-from ticketlake.llm.execution import balanced_join, settle, use_small_batches
+from ticketlake.llm.execution import settle, use_small_batches
 from ticketlake.llm.minhash import Similarity
 from ticketlake.llm.words import span_hashes
-from ticketlake.operators.skew import broadcast_if_small
+from ticketlake.operators.skew import broadcast_if_small, salted_join
 from ticketlake.session import shuffle_partitions
 
 _TILE = ["band", "bucket", "low", "high"]
@@ -52,8 +52,7 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), part
     """
     rows, texts = _classes(docs, similarity, part_size)
     found = texts.select("digest", F.col("keeper.doc_id").alias("class_id"), "n_links")
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    return balanced_join(numbered, found, ["digest"], ["row"], "inner").select("doc_id", "class_id", "n_links")
+    return salted_join(rows, found, ["digest"], ["row"], "inner").select("doc_id", "class_id", "n_links")
 
 
 def deduplicate(docs: DataFrame, similarity: Similarity = Similarity(), part_size: int = 500) -> DataFrame:
@@ -69,15 +68,14 @@ def deduplicate(docs: DataFrame, similarity: Similarity = Similarity(), part_siz
 
 
 def _classes(docs: DataFrame, similarity: Similarity, part_size: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``doc_id`` and ``digest``; and each digest's ``n_links`` and the ``keeper`` of its class."""
+    """Each ``row`` with its ``doc_id`` and ``digest``; each digest's ``n_links`` and the ``keeper`` of its class."""
     use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", digest(whole_text()).alias("digest"), whole_text().alias("text"))
     sketch = F.arrow_udf(lambda batch: similarity.sketch(batch), "binary")("text").alias("sketch")
     places = (F.floor(F.octet_length("text") / _BYTES_PER_PLACE) + 1).alias("places")
-    rows = settle(texts.select("doc_id", "digest", sketch, places))
-    copies = rows.groupBy("digest", "sketch", "places")
-    nodes = copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    nodes = settle(nodes).withColumn("node", F.monotonically_increasing_id())
+    rows = settle(texts.select("doc_id", "digest", sketch, places).withColumn("row", F.monotonically_increasing_id()))
+    of_copies = F.min("doc_id").alias("doc_id"), F.min("row").alias("node"), F.count("*").alias("copies")
+    nodes = settle(rows.groupBy("digest", "sketch", "places").agg(*of_copies))
 
     tiles = _tiles(nodes, similarity, part_size)
     survivors = settle(_map_tiles(tiles, lambda batch: _prune(batch, similarity), tiles.schema.toDDL()))
@@ -91,8 +89,8 @@ def _classes(docs: DataFrame, similarity: Similarity, part_size: int) -> tuple[D
     root = F.coalesce("root", "node")
     rooted = settle(rooted.select("digest", "doc_id", root.alias("root"), n_links.alias("n_links")))
     keepers = rooted.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("keeper"))
-    classed = balanced_join(rooted, keepers, ["root"], ["digest"], "inner")
-    return rows.select("doc_id", "digest"), classed.select("digest", "n_links", "keeper")
+    classed = salted_join(rooted, keepers, ["root"], ["digest"], "inner")
+    return rows.select("row", "doc_id", "digest"), classed.select("digest", "n_links", "keeper")
 
 
 def _tiles(nodes: DataFrame, similarity: Similarity, part_size: int) -> DataFrame:
@@ -103,7 +101,7 @@ def _tiles(nodes: DataFrame, similarity: Similarity, part_size: int) -> DataFram
     sizes = posted.groupBy("band", "bucket").agg(F.count("*").alias("nodes"), F.sum("places").alias("places"))
     parts = F.least(F.ceil(F.col("places") / part_size), "nodes").cast("int").alias("parts")
     shared = sizes.where("nodes > 1").select("band", "bucket", parts)
-    members = balanced_join(posted, shared, ["band", "bucket"], ["node", "band"], "inner")
+    members = salted_join(posted, shared, ["band", "bucket"], ["node", "band"], "inner")
     members = members.join(nodes.select("node", "digest", "copies", "sketch"), "node")
     paired = members.withColumn("part", F.pmod(F.hash("node"), "parts"))
     paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
