@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ticketlake.llm.columns import digest
 from ticketlake.llm.execution import balanced_join, settle, use_small_batches
 from ticketlake.llm.storage import open_stream, published
+from ticketlake.operators.skew import salted_join
 from ticketlake.sources import files
 
 RECORD = pa.schema(
@@ -133,7 +134,7 @@ def catalogue(records: DataFrame) -> DataFrame:
     responses = responses.agg(F.min("page_id").alias("original"), F.min("stored_bytes").alias("original_bytes"))
     # Other records look themselves up, or all of them would share the null key.
     aimed = slim.withColumn("target", F.coalesce("refers_to_id", "record_id"))
-    joined = balanced_join(aimed, responses, ["target"], ["archive", "offset"], "left")
+    joined = salted_join(aimed, responses, ["target"], ["archive", "offset"], "left")
     is_revisit = F.col("record_type") == "revisit"
     return joined.select(
         *slim.drop("stored_bytes").columns,
