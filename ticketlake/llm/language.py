@@ -27,6 +27,7 @@ MAX_MODEL_BYTES = 256 << 20
 
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
 _FITTED = "lang string, model binary, size long, usual double, surprises array<double>"
+_SLOTS_PER_TEXT = 4
 _DISCOUNT = 0.75
 # What is left below the single characters is spread over about as many as Unicode has letters.
 _ALPHABET = 1 << 17
@@ -124,9 +125,11 @@ def _sample(labelled: DataFrame, most_texts: int, most_chars: int) -> DataFrame:
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"), F.xxhash64("text").alias("draw"))
     usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = usable.select("lang", "draw", F.length("text").alias("chars")).where(F.col("chars") <= most_chars)
-    # Spark applies a limit on the rank in each task, so a common language does not gather in one.
+    # Only the least draw of each slot goes on, so a language's window has a fixed size however common it is.
+    slots = sizes.groupBy("lang", F.pmod("draw", _SLOTS_PER_TEXT * most_texts))
+    candidates = slots.agg(F.min("draw").alias("draw"), F.min_by("chars", "draw").alias("chars"))
     drawn = Window.partitionBy("lang").orderBy("draw")
-    first = sizes.distinct().withColumn("rank", F.row_number().over(drawn)).where(F.col("rank") <= most_texts)
+    first = candidates.withColumn("rank", F.row_number().over(drawn)).where(F.col("rank") <= most_texts)
     chosen = first.withColumn("chars", F.sum("chars").over(drawn)).where(F.col("chars") <= most_chars)
     chosen = broadcast_if_small(settle(chosen.select("lang", "draw")))
     return texts.join(chosen, ["lang", "draw"], "left_semi").distinct()
