@@ -55,6 +55,16 @@ def test_a_line_is_parsed_once_and_tickets_take_one_shuffle(spark, sample_dir):
     assert "partial_max" in tickets
 
 
+@pytest.mark.parametrize(
+    "entity", [silver.tickets, silver.status_events, silver.messages, silver.attachments], ids=lambda it: it.__name__
+)
+def test_the_jvm_can_compile_the_code_generated_for_silver(spark, sample_dir, capsys, entity):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        entity(bronze.events(read_table(spark, sample_dir, "event_log"))).explain("codegen")
+    method_bytes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert 0 < min(method_bytes) and max(method_bytes) <= 8_000
+
+
 def test_volume_reads_only_three_columns(spark, sample_dir):
     [columns] = re.findall("ReadSchema: struct<(.*)>", plan(kpi_queries.kpi_volume_daily(spark, sample_dir)))
     assert columns == "source_channel:string,pqrs_type:string,created_at:timestamp"

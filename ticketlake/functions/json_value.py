@@ -68,9 +68,12 @@ class JsonValue:
         is_risky = F.octet_length(ascii_text) > F.length(ascii_text)
         return F.when(is_risky, F.get_json_object(self.source, self.source_path)).otherwise(ascii_text)
 
-    def text(self) -> Column:
-        """A string as it is, and any other value but null as its JSON text, numbers spelt as they were sent."""
-        plain = self.ascii_text()
+    def text(self, ascii_text: Column | None = None) -> Column:
+        """A string as it is, and any other value but null as its JSON text, numbers spelt as they were sent.
+
+        This looks at the ``ascii_text`` four times, so pass a column that already holds it if there is one.
+        """
+        plain = self.ascii_text() if ascii_text is None else ascii_text
         # Asking for the type is slow, so the first character goes first. A huge number reads as Infinity.
         may_hold_numbers = F.ascii(plain).isin(*b'-0123456789[{I"') & ~self.is_string()
         return F.when(may_hold_numbers, verbatim(self.source, self.source_path)).otherwise(self.exact(plain))

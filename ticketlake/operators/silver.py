@@ -23,6 +23,10 @@ from ticketlake.operators.merge import first_per_key, last_per_key
 # The event types that a ticket's record is built from.
 TICKET_EVENTS = (domain.TICKET_CREATED, domain.STATUS_CHANGED)
 
+_LABEL_KEYS = ("external_id", "source_channel", "pqrs_type", "priority", "status_to")
+_PLACE_KEYS = ("geo_region", "geo_municipio", "dane_city_code")
+_TEXTS_PER_METHOD = 3
+
 
 def _is(event_type: str) -> Column:
     return F.col("event_type") == event_type
@@ -41,23 +45,44 @@ def _text_length(data: JsonValue) -> Column:
     return _or_if_absent(data["text_len"], JsonValue.integer, F.length(_text(data)))
 
 
+@cache
+def _text_steps(keys: tuple[str, ...]) -> list[Column]:
+    data = payload()
+    steps = [{f"ascii_{key}": data[key].ascii_text() for key in keys}]
+    for start in range(0, len(keys), _TEXTS_PER_METHOD):
+        some = keys[start : start + _TEXTS_PER_METHOD]
+        steps.append({f"sent_{key}": data[key].text(F.col(f"ascii_{key}")) for key in some})
+    return [F.inline(F.array(record(**step))) for step in steps]
+
+
+def _with_texts(events: DataFrame, *keys: str) -> DataFrame:
+    """Add the text of each of the payload's ``keys`` as the column ``sent_<key>``.
+
+    The JVM compiles no method of over 8,000 bytes, and reading one text takes about a quarter of
+    that. So a few are read at a time, in generators, which get generated methods of their own.
+    """
+    for step in _text_steps(keys):
+        events = events.select("*", step)
+    return events
+
+
 @cache
 def _facts(by_event_time: bool) -> Column:
     data = payload()
     position = F.struct("ts", "line_no") if by_event_time else F.col("line_no")
     creation = record(
         position=position,
-        external_id=data["external_id"].text(),
-        source_channel=data["source_channel"].text(),
-        pqrs_type=_or_if_absent(data["pqrs_type"], JsonValue.text, domain.DEFAULT_TYPE),
-        priority=_or_if_absent(data["priority"], JsonValue.text, domain.DEFAULT_PRIORITY),
-        region=data["geo_region"].text(),
-        city_name=data["geo_municipio"].text(),
-        dane_city_code=data["dane_city_code"].text(),
+        external_id=F.col("sent_external_id"),
+        source_channel=F.col("sent_source_channel"),
+        pqrs_type=F.coalesce("sent_pqrs_type", F.when(data["pqrs_type"].is_absent(), domain.DEFAULT_TYPE)),
+        priority=F.coalesce("sent_priority", F.when(data["priority"].is_absent(), domain.DEFAULT_PRIORITY)),
+        region=F.col("sent_geo_region"),
+        city_name=F.col("sent_geo_municipio"),
+        dane_city_code=F.col("sent_dane_city_code"),
         created_at=F.col("ts"),
         **{name: parse_instant(data[name].ascii_text()) for name in ("radicated_at", "sla_due_at", "closed_at")},
     )
-    status = record(position=position, status_to=data["status_to"].text())
+    status = record(position=position, status_to=F.col("sent_status_to"))
     facts = record(
         creation=F.when(_is(domain.TICKET_CREATED), creation), status=F.when(_is(domain.STATUS_CHANGED), status)
     )
@@ -71,7 +96,7 @@ def ticket_facts(events: DataFrame, *, by_event_time: bool = False) -> DataFrame
 
     "Last" means by line number, or with ``by_event_time`` by time and then line number.
     """
-    relevant = events.where(F.col("event_type").isin(*TICKET_EVENTS))
+    relevant = _with_texts(events.where(F.col("event_type").isin(*TICKET_EVENTS)), *_LABEL_KEYS, *_PLACE_KEYS)
     return combine_facts(relevant.select("ticket_id", _facts(by_event_time)))
 
 
@@ -135,16 +160,16 @@ def messages(events: DataFrame) -> DataFrame:
 
 def status_events(events: DataFrame) -> DataFrame:
     """One row per status change, allowed or not."""
-    data = payload()
-    return events.where(_is(domain.STATUS_CHANGED)).select(
+    changes = _with_texts(events.where(_is(domain.STATUS_CHANGED)), "status_from", "status_to", "actor_role", "reason")
+    return changes.select(
         "line_no",
         "event_id",
         "ticket_id",
         "ts",
-        data["status_from"].text().alias("status_from"),
-        data["status_to"].text().alias("status_to"),
-        F.coalesce(F.upper(data["actor_role"].text()), F.lit("SYSTEM")).alias("actor_role"),
-        data["reason"].text().alias("reason"),
+        F.col("sent_status_from").alias("status_from"),
+        F.col("sent_status_to").alias("status_to"),
+        F.coalesce(F.upper("sent_actor_role"), F.lit("SYSTEM")).alias("actor_role"),
+        F.col("sent_reason").alias("reason"),
     )
 
 
