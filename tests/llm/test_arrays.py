@@ -1,6 +1,7 @@
 """The task-side helpers against plain Python."""
 
 import bisect
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, words_of
-from ticketlake.llm.arrays import pack, unpack
+from ticketlake.llm import trigrams
+from ticketlake.llm.arrays import distinct_pairs, pack, unpack
 from ticketlake.llm.elias_fano import Level, Monotone, Quantised
 from ticketlake.llm.words import word_hashes
 
 thorough = settings(max_examples=150)
 NUMBERS = st.one_of(st.integers(0, 40), st.integers(0, 1 << 20), st.integers(0, (1 << 62) - 1))
+PLACES = st.one_of(st.integers(0, 3), st.integers((1 << 30) - 2, 1 << 30), st.just((1 << 31) - 1))
 
 
 @thorough
@@ -25,6 +28,31 @@ def test_packing_is_a_round_trip(numbers):
         assert (restored.dtype, restored.tolist()) == (array.dtype, array.tolist())
 
 
+@thorough
+@given(st.lists(st.tuples(PLACES, PLACES)))
+def test_distinct_pairs_with_and_without_bits_to_spare(pairs):
+    left, right, places = distinct_pairs(*np.array(pairs, np.int64).reshape(-1, 2).T)
+    distinct = sorted(set(pairs))
+    assert list(zip(left.tolist(), right.tolist(), strict=True)) == distinct
+    assert places.tolist() == [distinct.index(pair) for pair in pairs]
+
+
+@thorough
+@given(st.lists(st.one_of(st.integers(0, 40), NUMBERS.map(lambda number: number | trigrams.HASHED))))
+def test_distinct_word_numbers_among_ranks_and_hashes(numbers):
+    distinct, places = trigrams.distinct_numbers(np.array(numbers, np.int64))
+    assert distinct.tolist() == sorted(set(numbers))
+    assert distinct[places].tolist() == numbers
+
+
+@pytest.mark.parametrize("vocabulary", [4, (1 << 21) - 1, 1 << 22])
+def test_trigrams_are_counted_whether_or_not_three_places_fit_in_a_key(vocabulary):
+    tokens = [*np.random.default_rng(0).choice([0, 1, 2, vocabulary - 1], 500).tolist(), trigrams.END]
+    rows = [(tokens[at - 1], token, token and tokens[at + 1]) for at, token in enumerate(tokens)]
+    columns, counts = trigrams.count_trigrams(np.arange(vocabulary), np.array(tokens))
+    assert list(zip(zip(*columns), counts, strict=True)) == sorted(Counter(rows).items())
+
+
 @thorough
 @given(st.lists(st.text("ab\x00é \n", max_size=40)))
 def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
@@ -60,6 +88,6 @@ def test_a_level_finds_a_child_only_under_its_own_parent(pairs):
 
 def test_quantising_keeps_the_sum_and_stays_within_a_few_percent():
     values = np.exp(np.random.default_rng(0).uniform(-14, 0, 50_000))
-    restored = Quantised(Quantised.encode(values)).at(np.arange(len(values)), 0)
+    restored = np.take(*Quantised(Quantised.encode(values)).at(np.arange(len(values)), 0))
     assert restored.sum(dtype=float) == pytest.approx(values.sum())
     assert np.abs(restored / values - 1).max() < 0.04

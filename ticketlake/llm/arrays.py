@@ -67,6 +67,29 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places.take(encoded.indices.to_numpy())
 
 
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``factorize`` for pairs of 64-bit integers from 0 to below 2**31. The distinct ones come as two columns."""
+    right_bits = int(right.max(initial=0)).bit_length()
+    keys, order = _sorted_with_order(left << right_bits | right)
+    begins = np.ones(len(keys), bool)
+    begins[1:] = keys[1:] != keys[:-1]
+    places = np.empty(len(keys), np.int64)
+    places[order] = begins.astype(np.int64).cumsum() - 1
+    keys = keys.compress(begins)
+    return keys >> right_bits, keys & (1 << right_bits) - 1, places
+
+
+def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A plain sort is several times faster than ``argsort``, so each key carries its place if it has bits to spare."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    tagged = keys << place_bits | np.arange(len(keys))
+    tagged.sort()
+    return tagged >> place_bits, tagged & (1 << place_bits) - 1
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray | float) -> np.ndarray:
     """The value for each of ``wanted`` in a table with sorted ``keys``."""
     if not len(keys):

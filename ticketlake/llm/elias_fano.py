@@ -5,21 +5,25 @@ Each class has ``encode``, which gives bytes, and is opened on a view of those.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
-from ticketlake.llm.arrays import join_sections, offsets_of, run_offsets, split_sections, unaligned_words
+from ticketlake.llm.arrays import distinct_pairs, join_sections, offsets_of, run_offsets, split_sections, unaligned_words
 
-# For each byte, the places of its set bits.
-_SET_BITS = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little"), kind="stable")
 # Eight bytes read at any bit hold this many whole bits.
 _MAX_LOW_BITS = 56
 _CODES = 256
 
+# A column with few different values: those, and each row's place among them.
+Coded = tuple[np.ndarray, np.ndarray]
+
 
 class Monotone:
     """Non-decreasing, non-negative numbers in about ``2 + log2(largest / count)`` bits each.
 
     Their low bits are packed side by side. Number ``i`` with the high part ``h`` sets bit ``h + i`` of a bit vector.
+    A reader indexes the ones or the zeros of that vector when it first needs them; the low bits stay in the file.
     """
 
     @staticmethod
@@ -36,40 +40,47 @@ class Monotone:
         head, lows, self._highs = split_sections(data)
         self.count, self._width, self._largest = head.view("<i8").tolist()
         self._lows = unaligned_words(lows)
-        self._ones_before = offsets_of(np.bitwise_count(self._highs))
-        self._zeros_before = 8 * np.arange(len(self._highs) + 1) - self._ones_before
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The numbers at these places."""
-        return (self._select(places, ones=True) - places) << self._width | self._low(places)
+        return self._zeros_before_one.take(places) << self._width | self._low(places)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first number not below each target, or ``count``; and whether it equals the target."""
         high = np.minimum(targets >> self._width, (self._largest >> self._width) + 1)
         low = targets & (1 << self._width) - 1
         # The numbers with one high part lie between two zeros of the bit vector.
-        end = self._select(high, ones=False) - high
-        first = np.where(high > 0, self._select(np.maximum(high - 1, 0), ones=False) - high + 1, 0)
-        last, searching = end.copy(), np.flatnonzero(first < end)
-        while len(searching):
-            begin, stop = first[searching], last[searching]
+        begin, stop = self._ones_before_zero.take(high), self._ones_before_zero.take(high + 1)
+        places, is_equal, rows = begin, np.zeros(len(targets), bool), np.arange(len(targets))
+        while len(searching := np.flatnonzero(begin < stop)):
+            rows, low, begin, stop = (column.take(searching) for column in (rows, low, begin, stop))
             middle = (begin + stop) >> 1
-            less = self._low(middle) < low[searching]
+            found = self._low(middle)
+            less = found < low
             begin, stop = np.where(less, middle + 1, begin), np.where(less, stop, middle)
-            first[searching], last[searching] = begin, stop
-            searching = searching[begin < stop]
-        return first, (first < end) & (self._low(first) == low)
+            places[rows], is_equal[rows.compress(found == low)] = begin, True
+        return places, is_equal
 
     def _low(self, places: np.ndarray) -> np.ndarray:
+        if not self._width:
+            return np.zeros_like(places)
         bits = places * self._width
         return self._lows[bits >> 3].view(np.int64) >> (bits & 7) & (1 << self._width) - 1
 
-    def _select(self, ranks: np.ndarray, *, ones: bool) -> np.ndarray:
-        """Where the bit vector has its one, or its zero, of each rank."""
-        before = self._ones_before if ones else self._zeros_before
-        byte = np.searchsorted(before, ranks, "right") - 1
-        bits = self._highs[byte] if ones else ~self._highs[byte]
-        return 8 * byte + _SET_BITS.ravel()[8 * bits.astype(np.intp) + ranks - before[byte]]
+    @cached_property
+    def _zeros_before_one(self) -> np.ndarray:
+        return _clear_bits_before(self._highs)
+
+    @cached_property
+    def _ones_before_zero(self) -> np.ndarray:
+        """Zeros are counted from 1 here, so entry ``h`` is where the numbers with the high part ``h`` begin."""
+        return np.append(0, _clear_bits_before(~self._highs))
+
+
+def _clear_bits_before(vector: np.ndarray) -> np.ndarray:
+    """For each set bit of a bit vector, how many clear ones come before it."""
+    places = np.flatnonzero(np.unpackbits(vector, bitorder="little").view(bool))
+    return places - np.arange(len(places))
 
 
 class Level:
@@ -95,11 +106,11 @@ class Level:
         children = np.full(len(parents), -1)
         asked = np.flatnonzero((parents >= 0) & (words >= 0))
         # In ascending order, every search moves forward through the file.
-        pairs, pair_of = np.unique(parents[asked] << 32 | words[asked], return_inverse=True)
-        contexts = run_offsets(pairs >> 32)
-        parents, sizes = pairs[contexts[:-1]] >> 32, np.diff(contexts)
+        parents, words, pair_of = distinct_pairs(parents[asked], words[asked])
+        contexts = run_offsets(parents)
+        parents, sizes = parents[contexts[:-1]], np.diff(contexts)
         base, end = self._keys.at(self._pointers.at(parents)), self._pointers.at(parents + 1)
-        places, is_equal = self._keys.successor(np.repeat(base, sizes) + (pairs & 0xFFFFFFFF) + 1)
+        places, is_equal = self._keys.successor(np.repeat(base, sizes) + words + 1)
         children[asked] = np.where(is_equal & (places <= np.repeat(end, sizes)), places - 1, -1)[pair_of]
         return children
 
@@ -118,9 +129,9 @@ class Quantised:
         means, self._codes = split_sections(data)
         self._means = means.view("<f4").copy()
 
-    def at(self, places: np.ndarray, default: float) -> np.ndarray:
+    def at(self, places: np.ndarray, default: float) -> Coded:
         """The numbers at these places, and ``default`` at -1."""
-        values = np.full(len(places), default, np.float32)
-        found = np.flatnonzero(places >= 0)
-        values[found] = self._means[self._codes[places[found]]]
-        return values
+        codes = np.full(len(places), _CODES)
+        if len(self._codes):
+            np.copyto(codes, self._codes.take(places), where=places >= 0)
+        return np.append(self._means, np.float32(default)), codes

@@ -22,23 +22,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.arrays import (
-    blocks,
-    factorize,
-    join_sections,
-    offsets_of,
-    pack,
-    row_sums,
-    shard_order,
-    split_sections,
-    unpack,
-)
+from ticketlake.llm.arrays import blocks, join_sections, offsets_of, pack, row_sums, shard_order, split_sections, unpack
 from ticketlake.llm.columns import whole_text
+from ticketlake.llm.elias_fano import Coded
 from ticketlake.llm.execution import releasing_shuffles, settle, use_small_batches
 from ticketlake.llm.lookup import join_by_position
 from ticketlake.llm.ngram_shards import TrieShard, WordShard
 from ticketlake.llm.storage import mapped, published
-from ticketlake.llm.trigrams import END, Trigrams, deal, receive, shard_of, stacked, tokens_of
+from ticketlake.llm.trigrams import END, Trigrams, count_trigrams, deal, receive, shard_of, stacked, tokens_of
 from ticketlake.llm.words import count_hashes, word_hashes
 from ticketlake.operators.merge import union_all
 from ticketlake.session import shuffle_partitions
@@ -80,8 +71,8 @@ def fit(
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, _BLOCK_BYTES):
-                grams = Trigrams.around(*tokens_of(block["text"], ranks.value))
-                yield _packets(deal(grams.shards(shards), grams.columns(), np.bincount(grams.of_row)))
+                grams, counts = count_trigrams(*tokens_of(block["text"], ranks.value))
+                yield _packets(deal(shard_of(shards, *grams[:2]), grams, counts))
 
         def build_trie(shard: int, packets: Iterable[bytes]) -> pa.RecordBatch:
             words, *counts = TrieShard.build(packets, f"{folder}/trie-{shard}", discount, tokens)
@@ -175,8 +166,8 @@ class _StoredShards:
 
     def ask(self, content: pa.ChunkedArray) -> tuple[bytes, dict[int, bytes]]:
         words, tokens = tokens_of(content, self.ranks.value)
-        grams, shards = Trigrams.around(words, tokens), self.model.shards
-        parts = deal(grams.shards(shards), grams.columns()), deal(shard_of(shards, words), [words])
+        (grams, _), shards = count_trigrams(words, tokens), self.model.shards
+        parts = deal(shard_of(shards, *grams[:2]), grams), deal(shard_of(shards, words), [words])
         questions = {shard: join_sections([part.get(shard, b"") for part in parts]) for shard in parts[0] | parts[1]}
         return pack(np.diff(words, prepend=0), tokens.astype(np.uint32)), questions
 
@@ -194,28 +185,30 @@ class _StoredShards:
         model, words, tokens = self.model, np.cumsum(gaps), tokens.astype(np.int64)
         grams = Trigrams.around(words, tokens)
         of_trie, of_words = zip(*map(split_sections, answers), strict=True)
-        pair_share, pair_rest, triple_share = _collated(of_trie, grams.shards(model.shards))[:, grams.of_row]
+        pair_share, pair_rest, triple_share = _collated(of_trie, grams.shards(model.shards)).take(grams.of_row, axis=1)
         counts, word_rest = _collated(of_words, shard_of(model.shards, words))
 
         before = np.roll(tokens, 1)
-        single = ((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))[tokens]
-        after_one = pair_share * (model.tokens / np.maximum(counts, 1))[before] + word_rest[before] * single
+        single = (counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))
+        after_one = pair_share * (model.tokens / np.maximum(counts, 1))[before] + word_rest[before] * single[tokens]
         # The trigram that ends in a token is the one around the token before it.
         after_two = np.roll(triple_share, 1) + np.roll(pair_rest, 1) * after_one
         probability = np.minimum(np.where(before == END, after_one, after_two), 1)
         offsets = np.append(0, np.flatnonzero(tokens == END) + 1)
-        sums = (row_sums(values, offsets) for values in ((counts > 0)[tokens], np.log10(single), np.log10(probability)))
-        yield [pa.array(np.diff(offsets)), *map(pa.array, sums)]
+        per_token = (counts > 0)[tokens], np.log10(single)[tokens], np.log10(probability)
+        yield [pa.array(np.diff(offsets)), *(pa.array(row_sums(values, offsets)) for values in per_token)]
 
 
-def _replies(find: Callable[..., list[np.ndarray]], questions: Iterable[np.ndarray], width: int) -> Iterator[bytes]:
-    """Answer many questions with one search. Each column of a reply has few distinct values and is sent as codes."""
+def _replies(find: Callable[..., list[Coded]], questions: Iterable[np.ndarray], width: int) -> Iterator[bytes]:
+    """Answer many questions with one search. A reply holds codes, and only the values that they stand for."""
     tables = [receive(question, width) if len(question) else stacked([], width) for question in questions]
     columns = find(*stacked(tables, width))
     for start, stop in pairwise(offsets_of([len(table[0]) for table in tables])):
         arrays = []
-        for values, codes in (factorize(column[start:stop]) for column in columns):
-            arrays += [values, codes.astype(np.min_scalar_type(len(values)))]
+        for values, codes in columns:
+            used = np.bincount(codes[start:stop], minlength=len(values)) > 0
+            renumbered = (np.cumsum(used) - 1).astype(np.min_scalar_type(used.sum()))
+            arrays += [values[used], renumbered.take(codes[start:stop])]
         yield pack(*arrays)
 
 
@@ -224,5 +217,7 @@ def _collated(replies: Iterable[np.ndarray], shards: np.ndarray) -> np.ndarray:
     tables = ([values[codes] for values, codes in zip(arrays[::2], arrays[1::2])] for arrays in map(unpack, replies))
     in_shard_order = np.concatenate([np.array(table) for table in tables], axis=1)
     columns = np.empty_like(in_shard_order)
-    columns[:, shard_order(shards)] = in_shard_order
+    order = shard_order(shards)
+    for column, values in zip(columns, in_shard_order, strict=True):
+        column[order] = values
     return columns

@@ -7,9 +7,9 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 from ticketlake.llm.arrays import factorize, join_sections, offsets_of, split_sections
-from ticketlake.llm.elias_fano import Level, Monotone, Quantised
+from ticketlake.llm.elias_fano import Coded, Level, Monotone, Quantised
 from ticketlake.llm.storage import mapped, published
-from ticketlake.llm.trigrams import HASHED, Trigrams, receive, stacked
+from ticketlake.llm.trigrams import HASHED, Trigrams, distinct_numbers, receive, stacked
 
 # A task adds up what it has received whenever this many more rows have come. A table costs some rows by itself.
 _FOLD_ROWS = 1 << 20
@@ -25,7 +25,7 @@ class TrieShard:
 
         def tally(tables: list[list[np.ndarray]]) -> tuple[Trigrams, np.ndarray]:
             *numbers, counts = stacked(tables, 4)
-            words, places = factorize(np.concatenate(numbers))
+            words, places = distinct_numbers(np.concatenate(numbers))
             grams = Trigrams.of_rows(words, *np.split(places, 3))
             return grams, np.bincount(grams.of_row, counts).astype(np.int64)
 
@@ -55,7 +55,7 @@ class TrieShard:
         self._words, self._pairs, self._triples = _Vocabulary(words), Level(pairs), Level(triples)
         self._pair_shares, self._pair_rests, self._triple_shares = map(Quantised, values)
 
-    def find(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> list[np.ndarray]:
+    def find(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> list[Coded]:
         """For each trigram: its leading pair's share, the rest that this leaves as a context, and its own share."""
         first, second, third = np.split(self._words.find(np.concatenate([first, second, third])), 3)
         pairs = self._pairs.find(first, second)
@@ -72,7 +72,7 @@ class WordShard:
 
         def add_up(tables: list[list[np.ndarray]]) -> list[np.ndarray]:
             numbers, *counts = stacked(tables, 3)
-            words, places = factorize(numbers)
+            words, places = distinct_numbers(numbers)
             return [words, *(np.bincount(places, column).astype(np.int64) for column in counts)]
 
         words, counts, followers = add_up(_folded(packets, 1, add_up))
@@ -85,11 +85,11 @@ class WordShard:
         words, counts, rests = split_sections(mapped(path))
         self._words, self._counts_before, self._rests = _Vocabulary(words), Monotone(counts), Quantised(rests)
 
-    def find(self, numbers: np.ndarray) -> list[np.ndarray]:
+    def find(self, numbers: np.ndarray) -> list[Coded]:
         """Each word's exact count, and the rest that it leaves as a context."""
         places = self._words.find(numbers)
         counts = self._counts_before.at(places + 1) - self._counts_before.at(np.maximum(places, 0))
-        return [counts, self._rests.at(places, 1)]
+        return [factorize(counts), self._rests.at(places, 1)]
 
 
 class _Vocabulary:
@@ -104,7 +104,7 @@ class _Vocabulary:
 
     def find(self, numbers: np.ndarray) -> np.ndarray:
         """Each number's place, or -1."""
-        distinct, places = factorize(numbers)
+        distinct, places = distinct_numbers(numbers)
         ranked, is_ranked = self._ranked.successor(distinct[distinct < HASHED])
         hashed, is_hashed = self._hashed.successor(distinct[distinct >= HASHED] - HASHED)
         return np.where(np.append(is_ranked, is_hashed), np.append(ranked, hashed + self._ranked.count), -1)[places]

@@ -12,28 +12,43 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from ticketlake.llm.arrays import GOLDEN, by_shard, factorize, look_up, mix, pack, unpack
+from ticketlake.llm.arrays import GOLDEN, by_shard, distinct_pairs, factorize, look_up, mix, pack, run_offsets, unpack
 from ticketlake.llm.words import word_hashes
 
 END = 0
 HASHED = 1 << 62
 
+_KEY_BITS = 63
+
 
 def tokens_of(texts: pa.ChunkedArray, ranks: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' distinct word numbers in ascending order, and each token's place among them. ``END`` ends a text."""
     hashes, offsets = word_hashes(texts.combine_chunks(), lower=True)
     distinct, places = factorize(hashes)
     numbers = look_up(*ranks, distinct, (distinct >> 2).view(np.int64) | HASHED)
-    words, word_of = np.unique(np.append(numbers, END), return_inverse=True)
+    words, word_of = distinct_numbers(np.append(numbers, END))
     return words, np.insert(word_of[places], offsets[1:], END)
 
 
+def distinct_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``factorize`` for word numbers. Ranks are dense, so they are ticked off in a table and not hashed."""
+    rare = np.flatnonzero(numbers >= HASHED)
+    hashed, places = factorize(numbers[rare])
+    slots = numbers.copy()
+    slots[rare] = END
+    ranks = slots.max(initial=END) + 1
+    slots[rare] = ranks + places
+    present = np.zeros(ranks + len(hashed), bool)
+    present[slots] = True
+    return np.append(np.flatnonzero(present[:ranks]), hashed), (np.cumsum(present) - 1).take(slots)
+
+
 def shard_of(shards: int, *columns: np.ndarray) -> np.ndarray:
     """The shard for each row of word numbers."""
-    hashes = np.zeros(len(columns[0]), np.uint64)
-    for numbers in columns:
-        hashes = mix(hashes + numbers.view(np.uint64) + GOLDEN)
-    return (hashes >> 32) * shards >> 32
+    hashes = columns[0].view(np.uint64)
+    for numbers in columns[1:]:
+        hashes = hashes * GOLDEN + numbers.view(np.uint64)
+    return (mix(hashes) >> 32) * shards >> 32
 
 
 @dataclass(frozen=True)
@@ -52,14 +67,13 @@ class Trigrams:
 
     @classmethod
     def of_rows(cls, words: np.ndarray, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> Trigrams:
-        pairs, pair_of = np.unique(first << 32 | second, return_inverse=True)
-        triples, of_row = np.unique(pair_of << 32 | third, return_inverse=True)
-        return cls(words, pairs >> 32, pairs & 0xFFFFFFFF, triples >> 32, triples & 0xFFFFFFFF, of_row)
+        first, second, pair_of = distinct_pairs(first, second)
+        return cls(words, first, second, *distinct_pairs(pair_of, third))
 
     @classmethod
     def around(cls, words: np.ndarray, tokens: np.ndarray) -> Trigrams:
         """One row around each token. ``END`` also precedes a text and follows itself, so each token leads one row."""
-        return cls.of_rows(words, np.roll(tokens, 1), tokens, np.where(tokens == END, END, np.roll(tokens, -1)))
+        return cls.of_rows(words, *_rows_around(tokens))
 
     def columns(self) -> list[np.ndarray]:
         """The three word numbers of each trigram."""
@@ -70,16 +84,34 @@ class Trigrams:
         return shard_of(shards, self.words[self.first], self.words[self.second])[self.pair]
 
 
+def count_trigrams(words: np.ndarray, tokens: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The ``columns`` of ``Trigrams.around`` and each row's count. If three places fit in a key, one sort does it."""
+    bits = len(words).bit_length()
+    if 3 * bits > _KEY_BITS:
+        grams = Trigrams.around(words, tokens)
+        return grams.columns(), np.bincount(grams.of_row)
+    first, second, third = _rows_around(tokens)
+    keys = (first << bits | second) << bits | third
+    keys.sort()
+    offsets = run_offsets(keys)
+    keys = keys.take(offsets[:-1])
+    return [words.take(keys >> shift & (1 << bits) - 1) for shift in (2 * bits, bits, 0)], np.diff(offsets)
+
+
+def _rows_around(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.roll(tokens, 1), tokens, np.where(tokens == END, END, np.roll(tokens, -1))
+
+
 def deal(shards: np.ndarray, words: list[np.ndarray], *counts: np.ndarray) -> dict[int, bytes]:
     """Cut a table into one packet per shard. Hashes are set aside and the first column is stored as gaps."""
     counts = [column.astype(np.min_scalar_type(int(column.max(initial=0)))) for column in counts]
     packets = {}
     for shard, rows in by_shard(shards):
-        numbers = np.array([column[rows] for column in words])
-        is_hashed = numbers >= HASHED
-        short = np.where(is_hashed, 0, numbers + 1).astype(np.uint32)
+        numbers = np.array([column.take(rows) for column in words])
+        rare, short = np.flatnonzero(numbers >= HASHED), numbers.astype(np.uint32) + 1
+        short.put(rare, 0)
         short[0, 1:] = np.diff(short[0])
-        packets[shard] = pack(numbers[is_hashed].view(np.uint64), *short, *(column[rows] for column in counts))
+        packets[shard] = pack(numbers.take(rare).view(np.uint64), *short, *(column.take(rows) for column in counts))
     return packets
 
 
