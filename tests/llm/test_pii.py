@@ -3,6 +3,7 @@
 import math
 import re
 import time
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -34,6 +35,22 @@ def plain_identifiers(text):
     return [(kind, *m.span()) for kind, (shape, ok) in kinds.items() for m in re.finditer(shape, text) if ok(m[0])]
 
 
+def plain_disclosures(texts):
+    with_term, with_entity, with_both = Counter(), Counter(), Counter()
+    for text in filter(None, texts):
+        spans, words = [span[1:] for span in plain_identifiers(text)], list(re.finditer(r"[^\W_]+", text))
+        free = [word for word in words if not any(start <= word.start() and word.end() <= end for start, end in spans)]
+        pairs = set()
+        for start, end in spans:
+            place = sum(word.start() < start for word in free)
+            pairs |= {(text[start:end], word[0].lower()) for word in free[max(place - 10, 0) : place + 10]}
+        with_term.update({word[0].lower() for word in words})
+        with_entity.update({text[start:end] for start, end in spans})
+        with_both.update(pairs)
+    for (entity, term), both in with_both.items():
+        yield 1 + math.log2(both / with_term[term]) / math.log2(len(texts) / with_entity[entity])
+
+
 @settings(max_examples=1_500)
 @given(st.lists(st.sampled_from([*"a@.+-( é🙂017", "256", "0009", "a@b.c", "1.2.3", "+1 555 01", CARD])).map("".join))
 def test_identifiers_are_the_plain_patterns_matches(text):
@@ -59,8 +76,10 @@ def corpus(spark):
 
 
 def test_disclosure_is_the_share_of_an_entitys_information(corpus):
-    expected = [(pytest.approx((6 + math.log2(3 / 4)) / 6), False), (1, False), (1, True)]
-    assert sorted(values(corpus[2], "disclosure", "is_thin")) == expected
+    texts, _, terms = corpus
+    firm, thin = (sorted(values(terms.where(kind), "disclosure")) for kind in ("NOT is_thin", "is_thin"))
+    assert firm == [pytest.approx((6 + math.log2(3 / 4)) / 6), 1]
+    assert sorted(firm + thin) == pytest.approx(sorted(share for share in plain_disclosures(texts) if share >= 0.8))
 
 
 @pytest.mark.parametrize("most_broadcast", [pii.MAX_BROADCAST_TERMS, 0])
@@ -74,11 +93,35 @@ def test_revealing_terms_go_everywhere_and_clean_texts_stay(corpus, monkeypatch,
     assert [span["kind"] for span in found[0][1]] == ["email", "term"]
     assert "[NAME] has [PHONE]" in found[3][0]
     assert found[6] == ("Ask 🙂 [NAME].", [{"kind": "term", "start": 6, "end": 12}])
-    assert [found[n][0] for n in (7, 10, 11)] == ["a copied passage with [IP] in it", "[IP] [CARD]", "[EMAIL]"]
+    copied = "[WORD] [WORD] [WORD] [WORD] [IP] [WORD] [WORD]"
+    assert [found[n][0] for n in (7, 10, 11)] == [copied, "[IP] [CARD]", "[EMAIL]"]
     assert found[12][0] == " writes from [IP]"
     assert [found[n] for n in range(13, len(texts))] == [(text, []) for text in texts[13:]]
 
 
+@pytest.fixture(params=[pii.MAX_BROADCAST_TERMS, 0], ids=["broadcast", "joined"])
+def sanitised(spark, monkeypatch, request):
+    """Sanitises texts among 500 others that have neither names nor identifiers."""
+    monkeypatch.setattr(pii, "MAX_BROADCAST_TERMS", request.param)
+
+    def among_others(texts):
+        found = dict(values(pii.sanitise(documents(spark, texts + ["regards ask"] * 500)), "doc_id", "text"))
+        return [found[n] for n in range(len(texts))]
+
+    return among_others
+
+
+def test_a_name_leaves_a_copied_signature_though_it_occurs_once_elsewhere(sanitised):
+    texts = ["Regards Quillon q@mail.example"] * 20 + ["Ask Quillon"]
+    assert sanitised(texts) == ["Regards  [EMAIL]"] * 20 + ["Ask Quillon"]
+
+
+def test_a_name_beside_two_identifiers_goes_only_where_one_of_them_is(sanitised):
+    far_off = "Vextra " + "ask " * 10
+    texts = ["Vextra v@mail.example", f"{far_off}Vextra +1 555 010 0000", f"{far_off}10.0.0.1"]
+    assert sanitised(texts) == ["[NAME] [EMAIL]", f"[NAME] {'ask ' * 10}[NAME] [PHONE]", f"{far_off}[IP]"]
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_an_entity_in_every_document_reveals_nothing(spark, count):
     rows = [{"doc_id": None, "text": f"office {'x' * n} a@b.example"} for n in range(count)]

@@ -5,7 +5,7 @@ are the direct identifiers in the corpus. An entity ``c`` holds ``IC(c) = -log p
 ``t`` reveals ``PMI(c; t) = log p(c, t) / (p(c) p(t))`` of that. The ratio of the two is the term's *disclosure*:
 1 if the term never occurs without the entity, 0 if they are independent. A term that discloses too much is
 generalised or removed wherever it occurs, also in documents that do not name the entity. Where the evidence for
-that is too thin, a term counts only if it never occurs apart from the entity, and only in texts with an identifier.
+that is too thin, the term is treated only in the documents that hold the entity.
 
 Terms are runs of letters and digits in any case. Probabilities are shares of all documents.
 """
@@ -31,8 +31,9 @@ from ticketlake.operators.skew import salted_join
 
 MAX_BROADCAST_TERMS = 1_000_000
 
-# Sorted term hashes, and their disclosures.
-_TermTable = tuple[np.ndarray, np.ndarray]
+# Sorted term hashes, the entities that they reveal, and their disclosures.
+_TermTable = tuple[np.ndarray, np.ndarray, np.ndarray]
+_TERM_COLUMNS = ("term", "entity", "disclosure")
 
 _NEAR = "entity long, term long, context long, first boolean"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
@@ -58,8 +59,9 @@ class Policy:
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """``term``, ``disclosure`` and ``is_thin`` for the terms of ``text`` that reveal too much of some entity.
+    """``term``, ``entity``, ``disclosure`` and ``is_thin`` for the terms of ``text`` that reveal too much.
 
+    A term has a row for each entity that it reveals on thin evidence, and one for its highest firm disclosure.
     Terms and entities leave the tasks only as 64-bit hashes. Every row counts as a document, also a repeated
     one or one with a null text. An entity that is in all documents holds no information to reveal.
     """
@@ -76,10 +78,12 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     mutual = information + F.log2(F.col("with_both") / F.col("with_term"))
     is_thin = F.least("with_both", "contexts") < policy.least_contexts
     counted = salted_join(pairs, terms, ["term"], ["entity", "term"], "inner").withColumn("is_thin", is_thin)
-    proven = settle(counted.where("NOT is_thin OR with_both = with_term"))
-    scored = salted_join(proven, entities, ["entity"], ["entity", "term"], "inner").groupBy("term", "is_thin")
-    scored = scored.agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
-    return settle(scored.where(F.col("disclosure") >= policy.generalise_from))
+    scored = salted_join(settle(counted), entities, ["entity"], ["entity", "term"], "inner")
+    scored = scored.withColumn("disclosure", F.try_divide(mutual, information))
+    revealing = scored.where(F.col("disclosure") >= policy.generalise_from)
+    scopes = revealing.groupBy("term", "is_thin", F.when(F.col("is_thin"), F.col("entity")))
+    worst = scopes.agg(F.max(F.struct("disclosure", "entity")).alias("worst"))
+    return settle(worst.select("term", "worst.entity", "worst.disclosure", "is_thin"))
 
 
 def sanitise(
@@ -95,7 +99,7 @@ def sanitise(
     terms = revealing_terms(docs, policy) if terms is None else terms
     columns, broadcasts = [], []
     for is_thin in (False, True):
-        some, name = terms.where(F.col("is_thin") == is_thin).select("term", "disclosure"), spare_name(docs, "terms")
+        some, name = terms.where(F.col("is_thin") == is_thin).select(*_TERM_COLUMNS), spare_name(docs, "terms")
         is_small = some.count() <= MAX_BROADCAST_TERMS
         docs = docs.withColumn(name, F.lit(False)) if is_small else _with_own_terms(docs, some, name, is_thin)
         columns.append(name)
@@ -129,14 +133,16 @@ def _with_own_terms(docs: DataFrame, terms: DataFrame, name: str, is_thin: bool)
     listed = F.arrow_udf(list_terms, "array<long>")(whole_text("row.text"))
     uses = settle(rows.select("digest", F.explode(listed).alias("term")))
     found = salted_join(uses, terms, ["term"], ["digest", "term"], "inner")
-    own = found.groupBy("digest").agg(F.collect_set(F.struct("term", "disclosure")).alias(name))
+    own = found.groupBy("digest").agg(F.collect_set(F.struct(*_TERM_COLUMNS)).alias(name))
     told_apart = rows.withColumn("identity", F.xxhash64(F.to_json("row")))
     return salted_join(told_apart, own, ["digest"], ["identity"], "left").select("row.*", name)
 
 
-def _term_table(terms: pa.Array, disclosures: pa.Array) -> _TermTable:
-    keys, places = np.unique(terms.to_numpy(), return_index=True)
-    return keys, disclosures.to_numpy()[places]
+def _term_table(*columns: pa.Array) -> _TermTable:
+    terms, entities, disclosures = (column.to_numpy() for column in columns)
+    order = np.lexsort([entities, terms])
+    places = order[run_offsets(terms[order], entities[order])[:-1]]
+    return terms[places], entities[places], disclosures[places]
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -167,6 +173,10 @@ def _identifiers(texts: pa.Array) -> dict[int, list[Span]]:
     return {place: spans for place in suspects if (spans := find_identifiers(texts[place].as_py()))}
 
 
+def _entity(text: str, span: Span) -> int:
+    return xxhash.xxh3_64_intdigest(canonical(text, span).encode()) - (1 << 63)
+
+
 def _neighbours(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """A row with a null term for each mention of an entity, and one for each term near it.
 
@@ -184,7 +194,7 @@ def _neighbours(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.R
             terms, term_starts = hashes[own][free], starts[own][free]
             for span in spans:
                 place = np.searchsorted(term_starts, span.start)
-                entity = xxhash.xxh3_64_intdigest(canonical(text, span).encode()) - (1 << 63)
+                entity = _entity(text, span)
                 mentions.append((doc, entity, np.append(0, terms[max(place - window, 0) : place + window])))
         docs, entities, near = zip(*mentions, strict=True)
         terms, offsets = np.concatenate(near), offsets_of([len(each) for each in near])
@@ -206,15 +216,27 @@ def _outside(spans: list[Span], starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return free
 
 
+def _disclosures_of(held: list[int], hashes: np.ndarray, table: _TermTable) -> np.ndarray:
+    """For each of a text's terms, the most that it discloses of any of the entities ``held`` by that text."""
+    terms, entities, disclosures = table
+    distinct, places = np.unique(hashes, return_inverse=True)
+    firsts = np.searchsorted(terms, distinct)
+    counts = np.searchsorted(terms, distinct, "right") - firsts
+    pairs, most = ranges(firsts, counts), np.zeros(len(distinct))
+    np.maximum.at(most, owners(offsets_of(counts)), disclosures[pairs] * np.isin(entities[pairs], held))
+    return most[places]
+
+
 def _sanitise(texts: pa.Array, firm: _TermTable, thin: _TermTable, policy: Policy) -> pa.StructArray:
     hashes, starts, ends, offsets = _terms(texts)
-    identifiers, disclosures = _identifiers(texts), look_up(*firm, hashes, 0.0)
-    for place in identifiers:
-        own = slice(offsets[place], offsets[place + 1])
-        disclosures[own] = np.maximum(disclosures[own], look_up(*thin, hashes[own], 0.0))
+    firm_terms, _, firm_disclosures = firm
+    identifiers, disclosures = _identifiers(texts), look_up(firm_terms, firm_disclosures, hashes, 0.0)
+    cleaned, found = texts.to_pylist(), [[] for _ in texts]
+    for place, spans in identifiers.items():
+        own, held = slice(offsets[place], offsets[place + 1]), [_entity(cleaned[place], span) for span in spans]
+        disclosures[own] = np.maximum(disclosures[own], _disclosures_of(held, hashes[own], thin))
     hits = np.flatnonzero(disclosures >= policy.generalise_from)
     hit_offsets = np.searchsorted(hits, offsets)
-    cleaned, found = texts.to_pylist(), [[] for _ in texts]
     for place in identifiers.keys() | set(np.flatnonzero(np.diff(hit_offsets)).tolist()):
         text, spans = cleaned[place], identifiers.get(place, [])
         masks = _placeholders(spans)
@@ -224,6 +246,8 @@ def _sanitise(texts: pa.Array, firm: _TermTable, thin: _TermTable, policy: Polic
             masks[span] = "" if disclosures[hit] >= policy.remove_from else _generalised(text[span.start : span.end])
         found[place] = list(masks)
         # Masking can uncover an identifier, such as a card number whose digits ran on into an address.
+        if len(own):
+            masks |= _placeholders(_uncovered(text, spans))
         while masks:
             text = _masked(text, masks)
             masks = _placeholders(find_identifiers(text))
@@ -232,6 +256,19 @@ def _sanitise(texts: pa.Array, firm: _TermTable, thin: _TermTable, policy: Polic
     return pa.StructArray.from_arrays(fields, ["text", "spans"])
 
 
+def _uncovered(text: str, spans: list[Span]) -> list[Span]:
+    """The identifiers that show once ``spans`` are masked. Masking a term within one first would leave its rest."""
+    found = []
+    while spans:
+        chars = list(text)
+        for span in spans:
+            chars[span.start : span.end] = "]" * (span.end - span.start)
+        text = "".join(chars)
+        spans = find_identifiers(text)
+        found += spans
+    return found
+
+
 def _placeholders(spans: list[Span]) -> dict[Span, str]:
     return {span: f"[{span.kind.upper()}]" for span in spans}
 
