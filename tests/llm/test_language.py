@@ -1,5 +1,8 @@
 """Language identification: a proper model, held-out accuracy, and rejection."""
 
+import random
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -44,6 +47,20 @@ def test_foreign_texts_and_those_without_letters_are_rejected(spark, identifier)
     assert values(language.drop_rejected(docs, identifier)) == values(docs)[5:]
 
 
+@pytest.mark.parametrize("kind", ["gibberish", "foreign"])
+def test_a_few_percent_of_mislabelled_texts_do_not_set_the_limit(spark, kind):
+    # The gibberish and the wrong labels are made up for the test.
+    gibberish = ["".join(random.Random(n).choices(string.ascii_lowercase + "    ", k=400)) for n in range(12)]
+    strays = gibberish if kind == "gibberish" else [prose(n, 150, "xb") for n in range(12)]
+    docs = documents(spark, [prose(n, 20 + n) for n in range(200)] + strays)
+    assert sorted(values(language.drop_rejected(docs, language.fit(docs)), "doc_id")) == list(range(200))
+
+
+def test_a_majority_of_near_copies_makes_no_outliers_of_the_other_texts(spark):
+    docs = documents(spark, [f"{prose(0, 150)} {prose(n, 3)} {n}" if n >= 30 else prose(n, 150) for n in range(200)])
+    assert language.drop_rejected(docs, language.fit(docs)).count() == 200
+
+
 def test_a_verdict_does_not_depend_on_the_neighbouring_rows(spark, identifier):
     forwards, backwards = (language.identify(documents(spark, ODD_TEXTS[::step]), identifier) for step in (1, -1))
     assert values(forwards, "lang_pred", "cross_entropy") == values(backwards, "lang_pred", "cross_entropy")[::-1]

@@ -36,6 +36,11 @@ _STEADY_SYMBOLS = 200
 _LEAST_CALIBRATION_TEXTS = 10
 # The rejection limit is never nearer than this many robust standard deviations.
 _LEAST_DEVIATIONS = 8
+# Outliers are sought with a model of this share of the texts, those that fit best, chosen this many times.
+_CORE_SHARE = 0.75
+_CORE_PASSES = 2
+# Texts that share stretches of this many characters have them from one passage.
+_PASSAGE_CHARS = 24
 
 
 @dataclass(frozen=True)
@@ -85,8 +90,9 @@ def fit(
     """Learn from the rows with a ``lang`` and a ``text`` that has a letter.
 
     Each language is fitted on a bounded sample, drawn by hash: at most ``sample_texts`` distinct whole texts with
-    ``sample_chars`` characters in all. Rejection is calibrated by two-fold cross-validation on those texts, so
-    that at most the share ``false_rejections`` of them is rejected; with fewer than ten there is no limit.
+    ``sample_chars`` characters in all. Outliers among them, such as gibberish or foreign text under the label,
+    are left out. Rejection is calibrated by two-fold cross-validation on the others, so that at most the share
+    ``false_rejections`` of those is rejected; with fewer than ten there is no limit.
     Raises ValueError if the models outgrow ``MAX_MODEL_BYTES``.
     """
     spark = labelled.sparkSession
@@ -98,8 +104,7 @@ def fit(
     rows = sorted(fitted.collect(), key=lambda row: row.lang)
     surprises, limit = np.array([value for row in rows for value in row.surprises]), np.inf
     if len(surprises) >= _LEAST_CALIBRATION_TEXTS:
-        deviation = 1.4826 * np.median(np.abs(surprises))
-        limit = max(np.quantile(surprises, 1 - false_rejections, method="higher"), _LEAST_DEVIATIONS * deviation)
+        limit = max(np.quantile(surprises, 1 - false_rejections, method="higher"), _robust_limit(surprises))
     models = spark.sparkContext.broadcast([unpack(row.model) for row in rows])
     return Identifier([row.lang for row in rows], models, np.array([row.usual for row in rows]), limit, order)
 
@@ -136,22 +141,64 @@ def _sample(labelled: DataFrame, most_texts: int, most_chars: int) -> DataFrame:
 
 
 def _fit_language(rows: pa.Table, order: int) -> pa.Table:
-    grams, places, offsets = _grams(rows.sort_by("draw")["text"].combine_chunks(), order)
-    symbols = np.diff(offsets)
+    texts = rows.sort_by("draw")["text"].combine_chunks()
+    grams, places, offsets = _grams(texts, order)
+    symbols, sound = np.diff(offsets), ~_outliers(grams, places, offsets, _originals(texts))
     usual, surprises = np.inf, np.empty(0)
     if len(rows) > 1:
-        halves, entropies = np.arange(len(rows)) % 2 == 0, np.empty(len(rows))
-        for held in (halves, ~halves):
-            counts = np.bincount(places[np.repeat(~held, symbols)], minlength=len(grams))
-            entropies[held] = _entropies(_kneser_ney(grams, counts), grams, places, offsets)[held]
+        entropies = _cross_validated(grams, places, offsets, sound)[sound]
         usual = np.median(entropies)
-        surprises = _surprise(entropies, usual, symbols)
-    model = _kneser_ney(grams, np.bincount(places))
+        surprises = _surprise(entropies, usual, symbols[sound])
+    model = _kneser_ney(grams, np.bincount(places[np.repeat(sound, symbols)], minlength=len(grams)))
     size = sum(table.nbytes for table in model) + surprises.nbytes
     fitted = {"model": [pack(*model)], "size": [size], "usual": [usual], "surprises": [surprises]}
     return pa.table({"lang": rows["lang"][:1]} | fitted)
 
 
+def _originals(texts: pa.Array) -> np.ndarray:
+    """Which texts are not mostly made of passages that came before."""
+    points, offsets = folded_points(texts, str.isalpha)
+    stretches = np.lib.stride_tricks.sliding_window_view(np.pad(points, (0, _PASSAGE_CHARS - 1)), _PASSAGE_CHARS)
+    is_new = np.zeros(len(points), bool)
+    is_new[np.unique(_hashes(stretches), return_index=True)[1]] = True
+    return 2 * row_sums(is_new, offsets) > np.diff(offsets)
+
+
+def _outliers(grams: np.ndarray, places: np.ndarray, offsets: np.ndarray, originals: np.ndarray) -> np.ndarray:
+    """Which texts lie beyond the robust limit under a model of those that fit best.
+
+    A model of all texts would learn the foreign ones too. Only ``originals`` say what is usual, since beside a
+    large group of near copies every other text would be an outlier. A text that merely quotes something foreign
+    is none either: an outlier also needs more bits per symbol than the language does by letter frequencies alone.
+    """
+    symbols = np.diff(offsets)
+    if originals.sum() < _LEAST_CALIBRATION_TEXTS:
+        return np.zeros(len(symbols), bool)
+    # The first choice goes by how rare a text's n-grams are: those of a minority are rare however regular it is.
+    counts = np.bincount(places[np.repeat(originals, symbols)], minlength=len(grams))
+    surprises = row_sums(-np.log2(counts + 1)[places], offsets) / np.maximum(symbols, 1)
+    for _ in range(_CORE_PASSES):
+        core = originals & (surprises <= np.quantile(surprises[originals], _CORE_SHARE))
+        entropies = _cross_validated(grams, places, offsets, core)
+        surprises = _surprise(entropies, np.median(entropies[originals]), symbols)
+    letters = np.bincount(grams[places[np.repeat(core, symbols)], -1])
+    shares = letters[letters > 0] / letters.sum()
+    return (surprises > _robust_limit(surprises[originals])) & (entropies > -shares @ np.log2(shares))
+
+
+def _cross_validated(grams: np.ndarray, places: np.ndarray, offsets: np.ndarray, learned: np.ndarray) -> np.ndarray:
+    """Each text's bits per symbol under a model of half the ``learned`` texts, never itself among them."""
+    halves, entropies = np.cumsum(learned) % 2 == 1, np.empty(len(learned))
+    for held in (halves, ~halves):
+        counts = np.bincount(places[np.repeat(learned & ~held, np.diff(offsets))], minlength=len(grams))
+        entropies[held] = _entropies(_kneser_ney(grams, counts), grams, places, offsets)[held]
+    return entropies
+
+
+def _robust_limit(surprises: np.ndarray) -> float:
+    return _LEAST_DEVIATIONS * 1.4826 * np.median(np.abs(surprises))
+
+
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams as rows of code points, the n-gram that ends at each symbol, and the texts' offsets."""
     points, offsets = folded_points(texts, str.isalpha)
