@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.build import records, values
 from tests.llm.texts import ODD_TEXTS, documents
-from ticketlake.llm import mixing
+from ticketlake.llm import mixing, queries
 from ticketlake.llm.mixing import Mixture
 from ticketlake.sources.tables import constant_table
 
@@ -53,6 +53,11 @@ def test_one_epoch_of_odd_rows_is_the_rows_themselves(spark, nothing_is_small):
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_ready_made_job_draws_all_of_a_single_source(spark, tmp_path):
+    documents(spark, ["one two three"] * 50).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(values(queries.temperature_mix(spark, str(tmp_path)), "doc_id")) == list(range(50))
+
+
 def test_no_rows_give_no_draws(spark):
     assert values(mixing.mix(documents(spark, []))) == []
 

@@ -41,7 +41,8 @@ def test_each_stages_decisions_take_effect(run):
     assert {row["doc_id"]: row["text"] for row in masked} == texts
     assert all(row["n_chars"] == len(row["text"]) for row in masked)
     draws = Counter(row["source"] for row in mixed)
-    assert draws["hot"] < 35 and draws[None] > 20
+    # An entropy of 0.98 means weights of 0.583 and 0.417, and the budget is all 60 documents' tokens.
+    assert draws == {"hot": 35, None: 25}
     library = Tokenizer.from_file(tokenizer_file(BPE_FILE))
     expected = [(row["doc_id"], library.encode(texts[row["doc_id"]]).ids) for row in mixed]
     assert sorted((row["doc_id"], row["ids"]) for row in encoded) == sorted(expected)

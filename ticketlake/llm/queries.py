@@ -19,7 +19,7 @@ from ticketlake.sources.tables import spread_if_small, table_path
 
 BPE_FILE = "byte_bpe_50k.json"
 FERTILITY_FILES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
-MIXTURE = mixing.Mixture(target_entropy=0.98, max_epochs=4.0, budget_share=0.9)
+MIXTURE = mixing.Mixture(target_entropy=0.98, max_epochs=4.0, budget_share=1.0)
 
 
 def read_corpus(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
