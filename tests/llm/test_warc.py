@@ -75,6 +75,25 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert found == [*(row for fault, _ in damaged for row in ((fault, None), (None, b"fine"))), ("gzip", None)]
 
 
+def test_a_page_too_large_to_hold_is_catalogued_and_can_be_revisited(spark, tmp_path):
+    html = prose(1, 50_000) + "x" * 9_000_000
+    warc.write_archives(pages(spark, [(1, "u", html), (2, "u", html)]), str(tmp_path))
+    found = warc.catalogue(warc.read_archives(spark, str(tmp_path), max_record_bytes=10_000))
+    digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+    assert sorted(values(found, "page_id", "payload_bytes", "payload_digest", "refers_to", "fault"), key=str) == [
+        (1, len(html), digest, None, None),
+        (2, len(html), digest, 1, None),
+    ]
+
+
+def test_damage_is_found_in_records_too_large_to_hold(spark, tmp_path):
+    # These records are corrupted on purpose for the test.
+    wrong = [{"WARC_Block_Digest": "sha1:AAAA"}, {"WARC_Payload_Digest": "md5:00"}, {"Content-Length": 4_999_999}]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(member(bytes(5_000_000), **fields) for fields in [*wrong, {}]))
+    found = values(warc.read_archives(spark, str(tmp_path), max_record_bytes=10_000), "fault", "stored_bytes")
+    assert found == [("block_digest", None), ("payload_digest", None), ("length", None), ("too_large", 5_000_000)]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert values(warc.write_archives(pages(spark, []), str(tmp_path / "none"))) == []
     assert values(warc.catalogue(warc.read_archives(spark, str(tmp_path / "none")))) == []

@@ -40,6 +40,12 @@ def open_stream(path: str) -> pa.NativeFile:
     return file_system.open_input_stream(path, compression=None)
 
 
+def open_seekable(path: str) -> pa.NativeFile:
+    """The file's own bytes, to be read from any place."""
+    file_system, path = _locate(path)
+    return file_system.open_input_file(path)
+
+
 def mapped(path: str) -> pa.Buffer:
     """The file mapped into memory. An object store cannot be mapped, so there the file is read."""
     file_system, path = _locate(path)

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketlake.llm.columns import digest
 from ticketlake.llm.execution import balanced_join, settle, use_small_batches
-from ticketlake.llm.storage import open_stream, published
+from ticketlake.llm.storage import open_seekable, open_stream, published
 from ticketlake.operators.skew import salted_join
 from ticketlake.sources import files
 
@@ -43,6 +43,7 @@ RECORD = pa.schema(
         "payload_digest": pa.string(),
         "http_headers": pa.string(),
         "payload": pa.binary(),
+        "stored_bytes": pa.int64(),
     }
 )
 
@@ -105,6 +106,9 @@ def read_archives(spark: SparkSession, path: str, *, max_record_bytes: int = 256
     ``payload`` is the HTTP body, or the whole block if that is not HTTP. ``payload_digest`` is its base32 SHA-1;
     a revisit has no payload and the digest that it declares. Damage never stops the reading: the member gets a
     row whose ``fault`` is ``gzip``, ``too_large``, ``header``, ``length``, ``block_digest`` or ``payload_digest``.
+
+    A record above ``max_record_bytes`` is checked as it streams by. If it is sound, its fault is ``too_large`` and
+    its row lacks only the ``payload``, whose size is in ``stored_bytes``. Its headers must fit that limit.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +116,10 @@ def read_archives(spark: SparkSession, path: str, *, max_record_bytes: int = 256
             rows, size = [], 0
             with open_stream(archive) as stream:
                 for offset, content, fault in _members(stream, max_record_bytes):
-                    fields = {"fault": fault} if fault else _parse(content)
+                    if fault == "too_large":
+                        fields = _parse_large(archive, offset, max_record_bytes)
+                    else:
+                        fields = {"fault": fault} if fault else _parse(content)
                     rows.append({"archive": archive, "offset": offset} | fields)
                     size += len(content) + len(archive)
                     if size >= _BATCH_BYTES:
@@ -127,9 +134,9 @@ def catalogue(records: DataFrame) -> DataFrame:
     """The records of ``read_archives`` without their content, and with revisits resolved.
 
     ``payload_bytes`` is the size of the full payload, and ``refers_to`` the ``page_id`` of a revisit's response.
-    Both are null for a revisit whose response is missing or damaged.
+    Both are null for a revisit whose response is missing or damaged. Without content, no record is ``too_large``.
     """
-    slim = settle(records.withColumn("stored_bytes", F.length("payload").cast("long")).drop("payload", "http_headers"))
+    slim = settle(records.replace("too_large", None, "fault").drop("payload", "http_headers"))
     responses = slim.where("record_type = 'response' AND fault IS NULL").groupBy(F.col("record_id").alias("target"))
     responses = responses.agg(F.min("page_id").alias("original"), F.min("stored_bytes").alias("original_bytes"))
     # Other records look themselves up, or all of them would share the null key.
@@ -202,13 +209,34 @@ def _members(stream: BinaryIO, limit: int) -> Iterator[tuple[int, bytes, str | N
         pending, offset, in_damage = unused + pending, offset - len(unused), not is_whole
 
 
-def _parse(content: bytes) -> dict:
-    """A record's columns. The block ends where its Content-Length says, whatever it contains."""
-    head, _, rest = content.partition(_BLANK_LINE)
+def _parse_large(archive: str, offset: int, limit: int) -> dict:
+    """The columns of a record that is too large to hold. Its member, known to be whole, is read a second time."""
+
+    def inflated(stream: BinaryIO) -> Iterator[bytes]:
+        inflater = zlib.decompressobj(wbits=31)
+        while not inflater.eof and (chunk := inflater.unconsumed_tail or stream.read(_READ_BYTES)):
+            yield inflater.decompress(chunk, _BATCH_BYTES)
+
+    with open_seekable(archive) as stream:
+        stream.seek(offset)
+        pieces, beginning = inflated(stream), b""
+        for piece in pieces:
+            beginning += piece
+            if beginning.count(_BLANK_LINE) >= 2 or len(beginning) > limit:
+                break
+        return {"fault": "too_large"} | _parse(beginning, pieces) | {"payload": None}
+
+
+def _parse(content: bytes, more: Iterable[bytes] = ()) -> dict:
+    """A record's columns. The block ends where its Content-Length says, whatever it contains.
+
+    ``content`` holds at least the headers. What follows in ``more`` is measured and checked, but not kept.
+    """
+    head, blank, rest = content.partition(_BLANK_LINE)
     version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
     fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     length = _integer(fields.get("content-length", ""))
-    if not version.startswith("WARC/") or length is None or length < 0:
+    if not blank or not version.startswith("WARC/") or length is None or length < 0:
         return {"fault": "header"}
     row = {
         "record_type": fields.get("warc-type"),
@@ -218,32 +246,53 @@ def _parse(content: bytes) -> dict:
         "url": fields.get("warc-target-uri"),
         "page_id": _integer(fields.get("warc-page-id", "")),
     }
-    payload = block = rest[:length]
-    if rest[length:] != _BLANK_LINE:
+    http, payload = None, rest[:length]
+    if fields.get("content-type", "").startswith("application/http"):
+        http, blank, payload = payload.partition(_BLANK_LINE)
+    start, declared = min(length, len(rest)) - len(payload), fields.get("warc-payload-digest", "")
+    of_block, of_payload = _Digests(fields.get("warc-block-digest", "")), _Digests(declared, "sha1")
+    done, end = 0, b""
+    for piece in chain([rest], more):
+        block = memoryview(piece)[: max(length - done, 0)]
+        of_block.update(block)
+        of_payload.update(block[max(start - done, 0) :])
+        done, end = done + len(piece), (end + piece[len(block) :])[: len(_BLANK_LINE) + 1]
+    if end != _BLANK_LINE:
         return row | {"fault": "length"}
-    if not _matches(fields.get("warc-block-digest", ""), block):
+    if not of_block.fit():
         return row | {"fault": "block_digest"}
-    if fields.get("content-type", "").startswith("application/http"):
-        http, _, payload = block.partition(_BLANK_LINE)
+    if not blank and start < length:
+        return row | {"fault": "header"}
+    if http is not None:
         row["http_headers"] = http.decode("latin-1")
-    declared = fields.get("warc-payload-digest", "")
     if row["record_type"] == "revisit":
         return row | {"payload_digest": declared.partition(":")[2].upper() or None}
-    actual = _sha1(payload)
-    if declared != f"sha1:{actual}" and not _matches(declared, payload):
+    if not of_payload.fit():
         return row | {"fault": "payload_digest"}
-    return row | {"payload_digest": actual, "payload": payload}
+    actual = base64.b32encode(of_payload.hashes["sha1"].digest()).decode()
+    return row | {"payload_digest": actual, "payload": payload, "stored_bytes": length - start}
 
 
 def _integer(text: str) -> int | None:
     return int(text) if re.fullmatch("-?[0-9]{1,19}", text) and -(1 << 63) <= int(text) < 1 << 63 else None
 
 
-def _matches(declared: str, data: bytes) -> bool:
-    """Whether a digest such as ``sha1:...``, in base32 or hex, fits. A missing one or an unknown kind passes."""
-    algorithm, _, value = declared.lower().partition(":")
-    algorithm = algorithm.replace("-", "")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    actual = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+class _Digests:
+    """Running hashes: of the kind that a ``declared`` digest such as ``sha1:...`` names, and of any ``others``."""
+
+    def __init__(self, declared: str, *others: str) -> None:
+        algorithm, _, value = declared.lower().partition(":")
+        self.algorithm, self.value = algorithm.replace("-", ""), value.rstrip("=")
+        known = {self.algorithm, *others} & {"md5", "sha1", "sha256", "sha512"}
+        self.hashes = {name: hashlib.new(name) for name in known}
+
+    def update(self, data: memoryview) -> None:
+        for running in self.hashes.values():
+            running.update(data)
+
+    def fit(self) -> bool:
+        """Whether the declared digest, in base32 or hex, fits. A missing one or an unknown kind passes."""
+        if self.algorithm not in self.hashes:
+            return True
+        actual = self.hashes[self.algorithm].digest()
+        return self.value in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
