@@ -6,6 +6,8 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.sources.tables import constant_table
@@ -45,3 +47,11 @@ def documents(spark: SparkSession, rows: Iterable[str | dict | None]) -> DataFra
     given = (row if isinstance(row, dict) else {"text": row} for row in rows)
     numbered = ({"doc_id": n, "lang": "xa", "source": "web"} | row for n, row in enumerate(given))
     return constant_table(spark, SCHEMA, numbered).coalesce(3)
+
+
+def sql_over(statement: str, **tables: DataFrame) -> pa.Table:
+    """The result of DuckDB SQL over the given tables."""
+    with duckdb.connect() as connection:
+        for name, rows in tables.items():
+            connection.register(name, rows.toArrow())
+        return connection.sql(statement).to_arrow_table()

@@ -34,6 +34,11 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in Arrow lists, and their offsets. A null list is an empty one."""
+    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """The row of each element."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,11 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z, and no other letter, in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def digest(text: Column) -> Column:
     """16 bytes that stand for a text in joins and groups."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

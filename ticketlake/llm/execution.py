@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators.skew import is_small, salted_join
-from ticketlake.session import materialize
+from ticketlake.session import materialize, new_workspace
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A reader decodes thousands of rows at once, however long, but never more than a row group.
+_ROW_GROUP_BYTES = 8 << 20
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -38,6 +40,13 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like ``settle``, but as Parquet, which packs long lists of ids far tighter and lets readers skip columns."""
+    path = new_workspace(rows.sparkSession)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], identity: Sequence[str], how: Literal["inner", "left"]
 ) -> DataFrame:

@@ -10,20 +10,44 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import bpe, fertility, jaccard, language, mixing, ngram_model, pii, warc
+from ticketlake.llm import (
+    alignment,
+    bpe,
+    fertility,
+    jaccard,
+    language,
+    mixing,
+    ngram_model,
+    pii,
+    search,
+    url_filter,
+    warc,
+)
 from ticketlake.llm.columns import fold
 from ticketlake.llm.execution import settle
 from ticketlake.llm.identifiers import KINDS
 from ticketlake.session import new_workspace
-from ticketlake.sources.tables import spread_if_small, table_path
+from ticketlake.sources.tables import constant_table, spread_if_small, table_path
 
 BPE_FILE = "byte_bpe_50k.json"
-FERTILITY_FILES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+PIECE_FILE = "piece_bpe_32k.model"
+FERTILITY_FILES = (PIECE_FILE, "byte_bpe_multi_50k.tiktoken")
 MIXTURE = mixing.Mixture(target_entropy=0.98, max_epochs=4.0, budget_share=1.0)
 
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+# Words that mark a host as one for advertising, gambling, adult content, drug sales or fraud.
+BLOCKED_HOST_WORDS = """
+    ads adserver adult bet bets betting casino escort gambling malware phishing pills poker porn spam viagra warez xxx
+""".split()
+
 
 def read_corpus(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
-    """One of the corpus tables: ``documents``, ``pages`` or ``conversations``."""
+    """One of the corpus tables: ``documents``, ``pages``, ``benchmark`` or ``conversations``."""
     return spread_if_small(spark.read.parquet(table_path(sf_dir, name)))
 
 
@@ -118,3 +142,57 @@ def trigram_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     scored = ngram_model.score(docs, model)
     return scored.select("doc_id", _held_out(5), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How do two vocabularies' tokens of each document line up, and how usual are their pairings in the corpus?"""
+    pair = alignment.TokenizerPair.read(spark, tokenizer_file(BPE_FILE), tokenizer_file(PIECE_FILE))
+    aligned = alignment.align(alignment.tokenise(read_corpus(spark, sf_dir), pair), pair)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def lexical_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which ten documents match each benchmark item best?"""
+    return search.rank(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "benchmark"))
+
+
+_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TERMS = f"regexp_extract_all({_LOWER.format('text')}, '{search.TERM}')"
+
+LEXICAL_SEARCH_SQL = f"""
+    WITH texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS place, doc_id, {_TERMS} AS terms, len(terms) AS n FROM documents WHERE n > 0),
+    postings AS (
+        SELECT place, doc_id, n, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+        FROM (SELECT place, doc_id, n, unnest(terms) AS term FROM texts) GROUP BY place, doc_id, n, term),
+    scores AS (
+        SELECT item_id, doc_id,
+               sum(floor(1000 * ln((2 * size + 2) / (2 * df + 1)))::BIGINT
+                   * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * size // total))))::BIGINT AS score
+        FROM postings JOIN (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark) USING (term),
+             (SELECT count(*) AS size, sum(n) AS total FROM texts)
+        GROUP BY item_id, place, doc_id)
+    SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 10"""
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Is each page's address allowed or blocked by the ``URL_RULES``, or else by a word in its host?"""
+    rules = constant_table(spark, url_filter.RULES, URL_RULES)
+    words = constant_table(spark, "word string", zip(BLOCKED_HOST_WORDS))
+    judged = url_filter.judge(read_corpus(spark, sf_dir, "pages").select("page_id", "url"), rules, words)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_word")
+
+
+URL_VERDICTS_SQL = f"""
+    SELECT page_id, host, path, best.rule,
+           coalesce(best.verdict, if(word IS NULL, 'allow', 'block')) AS verdict,
+           if(best IS NULL, word, NULL) AS blocked_word
+    FROM (SELECT *, list_min(list_intersect(regexp_extract_all(host, '[a-z]+'), {BLOCKED_HOST_WORDS})) AS word,
+                 (SELECT arg_max(struct_pack(rule := domain || prefix, verdict), length(domain || prefix))
+                  FROM (VALUES {", ".join(map(str, URL_RULES))}) AS rules (verdict, domain, prefix)
+                  WHERE ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)) AS best
+          FROM (SELECT page_id, {_LOWER.format("regexp_extract(rest, '^[^/?#]*')")} AS host,
+                       regexp_extract(rest[length(host) + 1:], '^[^?#]*') AS path
+                FROM (SELECT page_id, if(url LIKE '%://%', url[instr(url, '://') + 3:], '') AS rest FROM pages)))"""

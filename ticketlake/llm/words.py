@@ -26,6 +26,11 @@ def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(strings.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The strings that ``string_bytes`` took apart, without a copy."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 def distinct_words(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct strings in lists of words, and each word's place among them."""
     if not len(words := pc.list_flatten(lists)):
@@ -34,13 +39,14 @@ def distinct_words(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
-def _terminated(texts: pa.Array) -> pa.Array:
+def terminated(texts: pa.Array) -> pa.Array:
+    """Each text with a line feed after it, so that no word runs on into the next text."""
     return pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar("\n", texts.type))
 
 
 def folded_points(texts: pa.Array, keep: Callable[[str], bool]) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case code points and offsets. Characters that ``keep`` refuses are 0, and a 0 ends each text."""
-    texts = _terminated(texts)
+    texts = terminated(texts)
     points = np.frombuffer(str(string_bytes(texts)[0], "utf-8").encode("utf-32-le"), np.uint32).astype(np.intp)
     present = np.flatnonzero(np.bincount(points))
     table = np.zeros(present[-1] + 1, np.uint32)
@@ -71,7 +77,7 @@ def word_hashes(texts: pa.Array, *, lower: bool = False) -> tuple[np.ndarray, np
     """Hashes and offsets of the words between ASCII white space. ``lower`` folds A to Z only."""
     hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for part in slices(texts):
-        data, offsets = string_bytes(_terminated(pc.ascii_lower(part) if lower else part))
+        data, offsets = string_bytes(terminated(pc.ascii_lower(part) if lower else part))
         starts, lengths = runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)))
         hashes.append(span_hashes(data, starts, lengths))
         counts.append(np.diff(np.searchsorted(starts, offsets)))
