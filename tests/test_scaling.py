@@ -14,6 +14,7 @@ from ticketlake import session
 from ticketlake.functions.text import WHITE_SPACE
 from ticketlake.operators import bronze, kpis, silver, skew, sla
 from ticketlake.operators.dashboard import Selection
+from ticketlake.operators.history import History
 from ticketlake.plans import gold, layout, reports, serving
 from ticketlake.queries import dashboard, geography, lifecycle
 from ticketlake.queries import kpis as kpi_queries
@@ -111,8 +112,20 @@ def test_standings_shuffle_the_history_once_for_both_passes(spark, sample_dir):
     assert re.search(r"ReusedExchange \[[^]]*event#[^]]*\], Exchange hashpartitioning\(ticket_id#\d+, piece", shape)
 
 
-def test_a_history_is_scanned_once(spark, sample_dir):
-    assert final_plan(lifecycle.sla_clock(spark, sample_dir)).count("FileScan") == 1
+def test_a_historys_columns_are_scanned_once(spark, sample_dir):
+    scans = re.findall("ReadSchema: struct<(.*)>", final_plan(lifecycle.sla_clock(spark, sample_dir)))
+    assert len([columns for columns in scans if columns]) == 1
+
+
+def test_only_about_as_many_events_as_cuts_reach_the_task_that_picks_them(spark, monkeypatch):
+    events = spark.range(1_000_000).selectExpr(
+        "id AS arrival", "string(id) AS event_id", "'busy' AS ticket_id", "timestamp(id) AS ts", "'' AS status_to"
+    )
+    ranked, order_by = [], type(events).orderBy
+    monkeypatch.setattr(type(events), "orderBy", lambda rows, *keys: ranked.append(rows) or order_by(rows, *keys))
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 8_000}):
+        History.by_time(events, distinct=True)
+    assert [rows.count() for rows in ranked] == [pytest.approx(skew.MAX_PROBES, rel=0.02)]
 
 
 @pytest.mark.parametrize("target", [layout.TICKETS, layout.PREDICTIONS, layout.STATUS_EVENTS], ids=lambda t: t.name)
@@ -178,6 +191,13 @@ def test_only_a_small_dimension_is_broadcast(spark):
         assert "Broadcast" not in plan(facts.join(skew.broadcast_if_small(large), "id"))
 
 
+def test_a_lookup_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1_000)
+    for length, is_salted in ((10, False), (1_000, True)):
+        lookup = spark.range(5).withColumn("text", F.lit("x" * length))
+        assert ("salt" in plan(skew.lookup_join(spark.range(10), lookup, ["id"], ["id"], "left"))) == is_salted
+
+
 def stand_in_session(master, settings):
     """Just enough of a session to choose a shared folder; ``chosen`` lists what it is told to use."""
     chosen = []

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 Halves = Literal["even", "away"]
 
+# A 95% interval reaches this many standard errors to either side.
+Z_95 = 1.96
+
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)"
 
 

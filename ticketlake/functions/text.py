@@ -109,3 +109,8 @@ def fold(text: Column | str) -> Column:
 def words(*texts: Column | str) -> Column:
     """The folded runs of letters and digits in the texts, in order. Null counts as empty."""
     return F.regexp_extract_all(fold(F.concat_ws(" ", *texts)), F.lit("[a-z0-9]+"), 0)
+
+
+def phrase(text: Column | str) -> Column:
+    """A name as it is compared: its ``words`` joined by single spaces. Null counts as empty."""
+    return F.array_join(words(text), " ")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.numbers import or_zero
 from ticketlake.functions.rows import record
-from ticketlake.operators.skew import probe_size
+from ticketlake.operators.skew import probe, probe_size
 
 
 class History:
@@ -41,7 +41,7 @@ class History:
         self._fields, self._keep, self._distinct = fields, keep, distinct
         self._max_cuts = cuts or probe_size(status_events.sparkSession)
         events = self._events(status_events)
-        self._cuts = self._choose_cuts(events)
+        self._cuts = self._choose_cuts(events, status_events)
         pieces = self._assign_pieces(events)
         self.rows = pieces.withColumn("next", F.coalesce(F.lead("event").over(_in_piece()), "next_cut"))
 
@@ -70,9 +70,11 @@ class History:
             events = events.groupBy("event_id").agg(first.alias("first")).select("first.*")
         return events if self._keep is None else events.where(self._keep)
 
-    def _choose_cuts(self, events: DataFrame) -> DataFrame:
-        # This reads the output of the shuffle that removed the repeats, so the table is scanned once.
-        chosen = events.orderBy(F.xxhash64("event.arrival")).limit(self._max_cuts)
+    def _choose_cuts(self, events: DataFrame, deliveries: DataFrame) -> DataFrame:
+        # This reads the output of the shuffle that removed the repeats, and the count reads no column. The threshold
+        # leaves about as many events as cuts in all tasks together; the limit only bounds the broadcast.
+        drawn = probe(events, ["event.arrival"], self._max_cuts, among=deliveries)
+        chosen = drawn.orderBy(F.xxhash64("event.arrival")).limit(self._max_cuts)
         return F.broadcast(chosen.groupBy("ticket_id").agg(F.sort_array(F.collect_list("event")).alias("cuts")))
 
     def _assign_pieces(self, events: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ PROBES_PER_TASK = 15
 MAX_PROBES = 65_000
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def probe_size(spark: SparkSession) -> int:
@@ -26,10 +27,13 @@ def probe_size(spark: SparkSession) -> int:
     return min(PROBES_PER_TASK * shuffle_partitions(spark), MAX_PROBES)
 
 
-def probe(rows: DataFrame, identity: Sequence[str], size: int) -> DataFrame:
-    """About ``size`` rows, chosen by a hash of ``identity`` so that a retried task chooses the same."""
+def probe(rows: DataFrame, identity: Sequence[str], size: int, among: DataFrame | None = None) -> DataFrame:
+    """About ``size`` rows, chosen by a hash of ``identity`` so that a retried task chooses the same.
+
+    If the rows are ``among`` others that are cheaper to count, they get their share of the size.
+    """
     draw = F.xxhash64(*identity) / 2.0**64 + 0.5
-    return rows.where(draw * rows.agg(F.count("*")).scalar() < size)
+    return rows.where(draw * (rows if among is None else among).agg(F.count("*")).scalar() < size)
 
 
 def salted_join(
@@ -54,6 +58,16 @@ def is_small(rows: DataFrame) -> bool:
     return rows.count() <= MAX_BROADCAST_ROWS
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], identity: Sequence[str], how: Literal["inner", "left"]
+) -> DataFrame:
+    """Join to a ``lookup`` that is cheap to read: by broadcast if its rows and bytes are few, or else with salts."""
+    size = F.sum(F.octet_length(F.struct("*").cast("string")))
+    if is_small(lookup) and (lookup.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, identity, how)
+
+
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Count a dimension and mark it for broadcast if it is small.
 
