@@ -62,6 +62,19 @@ def test_a_merge_rewrites_only_the_months_that_hold_its_keys(spark, store):
     assert store.snapshot().folders["cases"][:2] == untouched
 
 
+def test_changing_one_prediction_rewrites_one_bounded_file(spark, sample_dir, store):
+    target = replace(layout.PREDICTIONS, file_rows=200)
+    load(store, target, read_table(spark, sample_dir, "predictions").dropna(subset=list(target.key)))
+    before = store.read(target)
+    [row] = before.limit(1).toArrow().to_pylist()
+    for score in (-1.0, -2.0):
+        load(store, target, constant_table(spark, target.schema, [row | {"score": score}]))
+    after = store.read(target)
+    rewritten = set(after.inputFiles()) - set(before.inputFiles())
+    assert spark.read.parquet(*rewritten).count() <= 200 < before.count() / 10
+    assert (after.count(), values(after.exceptAll(before), "score")) == (before.count(), [-2.0])
+
+
 def test_replacing_a_range_also_removes_what_is_no_longer_in_it(spark, store):
     load(store, CASES, cases(spark, ("kept", at(1), "old"), ("gone", at(5), "old"), ("undated", None, "old")))
     with store.transaction() as changes:

@@ -1,13 +1,14 @@
 """Keyed Parquet tables that outlive runs and change together, all or nothing.
 
 Data folders are written once and never altered. A numbered commit file lists the folders of each
-table, and readers follow the highest number, so a load that fails before its commit changes
-nothing. A store expects one writer at a time.
+table, or those files of a folder that no merge has replaced. Readers follow the highest number, so a
+load that fails before its commit changes nothing. A store expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import copy
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -32,7 +33,7 @@ class Table:
 
     A merge never changes the ``fixed`` columns of a stored row, nor anything in a table that is
     ``append_only``. Rows are filed by the month of ``time_column``, so that a merge of recent rows
-    leaves the older months' files alone.
+    leaves the older months' files alone. Changing one row rewrites at most ``file_rows``.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Table:
     fixed: tuple[str, ...] = ()
     time_column: str | None = None
     append_only: bool = False
+    file_rows: int = 1_000_000
 
 
 class Snapshot:
@@ -68,7 +70,7 @@ class Snapshot:
 
         narrowed = copy.copy(self)
         narrowed.folders = {
-            name: [folder for folder in folders if is_needed(folder.partition("/month=")[2])]
+            name: [folder for folder in folders if is_needed(folder.partition("/month=")[2][:7])]
             for name, folders in self.folders.items()
         }
         return narrowed
@@ -96,7 +98,7 @@ class Transaction(Snapshot):
         self._swap(table, self.folders.get(table.name, []), rows)
 
     def merge(self, table: Table, rows: DataFrame) -> None:
-        """Add or update rows by key, rewriting only the folders that hold one of the keys.
+        """Add or update rows by key, rewriting only the files that hold one of the keys.
 
         Rows with an ``arrival`` column may repeat a key, and take effect in that order. Their keys
         are read in a pass of their own, so rows that are costly to compute should be stored first.
@@ -115,26 +117,36 @@ class Transaction(Snapshot):
             self._swap(table, [], merge.unseen(self.read(table), rows, table.key, few=few))
             return
         wanted = F.broadcast(keys) if few else keys
-        touched = self._folders_of(table, lambda stored: stored.join(wanted, keys.columns, "left_semi"))
+        touched = self._files_of(table, lambda stored: stored.join(wanted, keys.columns, "left_semi"))
         result = merge.upsert(self._scan(table, touched), rows, table.key, table.fixed, few=few) if touched else rows
         self._swap(table, touched, result, is_clustered=few and bool(touched))
 
     def replace_where(self, table: Table, condition: Column, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows that meet a condition."""
-        touched = self._folders_of(table, lambda stored: stored.where(condition))
+        touched = self._files_of(table, lambda stored: stored.where(condition))
         others = self._scan(table, touched).where(~holds(condition))
         self._swap(table, touched, others.union(conform(rows, table.schema)))
 
-    def _folders_of(self, table: Table, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The folders that hold any of the chosen stored rows."""
+    def _files_of(self, table: Table, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The files that hold any of the chosen stored rows."""
         if not self.folders.get(table.name):
             return []
         chosen = choose(self.read(table).withColumn("file", F.col("_metadata.file_path")))
-        folder = F.regexp_extract("file", r"/([0-9a-f]{32}(/month=[^/]+)?)/[^/]+$", 1)
-        return [row[0] for row in chosen.select(folder).distinct().collect()]
+        file = F.regexp_extract("file", r"/([0-9a-f]{32}(/month=[^/]+)?/[^/]+)$", 1)
+        return [row[0] for row in chosen.select(file).distinct().collect()]
+
+    def _without(self, table: Table, retired: set[str]) -> Iterator[str]:
+        """The table's folders and files less the ``retired`` ones. A folder that loses files gives way to the rest."""
+        thinned = set(map(posixpath.dirname, retired))
+        for entry in self.folders.get(table.name, []):
+            if entry in thinned:
+                names = files.list_names(self.spark, f"{self.store.root}/{table.name}/{entry}")
+                yield from (file for name in names if (file := f"{entry}/{name}") not in retired)
+            elif entry not in retired:
+                yield entry
 
     def _swap(self, table: Table, retired: list[str], rows: DataFrame, *, is_clustered: bool = False) -> list[str]:
-        kept = [folder for folder in self.folders.get(table.name, []) if folder not in retired]
+        kept = list(self._without(table, set(retired)))
         written = self._write(table, conform(rows, table.schema), is_clustered)
         self.folders[table.name] = kept + written
         return written
@@ -143,12 +155,13 @@ class Transaction(Snapshot):
         folder = uuid.uuid4().hex
         path = f"{self.store.root}/{table.name}/{folder}"
         if table.time_column is None:
-            rows.write.parquet(path)
+            rows.write.option("maxRecordsPerFile", table.file_rows).parquet(path)
             return [folder]
         is_date = dict(rows.dtypes)[table.time_column] == "date"
         day = F.col(table.time_column) if is_date else utc_day(table.time_column)
         rows = rows if is_clustered else clustered_by_day(rows, day)
-        rows.withColumn("month", month_label(day)).write.partitionBy("month").parquet(path)
+        writer = rows.withColumn("month", month_label(day)).write.option("maxRecordsPerFile", table.file_rows)
+        writer.partitionBy("month").parquet(path)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
 
