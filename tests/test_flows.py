@@ -6,12 +6,28 @@ from pathlib import Path
 
 import pytest
 
-from tests.build import by_key, created, files_below, jan, line, records, values, write_lines
+from tests.build import (
+    at,
+    by_key,
+    created,
+    files_below,
+    history,
+    jan,
+    line,
+    records,
+    table,
+    ticket,
+    values,
+    write_lines,
+)
 from ticketlake.domain import DEFAULT_CATALOGUE, State, StateCatalogue
 from ticketlake.models.keywords import DEFAULT_RULES
-from ticketlake.plans import classification, flow, identity, landing, lifecycle, registry
+from ticketlake.operators import kpis
+from ticketlake.plans import classification, flow, gold, identity, landing, layout, lifecycle, registry, sla
 from ticketlake.plans.bronze import raw_to_bronze
 from ticketlake.plans.quality import QualityGateError
+from ticketlake.sources import files
+from ticketlake.sources.datasets import IncompleteDatasetError
 from ticketlake.sources.raw import read_lines
 
 
@@ -80,6 +96,54 @@ def test_the_gate_stops_a_run_until_a_new_catalogue_allows_its_changes(spark, la
     assert passed["status"] == "WARN" and passed["config_hash"] != failed["config_hash"]
 
 
+@pytest.mark.parametrize("resumes", [False, True], ids=["new input", "same input"])
+def test_a_rerun_that_a_gate_stops_leaves_no_gold(spark, lake, store, tmp_path, resumes):
+    lines = created("e1", "t1"), step("e2", "t1", "RECEIVED", "CLOSED", 2)
+    delivery = write_lines(tmp_path / "a.jsonl", *lines[: 1 + resumes])
+    summary = flow.run_flow(spark, delivery, lake, "a", land_raw=False, load=False)
+    if resumes:
+        files.write_json(spark, flow.summary_path(lake, "a"), summary | {"status": "FAILED"})
+    else:
+        write_lines(Path(delivery), *lines)
+    with pytest.raises(QualityGateError):
+        flow.run_flow(spark, delivery, lake, "a", land_raw=False, load=False, gate=["lifecycle"])
+    [run] = values(store.read(registry.RUNS), "status", "raw_rows", "gold_rows", "date_max")
+    assert run == ("FAILED", 2, None, None)
+    assert gold.read_current(spark, lake.gold, kpis.VOLUME_DAILY).isEmpty()
+    for dataset in layout.GOLD.values():
+        with pytest.raises(IncompleteDatasetError, match="earlier attempt"):
+            dataset.read(spark, lake.gold, "a")
+
+
+def test_a_restatement_counts_both_directions_and_leaves_the_earlier_snapshot_alone(spark, lake, store):
+    changes = State("RESPONDED", False, "PAUSE", ("CLOSED",)), State("ESCALATED", False, "RUN", ())
+    for catalogue in (DEFAULT_CATALOGUE.amended("v1"), DEFAULT_CATALOGUE.amended("v2", *changes)):
+        lifecycle.seed_catalogue(store, catalogue)
+    events = history("responded", ("RADICATED", 0), ("RESPONDED", 1)) + history("escalated", ("ESCALATED", 0))
+    tickets = table(spark, "tickets", map(ticket, ["responded", "escalated", "idle"]))
+    given = tickets, table(spark, "status_events", events)
+    sla.write_clocks(*given, lake, "v1", at(17), "a")
+    earlier = files_below(lake.gold)
+    for as_of in (at(17), None):
+        both = sla.restate(*given, lake, "v1", "v2", as_of, "a")
+    assert earlier.items() <= files_below(lake.gold).items()
+    days = 16 * 86_400
+    assert sorted(values(both.drop("run_id"))) == [
+        ("escalated", "v1", 0, 0, "IN_TIME", True),
+        ("escalated", "v2", days, 0, "LATE", True),
+        ("idle", "v1", 0, 0, "IN_TIME", False),
+        ("idle", "v2", 0, 0, "IN_TIME", False),
+        ("responded", "v1", days, 0, "LATE", True),
+        ("responded", "v2", 3600, days - 3600, "IN_TIME", True),
+    ]
+    assert values(sla.restatements_to("v2").read(spark, lake.reports, "a")) == [("v1", "v2", 3, 1, 1, "a")]
+    for version, as_of, error in (("v2", at(18), ValueError), ("v3", None, FileNotFoundError)):
+        with pytest.raises(error):
+            sla.restate(*given, lake, "v1", version, as_of, "a")
+    with pytest.raises(ValueError, match="behaviour"):
+        DEFAULT_CATALOGUE.amended("v3", State("CLOSED", True, "HALT", ()))
+
+
 def test_a_catalogue_version_is_stored_once_and_never_changes(spark, store, tmp_path):
     for _ in range(2):
         assert lifecycle.seed_catalogue(store, DEFAULT_CATALOGUE) == DEFAULT_CATALOGUE

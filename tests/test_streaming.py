@@ -2,36 +2,63 @@
 
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.build import at, by_key, change, created, event_log, jan, moved, table, ticket, values, write_lines
+from tests.build import at, by_key, change, created, event_log, history, jan, moved, table, values, write_lines
 from tests.compare import assert_same_rows
+from ticketlake.domain import DEFAULT_CATALOGUE, State
 from ticketlake.operators import bronze, kpis, merge, silver, skew, sla
 from ticketlake.plans.layout import KPI_TABLES
 from ticketlake.sources.store import Snapshot
 from ticketlake.sources.tables import INPUT_SCHEMAS, read_table
-from ticketlake.streaming import runner, sla_clock, tickets
+from ticketlake.streaming import flow, runner, sla_clock, tickets
 from ticketlake.streaming.bronze import EVENTS, REJECTED_LINES, ingest
+from ticketlake.streaming.kpis import keep_kpis
 
 
 @pytest.fixture
-def replay(spark, store, awkward_dir, tmp_path):
+def deliver(spark, store, tmp_path):
+    """Add rows of a table to an inbox, start a stream over that anew, and wait until it has taken them."""
+
+    def run(name, rows, start):
+        rows.write.mode("append").parquet(str(tmp_path / "inbox"))
+        stream = runner.record_stream(spark, str(tmp_path / "inbox"), INPUT_SCHEMAS[name])
+        query = start(stream, store, str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        return query
+
+    return run
+
+
+@pytest.fixture
+def replay(spark, awkward_dir, deliver):
     """Stream a table in three batches that ignore its order, restarting after each."""
 
-    def run(name, apply):
-        rows, inbox = read_table(spark, awkward_dir, name), str(tmp_path / "inbox")
+    def run(name, start):
+        rows = read_table(spark, awkward_dir, name)
         for batch in range(3):
-            rows.where(F.pmod(F.hash(*rows.columns), F.lit(3)) == batch).write.mode("append").parquet(inbox)
-            stream = runner.record_stream(spark, inbox, INPUT_SCHEMAS[name])
-            runner.start(stream, store, apply, str(tmp_path / "checkpoint")).awaitTermination()
+            deliver(name, rows.where(F.pmod(F.hash(*rows.columns), F.lit(3)) == batch), start)
         return rows
 
     return run
 
 
+def applying(apply):
+    return lambda stream, store, checkpoint_dir: runner.start(stream, store, apply, checkpoint_dir)
+
+
+def keep_tickets(lines, *where):
+    return tickets.keep_tickets(bronze.events(lines), *where)
+
+
+def keeping(*tables):
+    return lambda lines, *where: keep_kpis(silver.ticket_versions(bronze.events(lines)), *where, tables=tables)
+
+
 def stored(store, kpi):
     return store.read(KPI_TABLES[kpi]).drop("run_id", "calculated_at")
 
@@ -42,32 +69,39 @@ def feed(store, apply, *batches):
 
 
 def test_bronze_holds_every_line_once(store, replay):
-    checked = bronze.check_lines(replay("event_log", ingest))
+    checked = bronze.check_lines(replay("event_log", applying(ingest)))
     columns = (*bronze.ENVELOPE, "data")
     assert_same_rows(store.read(EVENTS).select(*columns), bronze.accepted(checked).select(*columns))
     assert_same_rows(store.read(REJECTED_LINES).drop("run_id"), bronze.rejected(checked))
 
 
-def test_tickets_and_their_kpis_converge(store, replay):
-    tables = (kpis.VOLUME_DAILY, kpis.SLA_DAILY, kpis.VOLUME_NATIONAL_DAILY)
-    expected = silver.tickets(bronze.events(replay("event_log", partial(tickets.apply_lines, tables=tables))))
+def test_tickets_converge_in_the_table_and_in_the_state(spark, store, replay, tmp_path):
+    expected = silver.tickets(bronze.events(replay("event_log", keep_tickets)))
     assert_same_rows(tickets.current_tickets(store.snapshot()), expected)
+    assert_same_rows(tickets.tickets_in_state(spark, str(tmp_path / "checkpoint")), expected)
+
+
+def test_kpis_converge(store, replay):
+    tables = (kpis.VOLUME_DAILY, kpis.SLA_DAILY, kpis.VOLUME_NATIONAL_DAILY)
+    expected = silver.tickets(bronze.events(replay("event_log", keeping(*tables))))
     for kpi in tables:
         assert_same_rows(stored(store, kpi), kpi.from_tickets(expected))
 
 
-def test_backlog_converges_under_corrections(spark, store, awkward_dir, replay):
+def test_backlog_converges_under_corrections(spark, store, awkward_dir, deliver, replay):
     kpi, existing = kpis.BACKLOG_DAILY, read_table(spark, awkward_dir, "tickets")
-    tickets.seed_records(store, existing, [kpi])
+    deliver("ticket_updates", existing, partial(keep_kpis, tables=[kpi]))
     assert_same_rows(stored(store, kpi), kpi.from_tickets(existing))
-    updates = replay("ticket_updates", partial(tickets.apply_records, tables=[kpi]))
+    updates = replay("ticket_updates", partial(keep_kpis, tables=[kpi]))
     assert_same_rows(stored(store, kpi), kpi.from_tickets(merge.corrected_tickets(existing, updates)))
+    with pytest.raises(ValueError, match="new store"):
+        deliver("ticket_updates", existing, keep_kpis)
 
 
 @pytest.mark.parametrize("most_broadcast", [skew.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
 def test_clocks_converge(store, replay, monkeypatch, most_broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
-    events = replay("status_events", partial(sla_clock.apply_events, until=at(46)))
+    events = replay("status_events", applying(partial(sla_clock.apply_events, until=at(46))))
     columns = ("ticket_id", "running_seconds")
     clocks = sla_clock.current_clocks(store.snapshot(), at(46))
     assert_same_rows(clocks.select(*columns), sla.clock(events, at(46)).select(*columns))
@@ -80,21 +114,50 @@ def test_an_earlier_copy_can_take_a_tickets_only_event_away(spark, store):
     assert values(sla_clock.current_clocks(store.snapshot(), at(2, 1))) == [("t2", 1, 3600.0, "RADICATED", at(2))]
 
 
-def test_a_correction_moves_a_ticket_and_empties_its_old_group(spark, store):
-    batches = (created("e1", "t1"), created("e2", "t1", "2026-01-02T00:00:00Z", source_channel="chat"))
-    lines = event_log(spark, *batches)
-    feed(store, partial(tickets.apply_lines, tables=[kpis.VOLUME_DAILY]), lines.where("line_no = 1"), lines)
-    assert values(stored(store, kpis.VOLUME_DAILY)) == [(jan(2), "chat", "P", 1)]
+def test_a_new_catalogue_restates_the_streamed_clocks_as_it_does_the_batch_ones(spark, store):
+    pausing = DEFAULT_CATALOGUE.amended("v2", State("RESPONDED", False, "PAUSE", ("CLOSED",)))
+    steps = ("RADICATED", 0), ("RESPONDED", 10), ("CLOSED", 60)
+    events = table(spark, "status_events", history("t1", *steps) + history("t2", *steps[:2]))
+    for number, (catalogue, hours) in enumerate([(DEFAULT_CATALOGUE, [60]), (pausing, [10, 10])]):
+        batch = events.where(F.col("ticket_id") == f"t{number + 1}")
+        runner.apply_once(store, partial(sla_clock.apply_events, catalogue=catalogue), "test", batch, number)
+        assert values(sla_clock.current_clocks(store.snapshot(), at(9)), "running_seconds") == [3600 * h for h in hours]
+    assert values(sla.clock(events, at(9), pausing), "running_seconds") == [36_000, 36_000]
 
 
-def test_a_batch_reads_the_ticket_log_once(spark, store, monkeypatch):
-    apply = partial(tickets.apply_records, tables=[kpis.VOLUME_DAILY])
-    feed(store, apply, table(spark, "ticket_updates", [ticket("t1")]))
-    tables_read, read = [], Snapshot.read
-    monkeypatch.setattr(Snapshot, "read", lambda self, wanted: tables_read.append(wanted) or read(self, wanted))
-    with store.transaction() as changes:
-        apply(changes, table(spark, "ticket_updates", [ticket("t2")]))
-    assert tables_read.count(tickets.RECORDS.table) == 1
+@pytest.fixture
+def tables_read(monkeypatch):
+    names, read = [], Snapshot.read
+    monkeypatch.setattr(Snapshot, "read", lambda self, wanted: names.append(wanted.name) or read(self, wanted))
+    return names
+
+
+def test_a_correction_moves_a_ticket_once_though_its_batch_is_replayed(spark, store, deliver, tmp_path, tables_read):
+    sent = [created(f"e{day}", "t1", f"{jan(day)}T00:00:00Z", source_channel=f"c{day}") for day in (1, 2, 3, 4)]
+    lines, start = event_log(spark, *sent), keeping(kpis.VOLUME_DAILY)
+    deliver("event_log", lines.where("line_no = 1"), start)
+    deliver("event_log", lines.where("line_no = 3"), start)
+    # As if Spark had stopped between the store's commit and its own.
+    for name in ("1", ".1.crc"):
+        Path(tmp_path, "checkpoint", "commits", name).unlink()
+    deliver("event_log", lines.where("line_no = 2"), start)
+    assert set(tables_read) == {"kpi_volume_daily_totals"}
+    assert values(stored(store, kpis.VOLUME_DAILY)) == [(jan(3), "c3", "P", 1)]
+    deliver("event_log", lines, start)
+    assert values(stored(store, kpis.VOLUME_DAILY)) == [(jan(4), "c4", "P", 1)]
+
+
+def test_a_batch_touches_only_its_own_tickets_however_late_it_is(spark, store, deliver, tmp_path, tables_read):
+    late = moved("e", "t7", "ON_HOLD", "1999-01-01T00:00:00Z")
+    lines = event_log(spark, *(created(f"e{n}", f"t{n}") for n in range(50)), *[late] * 500)
+    deliver("event_log", lines.where("line_no <= 50"), keep_tickets)
+    [state] = deliver("event_log", lines.where("line_no > 50"), keep_tickets).lastProgress["stateOperators"]
+    assert (state["numRowsTotal"], state["numRowsUpdated"], tables_read) == (50, 1, [])
+    assert "rocksdbPutCount" in state["customMetrics"]
+    assert store.read(tickets.FACTS.table).count() == 51
+    for batch, status in ((0, "RECEIVED"), (1, "ON_HOLD")):
+        held = tickets.tickets_in_state(spark, str(tmp_path / "checkpoint"), batch)
+        assert by_key(held, "ticket_id", "current_status")["t7"] == status
 
 
 def test_a_replayed_batch_is_skipped(spark, store):
@@ -103,33 +166,32 @@ def test_a_replayed_batch_is_skipped(spark, store):
     assert store.read(EVENTS).count() == 1
 
 
-def test_text_files_are_numbered_across_batches_and_a_failed_batch_is_done_again(spark, store, tmp_path):
-    def run(apply):
-        lines = runner.text_stream(spark, str(tmp_path / "inbox"))
-        runner.start(lines, store, apply, str(tmp_path / "checkpoint")).awaitTermination()
-
-    def keep_tickets(changes, lines):
-        tickets.apply_events(changes, bronze.with_payload(ingest(changes, lines)))
+def test_text_files_are_numbered_across_batches_and_a_failed_batch_is_done_again(spark, tmp_path, monkeypatch):
+    run = partial(flow.run_streams, spark, str(tmp_path / "inbox"), str(tmp_path), tables=[kpis.VOLUME_DAILY])
+    stores = flow.stores_under(spark, str(tmp_path))
 
     def fail_at_the_end(changes, lines):
-        keep_tickets(changes, lines)
+        ingest(changes, lines)
         raise OSError("the cluster went away")
 
     write_lines(tmp_path / "inbox" / "z.jsonl", created("e1", "t1"), moved("e2", "t1", "RADICATED"))
-    run(keep_tickets)
-    write_lines(tmp_path / "inbox" / "a.jsonl", moved("e3", "t1", "CLASSIFIED"))
-    with pytest.raises(StreamingQueryException):
-        run(fail_at_the_end)
-    assert store.read(EVENTS).count() == 2
-    run(keep_tickets)
-    assert values(store.read(EVENTS).orderBy("line_no"), "event_id") == ["e1", "e2", "e3"]
-    assert values(tickets.current_tickets(store.snapshot()), "current_status") == ["CLASSIFIED"]
+    run()
+    write_lines(tmp_path / "inbox" / "a.jsonl", moved("e3", "t1", "CLASSIFIED"), created("e4", "t2"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(flow, "ingest", fail_at_the_end)
+        run()
+    assert stores.bronze.read(EVENTS).count() == 2
+    run()
+    assert values(stores.bronze.read(EVENTS).orderBy("line_no"), "event_id") == ["e1", "e2", "e3", "e4"]
+    current = tickets.current_tickets(stores.tickets.snapshot())
+    assert by_key(current, "ticket_id", "current_status") == {"t1": "CLASSIFIED", "t2": "RECEIVED"}
+    assert values(stored(stores.kpis, kpis.VOLUME_DAILY)) == [(jan(1), "email", "P", 2)]
 
 
 def test_a_change_log_is_folded_before_it_grows_long(spark, store):
-    log = replace(tickets.RECORDS, max_batches=2)
-    versions = [("t1", 5, "kept"), ("t2", 1, "old"), ("t2", 2, "kept"), ("t1", 3, "late")]
-    rows = (ticket(ticket_id, arrival=arrival, external_id=name) for ticket_id, arrival, name in versions)
-    feed(store, log.add, *(table(spark, "ticket_updates", [row]) for row in rows))
+    log = replace(tickets.FACTS, max_batches=2)
+    versions = [("t2", "old"), ("t2", "kept"), ("t1", "late"), ("t1", "kept")]
+    lines = event_log(spark, *(created("e", ticket_id, external_id=name) for ticket_id, name in versions))
+    feed(store, log.add, *(silver.ticket_facts(bronze.events(lines.where(f"line_no = {n}"))) for n in (4, 1, 2, 3)))
     assert len(store.snapshot().folders[log.table.name]) == 2
-    assert by_key(log.current(store.snapshot()), "ticket_id", "external_id") == {"t1": "kept", "t2": "kept"}
+    assert by_key(log.current(store.snapshot()), "ticket_id", "creation.external_id") == {"t1": "kept", "t2": "kept"}

@@ -47,9 +47,8 @@ STATES = tuple(NEXT_STATES)
 INITIAL_STATE = "RECEIVED"
 TERMINAL_STATES = ("CLOSED", "ARCHIVED")
 
-# The SLA clock runs in these states, pauses on hold and stands still in any other.
-RUNNING_STATES = ("RADICATED", "CLASSIFIED", "ASSIGNED", "IN_PROGRESS", "RESPONDED", "REOPENED")
-PAUSED_STATE = "ON_HOLD"
+# What a state can do to the SLA clock. It stands still in a state that a catalogue does not list.
+SLA_BEHAVIOURS = ("NONE", "START", "RUN", "PAUSE", "STOP")
 
 ACTOR_ROLES = ("SYSTEM", "AGENT", "CITIZEN", "ADMIN")
 
@@ -66,7 +65,7 @@ class State:
 
 @dataclass(frozen=True)
 class StateCatalogue:
-    """One version of the state machine, against which histories are checked."""
+    """One version of the state machine, against which histories are checked and SLA clocks are run."""
 
     version: str
     states: frozenset[State]
@@ -77,6 +76,8 @@ class StateCatalogue:
             raise ValueError("a catalogue needs states, each listed once")
         if unlisted := {target for _, target in self.transitions()}.difference(names):
             raise ValueError(f"transitions lead to unlisted states: {', '.join(sorted(unlisted))}")
+        if not {state.sla_behaviour for state in self.states} <= set(SLA_BEHAVIOURS):
+            raise ValueError(f"a state's SLA behaviour is one of {', '.join(SLA_BEHAVIOURS)}")
 
     def names(self) -> list[str]:
         return sorted(state.name for state in self.states)
@@ -84,16 +85,27 @@ class StateCatalogue:
     def terminal(self) -> list[str]:
         return sorted(state.name for state in self.states if state.is_terminal)
 
+    def running(self) -> list[str]:
+        return sorted(state.name for state in self.states if state.sla_behaviour in ("START", "RUN"))
+
+    def paused(self) -> list[str]:
+        return sorted(state.name for state in self.states if state.sla_behaviour == "PAUSE")
+
+    def amended(self, version: str, *states: State) -> StateCatalogue:
+        """A new version, with the given states added or in place of those of their names."""
+        return StateCatalogue(version, frozenset({state.name: state for state in (*self.states, *states)}.values()))
+
     def transitions(self) -> list[tuple[str, str]]:
         return sorted((state.name, target) for state in self.states for target in state.next_states)
 
 
-_SLA_BEHAVIOURS = dict.fromkeys(RUNNING_STATES, "RUN") | {"RADICATED": "START", PAUSED_STATE: "PAUSE", "CLOSED": "STOP"}
+# The clock runs on in all other states.
+_CLOCK_CHANGES = {"RECEIVED": "NONE", "RADICATED": "START", "ON_HOLD": "PAUSE", "CLOSED": "STOP", "ARCHIVED": "NONE"}
 
 DEFAULT_CATALOGUE = StateCatalogue(
     "states_v1",
     frozenset(
-        State(name, name in TERMINAL_STATES, _SLA_BEHAVIOURS.get(name, "NONE"), following)
+        State(name, name in TERMINAL_STATES, _CLOCK_CHANGES.get(name, "RUN"), following)
         for name, following in NEXT_STATES.items()
     ),
 )

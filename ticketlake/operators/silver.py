@@ -91,18 +91,29 @@ def _facts(by_event_time: bool) -> Column:
     return F.inline(F.array(facts))
 
 
+def _event_facts(events: DataFrame, by_event_time: bool) -> DataFrame:
+    return _with_texts(events, *_LABEL_KEYS, *_PLACE_KEYS).select("ticket_id", _facts(by_event_time))
+
+
+def ticket_versions(events: DataFrame) -> DataFrame:
+    """The ticket as each creation event describes it, without a status. ``arrival`` is the line number."""
+    sent = _event_facts(events.where(_is(domain.TICKET_CREATED)), False).select("ticket_id", "creation.*")
+    return sent.withColumnRenamed("position", "arrival").withColumn("department_name", F.col("region"))
+
+
 def ticket_facts(events: DataFrame, *, by_event_time: bool = False) -> DataFrame:
     """Each ticket's last ``creation`` and last ``status`` among the events; either may be null.
 
     "Last" means by line number, or with ``by_event_time`` by time and then line number.
     """
-    relevant = _with_texts(events.where(F.col("event_type").isin(*TICKET_EVENTS)), *_LABEL_KEYS, *_PLACE_KEYS)
-    return combine_facts(relevant.select("ticket_id", _facts(by_event_time)))
+    return combine_facts(_event_facts(events.where(F.col("event_type").isin(*TICKET_EVENTS)), by_event_time))
 
 
 def combine_facts(facts: DataFrame) -> DataFrame:
     """Reduce ``ticket_facts`` of any batches, in any order, to one row per ticket."""
-    return facts.groupBy("ticket_id").agg(F.max("creation").alias("creation"), F.max("status").alias("status"))
+    # A stream's state names its columns after the functions, and cannot be read back if two are the same.
+    last_status = F.max_by("status", "status.position")
+    return facts.groupBy("ticket_id").agg(F.max("creation").alias("creation"), last_status.alias("status"))
 
 
 def tickets_from_facts(facts: DataFrame) -> DataFrame:

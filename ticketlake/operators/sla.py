@@ -1,14 +1,15 @@
-"""Service levels: deadlines in working days, and the clock that holds can pause."""
+"""Service levels: deadlines in working days, and the clock that runs and pauses as a state catalogue says."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake import domain
+from ticketlake.domain import DEFAULT_CATALOGUE, StateCatalogue
 from ticketlake.functions.numbers import or_zero, rounded_ratio
 from ticketlake.functions.rows import holds
 from ticketlake.functions.text import lookup, non_empty
@@ -58,16 +59,16 @@ def objective_compliance(tickets: DataFrame, days_earlier: int = 2, terms: Terms
     )
 
 
-def _time_in(states: tuple[str, ...], until: Column) -> Column:
+def _time_in(states: Sequence[str], until: Column) -> Column:
     """The microseconds that a history row's event spends in one of the states, else 0."""
-    return or_zero(F.when(F.col("event.status_to").isin(*states), micros_between("event.ts", until)))
+    return or_zero(F.when(F.col("event.status_to").isin(list(states)), micros_between("event.ts", until)))
 
 
 def _standing() -> Column:
     return F.when(F.col("sla_days_elapsed") <= F.col("sla_days_target"), "IN_TIME").otherwise("LATE")
 
 
-def _readings(status_events: DataFrame, now: Column) -> DataFrame:
+def _readings(status_events: DataFrame, now: Column, catalogue: StateCatalogue) -> DataFrame:
     """Each ticket's clock, in microseconds, and its last event."""
     until = F.coalesce("next.ts", now)
     is_last = F.col("next").isNull()
@@ -75,18 +76,20 @@ def _readings(status_events: DataFrame, now: Column) -> DataFrame:
         History.by_time(status_events, now)
         .rows.groupBy("ticket_id")
         .agg(
-            F.sum(_time_in(domain.RUNNING_STATES, until)).alias("running"),
-            F.sum(_time_in((domain.PAUSED_STATE,), until)).alias("paused"),
-            F.count_if(F.col("event.status_to") == domain.PAUSED_STATE).alias("holds"),
+            F.sum(_time_in(catalogue.running(), until)).alias("running"),
+            F.sum(_time_in(catalogue.paused(), until)).alias("paused"),
+            F.count_if(F.col("event.status_to").isin(catalogue.paused())).alias("holds"),
             F.max("event.ts").alias("last_ts"),
             F.max(F.when(is_last, F.col("event.status_to"))).alias("last_status"),
         )
     )
 
 
-def clock(status_events: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def clock(
+    status_events: DataFrame, as_of: datetime | None = None, catalogue: StateCatalogue = DEFAULT_CATALOGUE
+) -> DataFrame:
     """How long each ticket's SLA clock has run and has been paused, and its number of holds."""
-    return _readings(status_events, instant(as_of)).select(
+    return _readings(status_events, instant(as_of), catalogue).select(
         "ticket_id",
         (F.col("running") / SECOND).alias("running_seconds"),
         (F.col("paused") / SECOND).alias("paused_seconds"),
@@ -94,14 +97,37 @@ def clock(status_events: DataFrame, as_of: datetime | None = None) -> DataFrame:
     )
 
 
+def judged_clocks(
+    tickets: DataFrame,
+    status_events: DataFrame,
+    as_of: datetime | None = None,
+    terms: Terms = domain.SLA_DAYS,
+    catalogue: StateCatalogue = DEFAULT_CATALOGUE,
+) -> DataFrame:
+    """Every ticket's running and paused seconds, 0 without a history, and its standing against its term."""
+    return (
+        tickets.join(_readings(status_events, instant(as_of), catalogue), "ticket_id", "left")
+        .withColumns({"sla_days_target": _term(terms), "sla_days_elapsed": whole_days(or_zero("running"))})
+        .select(
+            "ticket_id",
+            *((or_zero(name) / SECOND).alias(f"{name}_seconds") for name in ("running", "paused")),
+            _standing().alias("sla_status"),
+        )
+    )
+
+
 def snapshot(
-    tickets: DataFrame, status_events: DataFrame, as_of: datetime | None = None, terms: Terms = domain.SLA_DAYS
+    tickets: DataFrame,
+    status_events: DataFrame,
+    as_of: datetime | None = None,
+    terms: Terms = domain.SLA_DAYS,
+    catalogue: StateCatalogue = DEFAULT_CATALOGUE,
 ) -> DataFrame:
     """Every ticket's status and SLA standing at a moment, rebuilt from its history."""
     now = instant(as_of)
     existing = tickets.where(F.col("created_at").isNull() | (F.col("created_at") <= now))
     return (
-        existing.join(_readings(status_events, now), "ticket_id", "left")
+        existing.join(_readings(status_events, now, catalogue), "ticket_id", "left")
         .select(
             "ticket_id",
             non_empty("last_status", domain.INITIAL_STATE).alias("current_status"),
@@ -113,13 +139,18 @@ def snapshot(
     )
 
 
-def standings(tickets: DataFrame, status_events: DataFrame, terms: Terms = domain.SLA_DAYS) -> DataFrame:
+def standings(
+    tickets: DataFrame,
+    status_events: DataFrame,
+    terms: Terms = domain.SLA_DAYS,
+    catalogue: StateCatalogue = DEFAULT_CATALOGUE,
+) -> DataFrame:
     """A ticket's SLA standing at each of its status changes. ``ends_day`` marks a day's last one."""
     targets = tickets.select("ticket_id", _term(terms).alias("sla_days_target"))
     events = History.by_time(status_events, extra=["event_id"]).of_tickets(targets)
     day = utc_day("event.ts")
     return (
-        with_total_before(events, "running", _time_in(domain.RUNNING_STATES, F.col("next.ts")))
+        with_total_before(events, "running", _time_in(catalogue.running(), F.col("next.ts")))
         .select(
             "ticket_id",
             "event.event_id",
@@ -139,7 +170,7 @@ def standings_per_day(event_standings: DataFrame) -> DataFrame:
     return event_standings.where("ends_day").groupBy("day", "sla_status").agg(F.count("*").alias("tickets_count"))
 
 
-def day_summaries(status_events: DataFrame, until: datetime | None = None) -> DataFrame:
+def day_summaries(status_events: DataFrame, running_states: Sequence[str], until: datetime | None = None) -> DataFrame:
     """Condense each ticket's distinct events of a day, so that a late event only reopens that day."""
     day = utc_day("event.ts")
     later_that_day = F.when(utc_day("next.ts") == day, F.col("next.ts"))
@@ -151,22 +182,22 @@ def day_summaries(status_events: DataFrame, until: datetime | None = None) -> Da
             F.min("event.ts").alias("first_ts"),
             F.max("event.ts").alias("last_ts"),
             F.max(F.when(later_that_day.isNull(), F.col("event.status_to"))).alias("last_status"),
-            F.sum(_time_in(domain.RUNNING_STATES, later_that_day)).alias("running"),
+            F.sum(_time_in(running_states, later_that_day)).alias("running"),
         )
     )
 
 
-def _running_until(moment: Column) -> Column:
+def _running_until(moment: Column, running_states: Sequence[str]) -> Column:
     """A summary's running time, carried on from its last event to a later moment."""
-    runs_on = F.col("last_status").isin(*domain.RUNNING_STATES) & (moment > F.col("last_ts"))
+    runs_on = F.col("last_status").isin(list(running_states)) & (moment > F.col("last_ts"))
     return F.col("running") + F.when(runs_on, micros_between("last_ts", moment)).otherwise(0)
 
 
-def join_days(summaries: DataFrame) -> DataFrame:
+def join_days(summaries: DataFrame, running_states: Sequence[str]) -> DataFrame:
     """Join each ticket's ``day_summaries`` into one, which ends at its last event."""
     next_event = F.lead("first_ts").over(Window.partitionBy("ticket_id").orderBy("day"))
     return (
-        summaries.withColumn("running", _running_until(next_event))
+        summaries.withColumn("running", _running_until(next_event, running_states))
         .groupBy("ticket_id")
         .agg(
             F.sum("events").alias("events"),
@@ -177,7 +208,7 @@ def join_days(summaries: DataFrame) -> DataFrame:
     )
 
 
-def run_on(joined_days: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def run_on(joined_days: DataFrame, running_states: Sequence[str], as_of: datetime | None = None) -> DataFrame:
     """Each ticket's running seconds at a moment after its last event."""
-    seconds = (_running_until(instant(as_of)) / SECOND).alias("running_seconds")
+    seconds = (_running_until(instant(as_of), running_states) / SECOND).alias("running_seconds")
     return joined_days.select("ticket_id", "events", seconds, "last_status", "last_ts")

@@ -2,6 +2,8 @@
 
 The run's summary file doubles as its progress record. A run that did not succeed resumes after
 its last finished stage, provided that its input files are unchanged. Any other run starts over.
+What an earlier attempt wrote for the stages that are still to do is withdrawn first, so that it cannot
+pass for this one's if the run fails. Rows that it loaded into the serving tables stay there.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from ticketlake.plans.bronze import raw_to_bronze
 from ticketlake.plans.gold import silver_to_gold
 from ticketlake.plans.landing import copy_lines
 from ticketlake.plans.layout import Lake
-from ticketlake.plans.lifecycle import check_lifecycle, seed_catalogue
-from ticketlake.plans.quality import check_silver, require_passed
+from ticketlake.plans.lifecycle import FAULTY_EVENTS, LIFECYCLE_CHECKS, check_lifecycle, seed_catalogue
+from ticketlake.plans.quality import QualityGateError, check_silver, checks_of, require_passed
 from ticketlake.plans.serving import covered_days, load_serving
 from ticketlake.plans.silver import bronze_to_silver
 from ticketlake.sources import files
@@ -103,18 +105,22 @@ def run_flow(
     def report(status: str) -> None:
         summary["status"] = status
         files.write_json(spark, summary_path(lake, run_id), summary)
-        details = _totals(finished) | (covered_days(spark, lake.gold, run_id) if "gold" in finished else {})
+        days = covered_days(spark, lake.gold, run_id) if "gold" in finished else {}
+        details = _totals(finished) | {"date_min": None, "date_max": None} | days
         with Store(spark, lake.serving).transaction() as changes:
             registry.record_run(changes, run_id, status, executed_by=executed_by, seed=seed, **origin, **details)
 
     report("RUNNING")
     try:
+        _withdraw_unfinished(spark, lake, run_id, finished)
         for name, stage in stages.items():
             if name not in finished and not switched_off.get(name):
                 finished[name] = stage()
                 files.write_json(spark, summary_path(lake, run_id), summary)
                 log.info("run %s finished stage %s: %s", run_id, name, finished[name])
-    except Exception:
+    except Exception as failure:
+        if isinstance(failure, QualityGateError) and finished.pop("gold", None):
+            _withdraw_unfinished(spark, lake, run_id, [*finished, *GATES])
         report("FAILED")
         raise
     report("WARN" if "WARN" in finished.get("lifecycle", ()) else "SUCCESS")
@@ -132,10 +138,26 @@ def _finished_stages(spark: SparkSession, path: str, source: dict[str, str]) ->
     return {name: counts for name, counts in earlier["stages"].items() if name not in GATES} if resumable else {}
 
 
+def _withdraw_unfinished(spark: SparkSession, lake: Lake, run_id: str, finished: Collection[str]) -> None:
+    """Later stages go first, so a stop in between leaves none without what it was built from."""
+    outputs = {
+        "gold": dict.fromkeys(layout.GOLD.values(), lake.gold),
+        "lifecycle": {LIFECYCLE_CHECKS: lake.reports, FAULTY_EVENTS: lake.quarantine},
+        "checks": {checks_of("silver"): lake.reports},
+        "silver": dict.fromkeys(layout.SILVER, lake.silver),
+        "bronze": {layout.BRONZE_EVENTS: lake.bronze, layout.REJECTED_LINES: lake.quarantine},
+    }
+    for stage, datasets in outputs.items():
+        if stage not in finished:
+            for dataset, root in datasets.items():
+                dataset.withdraw(spark, root, run_id)
+
+
 def _totals(finished: dict[str, dict[str, int]]) -> dict[str, int | None]:
     bronze = finished.get("bronze", {})
     layers = {f"{name}_rows": sum(finished[name].values()) for name in ("silver", "gold") if name in finished}
-    return {"raw_rows": bronze.get("lines"), "bronze_rows": bronze.get("events"), **layers}
+    unfinished = {"silver_rows": None, "gold_rows": None}
+    return {"raw_rows": bronze.get("lines"), "bronze_rows": bronze.get("events")} | unfinished | layers
 
 
 def stage_counts(spark: SparkSession, summary: Summary) -> DataFrame:

@@ -40,10 +40,14 @@ class QualityGateError(RuntimeError):
     """Critical checks failed, so the run must not go on."""
 
 
+def checks_of(suite: str) -> Dataset:
+    """Where the results of a suite of checks are kept."""
+    return Dataset(f"checks/suite={suite}", CHECK_SCHEMA)
+
+
 def record_checks(results: DataFrame, suite: str, reports_dir: str, run_id: str) -> DataFrame:
     """Store a suite's results in place of the run's earlier ones, and return them as stored."""
-    dataset = Dataset(f"checks/suite={suite}", CHECK_SCHEMA)
-    return dataset.save(results.withColumn("checked_at", instant()), reports_dir, run_id)
+    return checks_of(suite).save(results.withColumn("checked_at", instant()), reports_dir, run_id)
 
 
 def require_passed(results: DataFrame) -> None:

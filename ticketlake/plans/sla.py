@@ -1,13 +1,18 @@
-"""Stored SLA standings: a snapshot of all tickets, and the standing at every status change."""
+"""Stored SLA standings: snapshots of all tickets, their restatement, and the standing at every status change."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from ticketlake.domain import DEFAULT_CATALOGUE, StateCatalogue
 from ticketlake.operators import sla
-from ticketlake.sources.datasets import Dataset
+from ticketlake.plans.layout import Lake
+from ticketlake.plans.lifecycle import stored_catalogue
+from ticketlake.sources.datasets import Dataset, named_folder
+from ticketlake.sources.store import Store
 
 SNAPSHOT = Dataset(
     "ticket_snapshot",
@@ -21,13 +26,89 @@ STANDINGS = Dataset(
 )
 
 
+def clocks_under(version: str) -> Dataset:
+    """The snapshots of all tickets' clocks under one version of the state catalogue."""
+    return Dataset(
+        named_folder("sla_clocks", "catalogue", version),
+        """ticket_id string, catalogue string, running_seconds double, paused_seconds double, sla_status string,
+        run_id string""",
+    )
+
+
+def restatements_to(version: str) -> Dataset:
+    """How many tickets changed their standing, in each direction, when they were restated under a version."""
+    return Dataset(
+        named_folder("sla_restatements", "catalogue", version),
+        """earlier_catalogue string, catalogue string, tickets_count bigint, became_late bigint,
+        became_in_time bigint, run_id string""",
+    )
+
+
 def write_snapshot(
-    tickets: DataFrame, status_events: DataFrame, gold_dir: str, run_id: str, as_of: datetime | None = None
+    tickets: DataFrame,
+    status_events: DataFrame,
+    gold_dir: str,
+    run_id: str,
+    as_of: datetime | None = None,
+    catalogue: StateCatalogue = DEFAULT_CATALOGUE,
 ) -> DataFrame:
     """Store and return every ticket's status and standing at a moment, by default now."""
-    return SNAPSHOT.save(sla.snapshot(tickets, status_events, as_of), gold_dir, run_id)
+    return SNAPSHOT.save(sla.snapshot(tickets, status_events, as_of, catalogue=catalogue), gold_dir, run_id)
 
 
-def write_standings(tickets: DataFrame, status_events: DataFrame, gold_dir: str, run_id: str) -> DataFrame:
+def write_standings(
+    tickets: DataFrame,
+    status_events: DataFrame,
+    gold_dir: str,
+    run_id: str,
+    catalogue: StateCatalogue = DEFAULT_CATALOGUE,
+) -> DataFrame:
     """Store and return the target, elapsed days and standing at each status change."""
-    return STANDINGS.save(sla.standings(tickets, status_events), gold_dir, run_id)
+    return STANDINGS.save(sla.standings(tickets, status_events, catalogue=catalogue), gold_dir, run_id)
+
+
+def write_clocks(
+    tickets: DataFrame, status_events: DataFrame, lake: Lake, version: str, as_of: datetime, run_id: str
+) -> None:
+    """Store every ticket's clock and standing at a moment, by the behaviours in a stored catalogue version."""
+    catalogue = stored_catalogue(Store(tickets.sparkSession, lake.serving), version)
+    if catalogue is None:
+        raise FileNotFoundError(f"version {version} of the state catalogue is not stored")
+    clocks = sla.judged_clocks(tickets, status_events, as_of, catalogue=catalogue)
+    clocks_under(version).write(clocks.withColumn("catalogue", F.lit(version)), lake.gold, run_id, as_of=as_of)
+
+
+def restate(
+    tickets: DataFrame,
+    status_events: DataFrame,
+    lake: Lake,
+    earlier_version: str,
+    version: str,
+    as_of: datetime | None,
+    run_id: str,
+) -> DataFrame:
+    """Store the clocks under a new catalogue version, and record how many standings differ from the earlier one's.
+
+    The run's earlier snapshot is written only if it is missing. If it is there, its moment is the default for
+    ``as_of``, and another one raises ValueError. Returns both snapshots, with whether a ticket's standing ``changed``.
+    """
+    spark = tickets.sparkSession
+    marker = clocks_under(earlier_version).marker(spark, lake.gold, run_id)
+    moment = datetime.fromisoformat(marker["as_of"]) if marker else as_of or datetime.now(UTC)
+    if version == earlier_version or as_of not in (None, moment):
+        raise ValueError(f"a restatement compares another version with {earlier_version} as of {moment}")
+    for missing in [version] if marker else [earlier_version, version]:
+        write_clocks(tickets, status_events, lake, missing, moment, run_id)
+
+    before, after = (clocks_under(name).read(spark, lake.gold, run_id) for name in (earlier_version, version))
+    of_ticket, status = Window.partitionBy("ticket_id"), F.col("sla_status")
+    both = before.union(after).withColumn("changed", F.min(status).over(of_ticket) != F.max(status).over(of_ticket))
+    counts = both.where(F.col("catalogue") == version).agg(
+        F.lit(earlier_version).alias("earlier_catalogue"),
+        F.lit(version).alias("catalogue"),
+        F.count("*").alias("tickets_count"),
+        F.count_if(F.col("changed") & (status == "LATE")).alias("became_late"),
+        F.count_if(F.col("changed") & (status == "IN_TIME")).alias("became_in_time"),
+    )
+    restatements_to(version).write(counts, lake.reports, run_id)
+    return both

@@ -6,16 +6,29 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlake.domain import DEFAULT_CATALOGUE, State
 from ticketlake.operators import kpis, lifecycle, sla
+from ticketlake.plans.layout import Lake
+from ticketlake.plans.lifecycle import seed_catalogue
 from ticketlake.plans.quality import check_transitions
-from ticketlake.plans.sla import write_snapshot, write_standings
+from ticketlake.plans.sla import restate, write_snapshot, write_standings
 from ticketlake.queries import sql
 from ticketlake.queries.defaults import AS_OF, RUN_ID
 from ticketlake.session import new_workspace
+from ticketlake.sources.store import Store
 from ticketlake.sources.tables import read_table
 
 SNAPSHOT_AT = datetime(2026, 2, 15, tzinfo=UTC)
 
+OLD_CATALOGUE = DEFAULT_CATALOGUE.amended("old")
+# The clock now pauses once the office has responded, and runs while a ticket is escalated.
+NEW_CATALOGUE = OLD_CATALOGUE.amended(
+    "new",
+    State("IN_PROGRESS", False, "RUN", ("ESCALATED", "ON_HOLD", "RESPONDED")),
+    State("ESCALATED", False, "RUN", ("IN_PROGRESS",)),
+    State("RESPONDED", False, "PAUSE", ("CLOSED",)),
+)
+
 _SNAPSHOT_AT = "TIMESTAMPTZ '2026-02-15 00:00:00+00'"
 _MAIN_PATH = "['RECEIVED', 'RADICATED', 'CLASSIFIED', 'ASSIGNED', 'IN_PROGRESS', 'RESPONDED', 'CLOSED', 'ARCHIVED']"
 
@@ -108,6 +121,26 @@ TICKET_SNAPSHOT_SQL = f"""
     WHERE created_at IS NULL OR created_at <= {_SNAPSHOT_AT} GROUP BY ticket_id, created_at, pqrs_type"""
 
 
+def etl_sla_restatement(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Store two versions of the state catalogue and every ticket's clock under each, to see whose standing changes."""
+    lake, history = Lake.under(new_workspace(spark)), (_tickets(spark, data_dir), _events(spark, data_dir))
+    for catalogue in (OLD_CATALOGUE, NEW_CATALOGUE):
+        seed_catalogue(Store(spark, lake.serving), catalogue)
+    return restate(*history, lake, OLD_CATALOGUE.version, NEW_CATALOGUE.version, as_of, RUN_ID).drop("run_id")
+
+
+ETL_SLA_RESTATEMENT_SQL = f"""
+    SELECT ticket_id, catalogue, ran / 1e6 AS running_seconds, paused / 1e6 AS paused_seconds,
+           if(ran // {sql.DAY_MICROS} <= {sql.SLA_DAYS}, 'IN_TIME', 'LATE') AS sla_status,
+           count(DISTINCT sla_status) OVER (PARTITION BY ticket_id) > 1 AS changed
+    FROM (SELECT ticket_id, pqrs_type, catalogue,
+                 coalesce(sum(CASE catalogue || ' ' || status_to WHEN 'new ESCALATED' THEN lasts
+                                   WHEN 'new RESPONDED' THEN 0 ELSE running END), 0) AS ran,
+                 sum(if(status_to = 'ON_HOLD' OR catalogue = 'new' AND status_to = 'RESPONDED', lasts, 0)) AS paused
+          FROM tickets LEFT JOIN {history_sql(sql.AS_OF)} USING (ticket_id), unnest(['old', 'new']) AS each (catalogue)
+          GROUP BY 1, 2, 3)"""
+
+
 def sla_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the SLA standing at every status change, and count tickets in time and late per day."""
     stored = write_standings(_tickets(spark, data_dir), _events(spark, data_dir), new_workspace(spark), RUN_ID)

@@ -29,14 +29,19 @@ FORMAT_OPTIONS = {
 
 
 class IncompleteDatasetError(RuntimeError):
-    """A run began to write a dataset and did not finish."""
+    """A run began to write a dataset and did not finish, or has withdrawn it."""
+
+
+def named_folder(root: str, kind: str, name: str) -> str:
+    """The folder ``<kind>=<name>`` below ``root``. A name that could mean any other place is refused."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
+        raise ValueError(f"a {kind.replace('_', ' ')} may only hold letters, digits, '.', '_' and '-': {name!r}")
+    return f"{root}/{kind}={name}"
 
 
 def run_folder(root: str, run_id: str) -> str:
-    """The run's own folder below ``root``. An id that could name any other place is refused."""
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", run_id):
-        raise ValueError(f"a run id may only hold letters, digits, '.', '_' and '-': {run_id!r}")
-    return f"{root}/run_id={run_id}"
+    """The run's own folder below ``root``."""
+    return named_folder(root, "run_id", run_id)
 
 
 def by_size(rows: DataFrame, dataset: Dataset) -> DataFrame:
@@ -106,8 +111,14 @@ class Dataset:
         return self.read(rows.sparkSession, root, run_id)
 
     def marker(self, spark: SparkSession, root: str, run_id: str) -> dict[str, Any] | None:
-        """What ``write`` noted when it finished; None if it never did."""
-        return files.read_json(spark, f"{self.path(root, run_id)}/{MARKER}")
+        """What ``write`` noted when it finished; None if it never did, or if the rows were withdrawn."""
+        marker = files.read_json(spark, f"{self.path(root, run_id)}/{MARKER}")
+        return None if marker is None or "withdrawn_at" in marker else marker
+
+    def withdraw(self, spark: SparkSession, root: str, run_id: str) -> None:
+        """Make the run's rows, if it has any, count as incomplete until it writes them again. The files stay."""
+        if files.exists(spark, path := f"{self.path(root, run_id)}/{MARKER}"):
+            files.write_json(spark, path, {"withdrawn_at": datetime.now(UTC)})
 
     def complete_runs(self, spark: SparkSession, root: str) -> dict[str, dict[str, Any]]:
         """The markers of all runs that finished this dataset, by run id, newest first."""
@@ -121,7 +132,7 @@ class Dataset:
         if marker := self.marker(spark, root, run_id):
             return conform(reader.load(path, marker["format"], **FORMAT_OPTIONS[marker["format"]]), self.schema)
         if files.exists(spark, path):
-            raise IncompleteDatasetError(f"{path} is only partly written")
+            raise IncompleteDatasetError(f"{path} is only partly written, or left from an earlier attempt")
         if self.delivered_as and files.exists(spark, table_path(root, self.delivered_as)):
             return reader.parquet(table_path(root, self.delivered_as))
         if missing_ok:

@@ -8,8 +8,9 @@ from ticketlake.functions.times import instant
 from ticketlake.operators import bronze
 from ticketlake.plans import layout
 from ticketlake.session import cached
-from ticketlake.sources.store import Table, Transaction
-from ticketlake.streaming.runner import batch_run_id
+from ticketlake.sources import files
+from ticketlake.sources.store import Store, Table, Transaction
+from ticketlake.streaming.runner import batch_run_id, record_stream
 
 EVENTS = Table("bronze_events", layout.BRONZE_EVENT_SCHEMA, key=("line_no",), time_column="ts")
 REJECTED_LINES = Table("rejected_lines", layout.REJECTED_LINES.schema, key=("line_no",))
@@ -21,3 +22,13 @@ def ingest(changes: Transaction, lines: DataFrame) -> DataFrame:
     with cached(bronze.for_storage(bronze.check_lines(lines))) as checked:
         changes.append(REJECTED_LINES, bronze.rejected(checked).withColumns(stamps).hint("rebalance"))
         return changes.append(EVENTS, bronze.accepted(checked).withColumns(stamps))
+
+
+def event_stream(store: Store) -> DataFrame:
+    """The events that ``ingest`` adds to a store, with their payloads, for further streams to follow.
+
+    Those of a batch that failed and was done again may come twice, under the same line numbers.
+    """
+    folder = f"{store.root}/{EVENTS.name}"
+    files.make_folder(store.spark, folder)
+    return bronze.with_payload(record_stream(store.spark, folder, EVENTS.schema))

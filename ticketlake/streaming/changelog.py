@@ -1,8 +1,4 @@
-"""Tables that a stream updates by appending, so that a batch writes only what it changes.
-
-No event is too late to count here, which rules out watermarks. State therefore lives in tables,
-where it can also be queried, instead of in a state store that could never let go of a key.
-"""
+"""Tables that a stream updates by appending, so that a batch writes only what it changes."""
 
 from __future__ import annotations
 
@@ -22,27 +18,28 @@ class ChangeLog:
     """A table of changes, and how to ``fold`` them into one current row per key.
 
     By default the row with the highest ``version`` stands; the log fills that column itself.
-    After ``max_batches`` additions it is replaced by its current rows.
+    After ``max_batches`` additions, if that is set, it is replaced by its current rows.
     """
 
     table: Table
     fold: Callable[[DataFrame], DataFrame] | None = None
-    max_batches: int = 24
+    max_batches: int | None = 24
 
     def current(self, snapshot: Snapshot, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those that match ``keys``, some of the key columns."""
         rows = snapshot.read(self.table)
         if keys is not None:
             rows = rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
-        return self.folded(rows)
-
-    def folded(self, rows: DataFrame) -> DataFrame:
-        """One row per key from any changes or current rows."""
         return self.fold(rows) if self.fold else last_per_key(rows, self.table.key, "version")
 
     def add(self, changes: Transaction, rows: DataFrame) -> DataFrame:
         """Append a batch's changes, and return them as stored."""
         added = changes.append(self.table, rows.withColumn("version", F.lit(changes.version)))
-        if len(changes.folders[self.table.name]) > self.max_batches:
-            changes.replace(self.table, self.current(changes))
+        if self.max_batches:
+            self.compact(changes, self.max_batches)
         return added
+
+    def compact(self, changes: Transaction, max_batches: int = 1) -> None:
+        """Replace the log by its current rows if it has more additions than that. This reads all of it."""
+        if len(changes.folders.get(self.table.name, ())) > max_batches:
+            changes.replace(self.table, self.current(changes))

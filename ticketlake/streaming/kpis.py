@@ -1,16 +1,19 @@
 """KPI tables that follow changing tickets.
 
-A changed ticket takes back its old movements and adds its new ones. The daily totals that this
-adjusts do not grow with the tickets, so a table, past days included, is cheap to derive again.
+A changed ticket takes back its old movements and adds its new ones. Its old record comes from the stream's keyed
+state, so a batch reads no stored ticket. The daily totals that it adjusts do not grow with the tickets, so a table,
+past days included, is cheap to derive again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.functions.times import instant
 from ticketlake.operators import kpis
@@ -18,12 +21,11 @@ from ticketlake.operators.kpis import Kpi
 from ticketlake.operators.merge import union_all
 from ticketlake.plans.layout import KPI_TABLES
 from ticketlake.session import concurrently, materialize
-from ticketlake.sources.store import Table, Transaction
-from ticketlake.streaming.changelog import ChangeLog
-from ticketlake.streaming.runner import batch_run_id
+from ticketlake.sources.store import Store, Table, Transaction
+from ticketlake.streaming import runner, state
 
-# Turns the current rows of a log into tickets.
-AsTickets = Callable[[DataFrame], DataFrame]
+_KEPT = "kpi tables"
+_TIMES = ("created_at", "sla_due_at", "closed_at")
 
 
 def _totals_table(kpi: Kpi) -> Table:
@@ -32,36 +34,44 @@ def _totals_table(kpi: Kpi) -> Table:
     return Table(f"{kpi.name}_totals", ", ".join(columns), key=("day", *kpi.keys))
 
 
-def refresh(
-    changes: Transaction, tables: Sequence[Kpi], log: ChangeLog, added: DataFrame, as_tickets: AsTickets
-) -> None:
-    """Bring KPI tables up to date with the rows that a transaction has ``added`` to a log of tickets.
+def keep_kpis(
+    records: DataFrame,
+    store: Store,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    tables: Sequence[Kpi] = kpis.GOLD,
+) -> StreamingQuery:
+    """Start a stream that keeps KPI tables current from whole ticket records. The highest ``arrival`` stands.
 
-    The log is read once, for the changed tickets' old rows, and the batch is folded onto those.
-    All tickets are read only for a table that the store does not have yet.
+    Existing tickets may be fed in without an arrival number, and then give way to any update. The state holds only
+    the columns that the tables need, so going on with other tables raises ValueError.
     """
-    kept = [kpi for kpi in tables if _totals_table(kpi).name in changes.folders]
-    new = [kpi for kpi in tables if kpi not in kept]
-    if kept:
-        old = materialize(log.current(changes.base(), added.select("ticket_id")))
-        versions = map(as_tickets, (old, log.folded(old.unionByName(added))))
-        before, after = (kpis.movements(tickets, kpis.labels_of(kept)) for tickets in versions)
-        _add_to_all(changes, kept, kpis.retracted(before).unionByName(after))
-    if new:
-        _add_to_all(changes, new, kpis.movements(as_tickets(log.current(changes)), kpis.labels_of(new)))
-
-
-def _add_to_all(changes: Transaction, tables: Sequence[Kpi], moves: DataFrame) -> None:
+    if (kept := store.snapshot().notes.get(_KEPT, _names(tables))) != _names(tables):
+        raise ValueError(f"{store.root} keeps {', '.join(kept)}; other tables need a new store and checkpoint")
+    sources = {source for name in kpis.labels_of(tables) for source in kpis.LABEL_SOURCES[name]}
+    needed = records.select("ticket_id", "arrival", *_TIMES, *sorted(sources.intersection(records.columns)))
+    apply = partial(_apply_revisions, tables)
+    return runner.start(state.revisions(needed, "ticket_id"), store, apply, checkpoint_dir, interval)
+
+
+def _names(tables: Sequence[Kpi]) -> list[str]:
+    return sorted(kpi.name for kpi in tables)
+
+
+def _apply_revisions(tables: Sequence[Kpi], changes: Transaction, revised: DataFrame) -> None:
+    before, after = (kpis.movements(revised.select(f"{side}.*"), kpis.labels_of(tables)) for side in revised.columns)
+    moves = kpis.retracted(before).unionByName(after)
     if len(tables) > 1:
         moves = materialize(kpis.daily_totals(moves, kpis.labels_of(tables)))
     concurrently(changes.spark, lambda kpi: _add(changes, kpi, moves), tables)
+    changes.notes[_KEPT] = _names(tables)
 
 
 def _add(changes: Transaction, kpi: Kpi, moves: DataFrame) -> None:
     totals = _totals_table(kpi)
     adjusted = kpis.daily_totals(union_all([changes.read(totals), moves]), kpi.keys)
     changes.replace(totals, adjusted.where((F.col("opened") > 0) | (F.col("closed") > 0)))
-    stamps = {"calculated_at": instant(), "run_id": batch_run_id(changes)}
+    stamps = {"calculated_at": instant(), "run_id": runner.batch_run_id(changes)}
     # A table that is always replaced whole has no use for monthly folders.
     unfiled = replace(KPI_TABLES[kpi], time_column=None)
     changes.replace(unfiled, kpi.from_movements(changes.read(totals)).withColumns(stamps))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from ticketlake.session import cached
 from ticketlake.sources import raw
 from ticketlake.sources.store import Store, Transaction
+from ticketlake.streaming import state
 
 ApplyBatch = Callable[[Transaction, DataFrame], object]
 
@@ -45,30 +48,44 @@ def _numbered(changes: Transaction, lines: DataFrame) -> DataFrame:
     return raw.number_rows(lines, starts, "line_no")
 
 
-def apply_once(store: Store, apply: ApplyBatch, stream_name: str, batch: DataFrame, batch_id: int) -> None:
+def apply_once(
+    store: Store, apply: ApplyBatch, stream_name: str, batch: DataFrame, batch_id: int, *, reads_once: bool = False
+) -> None:
     """Commit a batch's changes together with its id, and skip a batch that is already in.
 
-    Spark replays the last batch if it stopped between that commit and its own checkpoint.
+    Spark replays the last batch if it stopped between that commit and its own checkpoint. Such a batch is
+    still read to its end, because only that saves the stream's state.
     """
     note = f"last batch of {stream_name}"
     if store.snapshot().notes.get(note, -1) >= batch_id:
+        batch.write.save(format="noop", mode="append")
         return
     with store.transaction() as changes:
-        with cached(_numbered(changes, batch) if "split" in batch.columns else batch) as rows:
+        rows = _numbered(changes, batch) if "split" in batch.columns else batch
+        with nullcontext() if reads_once else cached(rows):
             apply(changes, rows)
         changes.notes[note] = batch_id
 
 
 def start(
-    stream: DataFrame, store: Store, apply: ApplyBatch, checkpoint_dir: str, interval: str | None = None
+    stream: DataFrame,
+    store: Store,
+    apply: ApplyBatch,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    *,
+    reads_once: bool = False,
 ) -> StreamingQuery:
     """Feed a stream to ``apply`` at an ``interval`` such as ``"1 minute"``.
 
-    Without an interval, the query works through the files that are there and then stops.
+    Without an interval, the query works through the files that are there and then stops. A batch is
+    cached unless ``apply`` only ``reads_once``.
     """
+    state.keep_on_disk(stream.sparkSession)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: apply_once(store, apply, checkpoint_dir, batch, number))
+        stream.writeStream.foreachBatch(partial(apply_once, store, apply, checkpoint_dir, reads_once=reads_once))
+        .outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
         .start()

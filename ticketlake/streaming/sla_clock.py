@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.domain import DEFAULT_CATALOGUE, StateCatalogue
 from ticketlake.functions.times import utc_day
 from ticketlake.operators import skew, sla
 from ticketlake.operators.merge import first_per_key
@@ -42,17 +43,36 @@ CLOCKS = ChangeLog(
     )
 )
 
+_RUNNING = "states in which the clocks run"
 
-def apply_events(changes: Transaction, status_events: DataFrame, until: datetime | None = None) -> None:
-    """Update the clocks with a batch of status changes, ignoring any dated after ``until``."""
-    day_key = list(DAYS.table.key)
+
+def apply_events(
+    changes: Transaction,
+    status_events: DataFrame,
+    until: datetime | None = None,
+    catalogue: StateCatalogue = DEFAULT_CATALOGUE,
+) -> None:
+    """Update the clocks with a batch of status changes, ignoring any dated after ``until``.
+
+    The first batch under a catalogue whose clock runs in other states restates all clocks from the stored events.
+    """
+    day_key, running = list(DAYS.table.key), catalogue.running()
+    if changes.notes.get(_RUNNING, running) != running:
+        _restate(changes, running, until)
+    changes.notes[_RUNNING] = running
     gained, lost = _store_first_deliveries(changes, status_events)
     with cached(_events_of(changes, materialize(gained.union(lost).distinct()))) as events:
-        summaries = DAYS.add(changes, sla.day_summaries(events, until).join(lost.distinct(), day_key, "full"))
-    clocks = sla.join_days(DAYS.current(changes, summaries.select("ticket_id")).dropna(subset=["events"]))
+        summaries = DAYS.add(changes, sla.day_summaries(events, running, until).join(lost.distinct(), day_key, "full"))
+    clocks = sla.join_days(DAYS.current(changes, summaries.select("ticket_id")).dropna(subset=["events"]), running)
     CLOCKS.add(changes, clocks.join(lost.select("ticket_id").distinct(), "ticket_id", "full"))
 
 
+def _restate(changes: Transaction, running: list[str], until: datetime | None) -> None:
+    before_batch = {"version": F.lit(changes.version - 1)}
+    changes.replace(DAYS.table, sla.day_summaries(changes.read(EVENTS), running, until).withColumns(before_batch))
+    changes.replace(CLOCKS.table, sla.join_days(changes.read(DAYS.table), running).withColumns(before_batch))
+
+
 def _events_of(snapshot: Snapshot, touched: DataFrame) -> DataFrame:
     """The stored events of some tickets and days. Only the files of those days are read."""
     days, day_key = dict(touched.groupBy("day").count().collect()), touched.columns
@@ -81,4 +101,4 @@ def _store_first_deliveries(changes: Transaction, status_events: DataFrame) -> t
 
 def current_clocks(snapshot: Snapshot, as_of: datetime | None = None) -> DataFrame:
     """Read the clocks. One that was running at its last event has run on until ``as_of``, or now."""
-    return sla.run_on(CLOCKS.current(snapshot).dropna(subset=["events"]), as_of)
+    return sla.run_on(CLOCKS.current(snapshot).dropna(subset=["events"]), snapshot.notes.get(_RUNNING, []), as_of)

@@ -1,18 +1,18 @@
-"""Current tickets, and KPI tables over them, from a stream of raw lines or of ticket records."""
+"""Current tickets from a stream of Bronze events.
 
-from __future__ import annotations
+The aggregate that builds Silver's tickets also runs on a stream. Spark then keeps each ticket's last creation and
+last status in its state store, and hands on the tickets that a batch touches. So a batch reads no stored table, and
+a ticket with a third of the events reaches the state as one row per task.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from ticketlake import schemas
-from ticketlake.operators import bronze, silver
-from ticketlake.operators.kpis import Kpi
-from ticketlake.operators.merge import last_per_key
-from ticketlake.sources.store import Snapshot, Store, Table, Transaction
-from ticketlake.sources.tables import conform
-from ticketlake.streaming import kpis
+from ticketlake.operators import silver
+from ticketlake.sources.store import Snapshot, Store, Table
+from ticketlake.streaming import runner
 from ticketlake.streaming.changelog import ChangeLog
 
 # A status is kept even while its ticket's creation has not come in.
@@ -28,38 +28,21 @@ FACTS = ChangeLog(
         key=("ticket_id",),
     ),
     fold=silver.combine_facts,
+    max_batches=None,
 )
 
-RECORDS = ChangeLog(
-    Table("ticket_records", schemas.TICKET_UPDATES, key=("ticket_id",)),
-    fold=lambda rows: last_per_key(rows, ["ticket_id"]),
-)
+
+def keep_tickets(events: DataFrame, store: Store, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Start a stream that adds the tickets of each batch of ``events`` to the store, as they then stand."""
+    return runner.start(silver.ticket_facts(events), store, FACTS.add, checkpoint_dir, interval, reads_once=True)
 
 
 def current_tickets(snapshot: Snapshot, ids: DataFrame | None = None) -> DataFrame:
-    """The tickets that ``apply_events`` has built so far; they equal Silver's for the same lines."""
+    """The tickets that ``keep_tickets`` has stored so far; they equal Silver's for the same events."""
     return silver.tickets_from_facts(FACTS.current(snapshot, ids))
 
 
-def apply_events(changes: Transaction, events: DataFrame, tables: Sequence[Kpi] = ()) -> None:
-    """Update the tickets, and the given KPI tables, with a batch of Bronze events."""
-    added = FACTS.add(changes, silver.ticket_facts(events))
-    # No KPI depends on the status, so only new and corrected creations move them.
-    kpis.refresh(changes, tables, FACTS, added.dropna(subset=["creation"]), silver.tickets_from_facts)
-
-
-def apply_lines(changes: Transaction, lines: DataFrame, tables: Sequence[Kpi] = ()) -> None:
-    """Check a batch of raw lines and ``apply_events`` to those that are accepted."""
-    apply_events(changes, bronze.events(lines, *silver.TICKET_EVENTS), tables)
-
-
-def apply_records(changes: Transaction, updates: DataFrame, tables: Sequence[Kpi] = ()) -> None:
-    """Update the given KPI tables with a batch of whole ticket records. The last to arrive stands."""
-    added = RECORDS.add(changes, last_per_key(updates, RECORDS.table.key))
-    kpis.refresh(changes, tables, RECORDS, added, lambda records: records)
-
-
-def seed_records(store: Store, tickets: DataFrame, tables: Sequence[Kpi] = ()) -> None:
-    """Start from existing tickets. Having no arrival number, they give way to any update."""
-    with store.transaction() as changes:
-        apply_records(changes, conform(tickets, schemas.TICKET_UPDATES), tables)
+def tickets_in_state(spark: SparkSession, checkpoint_dir: str, batch: int | None = None) -> DataFrame:
+    """The same tickets straight from the stream's state, with no shuffle: as of a recent ``batch``, or the last."""
+    state = spark.read.load(checkpoint_dir, "statestore", batchId=batch).select("key.*", "value.*")
+    return silver.tickets_from_facts(state.toDF("ticket_id", "creation", "status", "status_position"))
