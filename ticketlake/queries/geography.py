@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import geography, maps, territory
-from ticketlake.plans import dimensions
+from ticketlake.plans import dimensions, places
+from ticketlake.plans.layout import Lake
 from ticketlake.queries import sql
+from ticketlake.queries.defaults import RUN_ID
 from ticketlake.session import new_workspace
 from ticketlake.sources.store import Store
 from ticketlake.sources.tables import read_table, table_path
@@ -68,6 +70,35 @@ ENRICH_GEO_SQL = f"""
     FROM tickets LEFT JOIN {_CITIES} AS city ON city.dane_city_code = {sql.strip("tickets.dane_city_code")}"""
 
 
+def recover_ticket_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every ticket with its municipality, found by name if its code is bad, and record the coverage gained."""
+    tickets, lake = read_table(spark, data_dir, "tickets"), Lake.under(new_workspace(spark))
+    placed, _ = places.recover_places(tickets, read_dimension(spark, data_dir), lake, RUN_ID)
+    return placed.select("ticket_id", "outcome", "dane_city_code", "distance", "candidate_codes")
+
+
+RECOVER_TICKET_PLACES_SQL = f"""
+    WITH places AS MATERIALIZED (
+        SELECT dane_city_code AS code, {sql.phrase("department_name")} AS department, {sql.phrase("city_name")} AS name
+        FROM ({GEO_DIMENSION_SQL}) WHERE dane_city_code <> '00000'),
+    asked AS MATERIALIZED (
+        SELECT ticket_id, if(clean.dane_city_code IN (SELECT code FROM places), clean.dane_city_code, NULL) AS valid,
+               {sql.phrase("city_name")} AS name,
+               {sql.phrase("coalesce(nullif(tickets.department_name, ''), tickets.region)")} AS department
+        FROM tickets JOIN {sql.TICKETS} AS clean USING (ticket_id)),
+    nearest AS (
+        SELECT ticket_id, distance, list_sort(list(DISTINCT code)) AS codes
+        FROM (SELECT ticket_id, code, levenshtein(asked.name, places.name)::INT AS distance FROM asked, places
+              WHERE valid IS NULL AND distance <= least(2, length(asked.name) / 5)
+                AND (asked.department = places.department
+                     OR NOT EXISTS (FROM places AS any_place WHERE any_place.department = asked.department)))
+        GROUP BY 1, 2 QUALIFY distance = min(distance) OVER (PARTITION BY ticket_id))
+    SELECT ticket_id, CASE WHEN valid IS NOT NULL THEN 'valid' WHEN codes IS NULL THEN 'unplaced'
+                           WHEN len(codes) = 1 THEN 'recovered' ELSE 'ambiguous' END AS outcome,
+           if(len(codes) = 1, codes[1], valid) AS dane_city_code, distance, coalesce(codes, []) AS candidate_codes
+    FROM asked LEFT JOIN nearest USING (ticket_id)"""
+
+
 def enrich_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed and patch the catalogues, and give every ticket their attributes."""
     store = Store(spark, new_workspace(spark))

@@ -23,6 +23,11 @@ def label(text: str, default: str = "unknown") -> str:
     return f"coalesce(nullif({strip(text)}, ''), '{default}')"
 
 
+def phrase(text: str) -> str:
+    """The words of a name, without case and accents, joined by single spaces; null if it has none."""
+    return f"nullif(array_to_string(regexp_extract_all(strip_accents(lower({text})), '[a-z0-9]+'), ' '), '')"
+
+
 def day(moment: str) -> str:
     """The UTC date of an instant."""
     return f"make_timestamp(epoch_us({moment}))::DATE"
