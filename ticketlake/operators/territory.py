@@ -1,4 +1,4 @@
-"""Volume by territory: drill-down, busiest municipalities and rates per inhabitant.
+"""Volume by territory: drill-down, busiest municipalities, rates per inhabitant and lasting shifts.
 
 Each report starts from the tickets counted per day and city, so a very busy city is one row a day
 by the time anything is joined or ranked.
@@ -14,8 +14,8 @@ from ticketlake.functions.numbers import percent
 from ticketlake.functions.rows import stacked
 from ticketlake.functions.text import DEPARTMENT_CODE_WIDTH, fit_width
 from ticketlake.functions.times import periods
-from ticketlake.operators import geography, kpis
-from ticketlake.operators.series import total_by
+from ticketlake.operators import anomalies, geography, kpis
+from ticketlake.operators.series import COUNT, fill_gaps, total_by
 
 
 def city_volume(tickets: DataFrame) -> DataFrame:
@@ -66,3 +66,11 @@ def per_100k(volume: DataFrame, population: DataFrame) -> DataFrame:
     return monthly.join(inhabitants, ["geo_level", "area_code"], "left").select(
         *keys, "tickets_count", "inhabitants", rate.alias("tickets_per_100k")
     )
+
+
+def volume_shifts(tickets: DataFrame) -> DataFrame:
+    """The ``anomalies.level_shifts`` in the daily volume of each department and of the nation."""
+    keys = ["geo_level", "department_name"]
+    areas = stacked({"department": F.col("department_name"), "national": F.lit("all")}, *keys)
+    counts = total_by(kpis.volume_of(tickets, ["department_name"]).select("day", COUNT, areas), ["day", *keys])
+    return anomalies.level_shifts(fill_gaps(counts, keys), keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.numbers import percent
 from ticketlake.functions.rows import record, stacked
 from ticketlake.functions.times import utc_day, week_start
+from ticketlake.operators import anomalies
 from ticketlake.operators.kpis import breached, with_labels
 from ticketlake.operators.series import fill_gaps
 from ticketlake.session import materialize
@@ -71,6 +72,13 @@ def emerging(tickets: DataFrame) -> DataFrame:
     )
 
 
+def bursts(tickets: DataFrame) -> DataFrame:
+    """Each topic's new tickets per day, with the bursts in which its share of them doubles."""
+    dated = tickets.where(F.col("created_at").isNotNull())
+    daily = dated.groupBy("topic", utc_day("created_at").alias("day")).agg(F.count("*").alias("tickets_count"))
+    return anomalies.bursts(daily, "topic")
+
+
 def breach_correlation(tickets: DataFrame) -> DataFrame:
     """Each topic's breach rate, and the phi coefficient between having it and closing late."""
     counts = materialize(
