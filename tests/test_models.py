@@ -217,6 +217,35 @@ def test_polite_complaints_are_not_praise(spark):
     assert max(values(annotator.annotate(texts(spark, *bodies)), "sentiment_score")) <= 0
 
 
+def test_negated_and_demanded_praise_is_none_but_praise_beside_it_stands(spark):
+    unfavourable = (
+        "No me dieron una buena atención.",
+        "Nunca en tres años he visto por aquí a un funcionario que fuera amable.",
+        "Necesito un servicio eficiente y personal amable.",
+        "Ojalá algún día, con suerte, tengamos un alumbrado excelente.",
+        "Exijo una factura sin errores.",
+        "¿Les parece bien?",
+        "No arreglan el problema.",
+    )
+    favourable = ("No hubo demora y fueron amables.", "No sé su nombre pero fue excelente.", "Pido cita. Todo bien.")
+    found = values(annotator.annotate(texts(spark, *unfavourable, *favourable)), "sentiment_score")
+    assert [score > 0 for score in found] == [False] * len(unfavourable) + [True] * len(favourable)
+    assert max(found[:2]) < 0
+
+
+def test_a_directory_adds_its_names_however_they_are_written(spark):
+    entries = [("city:1", "Villarrica"), ("quarter:2", "VILLARRICA"), ("service:3", "ruta escolar")]
+    names = table(spark, "entity_names", [{"entity": entity, "name": name} for entity, name in entries])
+    bodies = "Juan Prueba de Villarrica escribe a Aguasur.", "la ruta escolar en Villarrica", None, None
+    found = by_key(annotator.annotate(texts(spark, *bodies), names), "ticket_id", "entities_json")
+    assert {key: [tuple(entity.values()) for entity in json.loads(spelt)] for key, spelt in found.items()} == {
+        "t0": [("place", "villarrica"), ("name", "Juan Prueba"), ("name", "Aguasur")],
+        "t1": [("place", "Villarrica"), ("service", "ruta escolar")],
+        "t2": [],
+        "t3": [],
+    }
+
+
 def test_the_summary_is_the_most_telling_sentence_however_late_it_comes(spark):
     body = "Buenas tardes. " * 4_000 + "Hago un reclamo de $1.500 por el agua. Gracias"
     rows = [{"subject": "El agua", "body": body}, {"subject": "El agua", "body": " ... "}, {}]

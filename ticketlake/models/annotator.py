@@ -1,4 +1,4 @@
-"""Entities, a summary and a sentiment score for Spanish request texts, from patterns and a lexicon.
+"""Entities, a summary and a sentiment score for Spanish texts, from patterns, a directory and a lexicon.
 
 This is a transparent baseline that needs no trained model. Output of a better one can take its
 place, since Silver passes through whatever ``entities_json`` and ``sentiment_score`` it is given.
@@ -6,15 +6,18 @@ place, since Silver passes through whatever ``entities_json`` and ``sentiment_sc
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.rows import record
-from ticketlake.functions.text import fold, strip, words
+from ticketlake.functions.text import fold, phrase, strip, words
+from ticketlake.models import directory, spanish
 from ticketlake.models.keywords import DEFAULT_RULES
-from ticketlake.models.spanish import COURTESIES, NEGATIONS, NEGATIVE_WORDS, POSITIVE_WORDS, STOP_WORDS
+from ticketlake.operators.skew import salted_join
 
-MODEL_VERSION = "lexicon_es_v2"
+MODEL_VERSION = "lexicon_es_v3"
 
 _NAME = r"\p{Lu}\p{M}*\p{Ll}[\p{L}\p{M}]*+"
 
@@ -29,6 +32,9 @@ ENTITY_PATTERNS = {
     "date": r"\b(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})\b",
 }
 
+# Capitals show a name within a sentence, and at its start only if the next word has one too.
+_PROPER_NAME = rf"(?<=[\p{{Ll}}\p{{M}},] ){_NAME}(?: {_NAME}){{0,3}}|\b{_NAME}(?: {_NAME}){{1,3}}"
+
 # A score is the balance of opinion words over their number plus this, so few words say little.
 _SENTIMENT_PRIOR = 1
 
@@ -43,18 +49,63 @@ def entities(text: Column) -> Column:
     return F.concat(*(of_kind(kind, pattern) for kind, pattern in ENTITY_PATTERNS.items()))
 
 
-def _opinion_phrases(text: Column) -> Column:
-    """Each opinion word outside a courtesy, led by any negation up to two words before it in the clause."""
-    negation = rf"(?:(?:{'|'.join(NEGATIONS)}) (?:[a-z]++ ){{0,2}}?)?"
-    plain = F.regexp_replace(fold(text), rf"\b(?:{'|'.join(COURTESIES)})\b", ",")
-    return F.regexp_extract_all(plain, F.lit(rf"\b{negation}(?:{'|'.join(POSITIVE_WORDS + NEGATIVE_WORDS)})\b"), 0)
+def _with_listed(emails: DataFrame, text: Column, entity_names: DataFrame | None) -> DataFrame:
+    """Add ``listed``, the ``kind`` and ``text`` of the directory's names. Each distinct text is searched once."""
+    nothing = F.array().cast("array<struct<kind: string, text: string>>")
+    if entity_names is None:
+        return emails.withColumn("listed", nothing)
+    keyed = emails.withColumn("digest", F.sha2(text, 256))
+    texts = keyed.select("digest", text.alias("text")).distinct().withColumn("words", words("text"))
+    found = directory.matches(texts, ["digest"], directory.spellings(entity_names))
+    entries = F.collect_set(record(kind=directory.kind_of(F.col("entity")), text=F.col("phrase")))
+    listed = found.withColumn("entity", F.explode("entities")).groupBy("digest")
+    listed = listed.agg(F.sort_array(entries).alias("listed"))
+    joined = salted_join(keyed, listed, ["digest"], emails.columns, "left")
+    return joined.select(*emails.columns, F.coalesce("listed", nothing).alias("listed"))
+
+
+def _all_entities(text: Column, by_pattern: Column, listed: Column) -> Column:
+    """What the patterns found, then what only the directory knows, then any other proper ``name``."""
+    spelt = F.transform(by_pattern, lambda entity: phrase(entity["text"]))
+    known_words = words(F.array_join(F.concat(by_pattern, listed)["text"], " "))
+    names = F.array_distinct(F.regexp_extract_all(text, F.lit(_PROPER_NAME), 0))
+
+    def merged(known: Column) -> Column:
+        others = F.filter(names, lambda name: ~F.arrays_overlap(words(name), known["words"]))
+        return F.concat(
+            by_pattern,
+            F.filter(listed, lambda entity: ~F.array_contains(known["phrases"], entity["text"])),
+            F.transform(others, lambda name: record(kind=F.lit("name"), text=name)),
+        )
+
+    return F.transform(F.array(record(phrases=spelt, words=known_words)), merged)[0]
 
 
-def _sentiment(phrases: Column) -> Column:
-    def is_favourable(phrase: Column) -> Column:
-        return F.substring_index(phrase, " ", -1).isin(*POSITIVE_WORDS) != phrase.contains(" ")
+def _any_of(*lists: Iterable[str]) -> str:
+    return rf"\b(?:{'|'.join(entry for entries in lists for entry in entries)})\b"
 
-    favourable, total = F.size(F.filter(phrases, is_favourable)), F.size(phrases)
+
+def _sentiment(text: Column) -> Column:
+    """The balance of praise and blame outside courtesies.
+
+    A negation turns praise into blame up to the end of its clause, but denies only a fault that comes right after
+    it. Praise counts for nothing in a question, or from a demand or wish to the end of its sentence.
+    """
+    praise, blame = F.lit(_any_of(spanish.POSITIVE_WORDS)), _any_of(spanish.NEGATIVE_WORDS)
+    negation = _any_of(spanish.NEGATIONS)
+    denial = rf"{negation} (?:{_any_of(spanish.LINKING_VERBS)} )?(?:{negation} )?{blame}"
+    demand = _any_of((f"{stem}[a-z]*+" for stem in spanish.DEMAND_STEMS), spanish.DEMAND_PHRASES)
+    wished_for = rf"(?:¿|{demand})[^.;!?\n]*+"
+
+    plain = F.regexp_replace(fold(text), _any_of(spanish.COURTESIES), ",")
+    affirmed = F.regexp_replace(plain, denial, ",")
+    stated = F.regexp_replace(affirmed, wished_for, ".")
+    clauses = F.regexp_replace(stated, _any_of(spanish.CONJUNCTIONS), ",")
+    unnegated = F.regexp_replace(clauses, rf"{negation}[^.,;:!?\n]*+", ",")
+
+    denied = F.regexp_count(F.regexp_replace(plain, wished_for, "."), F.lit(denial))
+    favourable = F.regexp_count(unnegated, praise) + denied
+    total = F.regexp_count(stated, praise) + denied + F.regexp_count(affirmed, F.lit(blame))
     return (2 * favourable - total) / (total + _SENTIMENT_PRIOR)
 
 
@@ -68,23 +119,25 @@ def _summary(body: Column, cues: Column) -> Column:
     return strip(F.array_max(F.transform(sentences, rated))["text"])
 
 
-def annotate(emails: DataFrame) -> DataFrame:
+def annotate(emails: DataFrame, entity_names: DataFrame | None = None) -> DataFrame:
     """Add ``entities_json``, a one-sentence ``summary`` and a ``sentiment_score`` from -1 to 1.
 
     The summary is the sentence of the body that best matches the subject and says what is asked
-    for, or the subject itself if the body has no sentence.
+    for, or the subject itself if the body has no sentence. With a directory of ``entity_names``,
+    its places, services and documents are found however they are written.
     """
     text = F.concat_ws("\n", "subject", "body")
-    cues = F.array_union(F.array_except(words("subject"), F.lit(STOP_WORDS)), F.lit(DEFAULT_RULES.keywords()))
+    cues = F.array_union(F.array_except(words("subject"), F.lit(spanish.STOP_WORDS)), F.lit(DEFAULT_RULES.keywords()))
     return (
-        emails.withColumns({"cues": cues, "opinions": _opinion_phrases(text)})
+        _with_listed(emails, text, entity_names)
+        .withColumns({"cues": cues, "by_pattern": entities(text)})
         .withColumns(
             {
-                "entities_json": F.to_json(entities(text)),
+                "entities_json": F.to_json(_all_entities(text, F.col("by_pattern"), F.col("listed"))),
                 "summary": F.coalesce(_summary(F.col("body"), F.col("cues")), "subject", F.lit("")),
-                "sentiment_score": _sentiment(F.col("opinions")),
+                "sentiment_score": _sentiment(text),
                 "model_version": F.lit(MODEL_VERSION),
             }
         )
-        .drop("cues", "opinions")
+        .drop("cues", "by_pattern", "listed")
     )

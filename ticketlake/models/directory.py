@@ -1,46 +1,64 @@
-"""Find the entries of a directory of places, services and documents in texts."""
+"""Find the entries of a directory of places, services and documents in texts.
+
+Names match as whole words, whatever their case, accents and punctuation, and a name within a longer one does not
+count. The texts' phrases are joined to the names, so the work does not grow with the directory.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.rows import holds, record
-from ticketlake.functions.text import words
-from ticketlake.operators.skew import is_small, salted_join
+from ticketlake.functions.text import phrase, words
+from ticketlake.operators.skew import lookup_join
 from ticketlake.session import materialize
 
+PLACE_KINDS = ("department", "city", "quarter")
 
-def mentions(texts: DataFrame, key: str, text_columns: Sequence[str], directory: DataFrame) -> DataFrame:
-    """How often the text of each ``key`` names each ``entity`` of the directory by one of its ``name`` spellings.
 
-    Names match as whole words, whatever their case, accents and punctuation, and a name within a
-    longer one does not count. A name of several entities counts for each; ``is_certain`` says that
-    some mention could mean no other. The texts' phrases are joined to the names, so the work does
-    not grow with the directory.
-    """
-    spelt = directory.dropna(subset=["entity"]).select("entity", F.array_join(words("name"), " ").alias("phrase"))
-    names = materialize(spelt.where("phrase != ''").groupBy("phrase").agg(F.collect_set("entity").alias("entities")))
-    lengths = names.agg(F.collect_set(F.size(F.split("phrase", " ")))).scalar()
+def spellings(directory: DataFrame) -> DataFrame:
+    """Each distinct ``phrase`` among the directory's names, with the ``entities`` that go by it."""
+    spelt = directory.dropna(subset=["entity"]).select("entity", phrase("name").alias("phrase"))
+    return materialize(spelt.where("phrase != ''").groupBy("phrase").agg(F.collect_set("entity").alias("entities")))
+
+
+def kind_of(entity: Column) -> Column:
+    """An entity's kind, which is ``place`` for all of the ``PLACE_KINDS``."""
+    kind = F.substring_index(entity, ":", 1)
+    return F.when(kind.isin(*PLACE_KINDS), "place").otherwise(kind)
+
+
+def is_place() -> Column:
+    """Whether any of a row's ``entities`` is a place."""
+    return F.exists("entities", lambda entity: kind_of(entity) == "place")
 
-    length = F.col("length")
-    sized = texts.select(key, words(*text_columns).alias("words")).withColumn("length", F.explode(lengths))
+
+def matches(texts: DataFrame, key: Sequence[str], names: DataFrame) -> DataFrame:
+    """Each of the ``spellings`` in the ``words`` of each ``key``, from ``start`` (the first is 1) to before ``end``."""
+    lengths, length = names.agg(F.collect_set(F.size(F.split("phrase", " ")))).scalar(), F.col("length")
+    sized = texts.select(*key, "words").withColumn("length", F.explode(lengths))
     phrases = F.transform(
         F.sequence(F.lit(1), F.size("words") - length + 1),
         lambda at: record(start=at, end=at + length, phrase=F.array_join(F.slice("words", at, length), " ")),
     )
-    said = sized.where(length <= F.size("words")).select(key, F.inline(phrases))
-    if is_small(names):
-        found = said.join(F.broadcast(names), "phrase")
-    else:
-        found = salted_join(said, names, ["phrase"], [key, "start", "end"], "inner")
-
-    earlier = Window.partitionBy(key).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
-    longest = found.withColumn("is_inner", holds(F.max("end").over(earlier) >= F.col("end"))).where("NOT is_inner")
+    said = sized.where(length <= F.size("words")).select(*key, F.inline(phrases))
+    found = lookup_join(said, names, ["phrase"], [*key, "start", "end"], "inner")
+    earlier = Window.partitionBy(*key).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    is_inner = holds(F.max("end").over(earlier) >= F.col("end"))
+    return found.withColumn("is_inner", is_inner).where("NOT is_inner").drop("is_inner")
+
+
+def mentions(texts: DataFrame, key: str, text_columns: Sequence[str], directory: DataFrame) -> DataFrame:
+    """How often the text of each ``key`` names each ``entity`` of the directory by one of its ``name`` spellings.
+
+    A name of several entities counts for each; ``is_certain`` says that some mention could mean no other.
+    """
     return (
-        longest.withColumn("entity", F.explode("entities"))
+        matches(texts.select(key, words(*text_columns).alias("words")), [key], spellings(directory))
+        .withColumn("entity", F.explode("entities"))
         .groupBy(key, "entity")
         .agg(F.count("*").alias("mentions"), F.bool_or(F.size("entities") == 1).alias("is_certain"))
     )

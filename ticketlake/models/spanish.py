@@ -12,7 +12,20 @@ STOP_WORDS = """
     y ya yo
 """.split()
 
-NEGATIONS = "jamas nadie ni ningun ninguna no nunca sin tampoco".split()
+NEGATIONS = "jamas lejos nada nadie ni ningun ninguna no nunca poco sin tampoco".split()
+
+# Conjunctions that begin a new clause.
+CONJUNCTIONS = "aunque e pero porque pues sino y".split()
+
+# Forms of being and having, through which a negation denies a fault, as in "no hubo demora".
+LINKING_VERBS = "era es esta estoy estuvo fue fueron habia hay hubo son tengo tiene tuve tuvimos".split()
+
+# The beginnings of words of wanting, asking, owing and wishing. What follows them is not yet so.
+DEMAND_STEMS = """
+    debe dese esper exig exij gustaria merec merezc necesit ojala pedi pido podria propon quer quier quisier reclam
+    requer requier rueg seria solicit sugier urge
+""".split()
+DEMAND_PHRASES = ("hace falta", "hay que", "para que", "por favor", "que sea", "tiene que", "tienen que")
 
 # Greetings, sign-offs and polite formulas, which people write whatever they feel.
 COURTESIES = (
@@ -33,6 +46,8 @@ COURTESIES = (
     "tan amables de",
     "si bien",
     "mas bien",
+    "sin duda",
+    "sin embargo",
 )
 
 # General words of praise and of blame. Words for what is asked for, such as a quick answer, are neither.

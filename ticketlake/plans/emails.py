@@ -84,7 +84,14 @@ def write_gold(
 
 
 def run_email_flow(
-    raw_emails: DataFrame, messages: DataFrame, tickets: DataFrame, lake: Lake, run_id: str, *, strict: bool = True
+    raw_emails: DataFrame,
+    messages: DataFrame,
+    tickets: DataFrame,
+    lake: Lake,
+    run_id: str,
+    *,
+    strict: bool = True,
+    entity_names: DataFrame | None = None,
 ) -> DataFrame:
     """Take fetched emails through all layers, and return the checks of Silver and Gold.
 
@@ -94,7 +101,7 @@ def run_email_flow(
     tenant_checks = check_bronze(bronze, lake.reports, run_id)
     if strict:
         require_bronze_passed(tenant_checks)
-    silver = write_silver(annotator.annotate(bronze), lake.silver, run_id)
+    silver = write_silver(annotator.annotate(bronze, entity_names), lake.silver, run_id)
     kpis = write_gold(silver, messages, tickets, lake.gold, run_id)
     results = record_checks(emails.output_checks(silver, kpis), "email", lake.reports, run_id)
     if strict:
