@@ -78,6 +78,6 @@ def train_on_words(rows: DataFrame, target: str, hashed_words: int = HASHED_WORD
     return Classifier(TFIDF_VERSION, target, _fit(rows, "words", target, stages, penalty=0.05))
 
 
-def train_on_vectors(rows: DataFrame, target: str) -> Classifier:
+def train_on_vectors(rows: DataFrame, target: str, version: str = EMBEDDING_VERSION) -> Classifier:
     """Learn from the usable embeddings of the labelled rows that are not held out."""
-    return Classifier(EMBEDDING_VERSION, target, _fit(rows.where("usable"), "features", target, [], penalty=0.01))
+    return Classifier(version, target, _fit(rows.where("usable"), "features", target, [], penalty=0.01))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ticketlake.models import annotator, directory
 from ticketlake.operators import emails
 from ticketlake.plans import emails as jobs
+from ticketlake.plans import learning
 from ticketlake.queries import sql
 from ticketlake.queries.defaults import RUN_ID
 from ticketlake.queries.models import keyword_classes_sql
@@ -19,7 +20,8 @@ def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _annotated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return annotator.annotate(emails.flatten(spread_if_small(read_table(spark, data_dir, "raw_emails"))))
+    flat = emails.flatten(spread_if_small(read_table(spark, data_dir, "raw_emails")))
+    return annotator.annotate(flat, read_table(spark, data_dir, "entity_names"))
 
 
 def bronze_email(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +149,20 @@ EMAIL_ENTITY_MENTIONS_SQL = f"""
           WHERE NOT EXISTS (FROM found WHERE event_id = own.event_id AND head <= own.head AND tail >= own.tail
                                              AND tail - head > own.tail - own.head))
     GROUP BY 1, 2"""
+
+
+def is_held_out_place(name: Column) -> Column:
+    """Whether a name's last word begins with a letter from a to f."""
+    return name.rlike(r"\b[a-f]\w*$")
+
+
+def learn_place_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn to recognise places by their context, with some of the directory held out, and tag every distinct email."""
+    distinct, names = emails.first_copies(_flat(spark, data_dir)), read_table(spark, data_dir, "entity_names")
+    return learning.tag_places(distinct, names, new_workspace(spark), RUN_ID, is_held_out_place)
+
+
+def missing_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places that citizens name and the directory lacks, by a tagger that has learned from all of it."""
+    distinct, names = emails.first_copies(_flat(spark, data_dir)), read_table(spark, data_dir, "entity_names")
+    return learning.suggest_places(learning.tag_places(distinct, names, new_workspace(spark), RUN_ID))

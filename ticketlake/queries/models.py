@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.models import classifiers, evaluation, keywords, themes
-from ticketlake.plans import training
-from ticketlake.plans.layout import PREDICTIONS
+from ticketlake.plans import learning, training
+from ticketlake.plans.layout import PREDICTIONS, Lake
 from ticketlake.queries import sql
 from ticketlake.queries.defaults import RUN_ID
 from ticketlake.session import new_workspace
@@ -91,6 +91,12 @@ def classify_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.classify_embeddings(read_table(spark, data_dir, "request_texts"), new_workspace(spark), RUN_ID)
 
 
+def learn_ticket_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn word vectors from what citizens wrote, embed every ticket with text, and classify its type by that."""
+    messages, lake = read_table(spark, data_dir, "messages"), Lake.under(new_workspace(spark))
+    return learning.embed_tickets(read_table(spark, data_dir, "request_texts"), messages, lake, RUN_ID)
+
+
 def reclassify_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a saved text model to every ticket's opening message and extend the prediction history."""
     models_dir, history = new_workspace(spark), Store(spark, new_workspace(spark))
