@@ -97,6 +97,16 @@ def test_upkeep_commands(run, folder, tmp_path):
     assert len(run("export", "--url", "jdbc:derby:memory:cli;create=true")[0]["tables"]) == 13
 
 
+def test_analyses_place_recovery_and_restatement(run, folder, tmp_path):
+    answers = {name: run("analyse", "--analysis", name) for name in reports.ANALYSES}
+    assert [name for name, rows in answers.items() if not rows] == ["topic_bursts"]
+    assert [row["observed"] for row in run("places", "--run-id", "a", "--gazetteer", folder / "geo.csv")] == [100, 100]
+    state = {"name": "RADICATED", "is_terminal": False, "sla_behaviour": "PAUSE", "next_states": []}
+    states = write_lines(tmp_path / "states.json", json.dumps({"version": "v2", "states": [state]}))
+    [counts] = run("restate", "--states", states, "--run-id", "a", "--as-of", "2026-03-01")
+    assert (counts["became_late"], counts["became_in_time"]) == (0, 1)
+
+
 def test_a_stream_picks_up_where_it_stopped(run, folder):
     assert run("stream", "--input", folder / "in") == run("stream", "--input", folder / "in") == [{"batches": 1}]
 

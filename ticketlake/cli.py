@@ -9,19 +9,20 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields, replace
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake import schemas
+from ticketlake.domain import DEFAULT_CATALOGUE
+from ticketlake.models import word_vectors
 from ticketlake.models.classifiers import TFIDF_VERSION
 from ticketlake.models.keywords import DEFAULT_RULES, Rules
-from ticketlake.operators import kpis
-from ticketlake.operators.bronze import with_payload
 from ticketlake.operators.dashboard import Selection
-from ticketlake.plans import dimensions, layout, quality, reports, serving, sla, training
+from ticketlake.operators.emails import first_copies, flatten
+from ticketlake.plans import dimensions, layout, learning, quality, reports, serving, sla, training
 from ticketlake.plans import gold as gold_job
 from ticketlake.plans.bronze import raw_to_bronze
 from ticketlake.plans.classification import run_classification
@@ -30,7 +31,8 @@ from ticketlake.plans.flow import run_flow
 from ticketlake.plans.identity import canonicalise_ids
 from ticketlake.plans.landing import land as land_lines
 from ticketlake.plans.layout import Lake
-from ticketlake.plans.lifecycle import read_catalogue_file
+from ticketlake.plans.lifecycle import read_catalogue_file, seed_catalogue
+from ticketlake.plans.places import recover_places
 from ticketlake.plans.registry import DEFAULT_OPERATOR
 from ticketlake.plans.silver import bronze_to_silver
 from ticketlake.session import get_session
@@ -38,9 +40,8 @@ from ticketlake.sources import files
 from ticketlake.sources.datasets import FORMAT_OPTIONS, IncompleteDatasetError
 from ticketlake.sources.emails import read_emails
 from ticketlake.sources.jdbc import Database
-from ticketlake.sources.store import Store, Transaction
-from ticketlake.streaming import runner, tickets
-from ticketlake.streaming.bronze import ingest
+from ticketlake.sources.store import Store
+from ticketlake.streaming.flow import run_streams
 
 Command = Callable[[SparkSession, Lake, Namespace], Any]
 
@@ -64,6 +65,10 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "departments": {"nargs": "*", "default": ()},
     "priorities": {"nargs": "*", "default": (), "help": "for period_kpis and municipality_map"},
     "states": {"help": "JSON file with a new version of the state catalogue"},
+    "against": {"default": DEFAULT_CATALOGUE.version, "help": "stored version of the catalogue to compare with"},
+    "as-of": {"type": datetime.fromisoformat, "help": "moment at which the clocks are read (default: now)"},
+    "directory": {"help": "Parquet table with the names of places, services and documents"},
+    "analysis": {"choices": list(reports.ANALYSES)},
     "rules": {"help": "JSON file with the version, types and priorities of keyword rules"},
     "parameters": {"type": json.loads, "default": {}, "help": "JSON object with the values of the :name markers"},
     "name": {"choices": [*reports.REPORTS, *reports.MAPS]},
@@ -89,6 +94,10 @@ def _geo_dimension(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return dimensions.read_geo_dimension(spark, args.gazetteer) if args.gazetteer else None
 
 
+def _entity_names(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return spark.read.schema(schemas.ENTITY_NAMES).parquet(args.directory) if args.directory else None
+
+
 def _delivered(answer: DataFrame, output: str | None) -> Any:
     """The answer to print, or where the executors have written it as Parquet instead."""
     if not output:
@@ -178,11 +187,36 @@ def manifest(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
 
 @command("run-id")
 def standings(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
-    """Store every serving ticket's SLA standing, now and at each of its status changes."""
-    stored = Store(spark, lake.serving).snapshot()
+    """Store every serving ticket's SLA standing by the latest catalogue, now and at each status change."""
+    store = Store(spark, lake.serving)
+    catalogue, stored = seed_catalogue(store), store.snapshot()
+    history = (stored.read(layout.TICKETS), stored.read(layout.STATUS_EVENTS))
+    sla.write_standings(*history, lake.gold, args.run_id, catalogue)
+    return sla.write_snapshot(*history, lake.gold, args.run_id, catalogue=catalogue).groupBy("sla_status").count()
+
+
+@command("states run-id", "against as-of")
+def restate(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
+    """Store a new state catalogue and all serving tickets' clocks under it, and count the changed standings."""
+    store = Store(spark, lake.serving)
+    seed_catalogue(store)
+    version, stored = seed_catalogue(store, read_catalogue_file(spark, args.states)).version, store.snapshot()
     history = (stored.read(layout.TICKETS), stored.read(layout.STATUS_EVENTS))
-    sla.write_standings(*history, lake.gold, args.run_id)
-    return sla.write_snapshot(*history, lake.gold, args.run_id).groupBy("sla_status").count()
+    sla.restate(*history, lake, args.against, version, args.as_of, args.run_id)
+    return sla.restatements_to(version).read(spark, lake.reports, args.run_id)
+
+
+@command("run-id gazetteer")
+def places(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
+    """Find the municipality of a run's tickets with a bad city code, and print the coverage before and after."""
+    tickets = layout.SILVER_TICKETS.read(spark, lake.silver, args.run_id)
+    return recover_places(tickets, _geo_dimension(spark, args), lake, args.run_id)[1]
+
+
+@command("analysis", "output")
+def analyse(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
+    """Run one of the statistical analyses over all serving tickets."""
+    return _delivered(reports.ANALYSES[args.analysis](Store(spark, lake.serving).snapshot()), args.output)
 
 
 @command("name", "first-day last-day types channels departments priorities gazetteer output")
@@ -224,13 +258,30 @@ def geography(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
     return {"rows": dimensions.export_geo_dimension(spark, args.gazetteer, args.output).count()}
 
 
-@command("input run-id", "format gate")
+@command("input run-id", "format gate directory")
 def emails(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
     """Take fetched emails through to daily KPIs per tenant."""
     stored = Store(spark, lake.serving).snapshot()
     fetched = read_emails(spark, args.input, args.format)
     related = (stored.read(layout.MESSAGES), stored.read(layout.TICKETS))
-    return run_email_flow(fetched, *related, lake, args.run_id, strict=args.gate)
+    names = _entity_names(spark, args)
+    return run_email_flow(fetched, *related, lake, args.run_id, strict=args.gate, entity_names=names)
+
+
+@command("input directory run-id", "format output")
+def tagger(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
+    """Train and save a place tagger on fetched emails, and list the places that the directory lacks."""
+    distinct = first_copies(flatten(read_emails(spark, args.input, args.format)))
+    tags = learning.tag_places(distinct, _entity_names(spark, args), lake.models, args.run_id)
+    return _delivered(learning.suggest_places(tags), args.output)
+
+
+@command("input run-id")
+def embed(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
+    """Learn word vectors from requests and serving messages, store the embeddings, and print held-out scores."""
+    requests = spark.read.schema(schemas.REQUEST_TEXTS).parquet(args.input)
+    learning.embed_tickets(requests, Store(spark, lake.serving).read(layout.MESSAGES), lake, args.run_id)
+    return training.read_scores(spark, lake.models, word_vectors.MODEL_VERSION, args.run_id)
 
 
 @command("input run-id", "rules")
@@ -252,14 +303,7 @@ def train(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
 @command("input", "interval")
 def stream(spark: SparkSession, lake: Lake, args: Namespace) -> Any:
     """Keep Bronze, the tickets and the KPI tables current as text files arrive."""
-
-    def apply(changes: Transaction, lines: DataFrame) -> None:
-        tickets.apply_events(changes, with_payload(ingest(changes, lines)), kpis.GOLD)
-
-    store = Store(spark, lake.streams)
-    lines = runner.text_stream(spark, args.input)
-    runner.start(lines, store, apply, f"{lake.streams}/_checkpoint", args.interval).awaitTermination()
-    return {"batches": store.version()}
+    return {"batches": run_streams(spark, args.input, lake.streams, args.interval)}
 
 
 def _parser() -> argparse.ArgumentParser:

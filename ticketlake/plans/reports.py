@@ -1,14 +1,16 @@
-"""The dashboard's reports by name, answered from the serving tables."""
+"""The dashboard's reports and the statistical analyses by name, answered from the serving tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from ticketlake.operators import dashboard, maps, periods
+from ticketlake.operators import benchmark, dashboard, maps, periods, survival, territory, topics
 from ticketlake.operators.dashboard import EVERYTHING, Selection
 from ticketlake.plans import layout
 from ticketlake.plans.serving import KPI_VIEWS
-from ticketlake.sources.store import Store
+from ticketlake.sources.store import Snapshot, Store
 
 NATIONAL, DEPARTMENTS, GEO = "v_timeseries_national_daily", "v_timeseries_department_daily", "v_geo_daily"
 TICKETS = layout.TICKETS.name
@@ -37,6 +39,24 @@ MAPS = {
 }
 
 
+def _waits(stored: Snapshot) -> DataFrame:
+    return survival.waits(stored.read(layout.TICKETS), stored.read(layout.MESSAGES), ["pqrs_type", "department_name"])
+
+
+def _with_topic(stored: Snapshot) -> DataFrame:
+    return topics.with_topic(stored.read(layout.TICKETS), stored.read(layout.PREDICTIONS))
+
+
+# These compare each place, day or topic with all others, so they take no selection.
+ANALYSES: dict[str, Callable[[Snapshot], DataFrame]] = {
+    "waiting_time_survival": lambda stored: survival.curves(_waits(stored), ["measure", "pqrs_type"]),
+    "department_wait_comparison": lambda stored: survival.log_rank(_waits(stored), "department_name", ["pqrs_type"]),
+    "regional_sla_benchmark": lambda stored: benchmark.sla_compliance(stored.read(layout.TICKETS)),
+    "volume_level_shifts": lambda stored: territory.volume_shifts(stored.read(layout.TICKETS)),
+    "topic_bursts": lambda stored: topics.bursts(_with_topic(stored)),
+}
+
+
 def report(
     store: Store, name: str, selection: Selection = EVERYTHING, geo_dimension: DataFrame | None = None
 ) -> DataFrame:
