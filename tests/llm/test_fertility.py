@@ -1,15 +1,20 @@
 """Fertility measures against the tokenisers themselves, and the verdicts of the bands."""
 
+import base64
 import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import sentencepiece
+import tiktoken
 
 from tests.build import by_key, records
 from tests.llm.texts import ODD_TEXTS, documents, prose, words_of
 from ticketlake.llm import fertility, queries
 
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="module")
 def files():
@@ -31,20 +36,33 @@ def plain_counts(text):
 
 def test_measures_match_plain_counting_and_tokenising(spark, files):
     texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "<b>#1 & $2</b>", "да нет yes", prose(1, 70_000) + prose(1, 50), None]
+    texts += ["information" * 3_000, " ".join("\xa0" * n + "a" * (n % 3) for n in range(200))]
     docs = documents(spark, texts).selectExpr("*", "1 AS n_words", "2 AS script")
     model = sentencepiece.SentencePieceProcessor(model_file=files[0])
+    lines = map(bytes.split, Path(files[1]).read_bytes().splitlines())
+    ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
+    ranked = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    libraries = [
+        (model.encode, model.is_byte),
+        (lambda word: ranked.encode_ordinary(f" {word}"), lambda n: "\N{REPLACEMENT CHARACTER}" in ranked.decode([n])),
+    ]
     rows = records(fertility.measure(docs, files))
     for text, row in zip(texts, rows, strict=True):
         assert plain_counts(text).items() <= row.items()
-        ids = [number for word in model.encode(words_of(text)) for number in word]
-        total = max(len(ids), 1)
-        bits = sum(count / total * math.log2(total / count) for count in Counter(ids).values())
-        entropy = bits / math.log2(min(max(total, 2), 256))
-        expected = [row["word_chars"] / total, sum(map(model.is_byte, ids)) / total, entropy]
-        assert [row[name][0] for name in fertility.MEASURES] == pytest.approx(expected)
+        for place, (encode, is_fallback) in enumerate(libraries):
+            ids = [number for word in words_of(text) for number in encode(word)]
+            total = max(len(ids), 1)
+            bits = sum(count / total * math.log2(total / count) for count in Counter(ids).values())
+            entropy = bits / math.log2(min(max(total, 2), 256))
+            expected = [row["word_chars"] / total, sum(map(is_fallback, ids)) / total, entropy]
+            assert [row[name][place] for name in fertility.MEASURES] == pytest.approx(expected)
     assert [rows[place]["script"] for place in (0, 3, 13)] == ["", "LATIN", "CYRILLIC"]
 
 
+def test_a_word_of_over_a_million_wide_spaces(spark, files):
+    assert by_key(fertility.measure(documents(spark, ["\xa0" * 1_100_000]), files[1:]), "doc_id", "n_words") == {0: 1}
+
+
 def test_each_language_has_its_own_bands(spark, files):
     armenian = str.maketrans("kalomitrunesp", "կալոմիտրւնեսպ")
     clean = [{"text": prose(n, 200)} for n in range(40)]

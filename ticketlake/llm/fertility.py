@@ -33,8 +33,6 @@ _MEASURED = (
 )
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 8
-# Beyond about this many tokens, the entropy of prose hardly grows with its length.
-_ENTROPY_TOKENS = 256
 _BLOCK_BYTES = 24 << 20
 _WORDS_AT_ONCE = 1 << 16
 
@@ -55,6 +53,8 @@ class Rules:
     """Middle and reach for each of the ``MEASURES``, wide enough for prose in any script."""
     steady_words: int = 50
     """Short texts scatter more: at this many words, chance adds as much variance as a band allows for."""
+    entropy_tokens: int = 256
+    """Beyond this many tokens the entropy of prose hardly grows, and nor does the yardstick that it is held to."""
 
 
 def assess(docs: DataFrame, vocabulary_files: Sequence[str], rules: Rules = Rules()) -> DataFrame:
@@ -69,7 +69,7 @@ def assess(docs: DataFrame, vocabulary_files: Sequence[str], rules: Rules = Rule
     """
     words = F.col("n_words")
     base_failed = (words < rules.least_words) | (100 * F.col("n_repeat_words") > rules.most_repeat_percent * words)
-    measured = settle(measure(docs, vocabulary_files)).withColumn("base_failed", base_failed)
+    measured = settle(measure(docs, vocabulary_files, rules)).withColumn("base_failed", base_failed)
     bands = settle(_bands(measured.where(~base_failed), len(vocabulary_files), rules))
     of_language = broadcast_if_small(bands.where("lang IS NOT NULL"))
     of_script = broadcast_if_small(bands.where("lang IS NULL").select("script", F.col("bands").alias("wider")))
@@ -89,7 +89,7 @@ def assess(docs: DataFrame, vocabulary_files: Sequence[str], rules: Rules = Rule
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outside") == 0))
 
 
-def measure(docs: DataFrame, vocabulary_files: Sequence[str]) -> DataFrame:
+def measure(docs: DataFrame, vocabulary_files: Sequence[str], rules: Rules = Rules()) -> DataFrame:
     """``doc_id``, ``lang`` and these figures for each row's whole ``text``; its other columns are ignored.
 
     - ``n_words``, between ASCII white space, and ``word_chars``, their code points;
@@ -97,8 +97,8 @@ def measure(docs: DataFrame, vocabulary_files: Sequence[str]) -> DataFrame:
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words in windows of eight that occur more than once;
     - ``script``: the one in which most words begin, the first by name on a tie; empty if none begins with a letter;
-    - the ``MEASURES``, each with one value per vocabulary. The entropy is relative to that of as many different
-      tokens, 256 at most.
+    - the ``MEASURES``, each with one value per vocabulary. The entropy, of all tokens, is relative to that of as many
+      different ones, or of the rules' ``entropy_tokens`` if those are fewer.
 
     A null or blank text has 0 for every figure. Repeated rows and null ids each keep their row.
     """
@@ -111,7 +111,7 @@ def measure(docs: DataFrame, vocabulary_files: Sequence[str]) -> DataFrame:
     def measure_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = [Vocabulary.load(*content) for content in contents.value]
         for block in blocks(batches, _BLOCK_BYTES):
-            yield from _measure_block(block, vocabularies)
+            yield from _measure_block(block, vocabularies, rules)
 
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
     dup_lines = let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long")
@@ -139,7 +139,7 @@ def _bands(measured: DataFrame, vocabularies: int, rules: Rules) -> DataFrame:
     return counted.where(F.col("documents") >= rules.least_documents).drop("documents")
 
 
-def _measure_block(block: pa.Table, vocabularies: list[Vocabulary]) -> Iterator[pa.RecordBatch]:
+def _measure_block(block: pa.Table, vocabularies: list[Vocabulary], rules: Rules) -> Iterator[pa.RecordBatch]:
     """Each distinct word of the block is tokenised once."""
     words, slots, offsets = _split(block["text"])
     data, byte_offsets = string_bytes(words)
@@ -162,7 +162,7 @@ def _measure_block(block: pa.Table, vocabularies: list[Vocabulary]) -> Iterator[
             "script": script_names.take(votes.argmax(axis=1)),
         }
         measures = [
-            _token_measures(own, own_offsets, word_chars, encoding, vocabulary.is_fallback)
+            _token_measures(own, own_offsets, word_chars, encoding, vocabulary.is_fallback, rules)
             for encoding, vocabulary in zip(encodings, vocabularies, strict=True)
         ]
         for name, values in zip(MEASURES, np.transpose(measures, (1, 2, 0)), strict=True):
@@ -196,7 +196,7 @@ def _repeat_words(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _token_measures(
-    slots: np.ndarray, offsets: np.ndarray, chars: np.ndarray, encoding: tuple, is_fallback: np.ndarray
+    slots: np.ndarray, offsets: np.ndarray, chars: np.ndarray, encoding: tuple, is_fallback: np.ndarray, rules: Rules
 ) -> list[np.ndarray]:
     """The ``MEASURES`` of each text for one vocabulary."""
     ids, id_offsets = encoding
@@ -207,4 +207,4 @@ def _token_measures(
     shares = counts / total[kinds >> 32]
     bits = np.bincount(kinds >> 32, shares * np.log2(1 / shares), len(total))
     fallbacks = row_sums(is_fallback[tokens], token_offsets)
-    return [chars / total, fallbacks / total, bits / np.log2(np.clip(total, 2, _ENTROPY_TOKENS))]
+    return [chars / total, fallbacks / total, bits / np.log2(np.clip(total, 2, rules.entropy_tokens))]

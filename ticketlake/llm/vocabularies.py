@@ -17,10 +17,9 @@ from ticketlake.llm.words import slices
 
 SUFFIXES = (".model", ".tiktoken")
 
-# The split pattern that goes with the byte-level rank files.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging by rank is quadratic in a word's length, so a longer word is encoded in stretches of this size.
-_STRETCH = 1000
+# The split pattern that goes with the byte-level rank files. Taking white space 64 characters at a time changes no
+# match, and keeps a very long run from overflowing the matcher's stack.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{64})*\s{1,64}(?!\S)|\s+"""
 
 
 @dataclass(frozen=True)
@@ -41,15 +40,9 @@ class Vocabulary:
 
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, content.splitlines())}
         encode = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-        def encode_word(word: str) -> list[int]:
-            if len(word) <= _STRETCH:
-                return encode(word)
-            return [number for at in range(0, len(word), _STRETCH) for number in encode(word[at : at + _STRETCH])]
-
         is_fallback = np.zeros(max(ranks.values()) + 1, bool)
         is_fallback[list(ranks.values())] = [piece.decode(errors="ignore").encode() != piece for piece in ranks]
-        return cls(lambda words: [encode_word(" " + word) for word in words], is_fallback)
+        return cls(lambda words: [encode(" " + word) for word in words], is_fallback)
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each word as it is encoded after a space, and their offsets."""
