@@ -45,6 +45,21 @@ def test_draws_fill_each_quota_block_by_block(spark):
     assert sorted(draws, key=str) == sorted(records(mixing.schedule(docs.repartition(5), mixture, F.lit(10))), key=str)
 
 
+def test_the_draws_are_those_of_walking_through_more_blocks_than_a_stripe_holds(spark):
+    size = 2 * mixing.STRIPE_BLOCKS
+    docs = spark.range(size // 2).selectExpr("id AS doc_id", "'web' AS source", "1 + id % 2 * 2 AS tokens")
+    hashed = docs.selectExpr("*", "xxhash64(0, doc_id) AS draw", f"pmod(draw, {size}) AS block")
+    expected, offset = [], 0
+    for epoch in range(2):
+        turns = hashed.selectExpr(f"xxhash64(0, '=web', {epoch}, block) AS turn", "draw", "doc_id", "tokens")
+        for *_, doc_id, tokens in sorted(values(turns)):
+            if offset + tokens / 2 <= 1.25 * size:
+                expected.append((offset, doc_id, epoch))
+            offset += tokens
+    draws = mixing.schedule(docs, Mixture(budget_share=1.25, block_tokens=1), F.col("tokens"))
+    assert sorted(values(draws, "token_offset", "document.doc_id", "epoch")) == expected
+
+
 def test_one_epoch_of_odd_rows_is_the_rows_themselves(spark, nothing_is_small):
     rows = [*ODD_TEXTS, *[{"doc_id": 1, "text": "again", "source": None}] * 3, {"doc_id": None, "source": ""}]
     docs = documents(spark, rows).selectExpr("*", "1 AS weight", "2 AS document", "3 AS block")

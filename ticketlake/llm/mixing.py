@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ticketlake.llm.columns import WORD, whole_text
 from ticketlake.llm.execution import balanced_join, settle
 
-# Bounds the window that orders a source's blocks. The blocks of a larger source grow instead.
-MAX_BLOCKS = 1 << 16
+# A source's permuted blocks are summed in stripes of about this many, so that no window holds a large source.
+STRIPE_BLOCKS = 1 << 16
 
 # One pass over the sources tries all the midpoints of six halvings.
 _POINTS = 64
@@ -82,13 +82,13 @@ def schedule(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | Non
     sizes = settle(rows.drop("document"))
     totals = settle(sizes.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens")))
     sources = source_weights(totals, mixture)
-    block = F.pmod("draw", F.least(F.ceil(F.col("source_tokens") / mixture.block_tokens), F.lit(MAX_BLOCKS)))
+    block = F.pmod("draw", _block_count(mixture))
 
     def in_blocks(table: DataFrame) -> DataFrame:
         return balanced_join(table, sources, ["source"], ["draw"], "inner").withColumn("block", block)
 
     blocks = in_blocks(sizes).groupBy(*sources.columns, "block")
-    visits = _visits(blocks.agg(F.sum("n_tokens").alias("block_tokens")), mixture.seed)
+    visits = _visits(blocks.agg(F.sum("n_tokens").alias("block_tokens")), mixture)
     in_block = Window.partitionBy("source", "block").orderBy("draw", "n_tokens")
     placed = in_blocks(rows).select(*rows.columns, "block", _sum_before("n_tokens", in_block).alias("in_block"))
     draws = placed.join(visits, ["source", "block"]).withColumn("token_offset", F.col("start") + F.col("in_block"))
@@ -130,13 +130,24 @@ def _bisect(totals: DataFrame, mixture: Mixture, sources: int, corpus: int, leas
     return high
 
 
-def _visits(blocks: DataFrame, seed: int) -> DataFrame:
-    """Each block's turns within its source's quota: the ``epoch``, and the ``start`` in the source's stream."""
+def _block_count(mixture: Mixture) -> Column:
+    return F.ceil(F.col("source_tokens") / mixture.block_tokens)
+
+
+def _visits(blocks: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each block's turns within its source's quota: the ``epoch``, and the ``start`` in the source's stream.
+
+    A stripe is a range of the hash that orders an epoch, so the order is the same for any number of stripes.
+    """
     epochs = F.sequence(F.lit(0), F.floor(F.col("quota") / F.col("source_tokens")).cast("int"))
-    turn = F.xxhash64(F.lit(seed), "source", "epoch", "block")
-    permuted = Window.partitionBy("source", "epoch").orderBy(turn, "block")
-    start = F.col("epoch") * F.col("source_tokens") + _sum_before("block_tokens", permuted)
-    return blocks.withColumn("epoch", F.explode(epochs)).withColumn("start", start).where("start < quota")
+    turn, stripe = F.xxhash64(F.lit(mixture.seed), "source", "epoch", "block"), ["source", "epoch", "stripe"]
+    number = F.floor(turn / 2.0**64 * _block_count(mixture) / STRIPE_BLOCKS)
+    turns = blocks.withColumn("epoch", F.explode(epochs)).withColumn("stripe", number)
+    before = _sum_before("stripe_tokens", Window.partitionBy("source", "epoch").orderBy("stripe")).alias("before")
+    stripes = turns.groupBy(*stripe).agg(F.sum("block_tokens").alias("stripe_tokens")).select(*stripe, before)
+    within = _sum_before("block_tokens", Window.partitionBy(*stripe).orderBy(turn, "block"))
+    start = F.col("epoch") * F.col("source_tokens") + F.col("before") + within
+    return turns.join(stripes, stripe).withColumn("start", start).where("start < quota")
 
 
 def _sum_before(column: str, window: Window) -> Column:
