@@ -36,7 +36,7 @@ def plain_identifiers(text):
 
 
 def plain_disclosures(texts):
-    with_term, with_entity, with_both = Counter(), Counter(), Counter()
+    with_term, with_entity, with_both, beside_any = Counter(), Counter(), Counter(), Counter()
     for text in filter(None, texts):
         spans, words = [span[1:] for span in plain_identifiers(text)], list(re.finditer(r"[^\W_]+", text))
         free = [word for word in words if not any(start <= word.start() and word.end() <= end for start, end in spans)]
@@ -47,8 +47,11 @@ def plain_disclosures(texts):
         with_term.update({word[0].lower() for word in words})
         with_entity.update({text[start:end] for start, end in spans})
         with_both.update(pairs)
+        beside_any.update({term for _, term in pairs})
     for (entity, term), both in with_both.items():
-        yield 1 + math.log2(both / with_term[term]) / math.log2(len(texts) / with_entity[entity])
+        if beside_any[term] > 1:
+            given_term = (1 - 0.05 ** (beside_any[term] - 1)) * both / with_term[term]
+            yield 1 + math.log2(given_term) / math.log2(len(texts) / with_entity[entity])
 
 
 @settings(max_examples=1_500)
@@ -78,7 +81,7 @@ def corpus(spark):
 def test_disclosure_is_the_share_of_an_entitys_information(corpus):
     texts, _, terms = corpus
     firm, thin = (sorted(values(terms.where(kind), "disclosure")) for kind in ("NOT is_thin", "is_thin"))
-    assert firm == [pytest.approx((6 + math.log2(3 / 4)) / 6), 1]
+    assert firm == pytest.approx([(6 + math.log2(0.9975 * share)) / 6 for share in (3 / 4, 1)])
     assert sorted(firm + thin) == pytest.approx(sorted(share for share in plain_disclosures(texts) if share >= 0.8))
 
 
@@ -95,7 +98,7 @@ def test_revealing_terms_go_everywhere_and_clean_texts_stay(corpus, monkeypatch,
     assert found[6] == ("Ask 🙂 [NAME].", [{"kind": "term", "start": 6, "end": 12}])
     copied = "[WORD] [WORD] [WORD] [WORD] [IP] [WORD] [WORD]"
     assert [found[n][0] for n in (7, 10, 11)] == [copied, "[IP] [CARD]", "[EMAIL]"]
-    assert found[12][0] == " writes from [IP]"
+    assert found[12][0] == "Zorbel writes from [IP]"
     assert [found[n] for n in range(13, len(texts))] == [(text, []) for text in texts[13:]]
 
 
@@ -122,6 +125,12 @@ def test_a_name_beside_two_identifiers_goes_only_where_one_of_them_is(sanitised)
     assert sanitised(texts) == ["[NAME] [EMAIL]", f"[NAME] {'ask ' * 10}[NAME] [PHONE]", f"{far_off}[IP]"]
 
 
+def test_words_that_are_seen_once_stay_beside_any_number_of_identifiers(sanitised):
+    texts = ["Restart your router, then open {} and choose wireless settings.", "Ping {} or else {} twice"]
+    given_texts = [texts[0].format("192.168.0.1"), texts[1].format("10.0.0.1", "10.0.0.2")]
+    assert sanitised(given_texts) == [text.replace("{}", "[IP]") for text in texts]
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_an_entity_in_every_document_reveals_nothing(spark, count):
     rows = [{"doc_id": None, "text": f"office {'x' * n} a@b.example"} for n in range(count)]

@@ -30,12 +30,14 @@ def run(spark, tmp_path, monkeypatch):
 def test_each_stages_decisions_take_effect(run):
     rows = [{"doc_id": n, "text": prose(n, 150), "source": "hot" if n > 9 else None} for n in range(60)]
     # The name and the address are made up for the test.
-    rows[0]["text"] += "ka " * 10 + "Sopakalomita kalo@mita.example"
-    unusable = [{"text": None}, {"text": "12 34"}, {"text": "Погода в этом году очень сухая.", "lang": None}]
+    for signed in (rows[0], rows[20]):
+        signed["text"] += "ka " * 10 + "Sopakalomita kalo@mita.example"
+    unusable = [{"text": text} for text in (None, "", "12 34" * 100_000)]
+    unusable.append({"text": "Погода в этом году очень сухая.", "lang": None})
     copies = [rows[1], {"text": rows[2]["text"]}, {"text": rows[3]["text"] + " ka"}]
     known, distinct, masked, mixed, encoded = run(rows + unusable + copies)
 
-    assert sorted(row["doc_id"] for row in known) == sorted([*range(60), 1, 64, 65])
+    assert sorted(row["doc_id"] for row in known) == sorted([*range(60), 1, 65, 66])
     assert sorted(row["doc_id"] for row in distinct) == list(range(60))
     texts = {row["doc_id"]: row["text"].replace("Sopakalomita kalo@mita.example", " [EMAIL]") for row in rows}
     assert {row["doc_id"]: row["text"] for row in masked} == texts

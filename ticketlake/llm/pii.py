@@ -7,6 +7,10 @@ are the direct identifiers in the corpus. An entity ``c`` holds ``IC(c) = -log p
 generalised or removed wherever it occurs, also in documents that do not name the entity. Where the evidence for
 that is too thin, the term is treated only in the documents that hold the entity.
 
+Any word that occurs once never occurs without its neighbours, so the plain estimate would condemn all rare words near
+an address. The first sighting of a term near an identifier only brings it to notice. ``p(c, t)`` is therefore weighed
+by the chance that its further sightings, beside any identifier, are not all coincidences.
+
 Terms are runs of letters and digits in any case. Probabilities are shares of all documents.
 """
 
@@ -35,7 +39,7 @@ MAX_BROADCAST_TERMS = 1_000_000
 _TermTable = tuple[np.ndarray, np.ndarray, np.ndarray]
 _TERM_COLUMNS = ("term", "entity", "disclosure")
 
-_NEAR = "entity long, term long, context long, first boolean"
+_NEAR = "entity long, term long, context long, first boolean, sighting boolean"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _SANITISED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
@@ -52,10 +56,14 @@ class Policy:
     """From this disclosure on, a term gives way to its class: ``[NAME]``, ``[NUMBER]`` or ``[WORD]``."""
     remove_from: float = 0.95
     """From this disclosure on, it is removed."""
+    coincidence: float = 0.05
+    """The chance that one more document has a term near an identifier for no reason."""
 
     def __post_init__(self) -> None:
         if not 0 < self.generalise_from <= self.remove_from:
             raise ValueError("generalise_from must be positive and at most remove_from")
+        if not 0 <= self.coincidence < 1:
+            raise ValueError("coincidence must be a probability below 1")
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -72,10 +80,13 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     pairs = near.where("term IS NOT NULL").groupBy("entity", "term")
     pairs = settle(pairs.agg(F.count_if("first").alias("with_both"), F.count_distinct("context").alias("contexts")))
     terms = texts.mapInArrow(tidy(_document_counts), "term long, documents long")
-    terms = terms.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    sightings = near.where("term IS NOT NULL AND sighting").selectExpr("term", "0L AS documents", "1L AS beside_any")
+    terms = terms.unionByName(sightings, allowMissingColumns=True).groupBy("term")
+    terms = terms.agg(F.sum("documents").alias("with_term"), F.sum("beside_any").alias("beside_any"))
 
     information = F.log2(docs.count() / F.col("with_entity"))
-    mutual = information + F.log2(F.col("with_both") / F.col("with_term"))
+    belief = 1 - F.pow(policy.coincidence, F.col("beside_any") - 1)
+    mutual = information + F.log2(belief * F.col("with_both") / F.col("with_term"))
     is_thin = F.least("with_both", "contexts") < policy.least_contexts
     counted = salted_join(pairs, terms, ["term"], ["entity", "term"], "inner").withColumn("is_thin", is_thin)
     scored = salted_join(settle(counted), entities, ["entity"], ["entity", "term"], "inner")
@@ -180,7 +191,8 @@ def _entity(text: str, span: Span) -> int:
 def _neighbours(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """A row with a null term for each mention of an entity, and one for each term near it.
 
-    ``context`` is a hash of the mention's surroundings; ``first`` marks one row per document, entity and term.
+    ``context`` is a hash of the mention's surroundings; ``first`` marks one row per document, entity and term, and
+    ``sighting`` one per document and term.
     """
     for part in (part for batch in batches for part in slices(batch["text"], 1 << 21)):
         if not (found := _identifiers(part)):
@@ -200,12 +212,17 @@ def _neighbours(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.R
         terms, offsets = np.concatenate(near), offsets_of([len(each) for each in near])
         mention = owners(offsets)
         entities, docs = np.array(entities)[mention], np.array(docs)[mention]
-        order, first = np.lexsort([terms, entities, docs]), np.zeros(len(terms), bool)
-        first[order[run_offsets(terms[order], entities[order], docs[order])[:-1]]] = True
         contexts, is_mention = row_sums(terms, offsets)[mention], ranges(0, np.diff(offsets)) == 0
-        yield pa.record_batch(
-            {"entity": entities, "term": pa.array(terms, mask=is_mention), "context": contexts, "first": first}
-        )
+        marks = {"first": _firsts(terms, entities, docs), "sighting": _firsts(terms, docs)}
+        pairs = {"entity": entities, "term": pa.array(terms, mask=is_mention), "context": contexts}
+        yield pa.record_batch(pairs | marks)
+
+
+def _firsts(*keys: np.ndarray) -> np.ndarray:
+    """Marks one row for each distinct combination of the keys."""
+    order, marks = np.lexsort(keys), np.zeros(len(keys[0]), bool)
+    marks[order[run_offsets(*(key[order] for key in keys))[:-1]]] = True
+    return marks
 
 
 def _outside(spans: list[Span], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
