@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +25,15 @@ def pairs(turns):
 
 
 def test_each_layout_gives_canonical_turns(spark):
+    mixed = [{"role": "user", "content": [{"type": "text", "text": "Q"}]}, {"role": "assistant", "content": "A"}]
     cases = [
+        ({"messages": mixed}, EXCHANGE),
+        ({"system": [{"type": "text", "text": "S"}, "!"], "messages": mixed}, [("system", "S!"), *EXCHANGE]),
+        ({"system": {"note": "S"}, "messages": mixed}, None),
+        ({"messages": [*mixed, {"role": "user", "content": [{"type": "result", "content": "lost"}]}]}, None),
+        ({"messages": [*mixed, "lost"]}, None),
+        ({"messages": []}, []),
+        ('{"question": "\\ud800", "answer": 1.50}', [("user", "?"), ("assistant", "1.50")]),
         ({"id": 1, "messages": [{"role": role, "content": text} for role, text in EXCHANGE]}, EXCHANGE),
         ({"messages": [{"role": "tool", "content": None}, {"content": "x"}]}, [("tool", ""), ("", "x")]),
         ({"messages": [{"role": "user", "content": [{"text": "a"}, {"text": "é"}]}]}, [("user", "aé")]),
@@ -84,5 +93,14 @@ def test_no_text_can_forge_a_turn(spark, template):
         assert row["text"].count(template.opening) == row["text"].count(template.closing) == len(turns)
 
 
+def test_one_record_of_very_many_turns_takes_seconds(spark):
+    messages = [{"role": role, "content": f"é{number} " * 5} for number in range(25_000) for role, _ in EXCHANGE]
+    began = time.monotonic()
+    formatted = chat.format_chats(convert(spark, [{"messages": messages}]))
+    [(trained,)] = values(formatted.select(chat.trained_texts(F.col("text"), F.col("loss_spans"))))
+    assert trained == [message["content"] for message in messages[1::2]]
+    assert time.monotonic() - began < 60
+
+
 def test_no_records(spark):
     assert values(chat.format_chats(convert(spark, []))) == []

@@ -5,11 +5,15 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.rows import record
-from ticketlake.llm.columns import let, with_fields
+from ticketlake.functions.rows import holds, record
+from ticketlake.llm.arrays import offsets_of, owners
+from ticketlake.llm.columns import spare_name
+from ticketlake.llm.execution import use_small_batches
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -52,26 +56,32 @@ def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
     """Render each row's ``turns``. Adds or replaces ``text`` and ``loss_spans``, and shuffles nothing.
 
     There is a span (code points, the end excluded) over the text of each turn of a trained role, also if that is
-    empty. Null roles and texts are empty. No turns give the empty text, and null ``turns`` give nulls.
+    empty. Null roles and texts are empty. No turns give the empty text, and null ``turns`` give nulls. The work is
+    linear in a conversation's length.
     """
+    use_small_batches(chats.sparkSession)
 
     def escaped(turn: Column) -> Column:
         head = F.concat(F.lit(template.opening), template.escape(turn["role"]), F.lit(template.separator))
-        is_trained = turn["role"].isin(*template.trained_roles)
+        is_trained = holds(turn["role"].isin(*template.trained_roles))
         return record(head=head, body=template.escape(turn["text"]), is_trained=is_trained)
 
-    def advance(state: Column, turn: Column) -> Column:
-        start = state["at"] + F.length(turn["head"])
-        span = record(start=start, end=start + F.length(turn["body"]))
-        spans = F.when(turn["is_trained"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return record(at=span["end"] + len(template.closing), spans=spans)
+    def measured(turn: Column) -> Column:
+        return record(head=F.length(turn["head"]), body=F.length(turn["body"]), is_trained=turn["is_trained"])
 
-    def rendered(turns: Column) -> Column:
-        pieces = F.transform(turns, lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.closing)))
-        begin = record(at=F.lit(0), spans=F.array().cast(_SPANS))
-        return record(text=F.array_join(pieces, ""), loss_spans=F.aggregate(turns, begin, advance)["spans"])
+    def spans(sizes: pa.Array) -> pa.Array:
+        heads, bodies, is_trained = (field.to_numpy(zero_copy_only=False) for field in sizes.flatten().flatten())
+        offsets = offsets_of(sizes.value_lengths().fill_null(0).to_numpy())
+        begins = offsets_of(heads + bodies + len(template.closing))
+        starts = (begins[:-1] - begins[offsets][owners(offsets)] + heads).astype(np.int32)
+        found = pa.StructArray.from_arrays([starts[is_trained], (starts + bodies)[is_trained]], ["start", "end"])
+        return pa.ListArray.from_arrays(offsets_of(is_trained)[offsets], found, mask=sizes.is_null())
 
-    return with_fields(chats, let(F.transform("turns", escaped), rendered))
+    turns = spare_name(chats, "escaped")
+    pieces = F.transform(turns, lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.closing)))
+    loss_spans = F.arrow_udf(spans, _SPANS)(F.transform(turns, measured))
+    rendered = {"text": F.array_join(pieces, ""), "loss_spans": loss_spans}
+    return chats.withColumn(turns, F.transform("turns", escaped)).withColumns(rendered).drop(turns)
 
 
 def read_turns(text: Column, template: Template = Template()) -> Column:
@@ -86,7 +96,11 @@ def read_turns(text: Column, template: Template = Template()) -> Column:
 
 
 def trained_texts(text: Column, loss_spans: Column) -> Column:
-    """What lies under each span of the loss mask, unescaped."""
-    return F.transform(
-        loss_spans, lambda span: Template.unescape(F.substr(text, span["start"] + 1, span["end"] - span["start"]))
-    )
+    """What lies under each span of the loss mask, unescaped. SQL's ``substr`` would seek from the start for each."""
+
+    def under_spans(texts: pa.Array, masks: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), masks.to_pylist(), strict=True)
+        cut = [mask and [whole[span["start"] : span["end"]] for span in mask] for whole, mask in rows]
+        return pa.array(cut, pa.list_(pa.string()))
+
+    return F.transform(F.arrow_udf(under_spans, "array<string>")(text, loss_spans), Template.unescape)

@@ -1,7 +1,8 @@
 """Turn JSON records of many prompt, instruction and message layouts into canonical turns.
 
 A record's *fingerprint* is a hash of its nested field paths, such as ``messages[].role``. Each fingerprint
-selects one declarative ``Layout``, and Spark compiles the layouts into built-in JSON expressions.
+selects one declarative ``Layout``, and only one that would leave no text at its paths unread. Every text is then
+read by its own shape: a plain value, or a list of plain values and of parts with a ``text``.
 """
 
 from __future__ import annotations
@@ -13,15 +14,22 @@ from typing import Any
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from ticketlake.llm.columns import let, whole_text, with_fields
+from ticketlake.llm.columns import whole_text, with_fields
 from ticketlake.llm.execution import use_small_batches
 
 TURNS = "array<struct<role: string, text: string>>"
 
+_TURN = pa.struct({"role": pa.string(), "text": pa.string()})
+_CONVERTED = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": pa.list_(_TURN)})
+_EMPTY_LIST = "[0]"
+# What may follow a text's own path.
+_TEXT_SHAPES = ("", "[]", "[].text", "[].type", _EMPTY_LIST)
+
+Turns = list[tuple[str, str]]
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -33,18 +41,14 @@ class Turn:
     optional: bool = False
     """Whether a record may lack the field. It then has no such turn, as also for a null or empty text."""
 
-    def needs(self) -> set[str]:
-        return set() if self.optional else {self.path}
+    def fits(self, paths: set[str]) -> bool:
+        is_there = self.optional or bool(_below(self.path, paths))
+        return is_there and all(_is_text(path, paths) for path in (self.path, self.extra or self.path))
 
-    def reads(self) -> set[str]:
-        return {self.path, self.extra or self.path}
-
-    def turns(self, record: Column) -> Column:
-        text = _text(record, self.path)
-        if self.extra:
-            text = F.concat_ws("\n\n", text, F.nullif(_text(record, self.extra), F.lit("")))
-        turns = F.array(_turn(F.lit(self.role), text))
-        return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
+    def turns(self, record: dict) -> Turns:
+        text, extra = _text(_field(record, self.path)), self.extra and _text(_field(record, self.extra))
+        text = f"{text}\n\n{extra}" if extra else text
+        return [(self.role, text)] if text or not self.optional else []
 
 
 @dataclass(frozen=True)
@@ -57,19 +61,17 @@ class Messages:
     aliases: Mapping[str, str] = field(default_factory=dict)
     """Canonical names for the layout's own roles. Other roles stay as they are."""
 
-    def needs(self) -> set[str]:
-        return {f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"}
-
-    reads = needs
+    def fits(self, paths: set[str]) -> bool:
+        if _below(self.path, paths) == {_EMPTY_LIST}:
+            return True
+        fields = [f"{self.path}[].{name}" for name in (self.role, self.text)]
+        are_objects = all(rest.startswith("[].") for rest in _below(self.path, paths))
+        return are_objects and all(_below(path, paths) and _is_text(path, paths) for path in fields)
 
-    def turns(self, record: Column) -> Column:
-        def turn(message: Column) -> Column:
-            role = spelt = _text(message, self.role)
-            for alias, canonical in self.aliases.items():
-                role = F.when(spelt == alias, canonical).otherwise(role)
-            return _turn(role, _text(message, self.text))
-
-        return F.transform(_field(record, self.path), turn)
+    def turns(self, record: dict) -> Turns:
+        messages = _field(record, self.path) or []
+        spelt = ([_text(_field(message, path)) for path in (self.role, self.text)] for message in messages)
+        return [(self.aliases.get(role, role), text) for role, text in spelt]
 
 
 @dataclass(frozen=True)
@@ -79,22 +81,20 @@ class Layout:
     name: str
     parts: Sequence[Turn | Messages]
 
-    def needs(self) -> set[str]:
-        """The paths that a record must have."""
-        return set().union(*(part.needs() for part in self.parts))
+    def fits(self, paths: set[str]) -> bool:
+        """Whether a record with these paths has what the parts need, and only text where they read."""
+        return all(part.fits(paths) for part in self.parts)
 
-    def turns(self, record: Column) -> Column:
-        """The turns of a JSON text."""
-        parsed = F.from_json(record, _schema(set().union(*(part.reads() for part in self.parts))))
-        return let(parsed, lambda fields: F.concat(*(part.turns(fields) for part in self.parts)))
+    def turns(self, record: dict) -> Turns:
+        """The role and text of each turn of a parsed record."""
+        return [turn for part in self.parts for turn in part.turns(record)]
 
 
 _SYSTEM = Turn("system", "system", optional=True)
 LAYOUTS = (
     Layout("messages", [_SYSTEM, Messages("messages", "role", "content")]),
-    Layout("content_parts", [_SYSTEM, Messages("messages", "role", "content[].text")]),
     Layout("speakers", [_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})]),
-    Layout("contents", [Messages("contents", "role", "parts[].text", {"model": "assistant"})]),
+    Layout("contents", [_SYSTEM, Messages("contents", "role", "parts", {"model": "assistant"})]),
     Layout("instruction", [_SYSTEM, Turn("user", "instruction", "input"), Turn("assistant", "output")]),
     Layout("instruction_context", [_SYSTEM, Turn("user", "instruction", "context"), Turn("assistant", "response")]),
     Layout("prompt", [_SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion")]),
@@ -107,28 +107,28 @@ def canonical_turns(
 ) -> DataFrame:
     """Read the JSON text in ``record``, and add or replace ``fingerprint``, ``layout`` and ``turns``.
 
-    A fingerprint takes the layout that ``pinned`` names for it, or else the first whose paths it has; further
+    A fingerprint takes the layout that ``pinned`` names for it, or else the first that fits its paths; further
     fields do no harm. Without one, ``layout`` and ``turns`` are null, as is ``fingerprint`` for a record that is null
-    or no JSON object. No row is dropped or shuffled. A null role or text is an empty one.
+    or no JSON object. No row is dropped or shuffled. A null role or text is an empty one, and an empty list of
+    messages has no turns.
     """
     use_small_batches(records.sparkSession)
-    needs = {layout.name: layout.needs() for layout in layouts}
-    if not layouts or not needs.keys() >= set((pinned or {}).values()):
+    named = {layout.name: layout for layout in layouts}
+    if not layouts or not named.keys() >= set((pinned or {}).values()):
         raise ValueError("give at least one layout, and each that is pinned")
 
-    def recognise(texts: pa.Array) -> pa.Array:
-        selected, rows = dict(pinned or {}), []
-        for paths in map(field_paths, texts.to_pylist()):
+    def convert(texts: pa.Array) -> pa.Array:
+        selected, rows = {None: None, **(pinned or {})}, []
+        for record, paths in map(_parsed, texts.to_pylist()):
             fingerprint = None if paths is None else xxhash.xxh3_64_hexdigest(json.dumps(sorted(paths)).encode())
             if fingerprint not in selected:
-                selected[fingerprint] = next((name for name in needs if paths and _fits(needs[name], paths)), None)
-            rows.append((fingerprint, selected[fingerprint]))
-        return pa.array(rows, pa.struct({"fingerprint": pa.string(), "layout": pa.string()}))
+                selected[fingerprint] = next((layout.name for layout in layouts if layout.fits(paths)), None)
+            name = selected[fingerprint]
+            rows.append((fingerprint, name, name and named[name].turns(record)))
+        return pa.array(rows, _CONVERTED)
 
-    record = whole_text("record")
-    recognised = with_fields(records, F.arrow_udf(recognise, "fingerprint string, layout string")(record))
-    choices = (F.when(F.col("layout") == layout.name, layout.turns(record).cast(TURNS)) for layout in layouts)
-    return recognised.withColumn("turns", F.coalesce(*choices))
+    converter = F.arrow_udf(convert, f"fingerprint string, layout string, turns {TURNS}")
+    return with_fields(records, converter(whole_text("record")))
 
 
 def layout_report(canonical: DataFrame) -> DataFrame:
@@ -137,53 +137,48 @@ def layout_report(canonical: DataFrame) -> DataFrame:
     return canonical.groupBy("fingerprint", "layout").agg(F.count("*").alias("records"), example)
 
 
-def field_paths(record: str) -> set[str] | None:
-    """The paths to all plain values of a JSON object, with ``[]`` for any place in a list; None for other text."""
+def field_paths(value: Any, path: str = "") -> Iterator[str]:
+    """The paths to all plain values and empty lists within a JSON value, with ``[]`` for any place in a list."""
+    if isinstance(value, dict):
+        for key, inner in value.items():
+            yield from field_paths(inner, f"{path}.{key}" if path else key)
+    elif not isinstance(value, list):
+        yield path
+    elif not value:
+        yield path + _EMPTY_LIST
+    else:
+        for inner in value:
+            yield from field_paths(inner, f"{path}[]")
 
-    def walk(value: Any, path: str) -> Iterator[str]:
-        if isinstance(value, dict):
-            for key, inner in value.items():
-                yield from walk(inner, f"{path}.{key}" if path else key)
-        elif isinstance(value, list):
-            for inner in value:
-                yield from walk(inner, f"{path}[]")
-        else:
-            yield path
 
+def _parsed(text: str) -> tuple[dict, set[str]] | tuple[None, None]:
+    """A JSON object, its numbers as they are spelt, and its paths."""
     try:
-        parsed = json.loads(record)
-        return set(walk(parsed, "")) if isinstance(parsed, dict) else None
+        record = json.loads(text, parse_int=str, parse_float=str, parse_constant=str)
+        return (record, set(field_paths(record))) if isinstance(record, dict) else (None, None)
     except (ValueError, RecursionError):
-        return None
+        return None, None
 
 
-def _fits(needs: set[str], paths: set[str]) -> bool:
-    """Whether every needed path is there and holds plain values only, so that no nested JSON passes as text."""
-    nested = tuple(need + step for need in needs for step in (".", "[]"))
-    return needs <= paths and not any(path.startswith(nested) for path in paths)
+def _below(path: str, paths: set[str]) -> set[str]:
+    """What follows ``path`` in those of the paths that lead to or through it."""
+    return {other[len(path) :] for other in paths if other == path or other.startswith((f"{path}.", f"{path}["))}
 
 
-def _schema(paths: set[str]) -> DataType:
-    """The type that has a string at each path."""
-    if paths == {""}:
-        return StringType()
-    schema = StructType()
-    for step in sorted({path.partition(".")[0] for path in paths}):
-        inner = _schema({rest for head, _, rest in (path.partition(".") for path in paths) if head == step})
-        schema.add(step.removesuffix("[]"), ArrayType(inner) if step.endswith("[]") else inner)
-    return schema
+def _is_text(path: str, paths: set[str]) -> bool:
+    return _below(path, paths).issubset(_TEXT_SHAPES)
 
 
-def _field(value: Column, path: str) -> Column:
+def _field(value: Any, path: str) -> Any:
     for step in path.split("."):
-        value = value[step.removesuffix("[]")]
+        value = value.get(step) if isinstance(value, dict) else None
     return value
 
 
-def _text(value: Column, path: str) -> Column:
-    """The string at a path, or those of a list one after another."""
-    return F.concat_ws("", _field(value, path))
-
-
-def _turn(role: Column, text: Column) -> Column:
-    return F.struct(role.alias("role"), text.alias("text"))
+def _text(value: Any) -> str:
+    if isinstance(value, list):
+        return "".join(_text(part.get("text") if isinstance(part, dict) else part) for part in value)
+    if isinstance(value, str):
+        # JSON can spell half a surrogate pair, which is no text.
+        return value.encode(errors="replace").decode()
+    return json.dumps(value) if isinstance(value, bool) else ""
