@@ -1,7 +1,10 @@
 """Language identification: a proper model, held-out accuracy, and rejection."""
 
+import math
 import random
+import re
 import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,26 @@ def test_the_next_characters_probabilities_sum_to_one(context):
     assert np.exp2(-language._entropies(model, asked, np.arange(size), np.arange(size + 1))).sum() == pytest.approx(1)
 
 
+def test_cross_entropies_equal_those_of_the_recursive_definition():
+    def trigrams(text):
+        symbols = "  " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+        return [symbols[at : at + 3] for at in range(len(symbols) - 2)]
+
+    def probability(gram, counts):
+        if not gram:
+            return 1 / language._ALPHABET
+        shorter = probability(gram[1:], Counter(seen[1:] for seen in counts))
+        rivals = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
+        return (max(counts[gram] - 0.75, 0) + 0.75 * len(rivals) * shorter) / sum(rivals) if rivals else shorter
+
+    learned, asked = prose(1, 300), [prose(2, 20), prose(3, 5, "xb"), "Ka, 12 ЖУК"]
+    grams, places, _ = language._grams(pa.array([learned]), 3)
+    found = language._entropies(language._kneser_ney(grams, np.bincount(places)), *language._grams(pa.array(asked), 3))
+    counts = Counter(trigrams(learned))
+    expected = [np.mean([-math.log2(probability(gram, counts)) for gram in trigrams(text)]) for text in asked]
+    assert found == pytest.approx(expected)
+
+
 def test_unseen_texts_are_recognised_whatever_their_label_and_case(spark, identifier):
     texts = [(lang, prose(100 + n, words, lang)) for lang in SYLLABLES for n, words in enumerate((3, 30, 300, 200_000))]
     texts.append(("xb", prose(7, 40, "xb").upper() + " 12345 !!!"))
@@ -42,7 +65,7 @@ def test_foreign_texts_and_those_without_letters_are_rejected(spark, identifier)
     foreign = ["The weather has been very dry this year.", "Погода в этом году очень сухая."]
     docs = documents(spark, [*foreign, None, "", "12 + 3 🙂", *[{"doc_id": None, "text": prose(99, 50)}] * 2])
     found = values(language.identify(docs, identifier), "lang_pred", "score", "cross_entropy")
-    assert {row[0] for row in found[:2]} <= set(SYLLABLES)
+    assert all(lang in SYLLABLES and score < 0.1 for lang, score, _ in found[:2])
     assert found[2:5] == [("und", 0, None)] * 3
     assert values(language.drop_rejected(docs, identifier)) == values(docs)[5:]
 

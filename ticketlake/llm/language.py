@@ -36,6 +36,9 @@ _STEADY_SYMBOLS = 200
 _LEAST_CALIBRATION_TEXTS = 10
 # The rejection limit is never nearer than this many robust standard deviations.
 _LEAST_DEVIATIONS = 8
+# How steeply a score falls as a text nears the rejection limit, at which it is halved.
+_FIT_SHARPNESS = 6
+_LEAST_LIMIT = 1e-6
 # Outliers are sought with a model of this share of the texts, those that fit best, chosen this many times.
 _CORE_SHARE = 0.75
 _CORE_PASSES = 2
@@ -73,7 +76,9 @@ class Identifier:
             best[known], entropy[known] = entropies.argmin(axis=0), entropies.min(axis=0)
             # Neighbouring windows overlap, so only one in ``order`` counts as independent evidence.
             score[known] = 1 / np.exp2((entropy[known] - entropies) * symbols[known] / self.order).sum(axis=0)
-            rejected[known] = _surprise(entropy[known], self.usual_entropies[best[known]], symbols[known]) > self.limit
+            surprise = _surprise(entropy[known], self.usual_entropies[best[known]], symbols[known])
+            rejected[known] = surprise > self.limit
+            score[known] /= 1 + (np.maximum(surprise, 0) / max(self.limit, _LEAST_LIMIT)) ** _FIT_SHARPNESS
         names = pa.array([UNDETERMINED, *self.languages]).take(best + 1)
         fields = [names, score, pa.array(entropy, mask=~known), rejected]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "cross_entropy", "rejected"])
@@ -114,7 +119,8 @@ def identify(docs: DataFrame, identifier: Identifier) -> DataFrame:
 
     - ``lang_pred``: the best learned language, the first by name on a tie. It is ``und`` for a null text or one
       without letters, and for all texts if no language was learned.
-    - ``score``: that language's posterior probability among the learned ones; 0 for ``und``.
+    - ``score``: that language's posterior probability among the learned ones, times a weight from 1 for a text
+      that fits it as usual to under a half for one that is rejected; 0 for ``und``.
     - ``cross_entropy``: its bits per symbol; null for ``und``.
     - ``rejected``: whether the text has no letter or fits even its best language badly.
     """
