@@ -64,12 +64,15 @@ def _held_out(folds: int) -> Column:
 
 
 def encoded(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids``."""
+    """Each row's ``doc_id`` and ``ids``. A null or empty text has none, and a repeated row is encoded again."""
     return bpe.encode(docs, tokenizer_file(BPE_FILE))
 
 
 def round_trip_digests(tokens: DataFrame) -> DataFrame:
-    """Decode what was ``encoded``: ``doc_id``, ``n_tokens``, the digests of the ids and of their text, and ``ids``."""
+    """Decode what was ``encoded``: ``doc_id``, ``n_tokens``, the digests of the ids and of their text, and ``ids``.
+
+    Every row is kept. Without ids, both digests are that of the empty text.
+    """
     return bpe.decode(tokens, tokenizer_file(BPE_FILE)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
