@@ -20,6 +20,7 @@ from ticketlake.llm.arrays import offsets_of
 from ticketlake.llm.words import slices, string_bytes, strings_of
 
 _WIDE_SPACES = [char.encode() for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
+_WORDS_PER_TEXT = 64
 _PROBE = " a  b\n "
 
 Encode = Callable[[list[str]], list[list[int]]]
@@ -68,15 +69,31 @@ class ByteTokenizer:
 
     def encode(self, encoder: Encode, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of the words, their offsets, and whether each word's tokens join up to its very bytes."""
-        parts, lengths = [np.empty(0, np.int32)], []
-        for part in slices(words, 1 << 15):
-            encoded = encoder(part.to_numpy(zero_copy_only=False).tolist())
-            parts.append(np.fromiter(chain.from_iterable(encoded), np.int32))
-            lengths += map(len, encoded)
-        ids, offsets = np.concatenate(parts), offsets_of(lengths)
-        data, starts = string_bytes(self.pieces.take(ids).view(pa.string()))
+        parts = (self._encode_some(encoder, part) for part in slices(words, 1 << 15))
+        ids, lengths = map(np.concatenate, zip(*parts, strict=True))
+        (data, starts), offsets = self._bytes_of(ids), offsets_of(lengths)
         return ids, offsets, pc.equal(strings_of(data, starts[offsets]), words).to_numpy(zero_copy_only=False)
 
+    def _bytes_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return string_bytes(self.pieces.take(ids).view(pa.string()))
+
+    def _encode_some(self, encoder: Encode, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and each word's number of them.
+
+        A text costs the encoder about as much as a word, so a word that ends in visible ASCII shares one with the next.
+        The tokens' bytes then say which are whose. If the encoder altered any, the words are encoded one by one.
+        """
+        data, starts = string_bytes(words)
+        last_bytes = data[starts[1:-1] - 1]
+        is_cut = np.concatenate([[True], (last_bytes <= 0x20) | (last_bytes > 0x7E), [True]])
+        is_cut[::_WORDS_PER_TEXT] = True
+        ids = np.fromiter(chain.from_iterable(encoder(strings_of(data, starts[is_cut]).to_pylist())), np.int32)
+        joined, token_starts = self._bytes_of(ids)
+        if np.array_equal(joined, data):
+            return ids, np.diff(np.searchsorted(token_starts, starts))
+        encoded = encoder(words.to_pylist())
+        return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
+
 
 def spaced_words(texts: pa.Array) -> pa.LargeListArray:
     """Put a space before each text, and cut it before every space that follows anything but white space.
