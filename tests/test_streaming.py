@@ -47,8 +47,8 @@ def replay(spark, awkward_dir, deliver):
     return run
 
 
-def applying(apply):
-    return lambda stream, store, checkpoint_dir: runner.start(stream, store, apply, checkpoint_dir)
+def keep_bronze(lines, store, checkpoint_dir):
+    return runner.start(lines, store, ingest, checkpoint_dir)
 
 
 def keep_tickets(lines, *where):
@@ -69,7 +69,7 @@ def feed(store, apply, *batches):
 
 
 def test_bronze_holds_every_line_once(store, replay):
-    checked = bronze.check_lines(replay("event_log", applying(ingest)))
+    checked = bronze.check_lines(replay("event_log", keep_bronze))
     columns = (*bronze.ENVELOPE, "data")
     assert_same_rows(store.read(EVENTS).select(*columns), bronze.accepted(checked).select(*columns))
     assert_same_rows(store.read(REJECTED_LINES).drop("run_id"), bronze.rejected(checked))
@@ -101,26 +101,27 @@ def test_backlog_converges_under_corrections(spark, store, awkward_dir, deliver,
 @pytest.mark.parametrize("most_broadcast", [skew.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
 def test_clocks_converge(store, replay, monkeypatch, most_broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
-    events = replay("status_events", applying(partial(sla_clock.apply_events, until=at(46))))
+    events = replay("status_events", partial(sla_clock.keep_clocks, until=at(46)))
     columns = ("ticket_id", "running_seconds")
     clocks = sla_clock.current_clocks(store.snapshot(), at(46))
     assert_same_rows(clocks.select(*columns), sla.clock(events, at(46)).select(*columns))
 
 
-def test_an_earlier_copy_can_take_a_tickets_only_event_away(spark, store):
+def test_an_earlier_copy_can_take_a_tickets_only_event_away(spark, store, deliver):
     late_copy = change("e1", "t1", "RADICATED", at(1), arrival=9)
     first_copy = change("e1", "t2", "RADICATED", at(2), arrival=1)
-    feed(store, sla_clock.apply_events, *(table(spark, "status_events", [row]) for row in (late_copy, first_copy)))
+    for row in (late_copy, first_copy, first_copy):
+        deliver("status_events", table(spark, "status_events", [row]), sla_clock.keep_clocks)
     assert values(sla_clock.current_clocks(store.snapshot(), at(2, 1))) == [("t2", 1, 3600.0, "RADICATED", at(2))]
 
 
-def test_a_new_catalogue_restates_the_streamed_clocks_as_it_does_the_batch_ones(spark, store):
+def test_a_new_catalogue_restates_the_streamed_clocks_as_it_does_the_batch_ones(spark, store, deliver):
     pausing = DEFAULT_CATALOGUE.amended("v2", State("RESPONDED", False, "PAUSE", ("CLOSED",)))
     steps = ("RADICATED", 0), ("RESPONDED", 10), ("CLOSED", 60)
     events = table(spark, "status_events", history("t1", *steps) + history("t2", *steps[:2]))
-    for number, (catalogue, hours) in enumerate([(DEFAULT_CATALOGUE, [60]), (pausing, [10, 10])]):
-        batch = events.where(F.col("ticket_id") == f"t{number + 1}")
-        runner.apply_once(store, partial(sla_clock.apply_events, catalogue=catalogue), "test", batch, number)
+    for ticket_id, catalogue, hours in (("t1", DEFAULT_CATALOGUE, [60]), ("t2", pausing, [10, 10])):
+        batch = events.where(F.col("ticket_id") == ticket_id)
+        deliver("status_events", batch, partial(sla_clock.keep_clocks, catalogue=catalogue))
         assert values(sla_clock.current_clocks(store.snapshot(), at(9)), "running_seconds") == [3600 * h for h in hours]
     assert values(sla.clock(events, at(9), pausing), "running_seconds") == [36_000, 36_000]
 

@@ -1,23 +1,26 @@
 """SLA clocks from status changes that come late, twice and out of order.
 
-Each ticket's events are summarised per day. A batch summarises again only the days that it
-touches, so a ticket with a huge history costs a row per day, not a pass over all its events.
+The stream's keyed state weeds out redeliveries, and each ticket's events are summarised per day.
+A batch summarises again only the days that it touches, so a ticket with a huge history costs a row
+per day, not a pass over all its events.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.domain import DEFAULT_CATALOGUE, StateCatalogue
 from ticketlake.functions.times import utc_day
 from ticketlake.operators import skew, sla
-from ticketlake.operators.merge import first_per_key
 from ticketlake.session import cached, materialize
-from ticketlake.sources.store import Snapshot, Table, Transaction
+from ticketlake.sources.store import Snapshot, Store, Table, Transaction
 from ticketlake.sources.tables import conform
+from ticketlake.streaming import runner, state
 from ticketlake.streaming.changelog import ChangeLog
 
 EVENTS = Table(
@@ -46,21 +49,29 @@ CLOCKS = ChangeLog(
 _RUNNING = "states in which the clocks run"
 
 
-def apply_events(
-    changes: Transaction,
+def keep_clocks(
     status_events: DataFrame,
+    store: Store,
+    checkpoint_dir: str,
+    interval: str | None = None,
     until: datetime | None = None,
     catalogue: StateCatalogue = DEFAULT_CATALOGUE,
-) -> None:
-    """Update the clocks with a batch of status changes, ignoring any dated after ``until``.
+) -> StreamingQuery:
+    """Start a stream that keeps the clocks current from status changes, ignoring any dated after ``until``.
 
     The first batch under a catalogue whose clock runs in other states restates all clocks from the stored events.
     """
-    day_key, running = list(DAYS.table.key), catalogue.running()
+    firsts = state.first_deliveries(conform(status_events.withColumn("day", utc_day("ts")), EVENTS.schema), "event_id")
+    apply = partial(_apply_events, catalogue.running(), until)
+    return runner.start(firsts, store, apply, checkpoint_dir, interval, reads_once=True)
+
+
+def _apply_events(running: list[str], until: datetime | None, changes: Transaction, firsts: DataFrame) -> None:
+    day_key = list(DAYS.table.key)
     if changes.notes.get(_RUNNING, running) != running:
         _restate(changes, running, until)
     changes.notes[_RUNNING] = running
-    gained, lost = _store_first_deliveries(changes, status_events)
+    gained, lost = _store_first_deliveries(changes, materialize(firsts))
     with cached(_events_of(changes, materialize(gained.union(lost).distinct()))) as events:
         summaries = DAYS.add(changes, sla.day_summaries(events, running, until).join(lost.distinct(), day_key, "full"))
     clocks = sla.join_days(DAYS.current(changes, summaries.select("ticket_id")).dropna(subset=["events"]), running)
@@ -82,21 +93,19 @@ def _events_of(snapshot: Snapshot, touched: DataFrame) -> DataFrame:
     return skew.salted_join(events, touched, day_key, EVENTS.key, "inner")
 
 
-def _store_first_deliveries(changes: Transaction, status_events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep each event's earliest delivery. Returns the tickets and days that gain and that lose an event."""
-    batch = first_per_key(conform(status_events.withColumn("day", utc_day("ts")), EVENTS.schema), EVENTS.key)
-    # A redelivery may carry another time, so all stored ids are scanned, though not shuffled.
-    delivered = skew.broadcast_if_small(status_events.select("event_id").distinct())
-    known = changes.read(EVENTS).join(delivered, "event_id", "left_semi")
-    stored = known.select("event_id", F.struct("arrival", "ticket_id", "day").alias("stored"))
-    comes_first = F.col("stored").isNull() | (F.col("arrival") < F.col("stored.arrival"))
-    firsts = materialize(batch.join(stored, "event_id", "left").where(comes_first))
-    displaced = firsts.dropna(subset=["stored"]).select("stored.ticket_id", "stored.day")
-    if displaced.isEmpty():
+def _store_first_deliveries(changes: Transaction, firsts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep each event's earliest delivery. Returns the tickets and days that gain and that lose an event.
+
+    The stored ids are scanned only if a copy that arrived earlier turns up in a later batch.
+    """
+    gained, displacing = firsts.select("ticket_id", "day").dropna(), firsts.where("NOT is_new").select("event_id")
+    if displacing.isEmpty():
         changes.append(EVENTS, firsts)
-    else:
-        changes.merge(EVENTS, firsts)
-    return firsts.select("ticket_id", "day").dropna(), displaced.dropna()
+        return gained, gained.limit(0)
+    displaced = changes.read(EVENTS).join(skew.broadcast_if_small(displacing), "event_id", "left_semi")
+    lost = materialize(displaced.select("ticket_id", "day").dropna())
+    changes.merge(EVENTS, firsts)
+    return gained, lost
 
 
 def current_clocks(snapshot: Snapshot, as_of: datetime | None = None) -> DataFrame:

@@ -29,6 +29,18 @@ def keep_on_disk(spark: SparkSession) -> None:
         spark.conf.set(key, spark.conf.get(key, value))
 
 
+def first_deliveries(rows: DataFrame, key: str, order: str = "arrival") -> DataFrame:
+    """A stream of the rows that are the lowest in ``order`` of their key so far, whichever batch brings them.
+
+    ``is_new`` is false for one that displaces a row of an earlier batch. A batch goes by its timestamp, which Spark
+    keeps when it runs the batch again.
+    """
+    values, this_batch = rows.drop(key, order).columns, F.current_timestamp()
+    first, is_new = F.min(F.struct(order, "batch", *values)), F.min("batch") == F.max("batch")
+    held = rows.withColumn("batch", this_batch).groupBy(key).agg(first.alias("first"), is_new.alias("is_new"))
+    return held.select(key, "first.*", "is_new").where(F.col("batch") == this_batch).drop("batch")
+
+
 def revisions(records: DataFrame, key: str, order: str = "arrival") -> DataFrame:
     """A stream with a row for each key whose record a batch changes: the structs ``before`` and ``after``.
 
