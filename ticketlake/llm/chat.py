@@ -7,12 +7,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.rows import holds, record
 from ticketlake.llm.arrays import offsets_of, owners
-from ticketlake.llm.columns import spare_name
+from ticketlake.llm.columns import with_fields
 from ticketlake.llm.execution import use_small_batches
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -66,22 +67,19 @@ def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
         is_trained = holds(turn["role"].isin(*template.trained_roles))
         return record(head=head, body=template.escape(turn["text"]), is_trained=is_trained)
 
-    def measured(turn: Column) -> Column:
-        return record(head=F.length(turn["head"]), body=F.length(turn["body"]), is_trained=turn["is_trained"])
-
-    def spans(sizes: pa.Array) -> pa.Array:
-        heads, bodies, is_trained = (field.to_numpy(zero_copy_only=False) for field in sizes.flatten().flatten())
-        offsets = offsets_of(sizes.value_lengths().fill_null(0).to_numpy())
-        begins = offsets_of(heads + bodies + len(template.closing))
-        starts = (begins[:-1] - begins[offsets][owners(offsets)] + heads).astype(np.int32)
-        found = pa.StructArray.from_arrays([starts[is_trained], (starts + bodies)[is_trained]], ["start", "end"])
-        return pa.ListArray.from_arrays(offsets_of(is_trained)[offsets], found, mask=sizes.is_null())
-
-    turns = spare_name(chats, "escaped")
-    pieces = F.transform(turns, lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.closing)))
-    loss_spans = F.arrow_udf(spans, _SPANS)(F.transform(turns, measured))
-    rendered = {"text": F.array_join(pieces, ""), "loss_spans": loss_spans}
-    return chats.withColumn(turns, F.transform("turns", escaped)).withColumns(rendered).drop(turns)
+    def render(turns: pa.Array) -> pa.Array:
+        heads, bodies, marks = turns.flatten().flatten()
+        offsets, is_trained = offsets_of(turns.value_lengths().fill_null(0).to_numpy()), np.asarray(marks)
+        pieces = pc.binary_join_element_wise(heads, bodies, template.closing, "")
+        begins = offsets_of(pc.utf8_length(pieces).to_numpy())
+        starts = (begins[:-1] - begins[offsets][owners(offsets)] + pc.utf8_length(heads).to_numpy()).astype(np.int32)
+        ends = starts + pc.utf8_length(bodies).to_numpy()
+        spans = pa.StructArray.from_arrays([starts[is_trained], ends[is_trained]], ["start", "end"])
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=turns.is_null()), "")
+        masks = pa.ListArray.from_arrays(offsets_of(is_trained)[offsets], spans, mask=turns.is_null())
+        return pa.StructArray.from_arrays([texts, masks], ["text", "loss_spans"])
+
+    return with_fields(chats, F.arrow_udf(render, f"text string, loss_spans {_SPANS}")(F.transform("turns", escaped)))
 
 
 def read_turns(text: Column, template: Template = Template()) -> Column:
