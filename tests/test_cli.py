@@ -115,3 +115,11 @@ def test_emails_and_training(run, awkward_dir):
     assert len(run("emails", "--input", f"{awkward_dir}/raw_emails.parquet", "--run-id", "a")) == 10
     scores = run("train", "--input", f"{awkward_dir}/request_texts.parquet", "--run-id", "a")
     assert {row["model_version"] for row in scores} == {"tfidf_lr_v1", "rules_pqrs_v1"}
+
+
+def test_learning_places_and_embeddings(run, data_root):
+    small = data_root / "sf0.001"
+    mail = ("--input", small / "raw_emails.parquet", "--directory", small / "entity_names.parquet")
+    assert all(row["emails_count"] > 0 for row in run("tagger", *mail, "--run-id", "a"))
+    scores = run("embed", "--input", small / "request_texts.parquet", "--run-id", "a")
+    assert {"accuracy", "f1"} <= {row["metric"] for row in scores}

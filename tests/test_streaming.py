@@ -1,5 +1,7 @@
 """Streams must end where the batch jobs end, however the input is cut up and ordered."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -189,6 +191,20 @@ def test_text_files_are_numbered_across_batches_and_a_failed_batch_is_done_again
     assert values(stored(stores.kpis, kpis.VOLUME_DAILY)) == [(jan(1), "email", "P", 2)]
 
 
+def test_streams_at_an_interval_follow_each_other_and_stop_together(spark, tmp_path):
+    write_lines(tmp_path / "inbox" / "a.jsonl", created("e1", "t1"))
+    root, kpi, deadline = str(tmp_path), kpis.VOLUME_DAILY, time.monotonic() + 120
+    stores = flow.stores_under(spark, root)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(flow.run_streams, spark, f"{root}/inbox", root, "1 second", [kpi])
+        while not (running.done() or time.monotonic() > deadline or stores.kpis.version()):
+            time.sleep(0.5)
+        for query in spark.streams.active[:1]:
+            query.stop()
+        assert (running.result(), spark.streams.active) == (1, [])
+    assert values(stored(stores.kpis, kpi)) == [(jan(1), "email", "P", 1)]
+
+
 def test_a_change_log_is_folded_before_it_grows_long(spark, store):
     log = replace(tickets.FACTS, max_batches=2)
     versions = [("t2", "old"), ("t2", "kept"), ("t1", "late"), ("t1", "kept")]
