@@ -32,7 +32,8 @@ def all_pairs(texts):
     return [(n, classes[n], len(near) - 1) for n, near in enumerate(linked)]
 
 
-def test_links_and_classes_equal_those_of_all_pairs(spark, nothing_is_small):
+@pytest.fixture(scope="module")
+def texts():
     numbers = [str(n) for n in range(400)]
     chain = [" ".join(numbers[start : start + 100]) for start in range(0, 300, 10)]
     around_threshold = [" ".join(f"w{n}" for n in range(count)) for count in (104, 84, 83)]
@@ -41,11 +42,36 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, nothing_is_small):
     long = [prose(3, 30_000), edited(prose(3, 30_000), 200, 1)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, *around_threshold, *crowd, *[crowd[0]] * 40, *shared_passage, *long]
     random.Random(0).shuffle(texts)
+    return texts
+
+
+def test_links_and_classes_equal_those_of_all_pairs(spark, texts, nothing_is_small):
     with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
         found = values(jaccard.similarity_join(documents(spark, texts), part_size=16))
     assert sorted(found) == all_pairs(texts)
 
 
+def test_deduplication_keeps_the_classes_of_all_pairs(spark, texts):
+    kept = jaccard.deduplicate(documents(spark, texts), part_size=4)
+    assert sorted(values(kept, "doc_id")) == sorted({class_id for _, class_id, _ in all_pairs(texts)})
+
+
+def test_twice_the_near_copies_are_twice_the_work_to_deduplicate(spark, monkeypatch):
+    map_tiles, dealt = jaccard._map_tiles, []
+
+    def counting(members, *rest):
+        dealt[-1] += members.count()
+        return map_tiles(members, *rest)
+
+    monkeypatch.setattr(jaccard, "_map_tiles", counting)
+    for copies in (300, 600):
+        # Three edits leave a copy near the original, and mostly not near the other copies.
+        group = [*(edited(prose(1, 200), 3, seed) for seed in range(copies)), prose(1, 200)]
+        dealt.append(0)
+        assert values(jaccard.deduplicate(documents(spark, group), part_size=16), "doc_id") == [0]
+    assert dealt[1] <= 2.1 * dealt[0] and dealt[1] < 3 * 600
+
+
 def test_one_row_of_each_class_stays_unchanged(spark):
     text = prose(1, 300)
     rows = [(5, text), (4, edited(text, 1, 1)), (None, text), (7, "twice"), (7, "twice"), (7, "same id")]

@@ -8,6 +8,9 @@
 4. Texts travel only to the tiles in which a pair of theirs survived, and are compared exactly there.
 
 Pairs never leave a task. A tile yields a row per node: its number of links, and one node it is connected to.
+
+Counting links takes every similar pair, but deduplication needs only the classes. It first compares each node of a
+large bucket with one central node, and then leaves out the pairs that this has already connected.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import offsets_of, owners, portions, ranges, run_offsets
@@ -29,8 +32,10 @@ from ticketlake.llm.words import span_hashes
 from ticketlake.operators.skew import broadcast_if_small, salted_join
 from ticketlake.session import shuffle_partitions
 
-_TILE = ["band", "bucket", "low", "high"]
+_BUCKET = ["band", "bucket"]
+_TILE = [*_BUCKET, "low", "high"]
 _MEMBER = [*_TILE, "part", "node"]
+_NODE = ["node", "digest", "copies", "sketch"]
 _LINKED = "node long, root long, links long"
 # A text takes one place in a part for each this many bytes or less.
 _BYTES_PER_PLACE = 4096
@@ -50,63 +55,119 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), part
     copy like any other. Null ids come last, and ``class_id`` is null only if a class has no other.
     ``part_size``, the short texts in a part of a bucket, changes how the work is cut and never the result.
     """
-    rows, texts = _classes(docs, similarity, part_size)
-    found = texts.select("digest", F.col("keeper.doc_id").alias("class_id"), "n_links")
+    texts, rows, nodes = _sketched(docs, similarity)
+    linked = _links(_tiles(_posted(nodes, similarity), nodes, part_size), texts, similarity)
+    links = linked.groupBy("node").agg(F.sum("links").alias("links"))
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    counted = nodes.join(links, "node", "left").select("node", "digest", "doc_id", n_links.alias("n_links"))
+    found = _with_keepers(counted, linked).select("digest", F.col("keeper.doc_id").alias("class_id"), "n_links")
+    rows = rows.select("row", "doc_id", "digest")
     return salted_join(rows, found, ["digest"], ["row"], "inner").select("doc_id", "class_id", "n_links")
 
 
 def deduplicate(docs: DataFrame, similarity: Similarity = Similarity(), part_size: int = 500) -> DataFrame:
     """Exactly one row, unchanged, of each class of ``similarity_join``: the one with the least ``doc_id``.
 
-    A tie between rows with the same id is settled by a hash of their content.
+    A tie between rows with the same id is settled by a hash of their content. A group of near copies of one text
+    costs work in proportion to its size; only texts that are not near its centre are compared with all of it.
     """
-    _, texts = _classes(docs, similarity, part_size)
+    texts, _, nodes = _sketched(docs, similarity)
+    classed = _with_keepers(nodes.select("node", "digest", "doc_id"), _connections(texts, nodes, similarity, part_size))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
     ranked = docs.select(digest(whole_text()).alias("digest"), F.struct("*").alias("document"), rank.alias("rank"))
     firsts = ranked.groupBy("digest").agg(F.min_by("document", "rank").alias("document"))
-    return firsts.join(texts.where("digest = keeper.digest").select("digest"), "digest").select("document.*")
+    return firsts.join(classed.where("digest = keeper.digest").select("digest"), "digest").select("document.*")
 
 
-def _classes(docs: DataFrame, similarity: Similarity, part_size: int) -> tuple[DataFrame, DataFrame]:
-    """Each ``row`` with its ``doc_id`` and ``digest``; each digest's ``n_links`` and the ``keeper`` of its class."""
+def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts with their ``digest``; a numbered ``row`` for each, without the text; a ``node`` for each digest."""
     use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", digest(whole_text()).alias("digest"), whole_text().alias("text"))
     sketch = F.arrow_udf(lambda batch: similarity.sketch(batch), "binary")("text").alias("sketch")
     places = (F.floor(F.octet_length("text") / _BYTES_PER_PLACE) + 1).alias("places")
     rows = settle(texts.select("doc_id", "digest", sketch, places).withColumn("row", F.monotonically_increasing_id()))
     of_copies = F.min("doc_id").alias("doc_id"), F.min("row").alias("node"), F.count("*").alias("copies")
-    nodes = settle(rows.groupBy("digest", "sketch", "places").agg(*of_copies))
+    return texts, rows, settle(rows.groupBy("digest", "sketch", "places").agg(*of_copies))
+
+
+def _posted(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each node in each band. None is ``joined`` yet, that is, known to be connected to others."""
+    width = similarity.band_values
+    keys = [F.xxhash64(F.substring("sketch", band * width + 1, width)) for band in range(similarity.bands)]
+    return nodes.select("node", "places", F.posexplode(F.array(*keys)).alias(*_BUCKET), F.lit(False).alias("joined"))
+
+
+def _parts(part_size: int, counted: Column) -> Column:
+    """The aggregate for how many parts the ``counted`` nodes of a group fill."""
+    places = F.sum(F.when(counted, F.col("places")).otherwise(0))
+    return F.least(F.ceil(places / part_size), F.count_if(counted)).cast("int")
+
+
+def _tiles(posted: DataFrame, nodes: DataFrame, part_size: int) -> DataFrame:
+    """A row for each tile that a node is in. A bucket's ``joined`` nodes fill its last parts, which never meet."""
+    joined, loose = F.col("joined"), F.col("loose")
+    sizes = posted.groupBy(*_BUCKET).agg(
+        F.count("*").alias("nodes"), _parts(part_size, ~joined).alias("loose"), _parts(part_size, joined).alias("firm")
+    )
+    shared = sizes.where("nodes > 1 AND loose > 0").drop("nodes")
+    members = salted_join(posted, shared, _BUCKET, ["node", "band"], "inner").join(nodes.select(*_NODE), "node")
+    part = F.when(joined, loose + F.pmod(F.hash("node"), "firm")).otherwise(F.pmod(F.hash("node"), loose))
+    partners = F.when(joined, loose).otherwise(loose + F.col("firm"))
+    paired = members.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    tiled = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    return tiled.select(*_TILE, "part", *_NODE)
+
+
+def _connections(texts: DataFrame, nodes: DataFrame, similarity: Similarity, part_size: int) -> DataFrame:
+    """Enough verified links, as ``node`` and ``root``, to connect all that any links connect."""
+    posted = _posted(nodes, similarity)
+    sizes = posted.groupBy(*_BUCKET).agg(F.count("*").alias("nodes"), _parts(part_size, F.lit(True)).alias("parts"))
+    shared = settle(salted_join(posted, sizes.where("nodes > 1"), _BUCKET, ["node", "band"], "inner"))
+    crowded = shared.where("parts > 1")
+    if crowded.isEmpty():
+        return _links(_tiles(shared.select(*posted.columns), nodes, part_size), texts, similarity)
+
+    stars = components(_links(_star_tiles(crowded, nodes, part_size), texts, similarity).select("node", "root"))
+    rooted = shared.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = rooted.groupBy(*_BUCKET, "root").agg(F.sum("places").alias("places"), F.count("*").alias("nodes"))
+    largest = classes.where("nodes > 1").groupBy(*_BUCKET).agg(F.max(F.struct("places", "root")).alias("largest"))
+    marked = salted_join(rooted, largest, _BUCKET, ["node", "band"], "left")
+    marked = settle(marked.withColumn("joined", F.expr("root <=> largest.root")).select(*posted.columns))
+    return stars.union(_links(_tiles(marked, nodes, part_size), texts, similarity).select("node", "root"))
 
-    tiles = _tiles(nodes, similarity, part_size)
+
+def _star_tiles(crowded: DataFrame, nodes: DataFrame, part_size: int) -> DataFrame:
+    """Tiles in which each node meets only its ``centre``: of all nodes in its buckets, the one with most company.
+
+    A text agrees with its edited copies on more bands than they do with each other, so it tends to be their centre.
+    """
+    company = crowded.groupBy("node").agg(F.sum("nodes").alias("company"))
+    leaders = crowded.join(company, "node").groupBy(*_BUCKET).agg(F.max(F.struct("company", "node")).alias("leader"))
+    led = salted_join(crowded, leaders, _BUCKET, ["node", "band"], "inner")
+    spokes = led.groupBy("node", "places").agg(F.max("leader")["node"].alias("centre"))
+    spokes = settle(spokes.where("node != centre"))
+    stars = spokes.groupBy("centre").agg(_parts(part_size, F.lit(True)).alias("parts"))
+    part = F.pmod(F.hash("node"), "parts") + 1
+    around = salted_join(spokes, stars, ["centre"], ["node"], "inner").select("centre", part, part, "node")
+    centres = stars.select("centre", F.explode(F.sequence(F.lit(1), "parts")), F.lit(0), "centre")
+    members = around.union(centres).toDF("bucket", "high", "part", "node").join(nodes.select(*_NODE), "node")
+    return members.withColumns({"band": F.lit(0), "low": F.lit(0)}).select(*_TILE, "part", *_NODE)
+
+
+def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Prune the tiles' pairs by their sketches, and verify the rest on the texts."""
     survivors = settle(_map_tiles(tiles, lambda batch: _prune(batch, similarity), tiles.schema.toDDL()))
     wanted = texts.join(broadcast_if_small(survivors.select("digest").distinct()), "digest", "left_semi")
     with_texts = survivors.join(wanted.groupBy("digest").agg(F.any_value("text").alias("text")), "digest")
-    linked = settle(_map_tiles(with_texts, lambda batch: _verify(batch, similarity), _LINKED))
+    return settle(_map_tiles(with_texts, lambda batch: _verify(batch, similarity), _LINKED))
 
-    links = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    rooted = nodes.join(components(linked.select("node", "root")), "node", "left").join(links, "node", "left")
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    root = F.coalesce("root", "node")
-    rooted = settle(rooted.select("digest", "doc_id", root.alias("root"), n_links.alias("n_links")))
-    keepers = rooted.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("keeper"))
-    classed = salted_join(rooted, keepers, ["root"], ["digest"], "inner")
-    return rows.select("row", "doc_id", "digest"), classed.select("digest", "n_links", "keeper")
 
-
-def _tiles(nodes: DataFrame, similarity: Similarity, part_size: int) -> DataFrame:
-    """A row for each tile that a node is in, with its sketch."""
-    width = similarity.band_values
-    keys = [F.xxhash64(F.substring("sketch", band * width + 1, width)) for band in range(similarity.bands)]
-    posted = nodes.select("node", "places", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-    sizes = posted.groupBy("band", "bucket").agg(F.count("*").alias("nodes"), F.sum("places").alias("places"))
-    parts = F.least(F.ceil(F.col("places") / part_size), "nodes").cast("int").alias("parts")
-    shared = sizes.where("nodes > 1").select("band", "bucket", parts)
-    members = salted_join(posted, shared, ["band", "bucket"], ["node", "band"], "inner")
-    members = members.join(nodes.select("node", "digest", "copies", "sketch"), "node")
-    paired = members.withColumn("part", F.pmod(F.hash("node"), "parts"))
-    paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tiled = paired.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    return tiled.select(*_MEMBER, "digest", "copies", "sketch")
+def _with_keepers(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each node the ``keeper`` of its class: the least ``doc_id`` in it, with that node's ``digest``."""
+    rooted = nodes.join(components(links.select("node", "root")), "node", "left")
+    rooted = settle(rooted.withColumn("root", F.coalesce("root", "node")).drop("node"))
+    keepers = rooted.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("keeper"))
+    return salted_join(rooted, keepers, ["root"], ["digest"], "inner")
 
 
 def _map_tiles(members: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
