@@ -3,13 +3,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.build import values
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.settings import changed_settings
-from ticketlake.llm import bpe
+from ticketlake.llm import bpe, lookup
 from ticketlake.llm.queries import BPE_FILE, tokenizer_file
+from ticketlake.session import shuffle_partitions
 from ticketlake.sources.tables import constant_table
 
 
@@ -18,7 +20,9 @@ def vocabulary():
     return tokenizer_file(BPE_FILE)
 
 
-def test_ids_and_texts_equal_the_librarys_over_many_blocks(spark, vocabulary, monkeypatch):
+@pytest.mark.parametrize("fan_out", [lookup.FAN_OUT, 2], ids=["direct", "relayed"])
+def test_ids_and_texts_equal_the_librarys_over_many_blocks(spark, vocabulary, monkeypatch, fan_out):
+    monkeypatch.setattr(lookup, "FAN_OUT", fan_out)
     draw, parts = random.Random(1), [*"ab1. '\n\t\u00a0\u2028é", "'s", "  ", "<|endoftext|>"]
     texts = ODD_TEXTS + [prose(1, 20_000)] + ["".join(draw.choices(parts, k=25)) for _ in range(400)]
     rows = [{"doc_id": n, "text": text} for n, text in enumerate(texts)]
@@ -32,6 +36,16 @@ def test_ids_and_texts_equal_the_librarys_over_many_blocks(spark, vocabulary, mo
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_shards_follow_the_distinct_words_and_their_lengths(spark):
+    def shards(*texts):
+        return bpe._shard_count(documents(spark, texts), F.split("text", " "), shard_words=100)
+
+    tasks = shuffle_partitions(spark)
+    assert shards("the " * 20_000) == tasks
+    assert shards(" ".join(map(str, range(20_000)))) == pytest.approx(200, rel=0.15)
+    assert 100 < shards("x" * 640_000) <= 100 + tasks
+
+
 def test_any_ids_decode_as_in_the_library(spark, vocabulary):
     library, draw = Tokenizer.from_file(vocabulary), random.Random(2)
     lists = [list(range(50_257)), [70_000, 64], *(draw.choices(range(256), k=9) for _ in range(200))]

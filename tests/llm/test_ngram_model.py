@@ -2,12 +2,15 @@
 
 import math
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.build import by_key, values
 from tests.llm.texts import ODD_TEXTS, documents, prose, words_of
-from ticketlake.llm import ngram_model, ngram_shards
+from ticketlake.llm import lookup, ngram_model, ngram_shards
 
 
 def plain_scores(training, texts):
@@ -49,6 +52,32 @@ def test_scores_match_whether_words_are_ranked_or_hashed(spark, tmp_path, monkey
         ngram_model.fit(documents(spark, training), str(tmp_path))
 
 
+def test_relays_change_neither_the_model_nor_the_scores(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [*ODD_TEXTS, *(prose(n, 300) for n in range(20)), *["of the " * 50] * 10]).repartition(3)
+
+    def outcome(fan_out):
+        monkeypatch.setattr(lookup, "FAN_OUT", fan_out)
+        folder = tmp_path / str(fan_out)
+        model = ngram_model.fit(docs.where("doc_id % 3 > 0"), str(folder), shard_tokens=300)
+        stored = {file.name: file.read_bytes() for file in folder.glob("[tw]*-*")}
+        return len(lookup.route(model.shards)), stored, sorted(values(ngram_model.score(docs, model, waves=1)))
+
+    (one_hop, *direct), (more_hops, *relayed) = outcome(256), outcome(3)
+    assert (one_hop, more_hops) == (1, 3)
+    assert direct[0] and relayed == direct
+
+
+@pytest.mark.parametrize("shards", [1, 256, 257, 15_300, 30_000_000])
+def test_no_sender_has_more_addressees_than_the_fan_out(shards):
+    no_ranks = SimpleNamespace(value=(np.empty(0, np.uint64), np.empty(0, np.int64)))
+    table = ngram_model._StoredShards(ngram_model.Model("", shards, 0, 0), no_ranks, lookup.route(shards))
+    _, questions = table.ask(pa.chunked_array([[" ".join(map(str, range(100_000)))]]))
+    for span in table.spans[1:]:
+        assert 1 < len(questions) <= lookup.FAN_OUT
+        _, questions = table.forward([max(questions.values(), key=len)], span)
+    assert len(questions) <= lookup.FAN_OUT and max(questions) < shards
+
+
 def test_a_model_of_no_rows_knows_nothing(spark, tmp_path):
     model = ngram_model.fit(documents(spark, []), str(tmp_path))
     docs = documents(spark, [{"doc_id": None, "text": "a b"}] * 2)

@@ -8,6 +8,7 @@ the corpus is asked for once per block, like any other. Decoding joins ids to th
 from __future__ import annotations
 
 import json
+import math
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -35,8 +36,8 @@ from ticketlake.llm.arrays import (
 )
 from ticketlake.llm.columns import whole_text
 from ticketlake.llm.execution import use_small_batches
-from ticketlake.llm.lookup import join_by_position
-from ticketlake.llm.words import distinct_words, span_hashes, string_bytes
+from ticketlake.llm.lookup import join_by_position, route
+from ticketlake.llm.words import distinct_words, span_hashes, string_bytes, strings_of
 from ticketlake.session import shuffle_partitions
 
 MAX_PIECES = 1_000_000
@@ -46,18 +47,21 @@ MAX_PIECES = 1_000_000
 _SPACED_WORD = r"(?U)\s*+\S++|\s++"
 _WORDS_AT_ONCE = 1 << 16
 _ENCODINGS_AT_ONCE = 4096
+# A longer word takes the room of one word in a shard for each this many bytes.
+_WORD_BYTES = 64
 
 
-def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, shard_words: int = 250_000) -> DataFrame:
     """``doc_id`` and ``ids`` for each row of ``docs``, as the ``tokenizers`` file gives them for the whole ``text``.
 
     Nothing is added, truncated or padded; a special token's string in a text becomes its id. Null and empty texts
     have no ids. Repeated rows and null ids each keep their row, and other columns are ignored.
+    ``shard_words``, the distinct words that a task holds at about 200 bytes each, never changes the result.
     """
-    spark = docs.sparkSession
-    table = _WordTable(spark.sparkContext.broadcast(json.dumps(_read(tokenizer_file))), shuffle_partitions(spark))
+    spec = docs.sparkSession.sparkContext.broadcast(json.dumps(_read(tokenizer_file)))
     words = F.regexp_extract_all(whole_text(), F.lit(_SPACED_WORD), 0)
-    return join_by_position(docs.select("doc_id", "text"), words, table)
+    shards = _shard_count(docs, words, shard_words)
+    return join_by_position(docs.select("doc_id", "text"), words, _WordTable(spec, shards, route(shards)))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -110,6 +114,27 @@ def _read(tokenizer_file: str) -> dict:
     return spec
 
 
+def _shard_count(docs: DataFrame, words: Column, shard_words: int) -> int:
+    """Enough shards for a sketch's estimate of the distinct words, and equally many for each task."""
+    size, tasks = F.octet_length("word"), shuffle_partitions(docs.sparkSession)
+    room = F.approx_count_distinct("word") + F.sum(F.floor(size / _WORD_BYTES))
+    needed = docs.select(F.explode(words).alias("word")).agg(room).first()[0] or 1
+    return math.ceil(needed / shard_words / tasks) * tasks
+
+
+def _words_in(question: bytes) -> pa.Array:
+    data, lengths = unpack(question)
+    return strings_of(data, offsets_of(lengths))
+
+
+def _collated(answers: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids in the answers, and the start and number of those of each word that was dealt to ``groups``."""
+    parts = chain([[np.empty(0, np.int32)] * 2], map(unpack, answers))
+    ids, lengths = map(np.concatenate, zip(*parts, strict=True))
+    answer_of = np.argsort(shard_order(groups))
+    return ids, offsets_of(lengths)[answer_of], lengths[answer_of]
+
+
 def _by_frequency(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct words and each word's place among them. Frequent ones get the small numbers, which pack best."""
     words, slots = distinct_words(lists)
@@ -125,30 +150,43 @@ class _WordTable:
 
     spec: Broadcast
     shards: int
+    spans: tuple[int, ...]
 
     columns = "ids array<int>"
     block_bytes = 48 << 20
     is_stored = False
 
     def ask(self, content: pa.ChunkedArray) -> tuple[bytes, dict[int, bytes]]:
-        words, slots = _by_frequency(content)
+        return self._deal(content, self.spans[0])
+
+    def forward(self, questions: list[bytes], span: int) -> tuple[bytes, dict[int, bytes]]:
+        asked = list(map(_words_in, questions))
+        lists = pa.LargeListArray.from_arrays(offsets_of(list(map(len, asked))), pa.concat_arrays(asked))
+        return self._deal(pa.chunked_array([lists]), span)
+
+    def hand_back(self, layout: bytes, answers: list[bytes]) -> list[bytes]:
+        word_counts, slots, groups = unpack(layout)
+        ids, starts, lengths = _collated(answers, groups)
+        asked = np.split(slots, offsets_of(word_counts)[1:-1])
+        return [pack(ids[ranges(starts[words], lengths[words])], lengths[words]) for words in asked]
+
+    def _deal(self, lists: pa.ChunkedArray, span: int) -> tuple[bytes, dict[int, bytes]]:
+        words, slots = _by_frequency(lists)
         release_memory()
         data, offsets = string_bytes(words)
-        shards = (span_hashes(data, offsets[:-1], np.diff(offsets)) % self.shards).astype(np.uint32)
+        groups = (span_hashes(data, offsets[:-1], np.diff(offsets)) % self.shards // span).astype(np.uint32)
         questions = {}
-        for shard, places in by_shard(shards):
+        for group, places in by_shard(groups):
             data, offsets = string_bytes(words.take(places))
-            questions[shard] = pack(data, np.diff(offsets).astype(np.int32))
-        return pack(pc.list_value_length(content).to_numpy(), slots, shards), questions
+            questions[group] = pack(data, np.diff(offsets).astype(np.int32))
+        return pack(pc.list_value_length(lists).to_numpy(), slots, groups), questions
 
     def open(self, shard: int) -> Callable[[list[bytes]], list[bytes]]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, known = Tokenizer.from_str(self.spec.value), {}
 
         def answer(question: bytes) -> bytes:
-            data, lengths = unpack(question)
-            buffers = pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data)
-            words = pa.LargeStringArray.from_buffers(len(lengths), *buffers).to_numpy(zero_copy_only=False).tolist()
+            words = _words_in(question).to_numpy(zero_copy_only=False).tolist()
             new = [word for word in words if word not in known]
             for start in range(0, len(new), _ENCODINGS_AT_ONCE):
                 lot = new[start : start + _ENCODINGS_AT_ONCE]
@@ -160,11 +198,8 @@ class _WordTable:
         return lambda questions: [answer(question) for question in questions]
 
     def assemble(self, layout: bytes, answers: list[bytes]) -> Iterator[list[pa.Array]]:
-        word_counts, slots, shards = unpack(layout)
-        parts = chain([[np.empty(0, np.int32)] * 2], map(unpack, answers))
-        ids, lengths = map(np.concatenate, zip(*parts, strict=True))
-        answer_of = np.argsort(shard_order(shards))
-        starts, lengths, offsets = offsets_of(lengths)[answer_of], lengths[answer_of], offsets_of(word_counts)
+        word_counts, slots, groups = unpack(layout)
+        (ids, starts, lengths), offsets = _collated(answers, groups), offsets_of(word_counts)
         for first, last in portions(word_counts + 1, _WORDS_AT_ONCE):
             words = slots[offsets[first] : offsets[last]]
             sizes = row_sums(lengths[words], offsets[first : last + 1] - offsets[first])

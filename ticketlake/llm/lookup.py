@@ -3,15 +3,21 @@
 A row for each token would shuffle ten times the corpus. Here documents form *blocks* and the table is
 split by key into *shards*. A block sends each shard one compressed packet of keys. The answers are
 shuffled back by block, where they meet the block's *layout*, which says at what position each belongs.
+
+Blocks and shards both grow with the corpus, so a packet from each to each would grow with its square. No sender
+therefore has more than ``FAN_OUT`` addressees. With more shards than that, a block writes to *groups* of shards,
+where a relay bundles the questions of many blocks and sends them on like a block of its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -22,6 +28,9 @@ from ticketlake.llm.arrays import blocks, join_sections, run_offsets, split_sect
 from ticketlake.llm.execution import use_small_batches
 from ticketlake.session import shuffle_partitions
 
+FAN_OUT = 256
+
+_BUNDLE_BYTES = 4 << 20
 _PACKET = "block long, shard long, payload binary"
 _LAYOUT = -1
 # Steps of this share of a circle stay evenly spread, however many there are.
@@ -37,9 +46,17 @@ class ShardedTable(Protocol):
     """How much input ``ask`` takes at a time."""
     is_stored: bool
     """Whether any task can open a shard cheaply, so that Spark may split a busy one."""
+    spans: tuple[int, ...]
+    """The ``route`` to its shards."""
 
     def ask(self, content: pa.ChunkedArray) -> tuple[bytes, dict[int, bytes]]:
-        """A block's layout, and its question to each shard."""
+        """A block's layout, and its question to each group of the first span."""
+
+    def forward(self, questions: list[bytes], span: int) -> tuple[bytes, dict[int, bytes]]:
+        """The same for a bundle of questions, and groups of ``span`` shards."""
+
+    def hand_back(self, layout: bytes, answers: list[bytes]) -> list[bytes]:
+        """The answer to each question of a bundle, from the bundle's answers in shard order."""
 
     def open(self, shard: int) -> Callable[[list[bytes]], list[bytes]]:
         """A function from questions to this shard's answers."""
@@ -48,6 +65,22 @@ class ShardedTable(Protocol):
         """The new columns for consecutive rows of a block, from its answers in shard order."""
 
 
+def route(shards: int) -> tuple[int, ...]:
+    """For each hop, the *span*: how many consecutive shards make a group. The last is 1."""
+    hops = 1
+    while FAN_OUT**hops < shards:
+        hops += 1
+    addressees = math.ceil(shards ** (1 / hops))
+    return tuple(addressees**left for left in reversed(range(hops)))
+
+
+def bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A few megabytes at a time of consecutive packets with the same ``shard``."""
+    runs = (batch[start:stop] for batch in batches for start, stop in pairwise(run_offsets(batch["shard"].to_numpy())))
+    for _, of_shard in groupby(runs, lambda run: run["shard"][0].as_py()):
+        yield from blocks(of_shard, _BUNDLE_BYTES)
+
+
 def join_by_position(docs: DataFrame, content: Column, table: ShardedTable) -> DataFrame:
     """One row for each of ``docs``: its columns except ``text``, and what ``table`` makes of its ``content``.
 
@@ -59,11 +92,21 @@ def join_by_position(docs: DataFrame, content: Column, table: ShardedTable) -> D
     names = schema.names
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in enumerate(blocks(batches, table.block_bytes), TaskContext.get().partitionId() << 32):
-            layout, packets = table.ask(rows.column(0))
-            packets[_LAYOUT] = join_sections([_serialized(rows.remove_column(0)), layout])
-            shards, payloads = list(packets), list(packets.values())
-            yield pa.record_batch({"block": [block] * len(shards), "shard": shards, "payload": payloads})
+        for block, rows in _numbered(blocks(batches, table.block_bytes)):
+            yield _sent(block, _serialized(rows.remove_column(0)), *table.ask(rows.column(0)))
+
+    def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rest, layout, answers in _returned(batches):
+            for columns in table.assemble(layout, answers):
+                yield pa.record_batch([*rest[: len(columns[0])].columns, *columns], names)
+                rest = rest[len(columns[0]) :]
+
+    ordered = docs.sortWithinPartitions(*carried.columns, "text").select(content, *carried.columns)
+    return _answered(ordered.mapInArrow(tidy(ask), _PACKET), table, table.spans[1:]).mapInArrow(tidy(assemble), schema)
+
+
+def _answered(asked: DataFrame, table: ShardedTable, spans_ahead: tuple[int, ...]) -> DataFrame:
+    """The packets with an answer in place of each question. Those of a block are together, in shard order."""
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, reply = _LAYOUT, list
@@ -75,25 +118,50 @@ def join_by_position(docs: DataFrame, content: Column, table: ShardedTable) -> D
                 packets = batch[start:stop]
                 yield packets.set_column(2, "payload", pa.array(reply(packets["payload"].to_pylist()), pa.binary()))
 
-    def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, packets in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("block")):
-            head, *answers = (packet["payload"] for packet in packets)
-            rows, layout = split_sections(head)
-            rest = pa.ipc.open_stream(pa.py_buffer(rows)).read_next_batch()
-            for columns in table.assemble(layout, answers):
-                yield pa.record_batch([*rest[: len(columns[0])].columns, *columns], names)
-                rest = rest[len(columns[0]) :]
+    def forward(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, bundle in _numbered(bundles(batches)):
+            senders, payloads = _serialized(bundle.drop_columns("payload")), bundle["payload"].to_pylist()
+            if bundle["shard"][0].as_py() == _LAYOUT:
+                yield _sent(block, senders, join_sections(payloads), {})
+            else:
+                yield _sent(block, senders, *table.forward(payloads, spans_ahead[0]))
 
-    ordered = docs.sortWithinPartitions(*carried.columns, "text").select(content, *carried.columns)
-    tasks = shuffle_partitions(docs.sparkSession)
+    def hand_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for senders, layout, answers in _returned(batches):
+            payloads = table.hand_back(layout, answers) if answers else list(map(bytes, split_sections(layout)))
+            yield senders.append_column("payload", pa.array(payloads, pa.binary()))
+
+    tasks = shuffle_partitions(asked.sparkSession)
     # Blocks are dealt to the tasks in turn; by hash, some tasks would get several times their share.
     turn = F.shiftright("block", 32) + F.floor(F.col("block") % (1 << 32) * tasks * _GOLDEN_RATIO)
     task = (F.when(F.col("shard") == _LAYOUT, turn).otherwise(F.col("shard")) % tasks).cast("int")
-    asked = ordered.mapInArrow(tidy(ask), _PACKET).withColumn("task", task)
-    dealt = asked.hint("rebalance", "shard", "task") if table.is_stored else asked.repartitionById(tasks, "task")
-    answered = dealt.drop("task").sortWithinPartitions("shard").mapInArrow(tidy(answer), _PACKET)
-    returned = answered.repartitionById(tasks, (turn % tasks).cast("int"))
-    return returned.sortWithinPartitions("block", "shard").mapInArrow(tidy(assemble), schema)
+    asked, may_split = asked.withColumn("task", task), table.is_stored or spans_ahead
+    dealt = asked.hint("rebalance", "shard", "task") if may_split else asked.repartitionById(tasks, "task")
+    dealt = dealt.drop("task")
+    if spans_ahead:
+        relayed = dealt.sortWithinPartitions("shard", "block").mapInArrow(tidy(forward), _PACKET)
+        answered = _answered(relayed, table, spans_ahead[1:]).mapInArrow(tidy(hand_back), _PACKET)
+    else:
+        answered = dealt.sortWithinPartitions("shard").mapInArrow(tidy(answer), _PACKET)
+    return answered.repartitionById(tasks, (turn % tasks).cast("int")).sortWithinPartitions("block", "shard")
+
+
+def _numbered(tables: Iterable[pa.Table]) -> Iterator[tuple[int, pa.Table]]:
+    return enumerate(tables, TaskContext.get().partitionId() << 32)
+
+
+def _sent(block: int, rows: bytes, layout: bytes, questions: dict[int, bytes]) -> pa.RecordBatch:
+    """A block's packets: its questions, and one to itself with its layout and the ``rows`` that it carries."""
+    packets = questions | {_LAYOUT: join_sections([rows, layout])}
+    return pa.record_batch({"block": [block] * len(packets), "shard": list(packets), "payload": list(packets.values())})
+
+
+def _returned(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bytes, list[bytes]]]:
+    """Each block's carried rows, layout and answers."""
+    for _, packets in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("block")):
+        head, *answers = (packet["payload"] for packet in packets)
+        rows, layout = split_sections(head)
+        yield pa.ipc.open_stream(pa.py_buffer(rows)).read_next_batch(), layout, answers
 
 
 def _serialized(rows: pa.Table) -> bytes:

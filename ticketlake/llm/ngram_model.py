@@ -11,8 +11,9 @@ a shard and writes it to a shared folder; to score, Spark routes each trigram to
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -22,11 +23,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm.arrays import blocks, join_sections, offsets_of, pack, row_sums, shard_order, split_sections, unpack
+from ticketlake.llm.arrays import (
+    blocks,
+    factorize,
+    join_sections,
+    offsets_of,
+    pack,
+    row_sums,
+    shard_order,
+    split_sections,
+    unpack,
+)
 from ticketlake.llm.columns import whole_text
 from ticketlake.llm.elias_fano import Coded
 from ticketlake.llm.execution import releasing_shuffles, settle, use_small_batches
-from ticketlake.llm.lookup import join_by_position
+from ticketlake.llm.lookup import bundles, join_by_position, route
 from ticketlake.llm.ngram_shards import TrieShard, WordShard
 from ticketlake.llm.storage import mapped, published
 from ticketlake.llm.trigrams import END, Trigrams, count_trigrams, deal, receive, shard_of, stacked, tokens_of
@@ -68,20 +79,22 @@ def fit(
     with releasing_shuffles(spark):
         tokens = _rank_words(texts, ranked_words, folder)
         shards, ranks = max(math.ceil(tokens / shard_tokens), 1), _read_ranks(spark, folder)
+        span = route(shards)[0]
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, _BLOCK_BYTES):
                 grams, counts = count_trigrams(*tokens_of(block["text"], ranks.value))
-                yield _packets(deal(shard_of(shards, *grams[:2]), grams, counts))
+                yield _packets(deal(_groups(grams, shards, span), grams, counts))
 
         def build_trie(shard: int, packets: Iterable[bytes]) -> pa.RecordBatch:
             words, *counts = TrieShard.build(packets, f"{folder}/trie-{shard}", discount, tokens)
-            return _packets(deal(shard_of(shards, words), [words], *counts))
+            return _packets(deal(_groups([words], shards, span), [words], *counts))
 
         def build_words(shard: int, packets: Iterable[bytes]) -> pa.RecordBatch:
             return pa.record_batch({"words": [WordShard.build(packets, f"{folder}/words-{shard}", discount)]})
 
-        word_counts = _map_shards(texts.mapInArrow(count, _PACKET), shards, build_trie, _PACKET)
+        trigram_counts = _relayed(texts.mapInArrow(count, _PACKET), shards, word_columns=3)
+        word_counts = _relayed(_map_shards(trigram_counts, shards, build_trie, _PACKET), shards, word_columns=1)
         [(vocabulary,)] = _map_shards(word_counts, shards, build_words, "words long").agg(F.sum("words")).collect()
     model = Model(folder, shards, tokens, vocabulary)
     files.publish_json(spark, f"{folder}/model.json", asdict(model))
@@ -106,7 +119,7 @@ def score(docs: DataFrame, model: Model, waves: int = 2) -> DataFrame:
     The rows are scored in ``waves``, one after another. A wave's shuffle files, some three times the size of its
     Parquet input, are freed before the next begins.
     """
-    table = _StoredShards(model, _read_ranks(docs.sparkSession, model.folder))
+    table = _StoredShards(model, _read_ranks(docs.sparkSession, model.folder), route(model.shards))
     parts = (docs.select("doc_id", "text").where(F.pmod(F.hash("doc_id"), waves) == wave) for wave in range(waves))
     return union_all(settle(join_by_position(part, whole_text(), table)) for part in parts)
 
@@ -138,6 +151,27 @@ def _packets(packets: dict[int, bytes]) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards, "payload": payloads})
 
 
+def _groups(words: list[np.ndarray], shards: int, span: int) -> np.ndarray:
+    """The group of ``span`` shards for each word or trigram."""
+    return shard_of(shards, *words[:2]) // span
+
+
+def _relayed(packets: DataFrame, shards: int, word_columns: int) -> DataFrame:
+    """Take counts that were dealt to the first groups of the ``route`` on to their shards."""
+
+    def forward(span: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in bundles(batches):
+            tables = [receive(payload, word_columns) for payload in bundle["payload"].to_pylist()]
+            columns = stacked(tables, len(tables[0]))
+            words, counts = columns[:word_columns], columns[word_columns:]
+            yield _packets(deal(_groups(words, shards, span), words, *counts))
+
+    for span in route(shards)[1:]:
+        packets = packets.hint("rebalance", "shard").sortWithinPartitions("shard")
+        packets = packets.mapInArrow(partial(forward, span), _PACKET)
+    return packets
+
+
 def _map_shards(
     packets: DataFrame, shards: int, work: Callable[[int, Iterable[bytes]], pa.RecordBatch], schema: str
 ) -> DataFrame:
@@ -159,6 +193,7 @@ class _StoredShards:
 
     model: Model
     ranks: Broadcast
+    spans: tuple[int, ...]
 
     columns = "n_tokens long, n_known long, base_score double, score double"
     block_bytes = _BLOCK_BYTES
@@ -166,11 +201,26 @@ class _StoredShards:
 
     def ask(self, content: pa.ChunkedArray) -> tuple[bytes, dict[int, bytes]]:
         words, tokens = tokens_of(content, self.ranks.value)
-        (grams, _), shards = count_trigrams(words, tokens), self.model.shards
-        parts = deal(shard_of(shards, *grams[:2]), grams), deal(shard_of(shards, words), [words])
-        questions = {shard: join_sections([part.get(shard, b"") for part in parts]) for shard in parts[0] | parts[1]}
+        _, questions = self._deal([count_trigrams(words, tokens)[0], [words]], self.spans[0])
         return pack(np.diff(words, prepend=0), tokens.astype(np.uint32)), questions
 
+    def forward(self, questions: list[bytes], span: int) -> tuple[bytes, dict[int, bytes]]:
+        of_trie, of_words = zip(*map(split_sections, questions), strict=True)
+        tables, sizes = zip(_asked(of_trie, 3), _asked(of_words, 1), strict=True)
+        groups, onward = self._deal(tables, span)
+        return join_sections([pack(size, group.astype(np.uint32)) for size, group in zip(sizes, groups)]), onward
+
+    def hand_back(self, layout: bytes, answers: list[bytes]) -> list[bytes]:
+        kinds = zip(map(unpack, split_sections(layout)), zip(*map(split_sections, answers)), strict=True)
+        replies = (_cut(list(map(factorize, _collated(found, groups))), sizes) for (sizes, groups), found in kinds)
+        return list(map(join_sections, zip(*replies, strict=True)))
+
+    def _deal(self, tables: Sequence[list[np.ndarray]], span: int) -> tuple[list[np.ndarray], dict[int, bytes]]:
+        """For a table of trigrams and one of words: the group of each row, and each group's question about both."""
+        groups = [_groups(table, self.model.shards, span) for table in tables]
+        parts = list(map(deal, groups, tables))
+        return groups, {group: join_sections([part.get(group, b"") for part in parts]) for group in parts[0] | parts[1]}
+
     def open(self, shard: int) -> Callable[[list[bytes]], list[bytes]]:
         trie, words = TrieShard(f"{self.model.folder}/trie-{shard}"), WordShard(f"{self.model.folder}/words-{shard}")
 
@@ -185,8 +235,9 @@ class _StoredShards:
         model, words, tokens = self.model, np.cumsum(gaps), tokens.astype(np.int64)
         grams = Trigrams.around(words, tokens)
         of_trie, of_words = zip(*map(split_sections, answers), strict=True)
-        pair_share, pair_rest, triple_share = _collated(of_trie, grams.shards(model.shards)).take(grams.of_row, axis=1)
-        counts, word_rest = _collated(of_words, shard_of(model.shards, words))
+        shares = _collated(of_trie, grams.shards(model.shards) // self.spans[0])
+        pair_share, pair_rest, triple_share = shares.take(grams.of_row, axis=1)
+        counts, word_rest = _collated(of_words, _groups([words], model.shards, self.spans[0]))
 
         before = np.roll(tokens, 1)
         single = (counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))
@@ -199,11 +250,21 @@ class _StoredShards:
         yield [pa.array(np.diff(offsets)), *(pa.array(row_sums(values, offsets)) for values in per_token)]
 
 
-def _replies(find: Callable[..., list[Coded]], questions: Iterable[np.ndarray], width: int) -> Iterator[bytes]:
-    """Answer many questions with one search. A reply holds codes, and only the values that they stand for."""
+def _asked(questions: Iterable[np.ndarray], width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The rows of all questions as one table, and how many each has."""
     tables = [receive(question, width) if len(question) else stacked([], width) for question in questions]
-    columns = find(*stacked(tables, width))
-    for start, stop in pairwise(offsets_of([len(table[0]) for table in tables])):
+    return stacked(tables, width), np.array([len(table[0]) for table in tables])
+
+
+def _replies(find: Callable[..., list[Coded]], questions: Iterable[np.ndarray], width: int) -> Iterator[bytes]:
+    """Answer many questions with one search."""
+    table, sizes = _asked(questions, width)
+    return _cut(find(*table), sizes)
+
+
+def _cut(columns: list[Coded], sizes: np.ndarray) -> Iterator[bytes]:
+    """Cut rows into replies of these sizes. A reply holds codes, and only the values that they stand for."""
+    for start, stop in pairwise(offsets_of(sizes)):
         arrays = []
         for values, codes in columns:
             used = np.bincount(codes[start:stop], minlength=len(values)) > 0
