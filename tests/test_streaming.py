@@ -128,6 +128,30 @@ def test_a_new_catalogue_restates_the_streamed_clocks_as_it_does_the_batch_ones(
     assert values(sla.clock(events, at(9), pausing), "running_seconds") == [36_000, 36_000]
 
 
+def test_a_batch_reads_back_only_to_its_tickets_previous_events(spark, store, deliver, monkeypatch):
+    old = [change(f"e{n}", "busy", "ON_HOLD" if n % 2 else "ASSIGNED", at(n), arrival=n) for n in range(1, 100)]
+    # The second delivery makes a day known on which the ticket has no event.
+    old += [change("q", "quiet", "RADICATED", at(day), arrival=100 + day) for day in (70, 95)]
+    new = [change("a", "busy", "CLOSED", at(96, 5), arrival=300), change("b", "quiet", "CLOSED", at(97), arrival=301)]
+    deliver("status_events", table(spark, "status_events", old), sla_clock.keep_clocks)
+
+    opened, scan = set(), Snapshot._scan
+
+    def recording(self, wanted, folders):
+        opened.update(folder.partition("/month=")[2] for folder in folders if folder in stored.get(wanted.name, ()))
+        return scan(self, wanted, folders)
+
+    stored = store.snapshot().folders
+    monkeypatch.setattr(Snapshot, "_scan", recording)
+    deliver("status_events", table(spark, "status_events", new), sla_clock.keep_clocks)
+    assert opened == {f"{at(day):%Y-%m}" for day in (70, 95)}
+
+    sla_clock.compact(store)
+    columns = ("ticket_id", "running_seconds")
+    expected = by_key(sla.clock(table(spark, "status_events", old + new), at(110)), *columns)
+    assert by_key(sla_clock.current_clocks(store.snapshot(), at(110)), *columns) == expected
+
+
 @pytest.fixture
 def tables_read(monkeypatch):
     names, read = [], Snapshot.read

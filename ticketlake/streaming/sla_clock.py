@@ -1,8 +1,9 @@
 """SLA clocks from status changes that come late, twice and out of order.
 
-The stream's keyed state weeds out redeliveries, and each ticket's events are summarised per day.
-A batch summarises again only the days that it touches, so a ticket with a huge history costs a row
-per day, not a pass over all its events.
+The stream's keyed state weeds out redeliveries and knows on which days each ticket had events. Those are
+summarised per ticket and day. A batch summarises again only the days that it touches, joins them up from
+the day before, and appends what that changes on each clock. So it reads back only as far as its tickets'
+previous events, however long the history is.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.domain import DEFAULT_CATALOGUE, StateCatalogue
 from ticketlake.functions.times import utc_day
 from ticketlake.operators import skew, sla
+from ticketlake.operators.merge import last_per_key
 from ticketlake.session import cached, materialize
 from ticketlake.sources.store import Snapshot, Store, Table, Transaction
 from ticketlake.sources.tables import conform
@@ -29,21 +31,34 @@ EVENTS = Table(
     key=("event_id",),
     time_column="day",
 )
-# In both logs, a row without events stands for a day or ticket that has lost all of them.
+# A row without events stands for a day that has lost all of them.
 DAYS = ChangeLog(
     Table(
-        "clock_days",
+        "clock_day_summaries",
         """ticket_id string, day date, events bigint, first_ts timestamp, last_ts timestamp,
         last_status string, running bigint, version bigint""",
         key=("ticket_id", "day"),
-    )
+        time_column="day",
+    ),
+    max_batches=None,
 )
+
+
+def _added_up(clock_changes: DataFrame) -> DataFrame:
+    """Events and running time are differences and add up; the last event is that of the latest version."""
+    latest = F.max(F.struct("version", "last_ts", "last_status")).alias("latest")
+    sums = F.sum("events").alias("events"), F.sum("running").alias("running")
+    return clock_changes.groupBy("ticket_id").agg(*sums, latest).select("ticket_id", "events", "running", "latest.*")
+
+
 CLOCKS = ChangeLog(
     Table(
-        "sla_clocks",
+        "sla_clock_changes",
         "ticket_id string, events bigint, running bigint, last_status string, last_ts timestamp, version bigint",
         key=("ticket_id",),
-    )
+    ),
+    _added_up,
+    max_batches=None,
 )
 
 _RUNNING = "states in which the clocks run"
@@ -61,21 +76,53 @@ def keep_clocks(
 
     The first batch under a catalogue whose clock runs in other states restates all clocks from the stored events.
     """
-    firsts = state.first_deliveries(conform(status_events.withColumn("day", utc_day("ts")), EVENTS.schema), "event_id")
+    events = conform(status_events.withColumn("day", utc_day("ts")), EVENTS.schema)
+    news = state.first_deliveries(events, "event_id", owner="ticket_id")
     apply = partial(_apply_events, catalogue.running(), until)
-    return runner.start(firsts, store, apply, checkpoint_dir, interval, reads_once=True)
+    return runner.start(news, store, apply, checkpoint_dir, interval, reads_once=True)
 
 
-def _apply_events(running: list[str], until: datetime | None, changes: Transaction, firsts: DataFrame) -> None:
-    day_key = list(DAYS.table.key)
+def _apply_events(running: list[str], until: datetime | None, changes: Transaction, news: DataFrame) -> None:
+    day_key, news = list(DAYS.table.key), materialize(news)
     if changes.notes.get(_RUNNING, running) != running:
         _restate(changes, running, until)
     changes.notes[_RUNNING] = running
-    gained, lost = _store_first_deliveries(changes, materialize(firsts))
-    with cached(_events_of(changes, materialize(gained.union(lost).distinct()))) as events:
-        summaries = DAYS.add(changes, sla.day_summaries(events, running, until).join(lost.distinct(), day_key, "full"))
-    clocks = sla.join_days(DAYS.current(changes, summaries.select("ticket_id")).dropna(subset=["events"]), running)
-    CLOCKS.add(changes, clocks.join(lost.select("ticket_id").distinct(), "ticket_id", "full"))
+    firsts, known = news.where("days IS NULL"), news.select("ticket_id", F.explode("days").alias("day"))
+    touched = firsts.select(*day_key).dropna()
+    if (lost := _store_first_deliveries(changes, firsts.drop("days"))) is not None:
+        # The ticket that loses an event may have none in this batch, and then the state does not name its days.
+        stored = DAYS.current(changes, lost.select("ticket_id")).select(*day_key)
+        touched, known = touched.union(lost), known.union(stored).distinct()
+    touched = materialize(touched.distinct())
+
+    before = _affected_summaries(changes, touched, known)
+    with cached(_on_days(changes, EVENTS, touched)) as events:
+        summaries = DAYS.add(changes, sla.day_summaries(events, running, until).join(touched, day_key, "right"))
+    was = sla.join_days(before, running).selectExpr("ticket_id", "-events AS events", "-running AS running")
+    now = sla.join_days(_with_events(before.unionByName(summaries)), running).withColumn("version", F.lit(0))
+    CLOCKS.add(changes, _added_up(now.unionByName(was, allowMissingColumns=True)))
+
+
+def _affected_summaries(snapshot: Snapshot, touched: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ticket's stored summaries from its *anchor* on: the last ``known`` day before the first ``touched`` one.
+
+    A known day may have brought only redeliveries. If the anchor is such a day, the earlier ones are read as well.
+    """
+    starts = touched.groupBy("ticket_id").agg(F.min("day").alias("start"))
+    anchor = F.max(F.when(F.col("day") < F.col("start"), F.col("day"))).over(Window.partitionBy("ticket_id"))
+    days = materialize(known.join(starts, "ticket_id").withColumn("anchor", anchor))
+
+    def summaries(wanted: DataFrame) -> DataFrame:
+        return _with_events(_on_days(snapshot, DAYS.table, wanted.select("ticket_id", "day")))
+
+    recent = materialize(summaries(days.where("anchor IS NULL OR day >= anchor")))
+    anchored = recent.select("ticket_id", F.col("day").alias("anchor"))
+    return recent.unionByName(summaries(days.where("day < anchor").join(anchored, anchored.columns, "left_anti")))
+
+
+def _with_events(summaries: DataFrame) -> DataFrame:
+    """The latest version of each day's summary, unless that has no events."""
+    return last_per_key(summaries, DAYS.table.key, "version").dropna(subset=["events"])
 
 
 def _restate(changes: Transaction, running: list[str], until: datetime | None) -> None:
@@ -84,30 +131,37 @@ def _restate(changes: Transaction, running: list[str], until: datetime | None) -
     changes.replace(CLOCKS.table, sla.join_days(changes.read(DAYS.table), running).withColumns(before_batch))
 
 
-def _events_of(snapshot: Snapshot, touched: DataFrame) -> DataFrame:
-    """The stored events of some tickets and days. Only the files of those days are read."""
-    days, day_key = dict(touched.groupBy("day").count().collect()), touched.columns
-    events = snapshot.during((day, day) for day in days).read(EVENTS).where(F.col("day").isin(list(days)))
+def _on_days(snapshot: Snapshot, table: Table, wanted: DataFrame) -> DataFrame:
+    """A table's rows of some tickets and days. Only the files of those days' months are opened."""
+    days, day_key = dict(wanted.groupBy("day").count().collect()), wanted.columns
+    rows = snapshot.during((day, day) for day in days).read(table).where(F.col("day").isin(list(days)))
     if sum(days.values()) <= skew.MAX_BROADCAST_ROWS:
-        return events.join(F.broadcast(touched), day_key)
-    return skew.salted_join(events, touched, day_key, EVENTS.key, "inner")
+        return rows.join(F.broadcast(wanted), day_key)
+    return skew.salted_join(rows, wanted, day_key, table.key, "inner")
 
 
-def _store_first_deliveries(changes: Transaction, firsts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep each event's earliest delivery. Returns the tickets and days that gain and that lose an event.
+def _store_first_deliveries(changes: Transaction, firsts: DataFrame) -> DataFrame | None:
+    """Keep each event's earliest delivery. Returns the tickets and days that lose an event, if any is displaced.
 
     The stored ids are scanned only if a copy that arrived earlier turns up in a later batch.
     """
-    gained, displacing = firsts.select("ticket_id", "day").dropna(), firsts.where("NOT is_new").select("event_id")
+    displacing = firsts.where("NOT is_new").select("event_id")
     if displacing.isEmpty():
         changes.append(EVENTS, firsts)
-        return gained, gained.limit(0)
+        return None
     displaced = changes.read(EVENTS).join(skew.broadcast_if_small(displacing), "event_id", "left_semi")
     lost = materialize(displaced.select("ticket_id", "day").dropna())
     changes.merge(EVENTS, firsts)
-    return gained, lost
+    return lost
+
+
+def compact(store: Store) -> None:
+    """Fold both logs into their current rows, which speeds up reading. Call it while the stream is stopped."""
+    with store.transaction() as changes:
+        DAYS.compact(changes)
+        CLOCKS.compact(changes)
 
 
 def current_clocks(snapshot: Snapshot, as_of: datetime | None = None) -> DataFrame:
     """Read the clocks. One that was running at its last event has run on until ``as_of``, or now."""
-    return sla.run_on(CLOCKS.current(snapshot).dropna(subset=["events"]), snapshot.notes.get(_RUNNING, []), as_of)
+    return sla.run_on(CLOCKS.current(snapshot).where("events > 0"), snapshot.notes.get(_RUNNING, []), as_of)

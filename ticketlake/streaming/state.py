@@ -29,16 +29,27 @@ def keep_on_disk(spark: SparkSession) -> None:
         spark.conf.set(key, spark.conf.get(key, value))
 
 
-def first_deliveries(rows: DataFrame, key: str, order: str = "arrival") -> DataFrame:
+def first_deliveries(rows: DataFrame, key: str, owner: str, order: str = "arrival") -> DataFrame:
     """A stream of the rows that are the lowest in ``order`` of their key so far, whichever batch brings them.
 
     ``is_new`` is false for one that displaces a row of an earlier batch. A batch goes by its timestamp, which Spark
     keeps when it runs the batch again.
+
+    Each ``owner`` in a batch also gets a row that holds only its ``days``: every ``day`` ever delivered for it. That
+    column is null in the other rows. The two kinds share an aggregate because a stream of updates may have only one.
     """
     values, this_batch = rows.drop(key, order).columns, F.current_timestamp()
-    first, is_new = F.min(F.struct(order, "batch", *values)), F.min("batch") == F.max("batch")
-    held = rows.withColumn("batch", this_batch).groupBy(key).agg(first.alias("first"), is_new.alias("is_new"))
-    return held.select(key, "first.*", "is_new").where(F.col("batch") == this_batch).drop("batch")
+    sightings = rows.select(F.col(owner).alias("seen_for"), F.col("day").alias("seen_on")).dropna()
+    both = rows.unionByName(sightings, allowMissingColumns=True).withColumn("batch", this_batch)
+    held = both.groupBy(key, "seen_for").agg(
+        F.min(F.struct(order, "batch", *values)).alias("first"),
+        (F.min("batch") == F.max("batch")).alias("is_new"),
+        F.collect_set("seen_on").alias("days"),
+    )
+    of_owner = F.col("seen_for").isNotNull()
+    news = held.select(key, "first.*", "is_new", "seen_for", "days").where(of_owner | (F.col("batch") == this_batch))
+    news = news.withColumns({owner: F.coalesce("seen_for", owner), "days": F.when(of_owner, F.col("days"))})
+    return news.drop("batch", "seen_for")
 
 
 def revisions(records: DataFrame, key: str, order: str = "arrival") -> DataFrame:
