@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm import jaccard, language, mixing, pii
 from ticketlake.llm.execution import settle
+from ticketlake.llm.positions import in_stored_order
 from ticketlake.llm.queries import MIXTURE, encoded, read_corpus, round_trip_digests
 from ticketlake.session import get_session, new_workspace
 
@@ -34,14 +35,21 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw to flattened source weights, null being a source: a large one loses rows and a small one repeats some."""
+    """Draw to flattened source weights, null being a source: a large one loses rows and a small one repeats some.
+
+    The rows come in training order, with the sources' permuted blocks interleaved.
+    """
     return mixing.mix(docs, MIXTURE)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``ids``, none for a null text, with their number and the digests of them and of their decoding."""
+    """Each row's ``ids``, none for a null text, with their number and the digests of them and of their decoding.
+
+    ``position`` is the row's place in the training run, which is the order in which the mixed rows were stored.
+    """
+    numbered = in_stored_order(docs.select("doc_id", "text"))
     # With the ids stored in between, a task needs one Python worker and not two at once.
-    return round_trip_digests(settle(encoded(docs)))
+    return round_trip_digests(settle(encoded(numbered, "position")))
 
 
 STAGES = [

@@ -8,7 +8,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.build import records
 from tests.llm.texts import documents, prose
-from ticketlake.llm.queries import BPE_FILE, tokenizer_file
+from ticketlake.llm import mixing
+from ticketlake.llm.queries import BPE_FILE, MIXTURE, tokenizer_file
 
 
 @pytest.fixture
@@ -27,7 +28,7 @@ def run(spark, tmp_path, monkeypatch):
     return stages
 
 
-def test_each_stages_decisions_take_effect(run):
+def test_each_stages_decisions_take_effect(spark, run):
     rows = [{"doc_id": n, "text": prose(n, 150), "source": "hot" if n > 9 else None} for n in range(60)]
     # The name and the address are made up for the test.
     for signed in (rows[0], rows[20]):
@@ -49,6 +50,11 @@ def test_each_stages_decisions_take_effect(run):
     expected = [(row["doc_id"], library.encode(texts[row["doc_id"]]).ids) for row in mixed]
     assert sorted((row["doc_id"], row["ids"]) for row in encoded) == sorted(expected)
 
+    schedule = mixing.schedule(documents(spark, masked), MIXTURE)
+    planned = records(schedule.select("document.*", "progress", "token_offset"))
+    planned.sort(key=lambda draw: (draw["progress"], draw["source"] or "", draw["token_offset"]))
+    assert {row["position"]: row["doc_id"] for row in encoded} == dict(enumerate(draw["doc_id"] for draw in planned))
+
 
 def test_an_empty_table_passes_through(run):
     assert list(run([])) == [[]] * 5

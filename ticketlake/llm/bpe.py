@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
@@ -51,17 +51,17 @@ _ENCODINGS_AT_ONCE = 4096
 _WORD_BYTES = 64
 
 
-def encode(docs: DataFrame, tokenizer_file: str, shard_words: int = 250_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, shard_words: int = 250_000, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id`` and ``ids`` for each row of ``docs``, as the ``tokenizers`` file gives them for the whole ``text``.
 
     Nothing is added, truncated or padded; a special token's string in a text becomes its id. Null and empty texts
-    have no ids. Repeated rows and null ids each keep their row, and other columns are ignored.
+    have no ids. Repeated rows and null ids each keep their row. Of other columns, only those in ``carry`` stay.
     ``shard_words``, the distinct words that a task holds at about 200 bytes each, never changes the result.
     """
     spec = docs.sparkSession.sparkContext.broadcast(json.dumps(_read(tokenizer_file)))
     words = F.regexp_extract_all(whole_text(), F.lit(_SPACED_WORD), 0)
     shards = _shard_count(docs, words, shard_words)
-    return join_by_position(docs.select("doc_id", "text"), words, _WordTable(spec, shards, route(shards)))
+    return join_by_position(docs.select("doc_id", *carry, "text"), words, _WordTable(spec, shards, route(shards)))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

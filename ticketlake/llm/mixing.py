@@ -104,8 +104,11 @@ def schedule(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | Non
 
 
 def mix(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as ``schedule`` draws it."""
-    return schedule(docs, mixture, tokens).select("document.*")
+    """The rows of ``docs``, unchanged, each as often as ``schedule`` draws it and in the order of the training run.
+
+    Files written from the result keep that order, and ``positions.in_stored_order`` numbers their rows by it.
+    """
+    return schedule(docs, mixture, tokens).orderBy("progress", "document.source", "token_offset").select("document.*")
 
 
 def _bisect(totals: DataFrame, mixture: Mixture, sources: int, corpus: int, least: int) -> float:

@@ -63,15 +63,15 @@ def _held_out(folds: int) -> Column:
     return (fold(F.col("doc_id"), folds) == 1).alias("held_out")
 
 
-def encoded(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids``. A null or empty text has none, and a repeated row is encoded again."""
-    return bpe.encode(docs, tokenizer_file(BPE_FILE))
+def encoded(docs: DataFrame, *carry: str) -> DataFrame:
+    """Each row's ``doc_id``, ``carry`` columns and ``ids``. A null or empty text has none; repeated rows stay."""
+    return bpe.encode(docs, tokenizer_file(BPE_FILE), carry=carry)
 
 
 def round_trip_digests(tokens: DataFrame) -> DataFrame:
     """Decode what was ``encoded``: ``doc_id``, ``n_tokens``, the digests of the ids and of their text, and ``ids``.
 
-    Every row is kept. Without ids, both digests are that of the empty text.
+    Every row is kept, and carried columns follow. Without ids, both digests are that of the empty text.
     """
     return bpe.decode(tokens, tokenizer_file(BPE_FILE)).select(
         "doc_id",
@@ -79,6 +79,7 @@ def round_trip_digests(tokens: DataFrame) -> DataFrame:
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
+        *tokens.drop("doc_id", "ids").columns,
     )
 
 
