@@ -128,6 +128,21 @@ def test_a_payload_must_fit_exactly_one_shape(spark):
     assert values(event_schema.violations(log)) == expected
 
 
+def test_numbers_accents_and_plain_labels_in_one_payload_are_all_kept(spark):
+    payloads = [
+        '{"status_from":1.50,"status_to":"Señal 🙏","actor_role":"agent","reason":{"z":"ñ","a":[-0]}}',
+        '{"status_from":null,"status_to":"Se\\u00f1al","Reason":"other key","reason":false}',
+        '{"status_from":"","status_to":"1.50"}',
+    ]
+    lines = [line("e", "t", "STATUS_CHANGED").replace("{}", payload) for payload in payloads]
+    changes = silver.status_events(bronze.events(event_log(spark, *lines))).orderBy("line_no")
+    assert changes.select("status_from", "status_to", "actor_role", "reason").collect() == [
+        ("1.50", "Señal 🙏", "AGENT", '{"z":"ñ","a":[-0]}'),
+        (None, "Señal", "SYSTEM", "false"),
+        ("", "1.50", "SYSTEM", None),
+    ]
+
+
 def test_numbers_keep_their_digits_in_bronze_and_on_both_routes_to_silver(spark):
     spellings = ["5001.0", "1e3", "1e400", "-0.12345678901234567890123", '[1.50,{"a-1":2E+2}]', "true"]
     note = json.dumps('a "1.50" and \\' * 5_000)

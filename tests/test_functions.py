@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.build import at, evaluate, jan
 from ticketlake.functions import numbers, text, times
-from ticketlake.functions.json_value import JsonValue
+from ticketlake.functions.json_value import JsonValue, verbatim
 
 
 def check(spark, expression, cases, schema="x string"):
@@ -108,6 +108,19 @@ def test_parse_number(spark):
     check(spark, numbers.parse_number(F.col("x"), exponent=True), cases | {"1e2": 100.0})
 
 
+def test_no_short_number_is_respelt_whichever_route_it_takes(spark):
+    digits = spark.range(100_000).select(F.format_string("%d.%04d", F.expr("id div 10000"), F.col("id") % 10_000))
+    short = digits.toDF("x").select(F.explode(F.array(*(F.substring("x", 1, width) for width in (1, 3, 4, 5, 6)))))
+    others = ["-0", "-0.0", "-7", "1E2", "1e-2", "10.10", "12345678.5", "9" * 40]
+    spellings = short.distinct().union(spark.range(1).select(F.explode(F.lit(others)))).toDF("x")
+    layouts = {"%s": "%s", "\t%s\r": "%s", "[%s]": "[%s]", '["a", %s ,1]': '["a",%s,1]'}
+    kept = [
+        verbatim(F.format_string(f'{{"k":{sent}}}', "x"), "$.k").eqNullSafe(F.format_string(read, "x"))
+        for sent, read in layouts.items()
+    ]
+    assert spellings.where(~F.least(*kept)).take(5) == []
+
+
 def test_json_values_tell_absent_from_null_from_the_wrong_type(spark):
     value = JsonValue(F.parse_json("x"), "$", source="x", source_path="$")["k"]
     reads = F.array(value.is_absent().cast("string"), value.string(), value.integer().cast("string"), value.text())

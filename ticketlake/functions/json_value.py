@@ -2,25 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import getitem, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # From the end of the last match, past whole strings, up to and including the next number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+# Numbers that a parser gives back as they were spelt: integers, and short decimals without a spare zero.
+_STABLE_NUMBER = r"0|-?[1-9]\d*+|\d\.(?:\d|(?!000)\d{1,3}[1-9])"
+# Any other number in an object or array. It may also match within a string, which only costs time.
+_UNSTABLE_NUMBER = rf"[:,\[]\s*+(?=[0-9-])(?!(?:{_STABLE_NUMBER})[\s,}}\]])[0-9.eE+-]++\s*+[,}}\]]"
 
 
 def verbatim(document: Column | str, path: str) -> Column:
-    """Like ``get_json_object``, which respells numbers as doubles, but with their own digits.
+    """Like ``get_json_object``, which respells numbers as doubles, but with their own digits."""
+    seal = seal_of(document)
+    kept = unsealed(F.get_json_object(sealed(document, seal), path), seal)
+    return F.when(F.rlike(document, F.lit(_UNSTABLE_NUMBER)), kept).otherwise(F.get_json_object(document, path))
 
-    Each number is first made a string between two seals, which come off afterwards. A seal is a
-    hash of the document, so no string in it holds one.
-    """
-    seal = F.concat(F.lit("#"), F.xxhash64(document).cast("string"), F.lit("#"))
-    opening, closing = F.concat(F.lit('"'), seal), F.concat(seal, F.lit('"'))
-    sealed = F.regexp_replace(document, _NEXT_NUMBER, F.concat(F.lit("$1"), opening, F.lit("$2"), closing))
-    return F.replace(F.replace(F.replace(F.get_json_object(sealed, path), opening), closing), seal)
+
+def seal_of(document: Column | str) -> Column:
+    """A mark that no string in the document holds, because it is a hash of the document."""
+    return F.concat(F.lit("#"), F.xxhash64(document).cast("string"), F.lit("#"))
+
+
+def sealed(document: Column | str, seal: Column) -> Column:
+    """The document with each number as a string between two seals, which a parser leaves alone."""
+    return F.regexp_replace(document, _NEXT_NUMBER, F.concat(F.lit('$1"'), seal, F.lit("$2"), seal, F.lit('"')))
+
+
+def unsealed(text: Column, seal: Column) -> Column:
+    """What was read from a ``sealed`` document, with its numbers back as they were spelt."""
+    quote = F.lit('"')
+    return F.replace(F.replace(F.replace(text, F.concat(quote, seal)), F.concat(seal, quote)), seal)
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,15 +86,26 @@ class JsonValue:
         is_risky = F.octet_length(ascii_text) > F.length(ascii_text)
         return F.when(is_risky, F.get_json_object(self.source, self.source_path)).otherwise(ascii_text)
 
-    def text(self, ascii_text: Column | None = None) -> Column:
-        """A string as it is, and any other value but null as its JSON text, numbers spelt as they were sent.
-
-        This looks at the ``ascii_text`` four times, so pass a column that already holds it if there is one.
-        """
-        plain = self.ascii_text() if ascii_text is None else ascii_text
-        # Asking for the type is slow, so the first character goes first. A huge number reads as Infinity.
-        may_hold_numbers = F.ascii(plain).isin(*b'-0123456789[{I"') & ~self.is_string()
-        return F.when(may_hold_numbers, verbatim(self.source, self.source_path)).otherwise(self.exact(plain))
+    def text(self) -> Column:
+        """A string as it is, and any other value but null as its JSON text, numbers spelt as they were sent."""
+        plain = self.ascii_text()
+        respelt = self._may_hold_numbers(plain)
+        return F.when(respelt, verbatim(self.source, self.source_path)).otherwise(self.exact(plain))
+
+    def ascii_texts(self, keys: Sequence[str]) -> Column:
+        """A struct with the ``ascii_text`` of each of this object's ``keys``, read in one pass."""
+        return self._get(_struct_of_strings(keys))
+
+    def reread(self, keys: Sequence[str], ascii_texts: Column, seal: Column) -> Column:
+        """Null if the ``ascii_texts`` are the ``text`` of all keys. Else those, from one parse and maybe ``sealed``."""
+        plain = {key: ascii_texts[key] for key in keys}
+        respelt = reduce(or_, (self[key]._may_hold_numbers(text) for key, text in plain.items()))
+        joined = F.concat_ws("", *plain.values())
+        garbled = F.octet_length(joined) > F.length(joined)
+        source = F.when(respelt, sealed(self.source, seal)).when(garbled, F.concat(self.source))
+        steps = self.source_path.split(".")[1:]
+        schema = reduce(lambda inner, step: f"struct<`{step}`: {inner}>", reversed(steps), _struct_of_strings(keys))
+        return reduce(getitem, steps, F.from_json(source, schema))
 
     def string(self) -> Column:
         return F.when(self.is_string(), self.exact(self.ascii_text()))
@@ -90,8 +119,16 @@ class JsonValue:
     def number(self) -> Column:
         return F.when(self._type().rlike("^(BIGINT|DECIMAL|DOUBLE)"), self._get("double"))
 
+    def _may_hold_numbers(self, ascii_text: Column) -> Column:
+        # Asking for the type is slow, so the first character goes first. A huge number reads as Infinity.
+        return F.when(F.lit('-0123456789[{I"').contains(F.substring(ascii_text, 1, 1)), ~self.is_string())
+
     def _get(self, sql_type: str) -> Column:
         return F.try_variant_get(self.parsed, self.path, sql_type)
 
     def _type(self) -> Column:
         return F.schema_of_variant(self.variant())
+
+
+def _struct_of_strings(keys: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'`{key}`: string' for key in keys)}>"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake import domain
-from ticketlake.functions.json_value import JsonValue
+from ticketlake.functions.json_value import JsonValue, seal_of, unsealed
 from ticketlake.functions.rows import record
 from ticketlake.functions.text import derived_uuid, non_empty
 from ticketlake.functions.times import parse_instant
@@ -25,7 +25,6 @@ TICKET_EVENTS = (domain.TICKET_CREATED, domain.STATUS_CHANGED)
 
 _LABEL_KEYS = ("external_id", "source_channel", "pqrs_type", "priority", "status_to")
 _PLACE_KEYS = ("geo_region", "geo_municipio", "dane_city_code")
-_TEXTS_PER_METHOD = 3
 
 
 def _is(event_type: str) -> Column:
@@ -47,19 +46,20 @@ def _text_length(data: JsonValue) -> Column:
 
 @cache
 def _text_steps(keys: tuple[str, ...]) -> list[Column]:
-    data = payload()
-    steps = [{f"ascii_{key}": data[key].ascii_text() for key in keys}]
-    for start in range(0, len(keys), _TEXTS_PER_METHOD):
-        some = keys[start : start + _TEXTS_PER_METHOD]
-        steps.append({f"sent_{key}": data[key].text(F.col(f"ascii_{key}")) for key in some})
-    return [F.inline(F.array(record(**step))) for step in steps]
+    data, plain, reread, seal = payload(), F.col("ascii_texts"), F.col("reread_texts"), F.col("seal")
+    steps = [
+        record(ascii_texts=data.ascii_texts(keys), seal=seal_of(data.source)),
+        record(reread_texts=data.reread(keys, plain, seal)),
+        record(**{f"sent_{key}": F.coalesce(unsealed(reread[key], seal), plain[key]) for key in keys}),
+    ]
+    return [F.inline(F.array(step)) for step in steps]
 
 
 def _with_texts(events: DataFrame, *keys: str) -> DataFrame:
     """Add the text of each of the payload's ``keys`` as the column ``sent_<key>``.
 
-    The JVM compiles no method of over 8,000 bytes, and reading one text takes about a quarter of
-    that. So a few are read at a time, in generators, which get generated methods of their own.
+    A line is parsed again only if one of them holds a number or is not ASCII, and then once for all.
+    The JVM compiles no method of over 8,000 bytes, so the steps are generators, which get their own.
     """
     for step in _text_steps(keys):
         events = events.select("*", step)
