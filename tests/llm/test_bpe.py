@@ -1,7 +1,11 @@
 """Encoding through the word table, against the tokenizers library on whole texts."""
 
 import random
+import re
+from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -10,6 +14,7 @@ from tests.build import values
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.settings import changed_settings
 from ticketlake.llm import bpe, lookup
+from ticketlake.llm.arrays import pack, unpack
 from ticketlake.llm.queries import BPE_FILE, tokenizer_file
 from ticketlake.session import shuffle_partitions
 from ticketlake.sources.tables import constant_table
@@ -63,3 +68,27 @@ def test_a_table_without_words(spark, vocabulary, texts):
 def test_a_tokenizer_that_cannot_go_word_by_word_is_refused(spark):
     with pytest.raises(ValueError, match="no normalizer"):
         bpe.encode(documents(spark, []), tokenizer_file("word_bpe_49k.json"))
+
+
+def test_words_are_cut_where_any_white_space_begins():
+    spaces = [char for char in map(chr, range(0x3001)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f"]
+    draw, parts = random.Random(3), [*spaces, *"ab \x00\x1c\u00a1\u00e0\u180e\u200b\u2020\u3001🙂" * 3]
+    texts, space = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(3000)], "".join(spaces)
+    expected = [re.findall(f"[{space}]*[^{space}]+|[{space}]+", text) for text in texts]
+    assert bpe.words_with_spaces(pa.array(texts)).to_pylist() == expected
+
+
+def test_a_task_loads_the_tokenizer_once_and_gives_it_many_new_words_at_a_time(spark, vocabulary, monkeypatch):
+    library, loader = Tokenizer.from_file(vocabulary), Mock()
+    loader.from_str.return_value = watched = Mock(wraps=library)
+    monkeypatch.setattr(bpe, "join_by_position", lambda docs, content, table: table)
+    table = bpe.encode(documents(spark, []), vocabulary)
+    monkeypatch.setattr(bpe, "Tokenizer", loader)
+    words = [f" w{n}" for n in range(640)]
+    question = pack(np.frombuffer("".join(words).encode(), np.uint8), np.array(list(map(len, words)), np.int32))
+    for shard in range(2):
+        reply = table.open(shard)
+        for answer in reply([question, question]) + reply([question]):
+            assert unpack(answer)[0].tolist() == library.encode("".join(words)).ids
+    texts = [text for call in watched.encode_batch_fast.call_args_list for text in call.args[0]]
+    assert (loader.from_str.call_count, len(texts), "".join(texts)) == (1, 20, "".join(words) * 2)

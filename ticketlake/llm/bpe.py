@@ -1,8 +1,11 @@
 """Byte-level BPE through a table of distinct words.
 
-Spark splits the texts into words. Each distinct word of the corpus belongs to one shard of the word table,
+The texts are split into words. Each distinct word of the corpus belongs to one shard of the word table,
 which encodes it once, and the ids are joined back to the word's positions. A word that fills a third of
 the corpus is asked for once per block, like any other. Decoding joins ids to the vocabulary's pieces.
+
+A word takes the white space before it. The byte-level split pattern never matches across the end of such a
+word, so encoding word by word gives the ids of the whole text.
 """
 
 from __future__ import annotations
@@ -10,8 +13,9 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -32,21 +36,20 @@ from ticketlake.llm.arrays import (
     release_memory,
     row_sums,
     shard_order,
+    tidy,
     unpack,
 )
 from ticketlake.llm.columns import whole_text
 from ticketlake.llm.execution import use_small_batches
 from ticketlake.llm.lookup import join_by_position, route
-from ticketlake.llm.words import distinct_words, span_hashes, string_bytes, strings_of
+from ticketlake.llm.words import distinct_words, slices, span_hashes, string_bytes, strings_of, words_with_spaces
 from ticketlake.session import shuffle_partitions
 
 MAX_PIECES = 1_000_000
 
-# A word takes the white space before it. The byte-level split pattern never matches across the end of such a
-# word, so encoding word by word gives the ids of the whole text, whichever Unicode version the JVM knows.
-_SPACED_WORD = r"(?U)\s*+\S++|\s++"
 _WORDS_AT_ONCE = 1 << 16
-_ENCODINGS_AT_ONCE = 4096
+_ENCODED_BYTES_AT_ONCE = 1 << 16
+_WORDS_PER_TEXT = 64
 # A longer word takes the room of one word in a shard for each this many bytes.
 _WORD_BYTES = 64
 
@@ -58,10 +61,12 @@ def encode(docs: DataFrame, tokenizer_file: str, shard_words: int = 250_000, car
     have no ids. Repeated rows and null ids each keep their row. Of other columns, only those in ``carry`` stay.
     ``shard_words``, the distinct words that a task holds at about 200 bytes each, never changes the result.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(json.dumps(_read(tokenizer_file)))
-    words = F.regexp_extract_all(whole_text(), F.lit(_SPACED_WORD), 0)
-    shards = _shard_count(docs, words, shard_words)
-    return join_by_position(docs.select("doc_id", *carry, "text"), words, _WordTable(spec, shards, route(shards)))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((json.dumps(_read(tokenizer_file)), pieces(tokenizer_file)))
+    use_small_batches(docs.sparkSession)
+    listed = docs.select(whole_text()).mapInArrow(tidy(_word_lists), "words array<string>")
+    shards = _shard_count(listed, F.col("words"), shard_words)
+    table = _WordTable(vocabulary, shards, route(shards))
+    return join_by_position(docs.select("doc_id", *carry, "text"), whole_text(), table)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -74,8 +79,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     vocabulary = encoded.sparkSession.sparkContext.broadcast(pieces(tokenizer_file))
 
     def join_pieces(lists: pa.Array) -> pa.Array:
-        matches = pc.index_in(lists.flatten(), vocabulary.value["id"])
-        data, offsets = string_bytes(vocabulary.value["piece"].take(matches).fill_null(b"").view(pa.string()))
+        data, offsets = _bytes_of(lists.flatten(), vocabulary.value)
         bounds = offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
         return pa.array([str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(bounds)], pa.string())
 
@@ -114,6 +118,19 @@ def _read(tokenizer_file: str) -> dict:
     return spec
 
 
+def _bytes_of(ids: pa.Array, vocabulary: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids' ``pieces`` one after another, and their offsets."""
+    matches = pc.index_in(ids, vocabulary["id"])
+    return string_bytes(vocabulary["piece"].take(matches).fill_null(b"").view(pa.string()))
+
+
+def _word_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each batch of texts, with its distinct ``words``."""
+    for batch in batches:
+        words = pc.unique(words_with_spaces(batch.column(0)).flatten())
+        yield pa.record_batch({"words": pa.ListArray.from_arrays([0, len(words)], words)})
+
+
 def _shard_count(docs: DataFrame, words: Column, shard_words: int) -> int:
     """Enough shards for a sketch's estimate of the distinct words, and equally many for each task."""
     size, tasks = F.octet_length("word"), shuffle_partitions(docs.sparkSession)
@@ -135,6 +152,14 @@ def _collated(answers: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, np.
     return ids, offsets_of(lengths)[answer_of], lengths[answer_of]
 
 
+def _answers(
+    ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, slots: np.ndarray, word_counts: np.ndarray | list[int]
+) -> list[bytes]:
+    """The packed ids for questions of ``word_counts`` words each. ``slots`` say which start and length is a word's."""
+    asked = np.split(slots, offsets_of(word_counts)[1:-1])
+    return [pack(ids[ranges(starts[words], lengths[words])], lengths[words]) for words in asked]
+
+
 def _by_frequency(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct words and each word's place among them. Frequent ones get the small numbers, which pack best."""
     words, slots = distinct_words(lists)
@@ -144,20 +169,69 @@ def _by_frequency(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return words.take(order), np.argsort(order).astype(np.uint32)[slots]
 
 
+def _encode_words(words: pa.Array, tokenizer: Tokenizer, vocabulary: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words one after another, and each word's number of them.
+
+    A text costs the tokenizer more than a word does, so words share one where splitting it gives them back. The
+    tokens' bytes then say which are whose. If the tokenizer altered any, the words are encoded one by one.
+    """
+
+    def encoded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [], []
+        for lot in slices(texts, _ENCODED_BYTES_AT_ONCE):
+            found = [each.ids for each in tokenizer.encode_batch_fast(lot.to_pylist(), add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+            lengths += map(len, found)
+        return np.concatenate(ids), np.array(lengths, np.int32)
+
+    data, starts = string_bytes(words)
+    before, after = data[starts[1:-1] - 1], data[starts[1:-1]]
+    is_cut = np.concatenate([[True], (before <= 0x20) | (before > 0x7E) | (after != 0x20), [True]])
+    is_cut[::_WORDS_PER_TEXT] = True
+    ids, _ = encoded(strings_of(data, starts[is_cut]))
+    joined, token_starts = _bytes_of(pa.array(ids), vocabulary)
+    if not np.array_equal(joined, data):
+        return encoded(words)
+    return ids, np.diff(np.searchsorted(token_starts, starts)).astype(np.int32)
+
+
+class _Shard:
+    """The words that a shard has been asked for so far, with their ids."""
+
+    def __init__(self, tokenizer: Tokenizer, vocabulary: pa.RecordBatch) -> None:
+        self.tokenizer, self.vocabulary = tokenizer, vocabulary
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.lengths = np.empty(0, np.int32), np.empty(0, np.int32)
+
+    def answer(self, questions: list[bytes]) -> list[bytes]:
+        asked, known = list(map(_words_in, questions)), len(self.words)
+        # Words are numbered by first appearance, so the known ones keep their numbers.
+        numbered = pa.concat_arrays([self.words, *asked]).dictionary_encode()
+        self.words = numbered.dictionary
+        if len(self.words) > known:
+            ids, lengths = _encode_words(self.words[known:], self.tokenizer, self.vocabulary)
+            self.ids, self.lengths = np.append(self.ids, ids), np.append(self.lengths, lengths)
+        slots = numbered.indices.to_numpy()[known:]
+        return _answers(self.ids, offsets_of(self.lengths), self.lengths, slots, list(map(len, asked)))
+
+
 @dataclass(frozen=True)
 class _WordTable:
     """Distinct words and their ids, as a ``lookup.ShardedTable``. A task holds the words of one shard."""
 
-    spec: Broadcast
+    vocabulary: Broadcast
+    """The tokenizer's description as JSON, and its ``pieces``."""
     shards: int
     spans: tuple[int, ...]
 
     columns = "ids array<int>"
-    block_bytes = 48 << 20
+    # Of text. Cut into words, it takes over half as much again.
+    block_bytes = 30 << 20
     is_stored = False
 
     def ask(self, content: pa.ChunkedArray) -> tuple[bytes, dict[int, bytes]]:
-        return self._deal(content, self.spans[0])
+        lists = [words_with_spaces(texts) for chunk in content.chunks for texts in slices(chunk)]
+        return self._deal(pa.chunked_array(lists), self.spans[0])
 
     def forward(self, questions: list[bytes], span: int) -> tuple[bytes, dict[int, bytes]]:
         asked = list(map(_words_in, questions))
@@ -166,9 +240,7 @@ class _WordTable:
 
     def hand_back(self, layout: bytes, answers: list[bytes]) -> list[bytes]:
         word_counts, slots, groups = unpack(layout)
-        ids, starts, lengths = _collated(answers, groups)
-        asked = np.split(slots, offsets_of(word_counts)[1:-1])
-        return [pack(ids[ranges(starts[words], lengths[words])], lengths[words]) for words in asked]
+        return _answers(*_collated(answers, groups), slots, word_counts)
 
     def _deal(self, lists: pa.ChunkedArray, span: int) -> tuple[bytes, dict[int, bytes]]:
         words, slots = _by_frequency(lists)
@@ -181,21 +253,14 @@ class _WordTable:
             questions[group] = pack(data, np.diff(offsets).astype(np.int32))
         return pack(pc.list_value_length(lists).to_numpy(), slots, groups), questions
 
-    def open(self, shard: int) -> Callable[[list[bytes]], list[bytes]]:
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Loaded once for all the shards of a task."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, known = Tokenizer.from_str(self.spec.value), {}
-
-        def answer(question: bytes) -> bytes:
-            words = _words_in(question).to_numpy(zero_copy_only=False).tolist()
-            new = [word for word in words if word not in known]
-            for start in range(0, len(new), _ENCODINGS_AT_ONCE):
-                lot = new[start : start + _ENCODINGS_AT_ONCE]
-                for word, encoding in zip(lot, tokenizer.encode_batch_fast(lot, add_special_tokens=False), strict=True):
-                    known[word] = np.array(encoding.ids, np.int32).tobytes()
-            found = [known[word] for word in words]
-            return pack(np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int32) // 4)
-
-        return lambda questions: [answer(question) for question in questions]
+        return Tokenizer.from_str(self.vocabulary.value[0])
+
+    def open(self, shard: int) -> Callable[[list[bytes]], list[bytes]]:
+        return _Shard(self._tokenizer, self.vocabulary.value[1]).answer
 
     def assemble(self, layout: bytes, answers: list[bytes]) -> Iterator[list[pa.Array]]:
         word_counts, slots, groups = unpack(layout)

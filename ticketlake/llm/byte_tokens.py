@@ -17,9 +17,8 @@ from tokenizers import Tokenizer
 
 from ticketlake.llm import bpe
 from ticketlake.llm.arrays import offsets_of
-from ticketlake.llm.words import slices, string_bytes, strings_of
+from ticketlake.llm.words import WIDE_SPACES, slices, string_bytes, strings_of
 
-_WIDE_SPACES = [char.encode() for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
 _WORDS_PER_TEXT = 64
 _PROBE = " a  b\n "
 
@@ -105,7 +104,7 @@ def spaced_words(texts: pa.Array) -> pa.LargeListArray:
     begins = np.append(data == 0x20, True)
     begins[1:-1] &= data[:-1] > 0x20
     after_wide = np.flatnonzero(begins[1:-1] & (data[:-1] > 0x7F)) + 1
-    for wide in _WIDE_SPACES:
+    for wide in WIDE_SPACES:
         before = data.take(after_wide[:, None] + np.arange(-len(wide), 0), mode="clip")
         begins[after_wide[before.view(f"S{len(wide)}")[:, 0] == wide]] = False
     begins[offsets[1:] - 1] = False

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,8 @@ import pyarrow.compute as pc
 
 from ticketlake.llm.arrays import GOLDEN, blocks, mix, offsets_of, portions, ranges, run_offsets, unaligned_words
 
+WIDE_SPACES = [char.encode() for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -31,6 +35,27 @@ def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def _is_white_space(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 text, whether it is part of a character that Unicode counts as white space."""
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    leads = np.flatnonzero(data >= WIDE_SPACES[0][0])
+    for lead, spaces in groupby(WIDE_SPACES, itemgetter(0)):
+        spaces, starts = np.array(list(spaces)), leads[data[leads] == lead]
+        places = starts[:, None] + np.arange(spaces.itemsize)
+        is_space[places[np.isin(data[places].view(spaces.dtype)[:, 0], spaces)]] = True
+    return is_space
+
+
+def words_with_spaces(texts: pa.Array) -> pa.ListArray:
+    """Cut non-null texts wherever a run of white space begins, so that a word takes the white space before it."""
+    data, offsets = string_bytes(texts)
+    is_space, begins = _is_white_space(data), np.zeros(len(data) + 1, bool)
+    np.greater(is_space[1:], is_space[:-1], out=begins[1:-1])
+    begins[offsets] = True
+    starts = np.flatnonzero(begins)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), strings_of(data, starts).cast(pa.string()))
+
+
 def distinct_words(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct strings in lists of words, and each word's place among them."""
     if not len(words := pc.list_flatten(lists)):
