@@ -136,3 +136,11 @@ def test_the_query_digests_the_plain_alignment(spark, data_root):
         for row in plain_alignment(records(read_corpus(spark, folder)))
     ]
     assert sorted(values(token_alignment(spark, folder))) == sorted(expected)
+
+
+@pytest.mark.parametrize("nothing", [None, ""])
+def test_a_text_without_characters_takes_no_token_from_the_text_before_it(spark, pair, nothing):
+    rows = [{"doc_id": n, "text": text} for n, text in enumerate(["two  spaces", "one word", nothing])]
+    found = values(alignment.align(alignment.tokenise(documents(spark, rows).coalesce(1), pair), pair))
+    assert sorted(found) == plain_alignment(rows)
+    assert max(found) == (2, 0, 0, 0, 0, [], [], "", 0, 0)

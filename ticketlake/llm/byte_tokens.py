@@ -81,10 +81,12 @@ class ByteTokenizer:
 
         A text costs the encoder about as much as a word, so a word that ends in visible ASCII shares one with the next.
         The tokens' bytes then say which are whose. If the encoder altered any, the words are encoded one by one.
+        A lone space, the word of an empty text, shares none: SentencePiece gives it a token only after another word.
         """
         data, starts = string_bytes(words)
         last_bytes = data[starts[1:-1] - 1]
-        is_cut = np.concatenate([[True], (last_bytes <= 0x20) | (last_bytes > 0x7E), [True]])
+        is_lone_space = np.diff(starts[1:]) == 1
+        is_cut = np.concatenate([[True], (last_bytes <= 0x20) | (last_bytes > 0x7E) | is_lone_space, [True]])
         is_cut[::_WORDS_PER_TEXT] = True
         ids = np.fromiter(chain.from_iterable(encoder(strings_of(data, starts[is_cut]).to_pylist())), np.int32)
         joined, token_starts = self._bytes_of(ids)
