@@ -218,3 +218,10 @@ def test_only_a_single_machine_may_leave_the_shared_folder_unset():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             session.shared_folder(stand_in_session(master, {}))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_broadcasts_neither_side_however_small_its_files_look(spark, sample_dir, how):
+    rows, tickets = (read_table(spark, sample_dir, name) for name in ("predictions", "tickets"))
+    joined = skew.salted_join(rows, tickets.select("ticket_id"), ["ticket_id"], ["arrival"], how)
+    assert re.findall(r"(\w+Join)\S* \[ticket_id#\d+, salt#", final_plan(joined)) == ["SortMergeJoin"]

@@ -42,7 +42,7 @@ def salted_join(
     """Join on ``key``, spreading each busy key's rows by their ``identity`` columns.
 
     A key gets one salt for every time that the probe hits it, and its ``lookup`` row is repeated
-    for each. Other keys are not repeated at all.
+    for each. Other keys are not repeated at all. Only the busy keys are broadcast, never either side.
     """
     size, key = probe_size(rows.sparkSession), list(key)
     hits = probe(rows, identity, size).groupBy(*key).agg(F.count("*").alias("salts"))
@@ -50,7 +50,8 @@ def salted_join(
     salts = F.coalesce("salts", F.lit(1))
     salted = rows.join(busy, key, "left").withColumn("salt", F.pmod(F.hash(*identity), salts)).drop("salts")
     repeated = lookup.join(busy, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.drop("salts"), [*key, "salt"], how).drop("salt")
+    # Spark would judge a side by a share of its compressed files, and could broadcast millions of rows.
+    return salted.join(repeated.drop("salts").hint("merge"), [*key, "salt"], how).drop("salt")
 
 
 def is_small(rows: DataFrame) -> bool:
