@@ -113,3 +113,18 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     roots = components(constant_table(spark, "a long, b long", edges))
     assert dict(values(roots)) == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 150), 200], 100)
     assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20
+
+
+def test_a_near_copy_looks_up_its_class_once_and_not_in_every_band(spark, monkeypatch):
+    group = [*(edited(prose(1, 200), 1, seed) for seed in range(40)), prose(1, 200)]
+    docs, looked_up = documents(spark, group), []
+    join = type(docs).join
+
+    def counting(rows, other, on=None, how=None):
+        if (on, how) == ("node", "left"):
+            looked_up.append(rows.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(docs), "join", counting)
+    assert values(jaccard.deduplicate(docs, part_size=16), "doc_id") == [0]
+    assert max(looked_up) == len(group)

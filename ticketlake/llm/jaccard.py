@@ -128,14 +128,25 @@ def _connections(texts: DataFrame, nodes: DataFrame, similarity: Similarity, par
         return _links(_tiles(shared.select(*posted.columns), nodes, part_size), texts, similarity)
 
     stars = components(_links(_star_tiles(crowded, nodes, part_size), texts, similarity).select("node", "root"))
-    rooted = shared.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classes = rooted.groupBy(*_BUCKET, "root").agg(F.sum("places").alias("places"), F.count("*").alias("nodes"))
-    largest = classes.where("nodes > 1").groupBy(*_BUCKET).agg(F.max(F.struct("places", "root")).alias("largest"))
-    marked = salted_join(rooted, largest, _BUCKET, ["node", "band"], "left")
-    marked = settle(marked.withColumn("joined", F.expr("root <=> largest.root")).select(*posted.columns))
+    marked = settle(_unsettled(shared, stars).select(*posted.columns))
     return stars.union(_links(_tiles(marked, nodes, part_size), texts, similarity).select("node", "root"))
 
 
+def _unsettled(shared: DataFrame, stars: DataFrame) -> DataFrame:
+    """The rows of the buckets that the ``stars`` do not connect whole. A bucket's largest star is ``joined``.
+
+    A node looks up its star once, with the list of its buckets, which has at most one for each band.
+    """
+    listed = shared.groupBy("node", "places").agg(F.collect_list(F.struct(*_BUCKET)).alias("buckets"))
+    rooted = listed.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = settle(rooted).select("node", "places", "root", F.inline("buckets"))
+    classes = rooted.groupBy(*_BUCKET, "root").agg(F.sum("places").alias("places"), F.count("*").alias("nodes"))
+    largest = F.max(F.when(F.col("nodes") > 1, F.struct("places", "root"))).alias("largest")
+    divided = classes.groupBy(*_BUCKET).agg(largest, F.count("*").alias("classes")).where("classes > 1")
+    kept = salted_join(rooted, divided, _BUCKET, ["node", "band"], "inner")
+    return kept.withColumn("joined", F.expr("root <=> largest.root"))
+
+
 def _star_tiles(crowded: DataFrame, nodes: DataFrame, part_size: int) -> DataFrame:
     """Tiles in which each node meets only its ``centre``: of all nodes in its buckets, the one with most company.
 
