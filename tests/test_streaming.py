@@ -20,6 +20,7 @@ from ticketlake.sources.tables import INPUT_SCHEMAS, read_table
 from ticketlake.streaming import flow, runner, sla_clock, tickets
 from ticketlake.streaming.bronze import EVENTS, REJECTED_LINES, ingest
 from ticketlake.streaming.kpis import keep_kpis
+from ticketlake.streaming.state import revisions
 
 
 @pytest.fixture
@@ -236,3 +237,21 @@ def test_a_change_log_is_folded_before_it_grows_long(spark, store):
     feed(store, log.add, *(silver.ticket_facts(bronze.events(lines.where(f"line_no = {n}"))) for n in (4, 1, 2, 3)))
     assert len(store.snapshot().folders[log.table.name]) == 2
     assert by_key(log.current(store.snapshot()), "ticket_id", "creation.external_id") == {"t1": "kept", "t2": "kept"}
+
+
+def test_revisions_come_from_a_native_aggregate_that_a_busy_ticket_reaches_once(spark, deliver):
+    seen = []
+
+    def start(records, store, checkpoint_dir):
+        revised = revisions(records.select("ticket_id", "arrival", "region"), "ticket_id")
+        regions = revised.selectExpr("before.region AS before", "after.region AS after")
+        return runner.start(regions, store, lambda _, batch: seen.append(set(values(batch))), checkpoint_dir)
+
+    first = [("late", 9, "a"), ("same", None, "b"), (None, 1, "c"), *(("busy", n, f"d{n}") for n in range(500))]
+    second = [("late", 8, "e"), ("same", 1, "b"), (None, 2, "f"), ("busy", 600, "g"), ("busy", 700, "h")]
+    for batch in (first, second, first + second):
+        rows = [dict(zip(("ticket_id", "arrival", "region"), row, strict=True)) for row in batch]
+        query = deliver("ticket_updates", table(spark, "ticket_updates", rows).coalesce(1), start)
+    assert seen == [{(None, "a"), (None, "b"), (None, "c"), (None, "d499")}, {("c", "f"), ("d499", "h")}, set()]
+    [state] = query.lastProgress["stateOperators"]
+    assert (state["operatorName"], state["numRowsTotal"], state["numRowsUpdated"]) == ("stateStoreSave", 4, 4)

@@ -12,7 +12,6 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ticketlake.sources.datasets import FORMAT_OPTIONS
 
@@ -56,30 +55,28 @@ def revisions(records: DataFrame, key: str, order: str = "arrival") -> DataFrame
     """A stream with a row for each key whose record a batch changes: the structs ``before`` and ``after``.
 
     The record that is highest in ``order`` stands, whichever batch brings it, and one without a position counts as
-    the earliest. ``before`` is null for a new key. An aggregate could keep the record but not tell what it replaced.
-    Tasks send only their last record of a key, and the state holds one, however often it is sent.
+    the earliest. ``before`` is null for a new key.
+
+    Of the thousands of rows that it takes at once, a task sends on only the last of each key, so a busy key comes as
+    few. The state keeps those versions with their batch's timestamp, which tells what stood before this batch.
     """
     fields, options = records.drop(key, order).schema, FORMAT_OPTIONS["json"]
 
     def keep_last(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.sort_values(["position", "record"]).drop_duplicates("key", keep="last")
-
-    def revise(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        position, after = max((row[1], row[2]) for batch in batches for row in batch.to_numpy())
-        before = state.get[1] if state.exists else None
-        if before is None or (position, after) > tuple(state.get):
-            state.update((position, after))
-            if after != before:
-                yield pd.DataFrame({"before": [before], "after": [after]})
+            repeats = batch["key"].duplicated(keep=False)
+            lasts = batch[repeats].sort_values(["position", "record"]).drop_duplicates("key", keep="last")
+            yield pd.concat([batch[~repeats], lasts])
 
     packed = records.select(
         F.col(key).alias("key"),
         F.coalesce(order, F.lit(-(2**63))).alias("position"),
         F.to_json(F.struct(*fields.names), options).alias("record"),
     )
-    keyed = packed.mapInPandas(keep_last, packed.schema).groupBy("key")
-    revised = keyed.applyInPandasWithState(
-        revise, "before string, after string", "position long, record string", "update", GroupStateTimeout.NoTimeout
-    )
+    this_batch, version = F.current_timestamp(), F.struct("position", "record", "batch")
+    stamped = packed.mapInPandas(keep_last, packed.schema).withColumn("batch", this_batch)
+    held = stamped.groupBy("key").agg(F.collect_list(version).alias("versions"))
+    sides = {"before": F.filter("versions", lambda each: each["batch"] != this_batch), "after": F.col("versions")}
+    standing = held.select(*(F.array_max(versions)["record"].alias(side) for side, versions in sides.items()))
+    revised = standing.where("before IS DISTINCT FROM after")
     return revised.select(*(F.from_json(side, fields, options).alias(side) for side in revised.columns))
