@@ -255,3 +255,12 @@ def test_revisions_come_from_a_native_aggregate_that_a_busy_ticket_reaches_once(
     assert seen == [{(None, "a"), (None, "b"), (None, "c"), (None, "d499")}, {("c", "f"), ("d499", "h")}, set()]
     [state] = query.lastProgress["stateOperators"]
     assert (state["operatorName"], state["numRowsTotal"], state["numRowsUpdated"]) == ("stateStoreSave", 4, 4)
+
+
+def test_sla_compliance_follows_corrections_with_no_python_call_per_ticket(spark, store, awkward_dir, deliver):
+    existing, updates = (read_table(spark, awkward_dir, name) for name in ("tickets", "ticket_updates"))
+    kpi = kpis.SLA_DAILY
+    for rows in (existing, updates):
+        query = deliver("ticket_updates", rows, partial(keep_kpis, tables=[kpi]))
+    assert_same_rows(stored(store, kpi), kpi.from_tickets(merge.corrected_tickets(existing, updates)))
+    assert [state["operatorName"] for state in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
