@@ -128,3 +128,18 @@ def test_a_near_copy_looks_up_its_class_once_and_not_in_every_band(spark, monkey
     monkeypatch.setattr(type(docs), "join", counting)
     assert values(jaccard.deduplicate(docs, part_size=16), "doc_id") == [0]
     assert max(looked_up) == len(group)
+
+
+def test_a_group_of_near_copies_is_not_salted_and_shuffled_for_every_band(spark, monkeypatch):
+    group = [*(edited(prose(1, 200), 1, seed) for seed in range(40)), prose(1, 200)]
+    docs, salted = documents(spark, group), []
+    join = type(docs).join
+
+    def counting(rows, other, on=None, how=None):
+        if on == ["band", "bucket", "salt"]:
+            salted.append(rows.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(docs), "join", counting)
+    assert values(jaccard.deduplicate(docs, part_size=16), "doc_id") == [0]
+    assert sum(salted) < len(group)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ticketlake.llm.arrays import offsets_of, owners, portions, ranges, run_offsets
 from ticketlake.llm.columns import digest, whole_text
 from ticketlake.llm.components import components, merge_roots
-from ticketlake.llm.execution import settle, use_small_batches
+from ticketlake.llm.execution import balanced_join, settle, use_small_batches
 from ticketlake.llm.minhash import Similarity
 from ticketlake.llm.words import span_hashes
 from ticketlake.operators.skew import broadcast_if_small, salted_join
@@ -90,11 +90,12 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     return texts, rows, settle(rows.groupBy("digest", "sketch", "places").agg(*of_copies))
 
 
-def _posted(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _posted(nodes: DataFrame, similarity: Similarity, *kept: str) -> DataFrame:
     """A row for each node in each band. None is ``joined`` yet, that is, known to be connected to others."""
     width = similarity.band_values
     keys = [F.xxhash64(F.substring("sketch", band * width + 1, width)) for band in range(similarity.bands)]
-    return nodes.select("node", "places", F.posexplode(F.array(*keys)).alias(*_BUCKET), F.lit(False).alias("joined"))
+    buckets = F.posexplode(F.array(*keys)).alias(*_BUCKET)
+    return nodes.select("node", "places", *kept, buckets, F.lit(False).alias("joined"))
 
 
 def _parts(part_size: int, counted: Column) -> Column:
@@ -119,31 +120,36 @@ def _tiles(posted: DataFrame, nodes: DataFrame, part_size: int) -> DataFrame:
 
 
 def _connections(texts: DataFrame, nodes: DataFrame, similarity: Similarity, part_size: int) -> DataFrame:
-    """Enough verified links, as ``node`` and ``root``, to connect all that any links connect."""
+    """Enough verified links, as ``node`` and ``root``, to connect all that any links connect.
+
+    The *crowds*, buckets of more than one part, are few beside their nodes. So they are sent to the nodes, and the
+    rows that a large group has in each band are summed up where they are made.
+    """
     posted = _posted(nodes, similarity)
     sizes = posted.groupBy(*_BUCKET).agg(F.count("*").alias("nodes"), _parts(part_size, F.lit(True)).alias("parts"))
-    shared = settle(salted_join(posted, sizes.where("nodes > 1"), _BUCKET, ["node", "band"], "inner"))
-    crowded = shared.where("parts > 1")
-    if crowded.isEmpty():
-        return _links(_tiles(shared.select(*posted.columns), nodes, part_size), texts, similarity)
+    sizes = settle(sizes.where("nodes > 1"))
+    crowds = sizes.where("parts > 1")
+    if crowds.isEmpty():
+        shared = settle(posted.join(broadcast_if_small(sizes.select(*_BUCKET)), _BUCKET, "left_semi"))
+        return _links(_tiles(shared, nodes, part_size), texts, similarity)
 
+    crowded = balanced_join(posted, crowds, _BUCKET, ["node", "band"], "inner")
     stars = components(_links(_star_tiles(crowded, nodes, part_size), texts, similarity).select("node", "root"))
-    marked = settle(_unsettled(shared, stars).select(*posted.columns))
+    marked = settle(_unsettled(nodes, stars, similarity).select(*posted.columns))
     return stars.union(_links(_tiles(marked, nodes, part_size), texts, similarity).select("node", "root"))
 
 
-def _unsettled(shared: DataFrame, stars: DataFrame) -> DataFrame:
+def _unsettled(nodes: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of the buckets that the ``stars`` do not connect whole. A bucket's largest star is ``joined``.
 
-    A node looks up its star once, with the list of its buckets, which has at most one for each band.
+    A node looks up its star once, before it is posted to its buckets.
     """
-    listed = shared.groupBy("node", "places").agg(F.collect_list(F.struct(*_BUCKET)).alias("buckets"))
-    rooted = listed.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = settle(rooted).select("node", "places", "root", F.inline("buckets"))
+    rooted = nodes.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = _posted(settle(rooted.select("node", "places", "sketch", "root")), similarity, "root")
     classes = rooted.groupBy(*_BUCKET, "root").agg(F.sum("places").alias("places"), F.count("*").alias("nodes"))
     largest = F.max(F.when(F.col("nodes") > 1, F.struct("places", "root"))).alias("largest")
     divided = classes.groupBy(*_BUCKET).agg(largest, F.count("*").alias("classes")).where("classes > 1")
-    kept = salted_join(rooted, divided, _BUCKET, ["node", "band"], "inner")
+    kept = balanced_join(rooted, divided, _BUCKET, ["node", "band"], "inner")
     return kept.withColumn("joined", F.expr("root <=> largest.root"))
 
 
@@ -152,9 +158,11 @@ def _star_tiles(crowded: DataFrame, nodes: DataFrame, part_size: int) -> DataFra
 
     A text agrees with its edited copies on more bands than they do with each other, so it tends to be their centre.
     """
-    company = crowded.groupBy("node").agg(F.sum("nodes").alias("company"))
-    leaders = crowded.join(company, "node").groupBy(*_BUCKET).agg(F.max(F.struct("company", "node")).alias("leader"))
-    led = salted_join(crowded, leaders, _BUCKET, ["node", "band"], "inner")
+    of_node = F.sum("nodes").alias("company"), F.collect_list(F.struct(*_BUCKET)).alias("buckets")
+    listed = settle(crowded.groupBy("node", "places").agg(*of_node))
+    placed = listed.select("node", "places", "company", F.inline("buckets"))
+    leaders = placed.groupBy(*_BUCKET).agg(F.max(F.struct("company", "node")).alias("leader"))
+    led = balanced_join(placed, leaders, _BUCKET, ["node", "band"], "inner")
     spokes = led.groupBy("node", "places").agg(F.max("leader")["node"].alias("centre"))
     spokes = settle(spokes.where("node != centre"))
     stars = spokes.groupBy("centre").agg(_parts(part_size, F.lit(True)).alias("parts"))
