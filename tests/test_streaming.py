@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.build import at, by_key, change, created, event_log, history, jan, moved, table, values, write_lines
 from tests.compare import assert_same_rows
+from tests.settings import changed_settings
 from ticketlake.domain import DEFAULT_CATALOGUE, State
 from ticketlake.operators import bronze, kpis, merge, silver, skew, sla
 from ticketlake.plans.layout import KPI_TABLES
@@ -264,3 +265,11 @@ def test_sla_compliance_follows_corrections_with_no_python_call_per_ticket(spark
         query = deliver("ticket_updates", rows, partial(keep_kpis, tables=[kpi]))
     assert_same_rows(stored(store, kpi), kpi.from_tickets(merge.corrected_tickets(existing, updates)))
     assert [state["operatorName"] for state in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
+def test_the_state_of_many_tickets_does_not_stay_in_memory(spark, deliver):
+    wide = F.repeat(F.md5(F.col("id").cast("string")), 50).alias("ticket_id")
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        query = deliver("ticket_updates", spark.range(25_000).select(wide), partial(keep_kpis, tables=[kpis.SLA_DAILY]))
+    [state] = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 25_000 and state["memoryUsedBytes"] < 30 << 20

@@ -18,6 +18,8 @@ from ticketlake.sources.datasets import FORMAT_OPTIONS
 _ON_DISK = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "rocksdb.changelogCheckpointing.enabled": "true",
+    # Every partition keeps its write buffer between batches, outside the heap. RocksDB's own size is 64 MB.
+    "rocksdb.writeBufferSizeMB": "8",
 }
 
 
