@@ -225,3 +225,9 @@ def test_a_salted_join_broadcasts_neither_side_however_small_its_files_look(spar
     rows, tickets = (read_table(spark, sample_dir, name) for name in ("predictions", "tickets"))
     joined = skew.salted_join(rows, tickets.select("ticket_id"), ["ticket_id"], ["arrival"], how)
     assert re.findall(r"(\w+Join)\S* \[ticket_id#\d+, salt#", final_plan(joined)) == ["SortMergeJoin"]
+
+
+def test_sifting_keeps_every_match_and_few_other_rows(spark):
+    rows = spark.range(100_000).selectExpr("cast(id AS string) AS name", "id % 7 AS day", "id")
+    passed = set(values(skew.sifted(rows, rows.where("id % 10 = 0").select("name", "day")), "id"))
+    assert passed >= set(range(0, 100_000, 10)) and len(passed) < 10_100

@@ -21,7 +21,7 @@ from ticketlake.sources.tables import INPUT_SCHEMAS, read_table
 from ticketlake.streaming import flow, runner, sla_clock, tickets
 from ticketlake.streaming.bronze import EVENTS, REJECTED_LINES, ingest
 from ticketlake.streaming.kpis import keep_kpis
-from ticketlake.streaming.state import revisions
+from ticketlake.streaming.state import first_deliveries, revisions
 
 
 @pytest.fixture
@@ -273,3 +273,30 @@ def test_the_state_of_many_tickets_does_not_stay_in_memory(spark, deliver):
         query = deliver("ticket_updates", spark.range(25_000).select(wide), partial(keep_kpis, tables=[kpis.SLA_DAILY]))
     [state] = query.lastProgress["stateOperators"]
     assert state["numRowsTotal"] == 25_000 and state["memoryUsedBytes"] < 30 << 20
+
+
+def test_an_earlier_copy_displaces_an_event_for_good_and_rewrites_no_stored_file(spark, store, deliver):
+    first = [change(f"e{n}", "t1", "ASSIGNED", at(1, n), arrival=10 + n) for n in (1, 2)]
+    second = [change("e2", "t1", "ON_HOLD", at(1, 4), arrival=1)]
+    third = [change("e3", "t1", "CLOSED", at(1, 6), arrival=20)]
+    folders = []
+    for batch in (first, second, third):
+        deliver("status_events", table(spark, "status_events", batch), sla_clock.keep_clocks)
+        folders.append(set(store.snapshot().folders[sla_clock.EVENTS.name]))
+    assert folders[0] < folders[1] < folders[2]
+    assert values(sla_clock.current_clocks(store.snapshot(), at(2))) == [("t1", 3, 3 * 3600.0, "CLOSED", at(1, 6))]
+
+
+def test_only_a_ticket_from_an_earlier_batch_has_days_to_look_up(spark, deliver):
+    seen = []
+
+    def start(events, store, checkpoint_dir):
+        dated = events.select("event_id", "arrival", "ticket_id", F.to_date("ts").alias("day"))
+        known = first_deliveries(dated, "event_id", "ticket_id").where("days IS NOT NULL")
+        counts = known.select("ticket_id", F.size("days").alias("days"))
+        return runner.start(counts, store, lambda _, batch: seen.append(values(batch)), checkpoint_dir)
+
+    for day, names in ((1, ["old", "gone"]), (2, ["old", "new"])):
+        rows = [change(f"{name}{day}", name, "ASSIGNED", at(day), arrival=day) for name in names]
+        deliver("status_events", table(spark, "status_events", rows), start)
+    assert seen == [[], [("old", 2)]]

@@ -21,6 +21,9 @@ MAX_PROBES = 65_000
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 << 20
 
+# Sixteen million bits, which take some ten megabytes to broadcast.
+_SIEVE_WORDS = 1 << 18
+
 
 def probe_size(spark: SparkSession) -> int:
     """Enough rows that the stretch between two of them is a small part of one task's work."""
@@ -54,6 +57,22 @@ def salted_join(
     return salted.join(repeated.drop("salts").hint("merge"), [*key, "salt"], how).drop("salt")
 
 
+def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match one of the ``keys``, and some that do not, found with no shuffle of the rows.
+
+    This spares an exact join most of its rows if the keys are too many to broadcast. Each key sets two bits of a
+    Bloom filter whose size is fixed, so more keys only let more rows pass.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 12), F.lit(_SIEVE_WORDS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = one.bitwiseOR(other)
+    sieve = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = (F.col("sieve_word") == word) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def is_small(rows: DataFrame) -> bool:
     """Count the rows, and say whether they are few enough to broadcast."""
     return rows.count() <= MAX_BROADCAST_ROWS

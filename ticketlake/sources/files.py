@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from ticketlake.session import new_workspace
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -28,6 +31,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder that all executors can reach. It is removed with its content when the block ends."""
+    path = new_workspace(spark)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     file_system, location = _locate(spark, path)

@@ -3,15 +3,17 @@
 The stream's keyed state weeds out redeliveries and knows on which days each ticket had events. Those are
 summarised per ticket and day. A batch summarises again only the days that it touches, joins them up from
 the day before, and appends what that changes on each clock. So it reads back only as far as its tickets'
-previous events, however long the history is.
+previous events, however long the history is, and looks nothing up for a ticket that it is the first to bring.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,18 +21,16 @@ from ticketlake.domain import DEFAULT_CATALOGUE, StateCatalogue
 from ticketlake.functions.times import utc_day
 from ticketlake.operators import skew, sla
 from ticketlake.operators.merge import last_per_key
-from ticketlake.session import cached, materialize
+from ticketlake.sources.files import scratch_folder
 from ticketlake.sources.store import Snapshot, Store, Table, Transaction
 from ticketlake.sources.tables import conform
 from ticketlake.streaming import runner, state
 from ticketlake.streaming.changelog import ChangeLog
 
-EVENTS = Table(
-    "clock_events",
-    "event_id string, arrival bigint, ticket_id string, ts timestamp, status_to string, day date",
-    key=("event_id",),
-    time_column="day",
-)
+_EVENT = "event_id string, arrival bigint, ticket_id string, ts timestamp, status_to string, day date"
+EVENTS = Table("clock_events", f"{_EVENT}, version bigint", key=("event_id", "version"), time_column="day")
+# The stored events that gave way to a copy which arrived earlier. Listing them spares writing their files again.
+DISPLACED = Table("clock_displaced_events", "event_id string, version bigint, day date", EVENTS.key, time_column="day")
 # A row without events stands for a day that has lost all of them.
 DAYS = ChangeLog(
     Table(
@@ -62,6 +62,9 @@ CLOCKS = ChangeLog(
 )
 
 _RUNNING = "states in which the clocks run"
+_DAY_KEY = list(DAYS.table.key)
+
+SetAside = Callable[[DataFrame], DataFrame]
 
 
 def keep_clocks(
@@ -76,48 +79,85 @@ def keep_clocks(
 
     The first batch under a catalogue whose clock runs in other states restates all clocks from the stored events.
     """
-    events = conform(status_events.withColumn("day", utc_day("ts")), EVENTS.schema)
+    events = conform(status_events.withColumn("day", utc_day("ts")), _EVENT)
     news = state.first_deliveries(events, "event_id", owner="ticket_id")
     apply = partial(_apply_events, catalogue.running(), until)
     return runner.start(news, store, apply, checkpoint_dir, interval, reads_once=True)
 
 
 def _apply_events(running: list[str], until: datetime | None, changes: Transaction, news: DataFrame) -> None:
-    day_key, news = list(DAYS.table.key), materialize(news)
     if changes.notes.get(_RUNNING, running) != running:
         _restate(changes, running, until)
     changes.notes[_RUNNING] = running
-    firsts, known = news.where("days IS NULL"), news.select("ticket_id", F.explode("days").alias("day"))
-    touched = firsts.select(*day_key).dropna()
-    if (lost := _store_first_deliveries(changes, firsts.drop("days"))) is not None:
+    with scratch_folder(changes.spark) as folder:
+        set_aside = partial(_set_aside, changes.spark, folder)
+        before, summaries = _summarise(running, until, changes, set_aside(news), set_aside)
+        after = before.where("NOT is_touched").drop("is_touched").unionByName(summaries.dropna(subset=["events"]))
+        was = sla.join_days(before, running).selectExpr("ticket_id", "-events AS events", "-running AS running")
+        now = sla.join_days(after, running).withColumn("version", F.lit(0))
+        CLOCKS.add(changes, _added_up(now.unionByName(was, allowMissingColumns=True)))
+
+
+def _set_aside(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as Parquet, so that each later step reads only its own columns.
+
+    They are read in the store's session, because that of a stream with state does not fit its tasks to the data.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _summarise(
+    running: list[str], until: datetime | None, changes: Transaction, news: DataFrame, set_aside: SetAside
+) -> tuple[DataFrame, DataFrame]:
+    """Store a batch's events and the summaries of the days that it touches. Returns the affected and the new ones."""
+    firsts = news.where("days IS NULL").drop("days")
+    known = news.where("days IS NOT NULL").select("ticket_id", "days")
+    events = firsts.drop("is_new").dropna(subset=_DAY_KEY)
+    touched = events.select(*_DAY_KEY)
+    if (displaced := _displace(changes, firsts, set_aside)) is not None:
+        lost = displaced.select(*_DAY_KEY).dropna().distinct()
         # The ticket that loses an event may have none in this batch, and then the state does not name its days.
-        stored = DAYS.current(changes, lost.select("ticket_id")).select(*day_key)
-        touched, known = touched.union(lost), known.union(stored).distinct()
-    touched = materialize(touched.distinct())
+        stored = DAYS.current(changes, lost.select("ticket_id")).select(*_DAY_KEY)
+        days = known.select("ticket_id", F.explode("days").alias("day")).union(stored).union(lost)
+        touched, known = touched.union(lost), _days_per_ticket(days, "days")
+    returning = set_aside(_with_anchors(_days_per_ticket(touched, "touched").join(known.hint("merge"), "ticket_id")))
 
-    before = _affected_summaries(changes, touched, known)
-    with cached(_on_days(changes, EVENTS, touched)) as events:
-        summaries = DAYS.add(changes, sla.day_summaries(events, running, until).join(touched, day_key, "right"))
-    was = sla.join_days(before, running).selectExpr("ticket_id", "-events AS events", "-running AS running")
-    now = sla.join_days(_with_events(before.unionByName(summaries)), running).withColumn("version", F.lit(0))
-    CLOCKS.add(changes, _added_up(now.unionByName(was, allowMissingColumns=True)))
+    earlier = _on_days(changes, EVENTS, returning.where("is_touched").select(*_DAY_KEY), set_aside)
+    changes.append(EVENTS, firsts.withColumn("version", F.lit(changes.version)))
+    summaries = sla.day_summaries(events.unionByName(set_aside(earlier.drop("version"))), running, until)
+    if displaced is not None:
+        summaries = summaries.join(lost, _DAY_KEY, "full")
+    before = _affected_summaries(changes, returning, set_aside)
+    return before, DAYS.add(changes, summaries)
 
 
-def _affected_summaries(snapshot: Snapshot, touched: DataFrame, known: DataFrame) -> DataFrame:
-    """Each ticket's stored summaries from its *anchor* on: the last ``known`` day before the first ``touched`` one.
+def _days_per_ticket(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("ticket_id").agg(F.collect_set("day").alias(name))
+
+
+def _with_anchors(tickets: DataFrame) -> DataFrame:
+    """A row for each of a ticket's known ``days``, with its ``anchor``: the last before the first ``touched`` one."""
+    anchor = F.array_max(F.filter("days", lambda day: day < F.array_min("touched")))
+    days = tickets.withColumn("anchor", anchor).withColumn("day", F.explode("days"))
+    return days.select(*_DAY_KEY, "anchor", F.array_contains("touched", F.col("day")).alias("is_touched"))
+
+
+def _affected_summaries(snapshot: Snapshot, days: DataFrame, set_aside: SetAside) -> DataFrame:
+    """Each ticket's stored summaries from its anchor on, and whether their day ``is_touched``.
 
     A known day may have brought only redeliveries. If the anchor is such a day, the earlier ones are read as well.
     """
-    starts = touched.groupBy("ticket_id").agg(F.min("day").alias("start"))
-    anchor = F.max(F.when(F.col("day") < F.col("start"), F.col("day"))).over(Window.partitionBy("ticket_id"))
-    days = materialize(known.join(starts, "ticket_id").withColumn("anchor", anchor))
 
     def summaries(wanted: DataFrame) -> DataFrame:
-        return _with_events(_on_days(snapshot, DAYS.table, wanted.select("ticket_id", "day")))
+        stored = _on_days(snapshot, DAYS.table, wanted.select(*_DAY_KEY, "is_touched"), set_aside)
+        return set_aside(_with_events(stored))
 
-    recent = materialize(summaries(days.where("anchor IS NULL OR day >= anchor")))
-    anchored = recent.select("ticket_id", F.col("day").alias("anchor"))
-    return recent.unionByName(summaries(days.where("day < anchor").join(anchored, anchored.columns, "left_anti")))
+    recent = summaries(days.where("anchor IS NULL OR day >= anchor"))
+    anchored = recent.select("ticket_id", F.col("day").alias("anchor")).hint("merge")
+    adrift = set_aside(days.where("day < anchor").join(anchored, anchored.columns, "left_anti"))
+    return recent if adrift.isEmpty() else recent.unionByName(summaries(adrift))
 
 
 def _with_events(summaries: DataFrame) -> DataFrame:
@@ -127,32 +167,43 @@ def _with_events(summaries: DataFrame) -> DataFrame:
 
 def _restate(changes: Transaction, running: list[str], until: datetime | None) -> None:
     before_batch = {"version": F.lit(changes.version - 1)}
-    changes.replace(DAYS.table, sla.day_summaries(changes.read(EVENTS), running, until).withColumns(before_batch))
+    events = _standing(changes, changes.read(EVENTS))
+    changes.replace(DAYS.table, sla.day_summaries(events, running, until).withColumns(before_batch))
     changes.replace(CLOCKS.table, sla.join_days(changes.read(DAYS.table), running).withColumns(before_batch))
 
 
-def _on_days(snapshot: Snapshot, table: Table, wanted: DataFrame) -> DataFrame:
-    """A table's rows of some tickets and days. Only the files of those days' months are opened."""
-    days, day_key = dict(wanted.groupBy("day").count().collect()), wanted.columns
-    rows = snapshot.during((day, day) for day in days).read(table).where(F.col("day").isin(list(days)))
+def _on_days(snapshot: Snapshot, table: Table, wanted: DataFrame, set_aside: SetAside) -> DataFrame:
+    """A table's rows of some tickets and days, less displaced events. Only those days' months are opened."""
+    days = dict(wanted.groupBy("day").count().collect())
+    months = snapshot.during((day, day) for day in days)
+    rows = months.read(table).where(F.col("day").isin(list(days)))
     if sum(days.values()) <= skew.MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(wanted), day_key)
-    return skew.salted_join(rows, wanted, day_key, table.key, "inner")
+        rows = rows.join(F.broadcast(wanted), _DAY_KEY)
+    else:
+        likely = set_aside(skew.sifted(rows, wanted.select(*_DAY_KEY)))
+        rows = skew.salted_join(likely, wanted, _DAY_KEY, table.key, "inner")
+    return _standing(months, rows) if table == EVENTS else rows
+
+
+def _standing(snapshot: Snapshot, events: DataFrame) -> DataFrame:
+    """The stored ``events`` that no earlier copy has displaced."""
+    if not snapshot.folders.get(DISPLACED.name):
+        return events
+    return events.join(skew.broadcast_if_small(snapshot.read(DISPLACED).drop("day")), list(EVENTS.key), "left_anti")
 
 
-def _store_first_deliveries(changes: Transaction, firsts: DataFrame) -> DataFrame | None:
-    """Keep each event's earliest delivery. Returns the tickets and days that lose an event, if any is displaced.
+def _displace(changes: Transaction, firsts: DataFrame, set_aside: SetAside) -> DataFrame | None:
+    """List the stored events that give way to a batch's first deliveries, and return them if there are any.
 
     The stored ids are scanned only if a copy that arrived earlier turns up in a later batch.
     """
     displacing = firsts.where("NOT is_new").select("event_id")
-    if displacing.isEmpty():
-        changes.append(EVENTS, firsts)
+    if not displacing.count():
         return None
-    displaced = changes.read(EVENTS).join(skew.broadcast_if_small(displacing), "event_id", "left_semi")
-    lost = materialize(displaced.select("ticket_id", "day").dropna())
-    changes.merge(EVENTS, firsts)
-    return lost
+    likely = skew.sifted(changes.read(EVENTS), displacing).select(*EVENTS.key, *_DAY_KEY)
+    displaced = set_aside(likely.join(displacing.hint("merge"), "event_id", "left_semi"))
+    changes.append(DISPLACED, displaced)
+    return displaced
 
 
 def compact(store: Store) -> None:

@@ -36,21 +36,28 @@ def first_deliveries(rows: DataFrame, key: str, owner: str, order: str = "arriva
     ``is_new`` is false for one that displaces a row of an earlier batch. A batch goes by its timestamp, which Spark
     keeps when it runs the batch again.
 
-    Each ``owner`` in a batch also gets a row that holds only its ``days``: every ``day`` ever delivered for it. That
-    column is null in the other rows. The two kinds share an aggregate because a stream of updates may have only one.
+    An ``owner`` that returns from an earlier batch also gets a row that holds only its ``days``: every ``day`` ever
+    delivered for it. That column is null in the other rows. The two kinds share an aggregate because a stream of
+    updates may have only one, and they share its first column because Spark sorts quickly only by that.
     """
     values, this_batch = rows.drop(key, order).columns, F.current_timestamp()
-    sightings = rows.select(F.col(owner).alias("seen_for"), F.col("day").alias("seen_on")).dropna()
-    both = rows.unionByName(sightings, allowMissingColumns=True).withColumn("batch", this_batch)
-    held = both.groupBy(key, "seen_for").agg(
-        F.min(F.struct(order, "batch", *values)).alias("first"),
+    delivery = F.struct(order, this_batch.alias("batch"), *values)
+    deliveries = rows.select(F.col(key).alias("id"), F.lit(False).alias("of_owner"), delivery.alias("delivery"))
+    sightings = rows.select(F.col(owner).alias("id"), F.lit(True).alias("of_owner"), "day").dropna()
+    both = deliveries.unionByName(sightings, allowMissingColumns=True).withColumn("batch", this_batch)
+    held = both.groupBy("id", "of_owner").agg(
+        F.min("delivery").alias("first"),
         (F.min("batch") == F.max("batch")).alias("is_new"),
-        F.collect_set("seen_on").alias("days"),
+        F.collect_set("day").alias("days"),
     )
-    of_owner = F.col("seen_for").isNotNull()
-    news = held.select(key, "first.*", "is_new", "seen_for", "days").where(of_owner | (F.col("batch") == this_batch))
-    news = news.withColumns({owner: F.coalesce("seen_for", owner), "days": F.when(of_owner, F.col("days"))})
-    return news.drop("batch", "seen_for")
+    of_owner = F.col("of_owner")
+    news = held.where(F.when(of_owner, ~F.col("is_new")).otherwise(F.col("first.batch") == this_batch))
+    named = {
+        key: F.when(~of_owner, F.col("id")),
+        owner: F.when(of_owner, F.col("id")).otherwise(F.col(owner)),
+        "days": F.when(of_owner, F.col("days")),
+    }
+    return news.select("*", "first.*").withColumns(named).select(key, order, *values, "is_new", "days")
 
 
 def revisions(records: DataFrame, key: str, order: str = "arrival") -> DataFrame:
