@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.build import at, by_key, change, created, event_log, history, jan, moved, table, values, write_lines
 from tests.compare import assert_same_rows
+from tests.reads import rows_read
 from tests.settings import changed_settings
 from ticketlake.domain import DEFAULT_CATALOGUE, State
 from ticketlake.operators import bronze, kpis, merge, silver, skew, sla
@@ -300,3 +301,34 @@ def test_only_a_ticket_from_an_earlier_batch_has_days_to_look_up(spark, deliver)
         rows = [change(f"{name}{day}", name, "ASSIGNED", at(day), arrival=day) for name in names]
         deliver("status_events", table(spark, "status_events", rows), start)
     assert seen == [[], [("old", 2)]]
+
+
+def test_a_batch_of_clock_events_is_not_scanned_just_to_count_it(spark, store, deliver):
+    for day, most_rows in ((1, 6_500), (2, 9_000)):
+        rows = [change(f"e{day}-{n}", f"t{n % 10}", "ASSIGNED", at(day, n / 100)) for n in range(1_000)]
+        with rows_read(spark) as read:
+            deliver("status_events", table(spark, "status_events", rows).coalesce(1), sla_clock.keep_clocks)
+        assert 1_000 < read.total < most_rows
+    assert values(sla_clock.current_clocks(store.snapshot()), "events") == [200] * 10
+
+
+@pytest.mark.parametrize("most_broadcast", [skew.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
+def test_clocks_take_null_keys_repeats_and_empty_batches(spark, store, deliver, monkeypatch, most_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
+    first = [
+        change("undated", "t1", "CLOSED", None, arrival=10),
+        change("ownerless", None, "ASSIGNED", at(1), arrival=11),
+        change(None, "t1", "ASSIGNED", at(1), arrival=12),
+        *[change("twice", "t2", "ASSIGNED", at(1), arrival=13)] * 2,
+        change("twice", "t2", "CLOSED", at(3), arrival=14),
+    ]
+    # These displace only events that were on no clock, and their ticket is new.
+    second = [change(name, "t3", "ASSIGNED", at(4, n), arrival=n) for n, name in enumerate(["undated", "ownerless"])]
+    third = [change("blank", "t2", None, at(4), arrival=20), change(None, "t1", "CLOSED", at(2), arrival=21)]
+    for batch in ([], first, second, [], third):
+        deliver("status_events", table(spark, "status_events", batch), sla_clock.keep_clocks)
+    assert by_key(sla_clock.current_clocks(store.snapshot(), at(5)), "ticket_id", "events", "running_seconds") == {
+        "t1": (1, 4 * 86_400.0),
+        "t2": (2, 3 * 86_400.0),
+        "t3": (2, 86_400.0),
+    }

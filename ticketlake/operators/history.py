@@ -26,7 +26,7 @@ class History:
     ``event`` and ``next`` are structs of ``fields``, and ``next`` is null for a ticket's last
     event. The leading fields give the order and must end in ``arrival``, which makes it total.
     Events are left out unless ``keep``, a condition on ``event``, holds. ``distinct`` promises
-    that no event id repeats, which saves a shuffle.
+    that no event id repeats, which saves a shuffle. A known ``row_count`` of the status events saves a scan.
     """
 
     def __init__(
@@ -37,11 +37,12 @@ class History:
         *,
         distinct: bool = False,
         cuts: int | None = None,
+        row_count: int | None = None,
     ) -> None:
         self._fields, self._keep, self._distinct = fields, keep, distinct
         self._max_cuts = cuts or probe_size(status_events.sparkSession)
         events = self._events(status_events)
-        self._cuts = self._choose_cuts(events, status_events)
+        self._cuts = self._choose_cuts(events, status_events, row_count)
         pieces = self._assign_pieces(events)
         self.rows = pieces.withColumn("next", F.coalesce(F.lead("event").over(_in_piece()), "next_cut"))
 
@@ -70,10 +71,10 @@ class History:
             events = events.groupBy("event_id").agg(first.alias("first")).select("first.*")
         return events if self._keep is None else events.where(self._keep)
 
-    def _choose_cuts(self, events: DataFrame, deliveries: DataFrame) -> DataFrame:
+    def _choose_cuts(self, events: DataFrame, deliveries: DataFrame, row_count: int | None) -> DataFrame:
         # This reads the output of the shuffle that removed the repeats, and the count reads no column. The threshold
         # leaves about as many events as cuts in all tasks together; the limit only bounds the broadcast.
-        drawn = probe(events, ["event.arrival"], self._max_cuts, among=deliveries)
+        drawn = probe(events, ["event.arrival"], self._max_cuts, among=deliveries, row_count=row_count)
         chosen = drawn.orderBy(F.xxhash64("event.arrival")).limit(self._max_cuts)
         return F.broadcast(chosen.groupBy("ticket_id").agg(F.sort_array(F.collect_list("event")).alias("cuts")))
 

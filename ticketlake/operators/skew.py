@@ -30,25 +30,35 @@ def probe_size(spark: SparkSession) -> int:
     return min(PROBES_PER_TASK * shuffle_partitions(spark), MAX_PROBES)
 
 
-def probe(rows: DataFrame, identity: Sequence[str], size: int, among: DataFrame | None = None) -> DataFrame:
+def probe(
+    rows: DataFrame, identity: Sequence[str], size: int, among: DataFrame | None = None, row_count: int | None = None
+) -> DataFrame:
     """About ``size`` rows, chosen by a hash of ``identity`` so that a retried task chooses the same.
 
     If the rows are ``among`` others that are cheaper to count, they get their share of the size.
+    Nothing is counted if the caller knows that ``row_count``.
     """
     draw = F.xxhash64(*identity) / 2.0**64 + 0.5
-    return rows.where(draw * (rows if among is None else among).agg(F.count("*")).scalar() < size)
+    total = (rows if among is None else among).agg(F.count("*")).scalar() if row_count is None else row_count
+    return rows.where(draw * total < size)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], identity: Sequence[str], how: Literal["inner", "left"]
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    identity: Sequence[str],
+    how: Literal["inner", "left"],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Join on ``key``, spreading each busy key's rows by their ``identity`` columns.
 
     A key gets one salt for every time that the probe hits it, and its ``lookup`` row is repeated
     for each. Other keys are not repeated at all. Only the busy keys are broadcast, never either side.
+    A known ``row_count`` saves a scan of the rows.
     """
     size, key = probe_size(rows.sparkSession), list(key)
-    hits = probe(rows, identity, size).groupBy(*key).agg(F.count("*").alias("salts"))
+    hits = probe(rows, identity, size, row_count=row_count).groupBy(*key).agg(F.count("*").alias("salts"))
     busy = F.broadcast(hits.where(F.col("salts") > 1).orderBy(F.desc("salts"), *key).limit(size))
     salts = F.coalesce("salts", F.lit(1))
     salted = rows.join(busy, key, "left").withColumn("salt", F.pmod(F.hash(*identity), salts)).drop("salts")

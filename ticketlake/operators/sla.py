@@ -170,12 +170,17 @@ def standings_per_day(event_standings: DataFrame) -> DataFrame:
     return event_standings.where("ends_day").groupBy("day", "sla_status").agg(F.count("*").alias("tickets_count"))
 
 
-def day_summaries(status_events: DataFrame, running_states: Sequence[str], until: datetime | None = None) -> DataFrame:
-    """Condense each ticket's distinct events of a day, so that a late event only reopens that day."""
+def day_summaries(
+    status_events: DataFrame, running_states: Sequence[str], until: datetime | None = None, row_count: int | None = None
+) -> DataFrame:
+    """Condense each ticket's distinct events of a day, so that a late event only reopens that day.
+
+    A known ``row_count`` of the events saves a scan.
+    """
     day = utc_day("event.ts")
     later_that_day = F.when(utc_day("next.ts") == day, F.col("next.ts"))
     return (
-        History.by_time(status_events, instant(until) if until else None, distinct=True)
+        History.by_time(status_events, instant(until) if until else None, distinct=True, row_count=row_count)
         .rows.groupBy("ticket_id", day.alias("day"))
         .agg(
             F.count("*").alias("events"),

@@ -13,17 +13,17 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.domain import DEFAULT_CATALOGUE, StateCatalogue
 from ticketlake.functions.times import utc_day
 from ticketlake.operators import skew, sla
-from ticketlake.operators.merge import last_per_key
+from ticketlake.operators.merge import last_per_key, union_all
 from ticketlake.sources.files import scratch_folder
 from ticketlake.sources.store import Snapshot, Store, Table, Transaction
-from ticketlake.sources.tables import conform
+from ticketlake.sources.tables import conform, constant_table
 from ticketlake.streaming import runner, state
 from ticketlake.streaming.changelog import ChangeLog
 
@@ -64,7 +64,8 @@ CLOCKS = ChangeLog(
 _RUNNING = "states in which the clocks run"
 _DAY_KEY = list(DAYS.table.key)
 
-SetAside = Callable[[DataFrame], DataFrame]
+Counts = dict[str, int]
+SetAside = Callable[..., tuple[DataFrame, Counts]]
 
 
 def keep_clocks(
@@ -91,73 +92,99 @@ def _apply_events(running: list[str], until: datetime | None, changes: Transacti
     changes.notes[_RUNNING] = running
     with scratch_folder(changes.spark) as folder:
         set_aside = partial(_set_aside, changes.spark, folder)
-        before, summaries = _summarise(running, until, changes, set_aside(news), set_aside)
+        before, summaries = _summarise(running, until, changes, news, set_aside)
         after = before.where("NOT is_touched").drop("is_touched").unionByName(summaries.dropna(subset=["events"]))
         was = sla.join_days(before, running).selectExpr("ticket_id", "-events AS events", "-running AS running")
         now = sla.join_days(after, running).withColumn("version", F.lit(0))
         CLOCKS.add(changes, _added_up(now.unionByName(was, allowMissingColumns=True)))
 
 
-def _set_aside(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+def _set_aside(spark: SparkSession, folder: str, rows: DataFrame, **conditions: str) -> tuple[DataFrame, Counts]:
     """Compute ``rows`` once, as Parquet, so that each later step reads only its own columns.
 
     They are read in the store's session, because that of a stream with state does not fit its tasks to the data.
+    While they are written, all ``rows`` are counted, and so are those that meet each of the ``conditions``.
     """
-    path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path, written = f"{folder}/{uuid.uuid4().hex}", Observation()
+    counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items())
+    rows.observe(written, F.count("*").alias("rows"), *counts).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), written.get
 
 
 def _summarise(
-    running: list[str], until: datetime | None, changes: Transaction, news: DataFrame, set_aside: SetAside
+    running: list[str], until: datetime | None, changes: Transaction, batch: DataFrame, set_aside: SetAside
 ) -> tuple[DataFrame, DataFrame]:
     """Store a batch's events and the summaries of the days that it touches. Returns the affected and the new ones."""
+    news, counts = set_aside(
+        batch,
+        events="ticket_id IS NOT NULL AND day IS NOT NULL",
+        displacing="days IS NULL AND NOT is_new",
+        returning="days IS NOT NULL",
+    )
     firsts = news.where("days IS NULL").drop("days")
-    known = news.where("days IS NOT NULL").select("ticket_id", "days")
-    events = firsts.drop("is_new").dropna(subset=_DAY_KEY)
-    touched = events.select(*_DAY_KEY)
-    if (displaced := _displace(changes, firsts, set_aside)) is not None:
-        lost = displaced.select(*_DAY_KEY).dropna().distinct()
+    events, event_count = firsts.drop("is_new").dropna(subset=_DAY_KEY), counts["events"]
+    days = news.select(*_DAY_KEY, "days").dropna(subset=["ticket_id"])
+    if counts["displacing"]:
+        lost = _displace(changes, firsts, set_aside).select(*_DAY_KEY).dropna().distinct()
         # The ticket that loses an event may have none in this batch, and then the state does not name its days.
-        stored = DAYS.current(changes, lost.select("ticket_id")).select(*_DAY_KEY)
-        days = known.select("ticket_id", F.explode("days").alias("day")).union(stored).union(lost)
-        touched, known = touched.union(lost), _days_per_ticket(days, "days")
-    returning = set_aside(_with_anchors(_days_per_ticket(touched, "touched").join(known.hint("merge"), "ticket_id")))
+        stored = DAYS.current(changes, lost.select("ticket_id")).select("ticket_id", F.array("day").alias("days"))
+        days = union_all([days, stored, lost.withColumn("days", F.array("day"))])
+
+    if counts["returning"] or counts["displacing"]:
+        tickets, _ = set_aside(_with_anchors(_days_per_ticket(days)))
+        touched = _each_day(tickets, "touched").select(*_DAY_KEY)
+        earlier, found = set_aside(_on_days(changes, EVENTS, touched, set_aside).drop("version"))
+        events, event_count = events.unionByName(earlier), event_count + found["rows"]
+        before = _affected_summaries(changes, tickets, set_aside)
+    else:
+        before = constant_table(changes.spark, f"{DAYS.table.schema}, is_touched boolean")
 
-    earlier = _on_days(changes, EVENTS, returning.where("is_touched").select(*_DAY_KEY), set_aside)
     changes.append(EVENTS, firsts.withColumn("version", F.lit(changes.version)))
-    summaries = sla.day_summaries(events.unionByName(set_aside(earlier.drop("version"))), running, until)
-    if displaced is not None:
+    summaries = sla.day_summaries(events, running, until, event_count)
+    if counts["displacing"]:
         summaries = summaries.join(lost, _DAY_KEY, "full")
-    before = _affected_summaries(changes, returning, set_aside)
     return before, DAYS.add(changes, summaries)
 
 
-def _days_per_ticket(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("ticket_id").agg(F.collect_set("day").alias(name))
+def _days_per_ticket(rows: DataFrame) -> DataFrame:
+    """The tickets that have both: rows with a ``day``, which is then ``touched``, and rows of known ``days``."""
+    known = F.array_distinct(F.flatten(F.collect_list("days")))
+    tickets = rows.groupBy("ticket_id").agg(F.collect_set("day").alias("touched"), known.alias("days"))
+    return tickets.where("size(touched) > 0 AND size(days) > 0")
 
 
 def _with_anchors(tickets: DataFrame) -> DataFrame:
-    """A row for each of a ticket's known ``days``, with its ``anchor``: the last before the first ``touched`` one."""
+    """Split each ticket's known ``days`` into ``older`` and ``recent`` ones, and name those that are ``touched``.
+
+    The recent ones begin at its ``anchor``: the last day before the first touched one.
+    """
     anchor = F.array_max(F.filter("days", lambda day: day < F.array_min("touched")))
-    days = tickets.withColumn("anchor", anchor).withColumn("day", F.explode("days"))
-    return days.select(*_DAY_KEY, "anchor", F.array_contains("touched", F.col("day")).alias("is_touched"))
+    older = F.filter("days", lambda day: day < F.col("anchor"))
+    rest = {"recent": F.array_except("days", "older"), "touched": F.array_intersect("days", "touched")}
+    return tickets.withColumn("anchor", anchor).withColumn("older", older).withColumns(rest).drop("days")
+
+
+def _each_day(tickets: DataFrame, days: str) -> DataFrame:
+    """A row for each day in a ticket's list of ``days``, and whether it ``is_touched``."""
+    rows = tickets.withColumn("day", F.explode(days))
+    return rows.select(*_DAY_KEY, F.array_contains("touched", F.col("day")).alias("is_touched"))
 
 
-def _affected_summaries(snapshot: Snapshot, days: DataFrame, set_aside: SetAside) -> DataFrame:
+def _affected_summaries(snapshot: Snapshot, tickets: DataFrame, set_aside: SetAside) -> DataFrame:
     """Each ticket's stored summaries from its anchor on, and whether their day ``is_touched``.
 
     A known day may have brought only redeliveries. If the anchor is such a day, the earlier ones are read as well.
     """
 
     def summaries(wanted: DataFrame) -> DataFrame:
-        stored = _on_days(snapshot, DAYS.table, wanted.select(*_DAY_KEY, "is_touched"), set_aside)
-        return set_aside(_with_events(stored))
+        current, _ = set_aside(_with_events(_on_days(snapshot, DAYS.table, wanted, set_aside)))
+        return current
 
-    recent = summaries(days.where("anchor IS NULL OR day >= anchor"))
+    recent = summaries(_each_day(tickets, "recent"))
     anchored = recent.select("ticket_id", F.col("day").alias("anchor")).hint("merge")
-    adrift = set_aside(days.where("day < anchor").join(anchored, anchored.columns, "left_anti"))
-    return recent if adrift.isEmpty() else recent.unionByName(summaries(adrift))
+    unanchored = tickets.where("size(older) > 0").join(anchored, anchored.columns, "left_anti")
+    adrift, found = set_aside(_each_day(unanchored, "older"))
+    return recent.unionByName(summaries(adrift)) if found["rows"] else recent
 
 
 def _with_events(summaries: DataFrame) -> DataFrame:
@@ -180,8 +207,8 @@ def _on_days(snapshot: Snapshot, table: Table, wanted: DataFrame, set_aside: Set
     if sum(days.values()) <= skew.MAX_BROADCAST_ROWS:
         rows = rows.join(F.broadcast(wanted), _DAY_KEY)
     else:
-        likely = set_aside(skew.sifted(rows, wanted.select(*_DAY_KEY)))
-        rows = skew.salted_join(likely, wanted, _DAY_KEY, table.key, "inner")
+        likely, found = set_aside(skew.sifted(rows, wanted.select(*_DAY_KEY)))
+        rows = skew.salted_join(likely, wanted, _DAY_KEY, table.key, "inner", found["rows"])
     return _standing(months, rows) if table == EVENTS else rows
 
 
@@ -192,16 +219,14 @@ def _standing(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     return events.join(skew.broadcast_if_small(snapshot.read(DISPLACED).drop("day")), list(EVENTS.key), "left_anti")
 
 
-def _displace(changes: Transaction, firsts: DataFrame, set_aside: SetAside) -> DataFrame | None:
-    """List the stored events that give way to a batch's first deliveries, and return them if there are any.
+def _displace(changes: Transaction, firsts: DataFrame, set_aside: SetAside) -> DataFrame:
+    """List the stored events that give way to a batch's first deliveries, and return them.
 
-    The stored ids are scanned only if a copy that arrived earlier turns up in a later batch.
+    This scans all stored ids, so it is only for a batch that brings a copy which arrived earlier.
     """
-    displacing = firsts.where("NOT is_new").select("event_id")
-    if not displacing.count():
-        return None
+    displacing, _ = set_aside(firsts.where("NOT is_new").select("event_id"))
     likely = skew.sifted(changes.read(EVENTS), displacing).select(*EVENTS.key, *_DAY_KEY)
-    displaced = set_aside(likely.join(displacing.hint("merge"), "event_id", "left_semi"))
+    displaced, _ = set_aside(likely.join(displacing.hint("merge"), "event_id", "left_semi"))
     changes.append(DISPLACED, displaced)
     return displaced
 
