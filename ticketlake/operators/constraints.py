Count each Silver table once in serving_load

Symptom: serving_load read 21.9 million rows to load 3.7 million Silver rows and their Gold tables.
Evidence: Messages, status events and predictions were each scanned four times: for the offered count, for the same count inside the salted join, for the busy tickets and for the load itself.
Fix: Count the offered rows first and hand the counts to the join that checks each row's ticket.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1973 -> 2174 s, shuffle 7.91 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 4.80 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6902 -> 4890 s, shuffle 46.15 -> 46.15 GB, spill 0.00 -> 0.00 GB, read 29.25 -> 29.24 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2119 -> 1337 s, shuffle 7.77 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 4.75 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -73,15 +73,17 @@ def _known(tickets: DataFrame) -> DataFrame:
     return tickets.select("ticket_id", F.lit(True).alias("known"))
 
 
-def with_refusal(rows: DataFrame, required: Sequence[str], tickets: DataFrame | None = None) -> DataFrame:
+def with_refusal(
+    rows: DataFrame, required: Sequence[str], tickets: DataFrame | None = None, row_count: int | None = None
+) -> DataFrame:
     """Add ``refusal``, the reason why a row cannot be loaded, or null if it can.
 
-    With ``tickets``, a row must also belong to one of them.
+    With ``tickets``, a row must also belong to one of them. A known ``row_count`` then saves a scan of the rows.
     """
     rules = {f"missing_{name}": F.col(name).isNotNull() for name in required}
     if tickets is not None:
         identity = [name for name in ("arrival", "message_id") if name in rows.columns]
-        rows = salted_join(rows, _known(tickets), ["ticket_id"], identity, "left")
+        rows = salted_join(rows, _known(tickets), ["ticket_id"], identity, "left", row_count)
         rules["unknown_ticket"] = F.col("known")
     return rows.withColumn("refusal", first_broken(rules)).drop("known")
 

@@ -57,13 +57,13 @@ def load_serving(
             table: dataset.read(spark, silver_dir, run_id, missing_ok=True)
             for dataset, table in layout.ENTITY_TABLES.items()
         }
+        silver_rows = _row_counts(entities)
         with store.transaction() as changes:
             steps = (
-                partial(_row_counts, entities),
-                partial(merge_entities, changes, entities, quarantine_dir, run_id, geo_dimension),
+                partial(merge_entities, changes, entities, quarantine_dir, run_id, geo_dimension, silver_rows),
                 partial(_load_gold, changes, gold_dir, run_id),
             )
-            silver_rows, refused, gold_rows = concurrently(spark, call, steps).values()
+            refused, gold_rows = concurrently(spark, call, steps).values()
             offered = silver_rows | gold_rows
             stored = _row_counts({table: changes.read(table) for table in offered})
             details |= {"silver_rows": sum(silver_rows.values()), "gold_rows": sum(gold_rows.values())}
@@ -101,11 +101,16 @@ def merge_entities(
     quarantine_dir: str,
     run_id: str,
     geo_dimension: DataFrame | None = None,
+    row_counts: Mapping[Table, int] | None = None,
 ) -> dict[Table, int]:
-    """Merge the tickets and then the rows that belong to them. Returns how many each table refused."""
+    """Merge the tickets and then the rows that belong to them. Returns how many each table refused.
+
+    Entities whose ``row_counts`` are given are not counted again.
+    """
 
     def merge(table: Table, rows: DataFrame, tickets: DataFrame | None = None) -> int:
-        judged = constraints.with_refusal(rows, constraints.CONSTRAINTS[table.name].required, tickets)
+        row_count = (row_counts or {}).get(table)
+        judged = constraints.with_refusal(rows, constraints.CONSTRAINTS[table.name].required, tickets, row_count)
         # Both outputs read the judged rows, which is only costly if judging them took a join.
         with nullcontext() if tickets is None else cached(judged, StorageLevel.DISK_ONLY):
             return _merge_or_quarantine(changes, table, judged, quarantine_dir, run_id)
