@@ -2,6 +2,7 @@
 
 from tests.build import at, by_key, change, table, ticket, values
 from tests.reads import rows_read
+from ticketlake.functions.times import month_label, utc_day
 from ticketlake.plans import layout, serving
 from ticketlake.sources.tables import table_path
 
@@ -20,8 +21,12 @@ def deliver(spark, lake, **tables):
         table(spark, name, rows).write.parquet(table_path(lake.silver, name))
 
 
-def load(spark, lake, run_id="a", **options):
-    return serving.load_serving(spark, lake.silver, lake.gold, lake.serving, lake.quarantine, run_id, **options)
+def write(spark, lake, dataset, rows):
+    dataset.write(table(spark, dataset.name, rows).withColumn("month", month_label(utc_day("ts"))), lake.silver, "a")
+
+
+def load(spark, lake):
+    return serving.load_serving(spark, lake.silver, lake.gold, lake.serving, lake.quarantine, "a")
 
 
 def test_a_delivered_history_is_counted_once(spark, lake):
@@ -45,3 +50,22 @@ def test_null_keys_are_refused_repeats_stored_once_and_empty_tables_counted(spar
         "ownerless": "unknown_ticket",
         "stray": "unknown_ticket",
     }
+
+
+def test_a_history_that_the_run_wrote_is_not_counted_again(spark, lake):
+    deliver(spark, lake, tickets=[ticket("t1")])
+    write(spark, lake, layout.SILVER_STATUS_EVENTS, MANY_CHANGES)
+    with rows_read(spark) as read:
+        counts = load(spark, lake)
+    assert (counts["tickets"].offered_rows, counts["status_events"].offered_rows) == (1, 2_000)
+    assert read.total // len(MANY_CHANGES) == 3
+
+
+def test_a_rewritten_history_offers_all_its_rows_however_odd(spark, lake):
+    deliver(spark, lake, tickets=[ticket("t1")])
+    write(spark, lake, layout.SILVER_MESSAGES, [])
+    for rows in (MANY_CHANGES, ODD_CHANGES):
+        write(spark, lake, layout.SILVER_STATUS_EVENTS, rows)
+    counts = load(spark, lake)
+    assert counts["status_events"] == serving.LoadCounts(offered_rows=5, refused_rows=3, stored_rows=1)
+    assert counts["messages"] == counts["predictions"] == serving.LoadCounts(0, 0, 0)

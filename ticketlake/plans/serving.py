@@ -57,7 +57,7 @@ def load_serving(
             table: dataset.read(spark, silver_dir, run_id, missing_ok=True)
             for dataset, table in layout.ENTITY_TABLES.items()
         }
-        silver_rows = _row_counts(entities)
+        silver_rows = _row_counts(entities, _written_counts(spark, silver_dir, run_id))
         with store.transaction() as changes:
             steps = (
                 partial(merge_entities, changes, entities, quarantine_dir, run_id, geo_dimension, silver_rows),
@@ -149,9 +149,18 @@ def merge_kpis(changes: Transaction, tables: Mapping[Kpi, DataFrame], run_id: st
     concurrently(changes.spark, lambda table: changes.merge(table, stamped[table]), stamped)
 
 
-def _row_counts(tables: Mapping[Table, DataFrame]) -> dict[Table, int]:
-    names = union_all(rows.select(F.lit(table.name).alias("name")) for table, rows in tables.items())
-    counts = dict(names.groupBy("name").count().collect())
+def _written_counts(spark: SparkSession, silver_dir: str, run_id: str) -> dict[Table, int]:
+    """The row counts in the markers of a run's Silver. A table that another system delivered has no marker."""
+    markers = {table: dataset.marker(spark, silver_dir, run_id) for dataset, table in layout.ENTITY_TABLES.items()}
+    return {table: marker["rows"] for table, marker in markers.items() if marker}
+
+
+def _row_counts(tables: Mapping[Table, DataFrame], known: Mapping[Table, int] | None = None) -> dict[Table, int]:
+    """Each table's number of rows. Those that are not ``known`` are counted in one job."""
+    counts = {table.name: count for table, count in (known or {}).items()}
+    names = [rows.select(F.lit(table.name).alias("name")) for table, rows in tables.items() if table.name not in counts]
+    if names:
+        counts |= dict(union_all(names).groupBy("name").count().collect())
     return {table: counts.get(table.name, 0) for table in tables}
 
 
